@@ -164,15 +164,16 @@ def nearest_center(matrix: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return first[closeness.argmax(axis=1)]
 
 
-def _squared_lengths(matrix: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", matrix, matrix)
-
-
-def _sum_by_cluster(matrix: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
+def sum_by_cluster(matrix: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
+    """The sum of the rows in each of ``k`` clusters."""
     cells = clusters[:, None] * matrix.shape[1] + np.arange(matrix.shape[1])
     return np.bincount(cells.ravel(), matrix.ravel(), k * matrix.shape[1]).reshape(k, -1)
 
 
+def _squared_lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", matrix, matrix)
+
+
 def _place(anchors: np.ndarray, centers: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     clusters = nearest_center(matrix, anchors)
     return np.column_stack([clusters, np.sqrt(_squared_lengths(matrix - centers[clusters]))])
@@ -188,7 +189,7 @@ def _gather(column: str, centers: np.ndarray, block: Block) -> tuple:
     np.minimum.at(first_ids, clusters, block["id"])
     farthest = gaps.max(), matrix[gaps.argmax()]
     sizes = np.bincount(clusters, minlength=k)
-    return sizes, _sum_by_cluster(offsets, clusters, k), gaps.sum(), first_ids, farthest
+    return sizes, sum_by_cluster(offsets, clusters, k), gaps.sum(), first_ids, farthest
 
 
 def _merge_gathered(left: tuple, right: tuple) -> tuple:
@@ -228,6 +229,6 @@ def _cluster_sketch(
         previous, clusters = clusters, nearest_center(points, centers)
         if np.array_equal(previous, clusters):
             break
-        pulls = _sum_by_cluster((points - centers[clusters]) * weights[:, None], clusters, k)
+        pulls = sum_by_cluster((points - centers[clusters]) * weights[:, None], clusters, k)
         centers += pulls / np.maximum(np.bincount(clusters, weights, k), 1)[:, None]
     return centers, float(weights @ _squared_lengths(points - centers[clusters]))
