@@ -17,10 +17,12 @@ OK, BAD_SHAPE, BAD_VALUE = "ok", "bad_shape", "bad_value"
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the field.
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_FIELD_CONTENT = r',"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+'
 
 # Spark's casts also take text such as "1d", "NaN" or "2021", so the written form is checked first.
 _INTEGER = r"[+-]?+[0-9]++"
@@ -91,22 +93,21 @@ def parse_records(
     ``ok`` lines get values. Text is kept exactly, other fields are trimmed of spaces, and an empty
     field is null. ``bare_dates`` lets a date stand for its midnight.
     """
-    texts = {name: _field_text(f"_fields.{quoted(name)}", kind) for name, kind in schema.items()}
-    values = [f"{_typed(texts[name], kind, bare_dates)} AS {quoted(name)}"
-              for name, kind in schema.items()]
-    misfits = [
-        f"_values.{quoted(name)} IS NULL" + ("" if name in required else f" AND {text} != ''")
-        for name, text in texts.items()
-    ]
+    values, misfits, accepted = [], [], []
+    for position, (name, kind) in enumerate(schema.items()):
+        column = quoted(name)
+        text = f"_fields[{position}]" if kind == "string" else f"trim(_fields[{position}])"
+        values.append(f"{_typed(text, kind, bare_dates)} AS {column}")
+        is_expected = "true" if name in required else f"{text} != ''"
+        misfits.append(f"_values.{column} IS NULL AND {is_expected}")
+        accepted.append(f"if(status = '{OK}', _values.{column}, NULL) AS {column}")
     status = (
         F.when(F.isnull("_fields"), BAD_SHAPE)
         .when(F.expr(" OR ".join(misfits)), BAD_VALUE)
         .otherwise(OK)
     )
-    accepted = [f"if(status = '{OK}', _values.{name}, NULL) AS {name}"
-                for name in map(quoted, schema)]
     return (
-        lines.withColumn("_fields", _split_record(text_col, list(schema)))
+        lines.withColumn("_fields", _split_record(text_col, len(schema)))
         .withColumn("_values", F.expr(f"struct({', '.join(values)})"))
         .withColumn("status", status)
         .selectExpr(*map(quoted, lines.columns), "status", *accepted)
@@ -132,17 +133,14 @@ def infer_field_types(
 
     Returns ``by``, ``field_no`` (from 1), ``n_values``, ``n_missing`` and ``inferred_type``.
     """
-    names = [f"field_{number}" for number in range(width)]
-    fields = F.expr(f"if(_fields IS NULL, NULL, array({', '.join(f'_fields.{n}' for n in names)}))")
     type_no = F.expr(
-        f"""CASE WHEN text IS NULL OR text = '' THEN 0
+        f"""CASE WHEN text = '' THEN 0
                  WHEN {_typed("text", "bigint")} IS NOT NULL THEN 1
                  WHEN {_typed("text", "double")} IS NOT NULL THEN 2
                  ELSE 3 END"""
     )
     return (
-        lines.withColumn("_fields", _split_record(text_col, names))
-        .select(*by, F.posexplode(fields).alias("position", "text"))
+        lines.select(*by, F.posexplode(_split_record(text_col, width)).alias("position", "text"))
         .withColumn("text", F.trim("text"))
         .select(*by, (F.col("position") + 1).alias("field_no"), type_no.alias("type_no"))
         .groupBy(*by, "field_no")
@@ -154,24 +152,21 @@ def infer_field_types(
     )
 
 
-def _split_record(text_col: str, names: Sequence[str]) -> Column:
-    """The unquoted fields as a struct, or null for a malformed record.
+def _split_record(text_col: str, width: int) -> Column:
+    """The fields without their enclosing quotes, or null for a malformed record.
 
-    Spark's reader forgives stray quotes and pads short records, so the shape is checked first.
+    ``from_csv`` cannot tell those apart, because it forgives stray quotes and pads short records.
     """
     text = F.col(text_col)
-    well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}\z")
-    return F.when(well_formed, F.from_csv(text, ddl(dict.fromkeys(names, "string")), _DIALECT))
-
-
-def _field_text(field: str, kind: str) -> str:
-    return field if kind == "string" else f"trim({field})"
+    well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_CONTENT))
+    return F.when(well_formed, fields)
 
 
 def _typed(text: str, kind: str, bare_dates: bool = False) -> str:
     """SQL that reads ``text`` as a value of type ``kind``, or gives null if it is not one."""
     if kind == "string":
-        return text
+        return f"""nullif(replace({text}, '""', '"'), '')"""
     time = f"{_DATE}(?:{_CLOCK})?" if bare_dates else _DATE + _CLOCK
     pattern = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL, "timestamp_ntz": time}[kind]
     value = f"try_cast({text} AS {kind})"

@@ -17,7 +17,7 @@ NEW_YEAR_SUNDAY = datetime(2021, 1, 3, 23, 59, 59)
 
 NAMES = (
     None, "", " ", "a", "b", "E", "the", "street", "blue plate", "İe", "NA", "null", "#1", "\\",
-    '"', '""', ' say "hi", twice ', "a b　c", "line\nbreak", "old\r\nbreak", "e\n", "🎲 é",
+    '"', '""', ' say "hi", twice ', "a\u00a0b\u3000c", "line\nbreak", "old\r\nbreak", "e\n", "🎲 é",
 )
 
 

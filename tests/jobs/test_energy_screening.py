@@ -83,4 +83,6 @@ def test_approximate_distinct_counts_are_within_five_percent(spark, awkward):
     )
     estimates = sorted(category_distinct_approx(spark, awkward).collect())
     for estimate, truth in zip(estimates, exact.to_pylist(), strict=True):
-        assert list(estimate) == pytest.approx(list(truth.values()), rel=0.05)
+        category, n_rows, *distinct = truth.values()
+        assert estimate[:2] == (category, n_rows)
+        assert list(estimate[2:]) == pytest.approx(distinct, rel=0.05)

@@ -29,7 +29,7 @@ def test_syllables(apply):
 
 
 def test_words_are_parted_by_any_unicode_space(apply):
-    inputs = ["", " a  b ", "a b　c", None]
+    inputs = ["", " a  b ", "a\u00a0b\u3000c", None]
     assert apply(text.word_count("x"), "string", inputs) == [0, 2, 3, None]
 
 

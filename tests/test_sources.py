@@ -16,7 +16,7 @@ TEXTS = dict.fromkeys("abc", "string")
 @pytest.fixture(scope="module")
 def nasty_rows():
     """Made-up text from the characters that CSV readers stumble over."""
-    generator, alphabet = random.Random(0), '""",,\\\n\r \t#a\'é🎲\0﻿￿'
+    generator, alphabet = random.Random(0), '""",,\\\n\r \t#a\'é🎲\0\ufeff\uffff'
 
     def text() -> str:
         return "".join(generator.choices(alphabet, k=generator.randrange(6)))
