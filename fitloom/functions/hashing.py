@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.values import ColumnLike, as_column
 
+# So many hex digits fit a double exactly.
+_DIGITS = 13
+
 
 def row_digest(row_id: ColumnLike, seed: int) -> Column:
     """The MD5 hex digest of ``"<seed>:<id>"``; sorting by it shuffles rows reproducibly."""
@@ -22,7 +25,12 @@ def name_digest(name: str, seed: int) -> str:
 
 def digest_fraction(digest: ColumnLike) -> Column:
     """Read a hex digest as a number in ``[0, 1)`` that sorts as the digest does."""
-    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("long") / float(16**13)
+    return F.conv(F.substring(digest, 1, _DIGITS), 16, 10).cast("long") / float(16**_DIGITS)
+
+
+def last_digest_at(fraction: float) -> str:
+    """The highest digest that ``digest_fraction`` reads as ``fraction``."""
+    return f"{int(fraction * 16**_DIGITS):0{_DIGITS}x}".ljust(32, "f")
 
 
 def uniform(*keys: ColumnLike, seed: int) -> Column:

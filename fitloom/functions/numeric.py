@@ -79,8 +79,6 @@ def equal_width_bin(value: ColumnLike, low: float, high: float, bins: int) -> Co
 
 
 def weighted_sum(terms: Sequence[str], weights: Sequence[float], constant: float = 0.0) -> Column:
-    """Add up SQL ``terms`` times fixed ``weights``, leaving out those whose weight is 0."""
-    products = [
-        f"{term} * {double(weight)}" for term, weight in zip(terms, weights, strict=True) if weight
-    ]
+    """Add up SQL ``terms`` times fixed ``weights``."""
+    products = (f"{term} * {double(weight)}" for term, weight in zip(terms, weights, strict=True))
     return F.expr(" + ".join([double(constant), *products]))

@@ -2,6 +2,10 @@
 
 An expression over dozens of columns is built far faster from one string than from hundreds of
 ``Column`` calls, each of which crosses from Python into the JVM.
+
+Such expressions are kept short, too. Spark compiles a stage into one method, and the JVM only
+interprets a method above 8 KB, ten times slower. That is also why aggregates over many columns
+first turn the columns into rows.
 """
 
 from __future__ import annotations
@@ -27,4 +31,4 @@ def finite(expression: str) -> str:
 
 def if_finite(expression: str) -> str:
     """Give the expression's value where it is finite, and null elsewhere."""
-    return f"if({finite(expression)}, {expression}, NULL)"
+    return f"if(abs({expression}) < double('inf'), {expression}, NULL)"

@@ -22,15 +22,17 @@ def syllable_count(text: ColumnLike, mode: str = "literal") -> Column:
     ``"literal"`` is the variant that the campaign models take as a feature. It also looks at
     whether the text opens with two non-vowels, and can be negative: "the" gives -1.
     """
-    lowered = _lower_vowels(text)
-    runs = F.regexp_count(lowered, F.lit("[aeiou]+"))
-    final_e = lowered.endswith("e")
+    # Ignoring ASCII case is far cheaper than lower-casing. Dotted capital I is the one other
+    # letter whose lower case has a vowel in it or another length.
+    text = F.replace(text, F.lit("İ"), F.lit("İ".lower()))
+    runs = F.regexp_count(text, F.lit("[aeiouAEIOU]+"))
+    final_e = text.endswith("e") | text.endswith("E")
     if mode == "corrected":
-        return F.when(lowered.isNotNull(), F.greatest(runs - final_e.cast("int"), F.lit(1)))
+        return F.when(text.isNotNull(), F.greatest(runs - final_e.cast("int"), F.lit(1)))
     if mode != "literal":
         raise ValueError(f"unknown mode {mode!r}; use 'literal' or 'corrected'")
-    length = F.length(lowered)
-    opens_without_vowel = lowered.rlike(r"\A[^aeiou]{2}")
+    length = F.length(text)
+    opens_without_vowel = text.rlike(r"\A[^aeiouAEIOU]{2}")
     return (
         F.when(length == 0, 1)
         .when(final_e & opens_without_vowel, runs - (length - 1))
@@ -43,11 +45,3 @@ def composite_key(parts: Sequence[ColumnLike], separator: str = "_") -> Column:
     """Join values into one text key, which is null if any part is."""
     first, *rest = (as_column(part).cast("string") for part in parts)
     return F.concat(first, *(F.concat(F.lit(separator), part) for part in rest))
-
-
-def _lower_vowels(text: ColumnLike) -> Column:
-    """Lower-case only what syllables depend on, which is much cheaper than full case mapping.
-
-    Dotted capital I is the one other letter whose lower case has an ASCII vowel or a new length.
-    """
-    return F.replace(F.translate(text, "AEIOU", "aeiou"), F.lit("İ"), F.lit("İ".lower()))

@@ -11,10 +11,15 @@ from fitloom.functions.sql_text import quoted
 from fitloom.functions.values import ColumnLike, flag_equals
 
 
+def vector_of(terms: Sequence[str]) -> Column:
+    """The vector of some SQL ``terms`` of type double."""
+    return F.expr(f"array({', '.join(terms)})" if terms else "cast(array() AS array<double>)")
+
+
 def assemble(names: Sequence[str], intercept: bool = False) -> Column:
     """Gather columns into one vector, optionally led by a constant 1."""
     values = [f"double({quoted(name)})" for name in names]
-    return F.expr(f"array({', '.join(['1D', *values] if intercept else values)})")
+    return vector_of(["1D", *values] if intercept else values)
 
 
 def element_terms(vector: str, positions: Iterable[int]) -> list[str]:
@@ -24,7 +29,7 @@ def element_terms(vector: str, positions: Iterable[int]) -> list[str]:
 
 def pick(vector: str, positions: Iterable[int]) -> Column:
     """The shorter vector made of the elements at ``positions``."""
-    return F.expr(f"cast(array({', '.join(element_terms(vector, positions))}) AS array<double>)")
+    return vector_of(element_terms(vector, positions))
 
 
 def unpack(vector: str, names: Sequence[str]) -> list[Column]:

@@ -224,7 +224,7 @@ def _merge_in_tree(summaries: DataFrame, partitions: int, merge: Callable) -> An
     while partitions > _MERGE_FAN_IN:
         partitions = math.ceil(partitions / _MERGE_FAN_IN)
         summaries = _merge_into(summaries, partitions, merge)
-    last_few = [pickle.loads(row.summary) for row in summaries.collect()]
+    last_few = list(_unpickled(summaries.toArrow().to_batches(), "summary"))
     return reduce(merge, last_few) if last_few else None
 
 

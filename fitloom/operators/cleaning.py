@@ -7,8 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.numeric import all_finite
-from fitloom.functions.sql_text import if_finite, quoted
+from fitloom.functions.sql_text import finite, if_finite, quoted
 
 _FLOATING = ("double", "float")
 
@@ -73,4 +72,9 @@ def null_non_finite(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def drop_non_finite(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drop the rows that have null, NaN or an infinity in any of the named columns."""
-    return df.filter(all_finite(columns))
+    kinds = dict(df.dtypes)
+    tests = (
+        finite(quoted(name)) if kinds[name] in _FLOATING else f"{quoted(name)} IS NOT NULL"
+        for name in columns
+    )
+    return df.filter(" AND ".join(tests) or "true")

@@ -8,6 +8,7 @@ settings that differ only in their number of epochs share one run.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -55,7 +56,7 @@ class NetworkSetting:
 class Progress:
     """A network in training, with the row count and mean loss of each finished epoch.
 
-    The first row of ``state`` holds all weights; Adam adds its two running moments as further rows.
+    The first row of ``state`` holds all weights; Adam adds its two running sums as further rows.
     """
 
     setting: NetworkSetting
@@ -218,18 +219,19 @@ def _train_on_block(
         order = order[block["fold"][order] != held_out_fold]
     examples = block[column][order].astype(np.float32)
     wanted = targets(block["label"][order], setting.layers[-1].units).astype(np.float32)
-    outputs, gradient, updates = np.empty_like(wanted), np.empty_like(state[0]), progress.updates
-    backpropagate = _backpropagation(setting, progress.inputs, state[0], gradient)
+    weights, *sums = state
+    outputs, gradient, updates = np.empty_like(wanted), np.empty_like(weights), progress.updates
+    backpropagate = _backpropagation(setting, progress.inputs, weights, gradient)
     with np.errstate(all="ignore"):
         for start in range(0, len(order), setting.batch_size):
             batch = slice(start, start + setting.batch_size)
             updates += 1
             if setting.optimizer == "adam":
                 outputs[batch] = backpropagate(examples[batch], wanted[batch], 1.0)
-                _adam_step(gradient, state[1], state[2], updates, setting.rate)
+                _adam_step(gradient, *sums, updates, setting.rate)
             else:
                 outputs[batch] = backpropagate(examples[batch], wanted[batch], setting.rate)
-            state[0] -= gradient
+            weights -= gradient
         loss = LOSSES[setting.loss][0](outputs.astype(float), wanted.astype(float)).sum()
         return len(order), state * len(order), updates * len(order), loss
 
@@ -263,15 +265,19 @@ def _backpropagation(
 
 
 def _adam_step(
-    gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, updates: float, rate: float
+    gradient: np.ndarray, total: np.ndarray, squares: np.ndarray, updates: float, rate: float
 ) -> None:
-    """Update the running moments and turn ``gradient``, in place, into the step to take."""
-    mean *= _BETA_1
-    mean += (1 - _BETA_1) * gradient
-    square *= _BETA_2
-    square += (1 - _BETA_2) * np.square(gradient, out=gradient)
-    size = rate * (1 - _BETA_2**updates) ** 0.5 / (1 - _BETA_1**updates)
-    np.divide(size * mean, np.sqrt(square) + _EPSILON, out=gradient)
+    """Update the decayed sums of gradients and their squares; turn ``gradient`` into the step."""
+    total *= _BETA_1
+    total += gradient
+    squares *= _BETA_2
+    squares += np.square(gradient, out=gradient)
+    total_weight = (1 - _BETA_1**updates) / (1 - _BETA_1)
+    root_weight = math.sqrt((1 - _BETA_2**updates) / (1 - _BETA_2))
+    np.sqrt(squares, out=gradient)
+    gradient += _EPSILON * root_weight
+    np.divide(total, gradient, out=gradient)
+    gradient *= rate * root_weight / total_weight
 
 
 def _count_right(network: Network, fold: int, block: Block) -> tuple[int, int]:

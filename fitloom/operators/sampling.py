@@ -12,11 +12,13 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.hashing import digest_fraction, name_digest, row_digest
+from fitloom.functions.hashing import digest_fraction, last_digest_at, name_digest, row_digest
+from fitloom.functions.sql_text import double
 from fitloom.operators.ordering import with_rank
 from fitloom.session import collect_bounded
 
@@ -24,13 +26,19 @@ logger = logging.getLogger(__name__)
 
 TRAIN, TEST = "train", "test"
 
-# The digest histogram has at most about 6,700 bins per class, however many rows there are.
-_BINS_PER_DOUBLING = 64
+# The digest histogram has at most about 27,000 bins per class, however many rows there are.
+_BINS_PER_DOUBLING = 256
 _MAX_HISTOGRAM_ROWS = 1_000_000
 
 Counts = Mapping[object, int]
 
 
+class _Bin(NamedTuple):
+    number: int
+    size: int
+    top_fraction: float
+
+
 def train_rows(df: DataFrame) -> DataFrame:
     """Keep the rows that a split assigned to training."""
     return df.filter(F.col("split") == TRAIN)
@@ -52,7 +60,7 @@ def train_test_split(
     """Add ``split``: ``test`` for the first ``test_size`` of the rows, rounded up, else ``train``.
 
     ``stratify`` names a class column whose shares both sides keep; leftover places go to the
-    classes with the largest remainders. ``exact=False`` saves the two counting passes and gives
+    classes with the largest remainders. ``exact=False`` saves the counting passes and gives
     those sizes only on average.
     """
     if not 0 <= test_size <= 1:
@@ -138,39 +146,47 @@ def _is_within_quota(
     """A condition that holds for the rows with the lowest digests, up to each class's quota.
 
     Among n rows the last such digest lies within about 1/sqrt(n) of ``share``. A histogram whose
-    bins narrow towards ``share`` therefore pins it to a bin of roughly sqrt(n)/100 rows, and only
-    that bin is sorted.
+    bins narrow towards ``share`` therefore pins it to a bin of roughly sqrt(n)/1000 rows. Only
+    that bin is sorted, and not even that if the quota happens to end with it.
     """
     label = F.col(class_col) if class_col else F.lit(0)
-    gap = (digest_fraction("digest") - share) * 2.0**52
-    signed_log = F.signum(gap) * F.log2(F.abs(gap) + 1)
-    binned = df.select(label.alias("label"), digest.alias("digest")).withColumn(
-        "bin", F.floor(signed_log * _BINS_PER_DOUBLING)
-    )
-    histograms = defaultdict(dict)
-    counts = binned.groupBy("label", "bin").count()
-    for value, bin_no, count in collect_bounded(counts, _MAX_HISTOGRAM_ROWS, "bins of classes"):
-        histograms[value][bin_no] = count
-    quotas = quotas_of({value: sum(bins.values()) for value, bins in histograms.items()})
-    places = {value: _locate(histograms[value], n) for value, n in quotas.items() if n > 0}
-
-    last_bin = _per_class(F.col("label"), {value: place[0] for value, place in places.items()})
-    last_row = _per_class(F.col("label"), {value: place[1] for value, place in places.items()})
-    cutoffs = (
-        binned.filter(F.col("bin") == last_bin)
-        .withColumn("row", F.row_number().over(Window.partitionBy("label", "bin").orderBy("digest")))
-        .filter(F.col("row") == last_row)
-        .select("label", "digest")
+    gap = f"(fraction - {double(share)})"
+    bin_no = f"floor({_BINS_PER_DOUBLING} * sign({gap}) * log2(1 + abs({gap}) * {2**52}))"
+    binned = (
+        df.select(label.alias("label"), digest.alias("digest"))
+        .withColumn("fraction", digest_fraction("digest"))
+        .withColumn("bin", F.expr(bin_no))
     )
-    return digest <= _per_class(label, dict(cutoffs.collect()))
-
-
-def _locate(histogram: Mapping[int, int], position: int) -> tuple[int, int]:
+    histograms = defaultdict(list)
+    counts = binned.groupBy("label", "bin").agg(F.count("*"), F.max("fraction"))
+    for value, *fields in collect_bounded(counts, _MAX_HISTOGRAM_ROWS, "bins of classes"):
+        histograms[value].append(_Bin(*fields))
+
+    sizes = {value: sum(each.size for each in bins) for value, bins in histograms.items()}
+    cutoffs, open_bins, open_places = {}, {}, {}
+    for value, quota in quotas_of(sizes).items():
+        last, place = _locate(histograms[value], quota)
+        if place == last.size:
+            cutoffs[value] = last_digest_at(last.top_fraction)
+        elif place:
+            open_bins[value], open_places[value] = last.number, place
+    if open_bins:
+        place = F.row_number().over(Window.partitionBy("label", "bin").orderBy("digest"))
+        last_rows = (
+            binned.filter(F.col("bin") == _per_class(F.col("label"), open_bins))
+            .withColumn("place", place)
+            .filter(F.col("place") == _per_class(F.col("label"), open_places))
+        )
+        cutoffs.update(last_rows.select("label", "digest").collect())
+    return digest <= _per_class(label, cutoffs)
+
+
+def _locate(histogram: Sequence[_Bin], position: int) -> tuple[_Bin, int]:
     """The bin that holds the row at ``position`` (from 1), and the row's position in that bin."""
-    for bin_no, count in sorted(histogram.items()):
-        if position <= count:
-            return bin_no, position
-        position -= count
+    for each in sorted(histogram):
+        if position <= each.size:
+            return each, position
+        position -= each.size
     raise ValueError("the input changed while it was being sampled")
 
 

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql_text import double, finite, if_finite, quoted
+from fitloom.functions.numeric import is_finite
+from fitloom.functions.sql_text import double, quoted
+from fitloom.functions.vectors import assemble, vector_of
 from fitloom.session import small_frame
 
 
@@ -23,16 +25,14 @@ class Standardizer:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Standardizer:
         """Measure the finite values of all columns in one pass."""
-        if not columns:
-            return cls([], [], [])
-        values = df.selectExpr(*(f"{if_finite(c)} AS {c}" for c in map(quoted, columns)))
         # Rounding can leave a constant with a tiny deviation, so constants are told by their range.
-        summaries = (
-            f"struct(avg({c}), if(min({c}) < max({c}), stddev_pop({c}), 0D))"
-            for c in map(quoted, columns)
-        )
-        means, deviations = zip(*values.selectExpr(*summaries).first())
-        return cls(list(columns), [mean or 0.0 for mean in means], list(deviations))
+        deviation = F.expr("if(min(x) < max(x), stddev_pop(x), 0D)")
+        values = df.select(F.posexplode(assemble(columns)).alias("position", "x"))
+        summary = values.filter(is_finite("x")).groupBy("position").agg(F.avg("x"), deviation)
+        means, deviations = [0.0] * len(columns), [0.0] * len(columns)
+        for position, *found in summary.collect():
+            means[position], deviations[position] = found
+        return cls(list(columns), means, deviations)
 
     @classmethod
     def from_frame(cls, saved: DataFrame) -> Standardizer:
@@ -47,16 +47,16 @@ class Standardizer:
         return small_frame(spark, rows, "position int, feature string, mean double, deviation double")
 
     def terms(self) -> list[str]:
-        """SQL for each standardised value: 0 for a constant column, null if not finite."""
-        terms = []
-        for name, mean, deviation in zip(map(quoted, self.columns), self.means, self.deviations):
-            scaled = f"({name} - {double(mean)}) / {double(deviation)}" if deviation else "0D"
-            terms.append(f"if({finite(name)}, {scaled}, NULL)")
-        return terms
+        """SQL for each standardised value, which is 0 throughout a constant column."""
+        fits = zip(map(quoted, self.columns), self.means, self.deviations)
+        return [
+            f"({name} - {double(mean)}) / {double(deviation)}" if deviation else f"abs({name} * 0D)"
+            for name, mean, deviation in fits
+        ]
 
     def vector(self) -> Column:
         """All standardised values as one vector."""
-        return F.expr(f"cast(array({', '.join(self.terms())}) AS array<double>)")
+        return vector_of(self.terms())
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace each column by its standardised value."""

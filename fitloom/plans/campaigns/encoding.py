@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.jobs import job
+from fitloom.operators.cleaning import null_non_finite
 from fitloom.operators.encoding import Vocabulary, ordinal_encode
 from fitloom.operators.scaling import Standardizer
 from fitloom.plans.campaigns.features import CAMPAIGN_ID, load_campaigns
@@ -27,7 +28,7 @@ def encode_updates(updates: DataFrame, folder: OutputFolder) -> DataFrame:
     vocabulary = Vocabulary.from_frame(folder.read("levels"))
     scaling = Standardizer.from_frame(folder.read("scaling"))
     distinct = updates.select("update_id", *_CATEGORIES, *_AMOUNTS).distinct()
-    return scaling.transform(distinct).select(
+    return scaling.transform(null_non_finite(distinct, ["goal"])).select(
         "update_id",
         vocabulary.indicators().alias("indicators"),
         vocabulary.count_unseen().alias("n_unseen"),

@@ -29,7 +29,7 @@ from fitloom.plans.campaigns.features import (
     with_campaign_features,
 )
 from fitloom.plans.network_studies import FOLD_SEED
-from fitloom.session import materialize, small_frame, spread
+from fitloom.session import materialize, small_frame
 from fitloom.sources.folders import Output, open_output
 
 NUMERIC_FEATURES = (
@@ -62,7 +62,7 @@ def encode_campaigns(
     """
     buckets = {"duration_level_bucket": range(len(BUCKET_EDGES["duration_level"]) - 1)}
     vocabulary = Vocabulary({**Vocabulary.fit(features, categorical).levels, **buckets})
-    usable = drop_non_finite(cast_columns(features, dict.fromkeys(numeric, "double")), numeric)
+    usable = cast_columns(drop_non_finite(features, numeric), dict.fromkeys(numeric, "double"))
     label, indicators = outcome_label().alias("label"), vocabulary.indicators().alias("indicators")
     rows = usable.select(CAMPAIGN_ID, label, *numeric, indicators)
     return ModelTable(rows, [*numeric, *vocabulary.feature_names])
@@ -73,7 +73,7 @@ def load_vectors(spark: SparkSession, source: str) -> ModelTable:
     rows, features = _load_encoded(spark, source)
     vector = F.concat(assemble(NUMERIC_FEATURES), F.col("indicators").cast("array<double>"))
     vectors = rows.select(CAMPAIGN_ID, "label", vector.alias("vector"))
-    return ModelTable(materialize(spread(vectors, CAMPAIGN_ID)), features)
+    return ModelTable(materialize(vectors), features)
 
 
 def with_split(rows: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def cluster_quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def _calendar_clusters(spark: SparkSession, source: str) -> tuple:
     """The dated readings with all sensors, as the arguments that the cluster scores take."""
-    readings = drop_non_finite(load_readings(spark, source).dropna(subset=["date_time"]), SENSORS)
+    readings = drop_non_finite(load_readings(spark, source), ["date_time", *SENSORS])
     parts = calendar_parts("date_time")
     groups = (parts[name].alias(name) for name in GROUPINGS)
     points = readings.select(assemble(SENSORS).alias("sensors"), *groups)

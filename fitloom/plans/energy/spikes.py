@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.functions.numeric import all_finite, is_above, is_finite, threshold_label
+from fitloom.functions.numeric import is_above, is_finite, threshold_label
 from fitloom.functions.vectors import one_hot_label, unpack
 from fitloom.jobs import job
+from fitloom.operators.cleaning import drop_non_finite
 from fitloom.operators.metrics import approximate_auc, roc_auc
 from fitloom.operators.sampling import train_rows, train_test_split
 from fitloom.operators.scaling import Standardizer
@@ -35,14 +36,14 @@ def with_spike_label(readings: DataFrame, threshold: float) -> DataFrame:
 
 def alert_split(readings: DataFrame) -> DataFrame:
     """The complete readings with their alert label, split 77.5/22.5 within each label."""
-    complete = readings.dropna(subset=["date_time"]).filter(all_finite(PREDICTORS))
+    complete = drop_non_finite(readings, ["date_time", *PREDICTORS])
     labelled = with_spike_label(complete, ALERT_WH)
     return train_test_split(labelled, READING_ID, test_size=0.225, seed=108, stratify="label")
 
 
 def spike_split(readings: DataFrame) -> tuple[DataFrame, Standardizer]:
     """The labelled readings with all screened features, split 70/30, and the train scaling."""
-    labelled = with_spike_label(readings.filter(all_finite(SCREENED_FEATURES)), SPIKE_WH)
+    labelled = with_spike_label(drop_non_finite(readings, SCREENED_FEATURES), SPIKE_WH)
     rows = train_test_split(labelled, READING_ID, test_size=0.3, seed=121)
     return rows, Standardizer.fit(train_rows(rows), POINT_FEATURES)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,22 +94,23 @@ def parse_records(
     ``ok`` lines get values. Text is kept exactly, other fields are trimmed of spaces, and an empty
     field is null. ``bare_dates`` lets a date stand for its midnight.
     """
-    values, misfits, accepted = [], [], []
+    # Fields of one type are read by one loop, which keeps the plan small however wide the record.
+    texts, values = defaultdict(list), {}
     for position, (name, kind) in enumerate(schema.items()):
-        column = quoted(name)
-        text = f"_fields[{position}]" if kind == "string" else f"trim(_fields[{position}])"
-        values.append(f"{_typed(text, kind, bare_dates)} AS {column}")
-        is_expected = "true" if name in required else f"{text} != ''"
-        misfits.append(f"_values.{column} IS NULL AND {is_expected}")
-        accepted.append(f"if(status = '{OK}', _values.{column}, NULL) AS {column}")
+        values[name] = f"_{kind}[{len(texts[kind])}].value"
+        texts[kind].append(f"_fields[{position}]")
+    read = {f"_{kind}": _read_fields(fields, kind, bare_dates) for kind, fields in texts.items()}
+    misfits = [f"exists({fields}, f -> f.is_given AND f.value IS NULL)" for fields in read]
+    misfits += [f"{values[name]} IS NULL" for name in required]
     status = (
         F.when(F.isnull("_fields"), BAD_SHAPE)
         .when(F.expr(" OR ".join(misfits)), BAD_VALUE)
         .otherwise(OK)
     )
+    accepted = (f"if(status = '{OK}', {values[name]}, NULL) AS {quoted(name)}" for name in schema)
     return (
         lines.withColumn("_fields", _split_record(text_col, len(schema)))
-        .withColumn("_values", F.expr(f"struct({', '.join(values)})"))
+        .withColumns(read)
         .withColumn("status", status)
         .selectExpr(*map(quoted, lines.columns), "status", *accepted)
     )
@@ -163,6 +165,12 @@ def _split_record(text_col: str, width: int) -> Column:
     return F.when(well_formed, fields)
 
 
+def _read_fields(fields: Sequence[str], kind: str, bare_dates: bool) -> Column:
+    text = "field" if kind == "string" else "trim(field)"
+    outcome = f"struct({text} != '' AS is_given, {_typed(text, kind, bare_dates)} AS value)"
+    return F.expr(f"transform(array({', '.join(fields)}), field -> {outcome})")
+
+
 def _typed(text: str, kind: str, bare_dates: bool = False) -> str:
     """SQL that reads ``text`` as a value of type ``kind``, or gives null if it is not one."""
     if kind == "string":

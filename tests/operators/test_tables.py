@@ -115,7 +115,7 @@ def test_a_reloaded_vocabulary_gives_zeros_for_null_and_unseen_values(spark):
 def test_standardizing_uses_the_population_deviation_and_zeroes_constants(spark):
     df = small_frame(spark, [(x, 0.1) for x in (1.0, 2.0, 3.0, inf)] * 7, "x double, flat double")
     scaled = Standardizer.fit(df, ["x", "flat"]).transform(df).collect()[:4]
-    assert [row.x for row in scaled] == pytest.approx([-1.224745, 0, 1.224745, None])
+    assert [row.x for row in scaled] == pytest.approx([-1.224745, 0, 1.224745, inf])
     assert [row.flat for row in scaled] == [0] * 4
 
 
