@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
 
 from fitloom.functions.values import ColumnLike, as_column
-from fitloom.session import cached, task_slots
+from fitloom.session import cached, shuffle_partitions, task_slots
 
 T = TypeVar("T")
 Block = dict[str, np.ndarray]
@@ -112,7 +112,7 @@ def row_blocks(df: DataFrame, id_col: str, **columns: ColumnLike) -> Iterator[Ro
 def aggregate_once(df: DataFrame, step: Pass) -> Any:
     """Run a single pass straight over ``df``, caching nothing; None if it has no rows."""
     summaries = df.mapInArrow(partial(_summarize_batches, step.summarize, step.merge), _SUMMARY)
-    mergers = math.ceil(task_slots(df.sparkSession) / _MERGE_FAN_IN)
+    mergers = math.ceil(shuffle_partitions(df.sparkSession) / _MERGE_FAN_IN)
     return _merge_in_tree(_merge_into(summaries, mergers, step.merge), mergers, step.merge)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.hashing import digest_fraction, last_digest_at, name_digest, row_digest
 from fitloom.functions.sql_text import double
 from fitloom.operators.ordering import with_rank
-from fitloom.session import collect_bounded
+from fitloom.session import collect_bounded, shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -121,7 +121,7 @@ def _with_digest_rank(
     df: DataFrame, name: str, id_col: str, seed: int, by: Sequence[str], share: float = 1.0
 ) -> DataFrame:
     """Rank by digest. Digests are even over ``[0, share)``, so ranges need no sampling."""
-    n_ranges = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = 4 * shuffle_partitions(df.sparkSession)
     ranges = F.floor(digest_fraction("_digest") * (n_ranges / share))
     digested = df.withColumn("_digest", row_digest(id_col, seed))
     return with_rank(digested, name, ["_digest"], by, ranges).drop("_digest")

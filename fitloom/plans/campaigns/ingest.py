@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +35,13 @@ def open_campaign_table(folder: OutputFolder, campaigns: DataFrame) -> KeyedTabl
     return table
 
 
-def winning_updates(table: KeyedTable, updates: DataFrame) -> DataFrame:
-    """Per campaign, the update that should replace the stored row, which comes as ``previous``.
+def winning_updates(table: KeyedTable, updates: DataFrame, recall: Sequence[str] = ()) -> DataFrame:
+    """Per campaign, the update that should replace the stored row; see ``KeyedTable.newer_rows``.
 
     The latest export wins, then the highest update id; any update beats an original row. So the
     table ends up the same however the updates are batched, ordered or repeated.
     """
-    winners = table.newer_rows(updates, order=["exported_at", "update_id"])
+    winners = table.newer_rows(updates, ["exported_at", "update_id"], ["origin", *recall])
     was_in_export = F.col("previous.origin") != "inserted"
     return winners.withColumn("origin", F.when(was_in_export, "updated").otherwise("inserted"))
 

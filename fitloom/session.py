@@ -14,6 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression is slow for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -70,6 +71,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of shuffle partitions, which is sized for the data at hand."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, id_col: str) -> DataFrame:
     """Deal a scan with fewer splits than task slots over all slots, ahead of costly row work.
 

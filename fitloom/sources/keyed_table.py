@@ -35,15 +35,22 @@ class KeyedTable:
     """Rows of ``schema`` in ``folder``, at most one for each value of the non-null ``keys``.
 
     Whenever ``merge_every`` folders of like size have gathered they are rewritten as one, so a
-    reader opens few of them however long the table has been running.
+    reader opens few of them however long the table has been running. Files are kept in the order
+    of the column ``sort_by``, if one is given, so that a filter on it skips most of them.
     """
 
     def __init__(
-        self, folder: OutputFolder, schema: Schema, keys: Sequence[str], merge_every: int = 16
+        self,
+        folder: OutputFolder,
+        schema: Schema,
+        keys: Sequence[str],
+        sort_by: str | None = None,
+        merge_every: int = 16,
     ):
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
+        self.sort_by = sort_by
         self.merge_every = merge_every
 
     def version(self) -> int:
@@ -71,15 +78,20 @@ class KeyedTable:
         return self._current(latest_per_key(matching, self.keys, ["_version"]))
 
     def newer_rows(
-        self, rows: DataFrame, order: Sequence[str], where: Column | None = None
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        recall: Sequence[str] = (),
+        where: Column | None = None,
     ) -> DataFrame:
         """Keep, per key, the last of ``rows`` by ``order`` if it comes after the stored row.
 
-        The stored row that it would replace, if any, is added as the struct ``previous``.
+        The struct ``previous`` holds the ``order`` and ``recall`` columns of the stored row that it
+        would replace, if any. No other stored column is read.
         """
         latest = materialize(latest_per_key(rows, self.keys, order))
         stored = self.read_matching(latest, where)
-        previous = stored.select(*self.keys, F.struct(*self.schema).alias("previous"))
+        previous = stored.select(*self.keys, F.struct(*order, *recall).alias("previous"))
         is_later = F.struct(*order) > F.struct(*(f"previous.{name}" for name in order))
         return latest.join(previous, self.keys, "left").filter(F.isnull("previous") | is_later)
 
@@ -100,7 +112,7 @@ class KeyedTable:
             F.lit(version).cast("long").alias("_version"),
             (F.lit(False) if withdraw is None else withdraw.eqNullSafe(True)).alias("_withdrawn"),
         )
-        self.folder.write(_Span(version, version).name, changes)
+        self._write(_Span(version, version), changes)
         self._merge_small_folders()
 
     def obsolete_folders(self) -> list[str]:
@@ -126,7 +138,14 @@ class KeyedTable:
         while len(tail := self._live_spans()[-self.merge_every :]) == self.merge_every:
             if tail[0].last - tail[0].first > tail[-1].last - tail[-1].first:
                 return
-            self.folder.write(_Span(tail[0].first, tail[-1].last).name, self._resolve(tail))
+            merged = self._resolve(tail)
+            if self.sort_by:
+                merged = merged.repartitionByRange(self.sort_by, *self.keys)
+            self._write(_Span(tail[0].first, tail[-1].last), merged)
+
+    def _write(self, span: _Span, changes: DataFrame) -> None:
+        ordered = changes.sortWithinPartitions(self.sort_by) if self.sort_by else changes
+        self.folder.write(span.name, ordered)
 
     def _changes(self, spans: Sequence[_Span]) -> DataFrame:
         spark = self.folder.spark

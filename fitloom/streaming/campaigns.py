@@ -15,6 +15,7 @@ from fitloom.sources.keyed_table import KeyedTable
 from fitloom.sources.tables import stream_table
 from fitloom.streaming.runner import for_each_batch
 
+_DECIDE_THE_WEEK = ("state", "goal", "main_category", "launched")
 _WEEK = {"main_category": "string", "launched_year": "int", "launched_week": "int"}
 _WEEKLY = {**_WEEK, "week_launches": "bigint", "competition_quotient": "double"}
 
@@ -35,7 +36,7 @@ def stream_weekly_competition(
     weekly.upsert(_with_quotients(_launches(campaigns.read(), 1)), version=0)
 
     def apply_updates(batch: DataFrame, number: int) -> None:
-        winners = materialize(winning_updates(campaigns, batch))
+        winners = materialize(winning_updates(campaigns, batch, recall=_DECIDE_THE_WEEK))
         moves = _launches(winners, 1).unionByName(_launches(winners.select("previous.*"), -1))
         stored = weekly.read_matching(moves.select("main_category")).drop("competition_quotient")
         refreshed = _with_quotients(stored.unionByName(moves))
@@ -59,5 +60,6 @@ def _launches(campaigns: DataFrame, count: int) -> DataFrame:
 
 def _with_quotients(launches: DataFrame) -> DataFrame:
     """Total the weeks of whole categories; one that has emptied gets nulls and is not active."""
-    weeks = launches.groupBy(*_WEEK).agg(F.nullifzero(F.sum("week_launches")).alias("week_launches"))
+    total = F.nullifzero(F.sum("week_launches"))
+    weeks = launches.groupBy(*_WEEK).agg(total.alias("week_launches"))
     return weeks.withColumn("competition_quotient", competition_quotient("main_category"))

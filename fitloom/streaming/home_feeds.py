@@ -8,7 +8,7 @@ after a stop, it therefore sees the same history as it did the first time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import ratio
@@ -25,18 +25,22 @@ from fitloom.session import materialize
 from fitloom.sources.folders import Output, open_output
 from fitloom.sources.keyed_table import KeyedTable
 from fitloom.sources.tables import read_table, stream_table
-from fitloom.streaming.runner import for_each_batch, on_days_of
+from fitloom.streaming.runner import for_each_batch
 
-_PERIOD = {"home_id": "bigint", "period_start": "timestamp_ntz", "day": "date"}
+_VALUES = ("temperature", "humidity")
 _NODE_KEY = ("home_id", "node", "period_start")
-_NODE_TOTALS = {
+_TOTALS = {
     "n_messages": "bigint",
     "temperature_sum": "double",
     "temperature_count": "bigint",
     "humidity_sum": "double",
     "humidity_count": "bigint",
 }
+_PERIOD = {"home_id": "bigint", "period_start": "timestamp_ntz", "day": "date"}
+_NODE_PERIOD = {**_PERIOD, "node": "int", **_TOTALS}
+_MESSAGE = {"message_id": "bigint", "day": "date"}
 _LOG = {**_PERIOD, "log_id": "bigint", "appliances": "double"}
+_ALERT = {**_LOG, "t_out": "double"}
 
 
 @job
@@ -44,32 +48,20 @@ def stream_sensor_means(
     spark: SparkSession, source: str, output: Output = None, interval: str | None = None
 ) -> DataFrame:
     """Average arriving sensor messages into 10-minute periods, counting each message once."""
-    folder, values = open_output(spark, output), ("temperature", "humidity")
-    period_schema = {**_PERIOD, "node": "int", **_NODE_TOTALS}
-    periods = KeyedTable(folder.subfolder("sensor_periods"), period_schema, _NODE_KEY)
-    seen_schema = {"message_id": "bigint", "day": "date"}
-    seen = KeyedTable(folder.subfolder("seen_messages"), seen_schema, ["message_id"])
+    folder = open_output(spark, output)
+    periods = KeyedTable(folder.subfolder("sensor_periods"), _NODE_PERIOD, _NODE_KEY, sort_by="day")
+    seen = KeyedTable(folder.subfolder("seen_messages"), _MESSAGE, ["message_id"], sort_by="day")
 
     def add_messages(batch: DataFrame, number: int) -> None:
         messages = materialize(_with_day(messages_in_periods(batch)))
-        recent = on_days_of(messages)
+        recent = _on_days_of(messages)
         repeats = seen.read_matching(messages, recent)
         fresh = materialize(messages.join(repeats, "message_id", "left_anti"))
-        parts = {"n_messages": F.lit(1)}
-        for name in values:
-            parts |= {f"{name}_sum": F.col(name), f"{name}_count": F.isnotnull(name).cast("int")}
-        totals = (
-            fresh.withColumns(parts)
-            .select(*period_schema)
-            .unionByName(periods.read_matching(fresh, recent))
-            .groupBy(*_NODE_KEY, "day")
-            .agg(*(F.sum(name).alias(name) for name in _NODE_TOTALS))
-        )
-        periods.upsert(totals, number)
+        periods.upsert(_add_to_totals(periods.read_matching(fresh, recent), fresh), number)
         seen.upsert(fresh, number)
 
     for_each_batch(stream_table(spark, source, "sensor_messages"), folder, add_messages, interval)
-    means = (ratio(f"{name}_sum", f"{name}_count").alias(name) for name in values)
+    means = (ratio(f"{name}_sum", f"{name}_count").alias(name) for name in _VALUES)
     return periods.read().select(*_NODE_KEY, "n_messages", *means)
 
 
@@ -79,16 +71,15 @@ def stream_meter_spike_alerts(
 ) -> DataFrame:
     """Keep a table of current spike alerts with the weather; a corrected log can withdraw one."""
     folder = open_output(spark, output)
-    alerts = KeyedTable(folder.subfolder("alerts"), {**_LOG, "t_out": "double"}, PERIOD_KEY)
-    latest = KeyedTable(folder.subfolder("latest_logs"), _LOG, PERIOD_KEY)
+    alerts = KeyedTable(folder.subfolder("alerts"), _ALERT, PERIOD_KEY, sort_by="day")
+    latest = KeyedTable(folder.subfolder("latest_logs"), _LOG, PERIOD_KEY, sort_by="day")
     weather = hourly_weather(read_table(spark, source, "weather_reports"), ["t_out"])
-    is_spike, was_spike = (
-        (F.col(name) > ALERT_WH).eqNullSafe(True) for name in ("appliances", "previous.appliances")
-    )
+    is_spike = (F.col("appliances") > ALERT_WH).eqNullSafe(True)
+    was_spike = F.col("previous.appliances") > ALERT_WH
 
     def apply_logs(batch: DataFrame, number: int) -> None:
         logs = _with_day(logs_in_periods(batch))
-        newer = materialize(latest.newer_rows(logs, ["log_id"], on_days_of(logs)))
+        newer = materialize(latest.newer_rows(logs, ["log_id"], ["appliances"], _on_days_of(logs)))
         changes = with_weather(newer.filter(is_spike | was_spike), weather)
         alerts.upsert(changes, number, withdraw=~is_spike)
         latest.upsert(newer, number)
@@ -97,5 +88,21 @@ def stream_meter_spike_alerts(
     return alerts.read().drop("day")
 
 
+def _add_to_totals(totals: DataFrame, messages: DataFrame) -> DataFrame:
+    shares = {"n_messages": F.lit(1)}
+    for name in _VALUES:
+        shares |= {f"{name}_sum": F.col(name), f"{name}_count": F.isnotnull(name).cast("int")}
+    return (
+        totals.unionByName(messages.withColumns(shares).select(*_NODE_PERIOD))
+        .groupBy(*_NODE_KEY, "day")
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    )
+
+
+def _on_days_of(batch: DataFrame) -> Column:
+    """A filter for the days that a batch touches, so that all other history is skipped."""
+    return F.col("day").isin([row.day for row in batch.select("day").distinct().collect()])
+
+
 def _with_day(periods: DataFrame) -> DataFrame:
     return periods.withColumn("day", F.to_date("period_start"))
