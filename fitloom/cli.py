@@ -1,62 +1,82 @@
-"""The command line: ``python -m fitloom list`` and ``python -m fitloom run JOB ...``."""
+"""The command line: ``python -m fitloom list``, ``load`` and ``run``."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
 from fitloom.jobs import all_jobs
 from fitloom.session import get_session
+from fitloom.sources.exports import EXPORT_READERS
 from fitloom.sources.folders import OutputFolder
+from fitloom.sources.tables import table_file
 
 RESULT = "result"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by ``arguments``, or else by the process's own."""
-    jobs = all_jobs()
-    parser = _parser(list(jobs))
-    options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, function in jobs.items():
-            print(f"{name:34}{inspect.getdoc(function).splitlines()[0]}")
-        return
-
-    function = jobs[options.job]
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("fitloom").setLevel(logging.INFO)
+    options.command(options)
+
+
+def _list_jobs(_: Namespace) -> None:
+    for name, function in all_jobs().items():
+        print(f"{name:34}{inspect.getdoc(function).splitlines()[0]}")
+
+
+def _load_table(options: Namespace) -> None:
+    spark = get_session(options.master)
+    rows = EXPORT_READERS[options.table](spark, options.csv, options.encoding)
+    OutputFolder(spark, options.source).write(table_file(options.table), rows)
+
+
+def _run_job(options: Namespace) -> None:
+    function = all_jobs()[options.job]
     accepted = inspect.signature(function).parameters
-    settings = {"processed": options.processed, "interval": options.interval}
-    settings = {name: value for name, value in settings.items() if value}
+    given = {"processed": options.processed, "interval": options.interval}
+    settings = {name: value for name, value in given.items() if value}
     for name in settings.keys() - accepted.keys():
-        parser.error(f"{options.job} takes no --{name}")
+        raise SystemExit(f"{options.job} takes no --{name}")
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("fitloom").setLevel(logging.INFO)
     spark = get_session(options.master)
     folder = OutputFolder(spark, options.output, resume=options.resume)
+    if folder.is_finished(RESULT):
+        if options.resume:
+            return
+        raise SystemExit(f"{options.output} already holds a finished run")
     if "output" in accepted:
         settings["output"] = folder
-    if folder.is_finished(RESULT):
-        if not options.resume:
-            parser.error(f"{options.output} already holds a finished run")
-        return
     result = function(spark, options.source, **settings)
     # A streaming job's result is the table that it keeps up to date, so it needs no copy.
     if "interval" not in accepted:
         folder.write(RESULT, result)
 
 
-def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fitloom", description="Tabular modelling jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show every job and what it does")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=job_names, metavar="JOB", help="a name from 'list'")
-    run.add_argument("--source", required=True, help="the folder of source tables")
+def _parser() -> ArgumentParser:
+    on_spark = ArgumentParser(add_help=False)
+    on_spark.add_argument("--source", required=True, help="the folder of source tables")
+    on_spark.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+
+    parser = ArgumentParser(prog="fitloom", description="Tabular modelling jobs on Spark.")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="show what every job does").set_defaults(command=_list_jobs)
+
+    load = commands.add_parser("load", parents=[on_spark], help="make a source table from CSV")
+    load.add_argument("table", choices=EXPORT_READERS)
+    load.add_argument("--csv", required=True, help="an export file, or a folder of them")
+    load.add_argument("--encoding", default="UTF-8")
+    load.set_defaults(command=_load_table)
+
+    run = commands.add_parser("run", parents=[on_spark], help="run one job")
+    run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from 'list'")
     run.add_argument("--output", required=True, help="the folder for the result and other tables")
     run.add_argument("--resume", action="store_true", help="keep what a stopped run finished")
     run.add_argument("--processed", help="the folder for derived tables (energy_study_run)")
     run.add_argument("--interval", help="keep a stream running, e.g. '1 minute' between batches")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    run.set_defaults(command=_run_job)
     return parser

@@ -57,8 +57,8 @@ class Lookup:
         salts = F.coalesce("_salts", F.lit(1))
         one_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        joined = salted(rows, one_salt).join(salted(self.table, every_salt), [*self.on, "_salt"], how)
-        return joined.drop("_salt")
+        left, right = salted(rows, one_salt), salted(self.table, every_salt)
+        return left.join(right, [*self.on, "_salt"], how).drop("_salt")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

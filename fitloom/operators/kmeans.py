@@ -111,7 +111,8 @@ def kmeans_elbow(
                     grown = blocks.run(iterate(np.vstack([smaller.anchors, smaller.anchors[:1]])))
                     models[k] = min(grown, smaller, key=lambda model: model.cost)
             rows = [(k, blocks.n_rows, m.cost, models[0].cost) for k, m in enumerate(models, 1)]
-    return small_frame(df.sparkSession, rows, "k int, n_rows bigint, cost double, total_cost double")
+    schema = "k int, n_rows bigint, cost double, total_cost double"
+    return small_frame(df.sparkSession, rows, schema)
 
 
 def draw_sketch(column: str, seed: int) -> Fit[Sketch]:

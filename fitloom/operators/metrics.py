@@ -60,13 +60,14 @@ def class_scores(
     a label is absent. A group without predictions has only ``n_rows`` and ``n_positive``.
     """
     truth, guess = F.col(label), F.col(predicted)
+    hit_rates = F.avg(F.when(truth == 1, guess)) + F.avg(F.when(truth == 0, 1 - guess))
     return df.groupBy(*by).agg(
         F.count(truth).alias("n_rows"),
         F.count_if(truth == 1).alias("n_positive"),
         F.sum(guess * truth).alias("true_positives"),
         F.sum(guess * (1 - truth)).alias("false_positives"),
         F.avg((guess != truth).cast("int")).alias("error_rate"),
-        ((F.avg(F.when(truth == 1, guess)) + F.avg(F.when(truth == 0, 1 - guess))) / 2).alias("auc"),
+        (hit_rates / 2).alias("auc"),
     )
 
 

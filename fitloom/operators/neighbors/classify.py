@@ -48,11 +48,11 @@ def classify(
     if unknown:
         raise ValueError(f"unknown weights {sorted(unknown)}; choose from {', '.join(WEIGHTINGS)}")
     ballots = sorted({(setting.k, setting.weights) for setting in settings})
-    outcomes: dict[str, list[str]] = {}
+    outcomes: dict[str, list[Column]] = {}
     for number, (k, weights, metric) in enumerate(settings):
         outcome = f"{number} AS {CANDIDATE}, _votes[{ballots.index((k, weights))}] AS predicted"
-        outcomes.setdefault(search.same_as(metric), []).append(f"struct({outcome})")
-    per_metric = {metric: F.expr(f"array({', '.join(found)})") for metric, found in outcomes.items()}
+        outcomes.setdefault(search.same_as(metric), []).append(F.expr(f"struct({outcome})"))
+    per_metric = {metric: F.array(*found) for metric, found in outcomes.items()}
     return (
         search.nearest(queries, candidates, max(k for k, _ in ballots), list(outcomes))
         .withColumn("_votes", _vote("neighbors", ballots, tie_margin))

@@ -44,7 +44,8 @@ class Standardizer:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per column, with its mean and deviation."""
         rows = zip(range(len(self.columns)), self.columns, self.means, self.deviations)
-        return small_frame(spark, rows, "position int, feature string, mean double, deviation double")
+        schema = "position int, feature string, mean double, deviation double"
+        return small_frame(spark, rows, schema)
 
     def terms(self) -> list[str]:
         """SQL for each standardised value, which is 0 throughout a constant column."""

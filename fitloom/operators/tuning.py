@@ -79,7 +79,9 @@ def cross_validation_search(
             mean, n_rows = statistics.fmean(accuracies), sum(row.n_rows for row in found)
             means[candidate] = mean if decimals is None else round(mean, decimals)
             rows.append((candidate, n_rows, accuracies, mean, statistics.pstdev(accuracies)))
-    schema = "n_rows bigint, fold_accuracies array<double>, mean_accuracy double, std_accuracy double"
+    schema = (
+        "n_rows bigint, fold_accuracies array<double>, mean_accuracy double, std_accuracy double"
+    )
     return _search(fold_scores, rows, schema, settings, _first_best(means))
 
 

@@ -48,7 +48,7 @@ def load_campaigns(spark: SparkSession, source: str) -> DataFrame:
 
 
 def is_finished_campaign() -> Column:
-    """True for a campaign that has ended and asked for more than a token amount, in any currency."""
+    """True for a campaign that has ended and asked for more than a token sum, in any currency."""
     return F.col("state").isin(SUCCESSFUL, *UNSUCCESSFUL_STATES) & is_above("goal", TOKEN_GOAL)
 
 
@@ -59,7 +59,8 @@ def outcome_label() -> Column:
 
 def clean_campaigns(campaigns: DataFrame) -> DataFrame:
     """Keep finished campaigns, make their state binary and fill in missing dollar pledges."""
-    return _finished(campaigns).withColumn("usd_pledged", fill_from("usd_pledged", "usd_pledged_real"))
+    pledge = fill_from("usd_pledged", "usd_pledged_real")
+    return _finished(campaigns).withColumn("usd_pledged", pledge)
 
 
 def with_campaign_features(cleaned: DataFrame) -> DataFrame:

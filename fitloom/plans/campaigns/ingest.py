@@ -11,14 +11,12 @@ from fitloom.jobs import job
 from fitloom.operators.cleaning import project
 from fitloom.session import spread
 from fitloom.sources.csv import data_lines, parse_records, scan_csv, store_records, write_csv
+from fitloom.sources.exports import CAMPAIGN_HEADERS
 from fitloom.sources.folders import Output, OutputFolder, open_output
 from fitloom.sources.keyed_table import KeyedTable
 from fitloom.sources.schemas import CAMPAIGN_RECORD
 from fitloom.sources.tables import read_table
 
-# The two columns that CSV exports call by another name.
-CSV_NAMES = {"campaign_id": "ID", "usd_pledged": "usd pledged"}
-
 _STORED = {
     **CAMPAIGN_RECORD,
     "exported_at": "timestamp_ntz",
@@ -50,7 +48,7 @@ def winning_updates(table: KeyedTable, updates: DataFrame, recall: Sequence[str]
 def campaign_csv_ingest(spark: SparkSession, source: str, output: Output = None) -> DataFrame:
     """Load CSV campaign exports into a typed table, and quarantine the lines that do not fit."""
     lines = spread(read_table(spark, source, "campaign_csv_lines"), "line_id")
-    records = data_lines(lines, header_start=f"{CSV_NAMES['campaign_id']},")
+    records = data_lines(lines, header_start=f"{CAMPAIGN_HEADERS['campaign_id']},")
     parsed = parse_records(records, CAMPAIGN_RECORD, required=["campaign_id"], bare_dates=True)
     return store_records(parsed, CAMPAIGN_RECORD, open_output(spark, output))
 
@@ -60,8 +58,8 @@ def campaign_csv_round_trip(spark: SparkSession, source: str, output: Output = N
     """Export the campaigns as CSV files and scan them back; only empty text and NaN become null."""
     path = open_output(spark, output).path("campaigns_csv")
     campaigns = read_table(spark, source, "campaigns")
-    write_csv(project(campaigns, keep=list(CAMPAIGN_RECORD), rename=CSV_NAMES), path)
-    schema = {CSV_NAMES.get(name, name): kind for name, kind in CAMPAIGN_RECORD.items()}
+    write_csv(project(campaigns, keep=list(CAMPAIGN_RECORD), rename=CAMPAIGN_HEADERS), path)
+    schema = {CAMPAIGN_HEADERS.get(name, name): kind for name, kind in CAMPAIGN_RECORD.items()}
     return scan_csv(spark, path, schema, multi_line=True, line_end="\n").toDF(*CAMPAIGN_RECORD)
 
 

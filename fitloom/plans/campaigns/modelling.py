@@ -97,17 +97,21 @@ def load_training_table(spark: SparkSession, source: str) -> ModelTable:
     positions = sorted(names.index(row.feature) for row in ranking.collect() if row.selected)
     # Feature names hold free text that may differ only in case, so they are no column names.
     columns = [f"x{position}" for position in positions]
-    rows = split.withColumn("vector", pick("vector", positions)).select("*", *unpack("vector", columns))
+    selected = split.withColumn("vector", pick("vector", positions))
+    rows = selected.select("*", *unpack("vector", columns))
     scaled = Standardizer.fit(train_rows(rows), columns).vector().alias("scaled")
     table = rows.select(CAMPAIGN_ID, "split", "label", _rounded("vector").alias("rounded"), scaled)
+    # Without train rows nothing is selected, and there is no table.
     return ModelTable(table.filter(F.lit(bool(positions))), [names[p] for p in positions])
 
 
 def select_forward(table: ModelTable) -> DataFrame:
     """Choose features greedily, by 5-fold logistic accuracy on the train campaigns."""
-    folded = materialize(with_stratified_folds(train_rows(with_split(table.rows)), fold=5))
-    vector = _rounded("vector")
-    return forward_select(folded, CAMPAIGN_ID, vector, table.features, "label", "fold", 5, FORWARD_STEPS)
+    folds = 5
+    rows = materialize(with_stratified_folds(train_rows(with_split(table.rows)), fold=folds))
+    return forward_select(
+        rows, CAMPAIGN_ID, _rounded("vector"), table.features, "label", "fold", folds, FORWARD_STEPS
+    )
 
 
 @job
@@ -144,7 +148,8 @@ def campaign_folds(spark: SparkSession, source: str) -> DataFrame:
 def campaign_anova_selection(spark: SparkSession, source: str) -> DataFrame:
     """Score every feature against the outcome by ANOVA on the train rows; select the best 14."""
     rows, features = load_vectors(spark, source)
-    return select_k_best(train_rows(with_split(rows)), "vector", features, "label", SELECTED_FEATURES)
+    train = train_rows(with_split(rows))
+    return select_k_best(train, "vector", features, "label", SELECTED_FEATURES)
 
 
 @job

@@ -42,7 +42,8 @@ def hourly_weather(reports: DataFrame, columns: Sequence[str]) -> Lookup:
     """The last report of every station and clock hour, ready for ``with_weather``."""
     hour = period_start("observed_at", 60).alias("hour_start")
     key = ["station_id", "hour_start"]
-    latest = latest_per_key(reports.select("station_id", hour, "report_id", *columns), key, ["report_id"])
+    needed = reports.select("station_id", hour, "report_id", *columns)
+    latest = latest_per_key(needed, key, ["report_id"])
     return Lookup(null_non_finite(latest.drop("report_id"), columns), key)
 
 

@@ -29,5 +29,5 @@ def energy_csv_ingest(spark: SparkSession, source: str, output: Output = None) -
 @job
 def csv_type_inference(spark: SparkSession, source: str) -> DataFrame:
     """Infer the type of every field of every energy export, to spot files whose schema drifted."""
-    lines = data_lines(spread(read_table(spark, source, "energy_csv_lines"), "line_id"), HEADER_START)
-    return infer_field_types(lines, len(ENERGY_RECORD), by=["file_name"])
+    lines = spread(read_table(spark, source, "energy_csv_lines"), "line_id")
+    return infer_field_types(data_lines(lines, HEADER_START), len(ENERGY_RECORD), by=["file_name"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,22 +42,22 @@ _RECORDS_PER_FILE = 1_000_000
 def scan_csv(
     spark: SparkSession,
     path: str,
-    schema: Schema | None = None,
+    schema: Schema | Literal["infer", "text"] = "infer",
     encoding: str = "UTF-8",
     multi_line: bool = False,
     line_end: str | None = None,
 ) -> DataFrame:
     """Read CSV files that have a header; an empty field is null and a malformed record an error.
 
-    Without ``schema`` the types are inferred, which costs a pass over the files. With it, the
-    headers must name its columns. ``multi_line`` allows line breaks inside quotes, at the price
-    that files are no longer split; naming the files' ``line_end`` keeps those breaks verbatim.
+    Types are inferred, which costs a pass over the files, or left as text, or given by a schema
+    whose columns the headers must name. ``multi_line`` allows line breaks inside quotes, at the
+    price that files are no longer split; naming their ``line_end`` keeps those breaks verbatim.
     """
     reader = spark.read.options(
         **_DIALECT, header=True, encoding=encoding, multiLine=multi_line, mode="FAILFAST"
     )
-    if schema is None:
-        return reader.csv(path, inferSchema=True, lineSep=line_end)
+    if isinstance(schema, str):
+        return reader.csv(path, inferSchema=schema == "infer", lineSep=line_end)
     return reader.csv(path, schema=ddl(schema), enforceSchema=False, lineSep=line_end)
 
 

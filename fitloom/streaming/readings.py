@@ -57,21 +57,22 @@ def stream_spike_scoring(
     """
     folder = open_output(spark, output)
     if not folder.is_finished("logistic_model"):
-        _, (fitted,) = fit_alerts(with_one_hot_features(load_readings(spark, source)), [ALERT_MODEL])
+        readings = with_one_hot_features(load_readings(spark, source))
+        _, (fitted,) = fit_alerts(readings, [ALERT_MODEL])
         folder.write_report("logistic_model", fitted.to_frame(spark))
     model = LogisticModel.from_frame(folder.read("logistic_model"))
 
-    lines = with_one_hot_features(parse_energy_lines(stream_table(spark, source, "energy_csv_lines")))
-    scored = lines.select(
-        "line_id",
-        "file_name",
-        "date_time",
-        model.probability().alias("probability"),
-        F.when(F.col("status") != OK, F.col("line_text")).alias("line_text"),
-        "status",
-    ).withColumn("alert", F.col("probability") > 0.5)
+    lines = parse_energy_lines(stream_table(spark, source, "energy_csv_lines"))
+    is_ok, scores = F.col("status") == OK, ["line_id", "date_time", "probability", "alert"]
+    scored = (
+        with_one_hot_features(lines)
+        .withColumn("probability", model.probability())
+        .withColumn("alert", F.col("probability") > 0.5)
+        .withColumn("line_text", F.when(~is_ok, F.col("line_text")))
+        .select(*scores, "file_name", "line_text", "status")
+    )
     stored = append_to_table(scored, folder, "scored_lines", interval, "status")
-    return stored.filter(F.col("status") == OK).select("line_id", "date_time", "probability", "alert")
+    return stored.filter(is_ok).select(*scores)
 
 
 @job
@@ -84,7 +85,8 @@ def stream_target_correlation(
     """
     folder = open_output(spark, output)
     table = KeyedTable(folder.subfolder("correlations"), _CORRELATIONS, ["site_id", "feature"])
-    running = target_correlation(stream_table(spark, source, READINGS), PREDICTORS, TARGET, ["site_id"])
+    readings = stream_table(spark, source, READINGS)
+    running = target_correlation(readings, PREDICTORS, TARGET, by=["site_id"])
     r = F.when(F.abs("r") < _NEGLIGIBLE_R, 0.0).otherwise(F.col("r"))
     for_each_batch(running.withColumn("r", r), folder, table.upsert, interval)
     return table.read()

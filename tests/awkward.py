@@ -101,8 +101,8 @@ _TIMES = (
     "2021-01-01 24:00:00", "2021-01-01 00:00:60", "2021-01-01T00:00:00", "0000-01-01 00:00:00",
 )
 _NUMBERS = (
-    "", "  ", '""', '" 7 "', ' "7"', '"7', '7"', "+.5", "5.", ".", "1e3", "1e999", "1e", "1d", "NaN",
-    "Infinity", "0x10", "٣", "\t1", '"1\n"', '"1,5"', "9223372036854775807", "9223372036854775808",
+    "", "  ", '""', '" 7 "', ' "7"', '"7', '7"', "+.5", "5.", ".", "1e3", "1e999", "1e", "1d",
+    "NaN", "Infinity", "0x10", "٣", "\t1", '"1\n"', '"1,5"', str(2**63 - 1), str(2**63),
 )
 
 

@@ -63,7 +63,8 @@ def test_map_clusters_on_three_components(spark, awkward, scores):
 def test_elbow_starts_at_the_total_cost_and_never_rises(spark, awkward, vectors):
     found = collected(clusters.campaign_kmeans_elbow(spark, awkward), "k")
     assert found.k.tolist() == list(range(1, 15))
-    assert found.cost[0] == found.total_cost[13] == pytest.approx(vectors.var(axis=0).sum() * len(vectors))
+    total = vectors.var(axis=0).sum() * len(vectors)
+    assert found.cost[0] == found.total_cost[13] == pytest.approx(total)
     assert found.cost.is_monotonic_decreasing and found.cost[3] < found.cost[0] / 2
 
 
@@ -77,13 +78,13 @@ def test_mixture_posteriors_follow_from_the_written_components(spark, awkward, v
         squares = np.sum(offsets * np.linalg.solve(covariance, offsets.T).T, axis=1)
         return -(squares + np.linalg.slogdet(2 * np.pi * covariance)[1]) / 2
 
-    logs = np.column_stack(
-        [np.log(c.weight) + log_density(c.center, np.stack(c.covariance)) for c in components.itertuples()]
-    )
+    densities = map(log_density, components.center, components.covariance.map(np.stack))
+    logs = np.column_stack(list(densities)) + np.log(components.weight.to_numpy())
     total = np.logaddexp.reduce(logs, axis=1)
     np.testing.assert_allclose(found.log_density, total, atol=1e-3)
     np.testing.assert_allclose(found.iloc[:, 2:6], np.exp(logs - total[:, None]), atol=1e-4)
-    assert components.weight.is_monotonic_decreasing and (found.cluster == logs.argmax(axis=1)).all()
+    assert components.weight.is_monotonic_decreasing
+    assert (found.cluster == logs.argmax(axis=1)).all()
     spread = np.cov(vectors.T, bias=True) + 1e-6 * np.eye(vectors.shape[1])
     assert total.mean() >= log_density(vectors.mean(axis=0), spread).mean()
 
@@ -109,7 +110,7 @@ def test_forward_selection_adds_a_best_candidate_at_every_step(spark, awkward):
         assert tried[chosen[-1]] >= max(tried.values()) - 0.005
 
 
-def test_scorecard_agrees_with_the_written_memberships_and_centres(spark, awkward, vectors, tmp_path):
+def test_scorecard_agrees_with_the_written_clusters(spark, awkward, vectors, tmp_path):
     scorecard = cluster_study.campaign_cluster_study(spark, awkward, str(tmp_path)).collect()
     members = collected(spark.read.parquet(str(tmp_path / "memberships")), "campaign_id")
     centers = collected(spark.read.parquet(str(tmp_path / "centers")), "cluster")

@@ -32,8 +32,10 @@ class Voters:
 
     def predict(self, k, weights="uniform", metric="euclidean"):
         margin = 1e-9 if self.unit else 0
-        lists = self.nearest(metric)
-        votes = [brute_force.vote(d[:k], self.labels[rows[:k]], weights, margin) for d, rows in lists]
+        votes = [
+            brute_force.vote(found[:k], self.labels[rows[:k]], weights, margin)
+            for found, rows in self.nearest(metric)
+        ]
         return np.array(votes, dtype=float)
 
     def assert_curve(self, rows):
@@ -41,8 +43,9 @@ class Voters:
             setting = {name: row[name] for name in ("k", "weights", "metric") if name in row}
             scored = self.table.assign(guess=self.predict(**{"k": 3, **setting})).dropna()
             part = scored[scored.split == row.split]
-            expected = len(part), (part.guess != part.label).mean(), brute_force.auc(part.label, part.guess)
-            assert row[-3:] == pytest.approx(expected)
+            assert row.n_rows == len(part)
+            assert row.error_rate == pytest.approx((part.guess != part.label).mean())
+            assert row.auc == pytest.approx(brute_force.auc(part.label, part.guess))
 
 
 @pytest.fixture(scope="module")
@@ -135,10 +138,12 @@ def test_campaign_grid_search_predicts_each_fold_from_the_others(spark, awkward,
 
 def test_embeddings_are_classified_without_their_own_vote(spark, awkward):
     usable = """SELECT vec_id, label, embedding FROM embeddings
-        WHERE len([x FOR x IN embedding IF isfinite(x)]) = 64 AND list_max(embedding) > 0 ORDER BY 1"""
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = 64 AND list_max(embedding) > 0
+        ORDER BY vec_id"""
     table = run_sql(awkward, usable).to_pandas()
     points = np.stack(table.embedding).astype(float)
     voters = Voters(table, points, lambda row: table.label.notna() & (table.index != row))
     found = collected(embedding_cosine_vote(spark, awkward), "vec_id")
     np.testing.assert_array_equal(found.predicted, voters.predict(3, "distance", "cosine"))
-    assert found.nearest_id.tolist() == [voters.ids[rows[0]] for _, rows in voters.nearest("cosine")]
+    closest = [rows[0] for _, rows in voters.nearest("cosine")]
+    np.testing.assert_array_equal(found.nearest_id, voters.ids[closest])

@@ -77,7 +77,7 @@ def test_loss_curve_uses_every_row_in_every_epoch_and_beats_a_constant(spark, sm
 )
 def test_sweeps_report_consistent_counts_for_every_setting(spark, awkward, job, settings):
     found = job(spark, awkward).toArrow().to_pandas()
-    assert len(found) == len(found.drop_duplicates(["parameter", "setting", "split"])) == 2 * settings
+    assert len(found) == found.groupby(["parameter", "setting", "split"]).ngroups == 2 * settings
     missed, n_negative = found.n_positive - found.true_positives, found.n_rows - found.n_positive
     np.testing.assert_allclose(found.error_rate, (missed + found.false_positives) / found.n_rows)
     wrong_shares = missed / found.n_positive + found.false_positives / n_negative
@@ -93,7 +93,7 @@ def test_sweeps_report_consistent_counts_for_every_setting(spark, awkward, job,
         (campaigns.campaign_network_grid_search, campaign_vectors, 12),
     ],
 )
-def test_searches_beat_the_commoner_label_and_save_the_best(spark, small, tmp_path, job, inputs, size):
+def test_searches_beat_guessing_and_save_the_best(spark, small, tmp_path, job, inputs, size):
     labels = inputs(small)[0].query("split == 'train'").label
     rows = job(spark, small, str(tmp_path)).collect()
     assert [row.n_rows for row in rows] == [len(labels)] * size

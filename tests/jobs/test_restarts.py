@@ -31,7 +31,8 @@ def stop_while_writing(monkeypatch, table):
     def failing(folder, name, df):
         if table not in folder.path(name).split("/"):
             return write(folder, name, df)
-        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path(name))
+        unmarked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        unmarked.parquet(folder.path(name))
         raise OSError("stopped for the test")
 
     monkeypatch.setattr(OutputFolder, "write", failing)

@@ -57,15 +57,20 @@ def test_feature_sets_share_their_rows(spark, awkward, rows):
 
 
 def test_stream_scores_good_lines_and_quarantines_the_rest(spark, awkward, rows, tmp_path):
-    lines = f"SELECT line_id AS reading_id, * FROM ({sql_for('energy_csv_ingest')}) WHERE status = 'ok'"
-    statement = f"WITH energy_readings AS ({lines}) FROM ({sql_for('energy_one_hot_table')}) ORDER BY 1"
+    statement = f"""
+        WITH energy_readings AS (
+            SELECT line_id AS reading_id, * FROM ({sql_for("energy_csv_ingest")})
+            WHERE status = 'ok'
+        )
+        SELECT * FROM ({sql_for("energy_one_hot_table")}) ORDER BY reading_id"""
     arrivals = run_sql(awkward, statement).to_pandas()
     complete = arrivals.dropna(subset=list(ONE_HOT_FEATURES))
+    expected = chances(rows, of=complete)
     for _ in range(2):
         scored = collected(stream_spike_scoring(spark, awkward, str(tmp_path)), "line_id")
         assert scored.line_id.tolist() == arrivals.reading_id.tolist()
         assert scored.alert.dropna().index.equals(complete.index)
-        np.testing.assert_allclose(scored.probability.dropna(), chances(rows, of=complete), rtol=1e-6)
+        np.testing.assert_allclose(scored.probability.dropna(), expected, rtol=1e-6)
     quarantine = spark.read.parquet(str(tmp_path / "scored_lines")).filter("status != 'ok'")
     statuses = stated_frame(awkward, "energy_csv_ingest", "line_id").status
     assert quarantine.filter("line_text IS NOT NULL").count() == (statuses != "ok").sum()

@@ -18,18 +18,21 @@ from fitloom.operators.network.formulas import ACTIVATIONS, LOSSES
 from fitloom.operators.network.training import _train_on_block
 from fitloom.sources.folders import OutputFolder
 
-XOR = NetworkSetting(dense(16, "tanh") + dense(2), "squared_hinge", epochs=6, batch_size=4, rate=0.1)
+XOR = NetworkSetting(
+    dense(16, "tanh") + dense(2), "squared_hinge", epochs=6, batch_size=4, rate=0.1
+)
 
 
 @pytest.fixture(scope="module")
 def xor(spark):
     points = np.random.default_rng(0).uniform(-1, 1, (3000, 2))
     labels = (points.prod(axis=1) > 0).astype(int)
-    return spark.createDataFrame(pd.DataFrame({"id": range(3000), "x": points.tolist(), "y": labels}))
+    table = pd.DataFrame({"id": range(3000), "x": points.tolist(), "y": labels})
+    return spark.createDataFrame(table)
 
 
 def one_step(setting):
-    """A start, the change that one batch makes to it, and the loss's slope by finite differences."""
+    """The change that one batch makes to the weights, and the slope by finite differences."""
     generator = np.random.default_rng(1)
     block = {"id": np.arange(6), "x": generator.normal(size=(6, 3)), "label": np.arange(6) % 2}
     start = Progress.start(setting, 3)
@@ -66,8 +69,8 @@ def test_xor_is_learned_across_blocks_while_a_diverging_run_stands_aside(xor, mo
     assert [run.diverged for run in runs] == [False, False, True]
     assert [n_rows for n_rows, _ in runs[0].history] == [2500] * XOR.epochs
     scored = predict(xor.filter("id >= 2500"), "x", [run.network for run in runs])
-    hits = scored.selectExpr("candidate", "int(predicted = y) AS hit").groupBy("candidate").avg("hit")
-    plain, adam, diverged = (accuracy for _, accuracy in sorted(hits.collect()))
+    hits = scored.selectExpr("candidate", "int(predicted = y) AS hit").groupBy("candidate")
+    plain, adam, diverged = (accuracy for _, accuracy in sorted(hits.avg("hit").collect()))
     assert plain > 0.93 and adam > 0.93 and diverged is None
 
 

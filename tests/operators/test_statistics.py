@@ -46,15 +46,17 @@ def test_auc_and_curve_agree_with_counting_all_pairs(spark):
     generator = np.random.default_rng(0)
     labels = generator.integers(2, size=3000)
     scores = np.maximum(generator.normal(labels).round(2), 0)
-    table = pd.DataFrame({"site": generator.choice(2, 3000, p=[0.9, 0.1]), "label": labels, "score": scores})
+    sites = generator.choice(2, 3000, p=[0.9, 0.1])
+    table = pd.DataFrame({"site": sites, "label": labels, "score": scores})
     df = spark.createDataFrame(table).union(spark.sql("SELECT 2, 1, 0.5D"))
-    expected = {site: brute_force.auc(rows.label, rows.score) for site, rows in table.groupby("site")}
+    expected = {n: brute_force.auc(labels[sites == n], scores[sites == n]) for n in (0, 1)}
     areas = dict(metrics.roc_auc(df, by=["site"]).select("site", "auc").collect())
     assert areas == pytest.approx({**expected, 2: None})
     curves = metrics.roc_curve(df, by=["site"]).orderBy("point").toArrow().to_pandas()
     assert set(curves.site) == {0, 1}
     for site, curve in curves.groupby("site"):
-        assert [np.trapezoid(curve.tpr, curve.fpr), curve.auc.max()] == pytest.approx([expected[site]] * 2)
+        assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(expected[site])
+        np.testing.assert_allclose(curve.auc, expected[site])
 
 
 def test_confusion_matrix_keeps_empty_cells(spark):
@@ -65,8 +67,8 @@ def test_confusion_matrix_keeps_empty_cells(spark):
 
 
 def test_anova_ranks_perfect_features_first_and_constants_last(spark):
-    rows = [([0.1, value, value > 3], value > 3) for value in range(1, 7)]
-    df = small_frame(spark, [(list(map(float, x)), int(y)) for x, y in rows], "x array<double>, y int")
+    rows = [([0.1, value, value // 4], value // 4) for value in range(1, 7)]
+    df = small_frame(spark, rows, "x array<double>, y int")
     assert select_k_best(df, "x", ["flat", "graded", "perfect"], "y", 2).collect() == [
         ("perfect", None, 1, True),
         ("graded", pytest.approx(13.5), 2, True),

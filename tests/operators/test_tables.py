@@ -67,8 +67,12 @@ def test_running_totals_carry_across_ranges_also_for_a_null_group(spark):
     assert len(found) == 1000 and all(row.total_n == totals[row.kind] for row in found)
 
 
-@pytest.mark.parametrize(("n", "share", "held_out"), [(10, 0.225, 3), (100, 0.07, 7), (50_000, 0.3, 15_000), (5, 0, 0)])
-def test_split_takes_exactly_the_lowest_digests(spark, n, share, held_out):
+@pytest.mark.parametrize("bins", [1, 256])
+@pytest.mark.parametrize(
+    ("n", "share", "held_out"), [(10, 0.225, 3), (100, 0.07, 7), (50_000, 0.3, 15_000), (5, 0, 0)]
+)
+def test_split_takes_exactly_the_lowest_digests(spark, monkeypatch, bins, n, share, held_out):
+    monkeypatch.setattr(sampling, "_BINS_PER_DOUBLING", bins)
     split = sampling.train_test_split(spark.range(n).repartition(5), "id", share, seed=3)
     test_ids = [row.id for row in sampling.held_out_rows(split).collect()]
     assert sorted(test_ids) == sorted(by_digest(range(n), 3)[:held_out])
@@ -77,7 +81,8 @@ def test_split_takes_exactly_the_lowest_digests(spark, n, share, held_out):
 def test_stratified_split_gives_leftover_places_to_the_largest_remainders(spark):
     df = small_frame(spark, enumerate(["a"] * 5 + ["b"] * 5 + [None] * 3), "id int, kind string")
     split = sampling.train_test_split(df, "id", 0.3, seed=0, stratify="kind")
-    assert Counter(row.kind for row in sampling.held_out_rows(split).collect()) == {"a": 2, "b": 1, None: 1}
+    kinds = Counter(row.kind for row in sampling.held_out_rows(split).collect())
+    assert kinds == {"a": 2, "b": 1, None: 1}
 
 
 def test_inexact_split_is_right_on_average(spark):
@@ -87,7 +92,8 @@ def test_inexact_split_is_right_on_average(spark):
 
 def test_sample_is_exact_and_reports_a_shortfall(spark, caplog):
     drawn = sampling.sample_rows(spark.range(5000), 120, "id", seed=0).orderBy("draw_no").collect()
-    assert [(row.draw_no, row.id) for row in drawn] == list(enumerate(by_digest(range(5000), 0)[:120], 1))
+    assert [row.draw_no for row in drawn] == list(range(1, 121))
+    assert [row.id for row in drawn] == by_digest(range(5000), 0)[:120]
     with pytest.raises(ValueError, match="only 3"):
         sampling.sample_rows(spark.range(3), 4, "id", seed=0)
     assert sampling.sample_rows(spark.range(3), 4, "id", seed=0, allow_fewer=True).count() == 3
@@ -120,7 +126,7 @@ def test_standardizing_uses_the_population_deviation_and_zeroes_constants(spark)
 
 
 def test_missing_percent_rounds_exact_halves_to_even(spark):
-    df = spark.range(4000).selectExpr("nullif(id, 0) AS one", "if(id < 3, double('nan'), 1) AS three")
+    df = spark.range(4000).selectExpr("nullif(id, 0) AS one", "sqrt(id - 3) AS three")
     percents = dict(profiling.missing_values(df).select("column_name", "missing_percent").collect())
     assert percents == {"one": 0.02, "three": 0.08}
 

@@ -1,7 +1,10 @@
+import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 
 from fitloom.cli import main
 from fitloom.jobs import all_jobs
+from fitloom.sources.tables import read_table
 from tests.tables import assert_same_table, stated
 
 
@@ -17,13 +20,30 @@ def test_run_writes_the_result_beside_the_reports_and_never_overwrites(spark, ti
     main(arguments)
     result = spark.read.parquet(str(tmp_path / "result"))
     assert_same_table(result.toArrow(), stated(tiny, "campaign_clean"))
-    states = spark.read.parquet(str(tmp_path / "state_counts")).filter("stage = 'cleaned'").collect()
-    assert sum(row.n_rows for row in states) == result.count()
+    states = spark.read.parquet(str(tmp_path / "state_counts")).collect()
+    assert sum(row.n_rows for row in states if row.stage == "cleaned") == result.count()
     with pytest.raises(SystemExit):
         main(arguments)
     main([*arguments, "--resume"])
 
 
-def test_an_option_that_the_job_does_not_take_is_an_error(tmp_path):
+@pytest.mark.parametrize(
+    ("name", "headers", "new_ids"),
+    [
+        ("campaigns", {"campaign_id": "ID", "usd_pledged": "usd pledged"}, []),
+        ("energy_readings", {"date_time": "Date"}, ["reading_id", "site_id", "home_id"]),
+    ],
+)
+def test_load_makes_a_source_table_from_an_export(spark, tiny, tmp_path, name, headers, new_ids):
+    original = pq.read_table(f"{tiny}/{name}.parquet").drop_null().drop_columns(new_ids)
+    export = original.rename_columns(headers).append_column("extra", original[0])
+    csv.write_csv(export, tmp_path / "export.csv")
+    main(["load", name, "--csv", str(tmp_path / "export.csv"), "--source", str(tmp_path)])
+    loaded = read_table(spark, str(tmp_path), name).toArrow()
+    assert len(loaded[0].unique()) == len(original)
+    assert_same_table(loaded.drop_columns(new_ids), original)
+
+
+def test_an_option_that_the_job_does_not_take_is_an_error():
     with pytest.raises(SystemExit):
         main(["run", "campaign_clean", "--source", "a", "--output", "b", "--interval", "1 minute"])

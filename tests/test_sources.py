@@ -21,7 +21,8 @@ def nasty_rows():
     def text() -> str:
         return "".join(generator.choices(alphabet, k=generator.randrange(6)))
 
-    return [(number, text(), text(), text()) for number in range(5000)] + [(-1, '"' * 50_000, "", "")]
+    very_long = -1, '"' * 50_000, "", ""
+    return [very_long, *((number, text(), text(), text()) for number in range(5000))]
 
 
 def emptied(rows):
@@ -34,8 +35,9 @@ def test_any_valid_record_is_parsed_back_to_its_fields(spark, nasty_rows):
         csv.writer(buffer).writerow(fields)
         return buffer.getvalue().removesuffix("\r\n")
 
-    lines = small_frame(spark, [(row[0], line(row[1:])) for row in nasty_rows], "n int, line_text string")
-    parsed = parse_records(lines, TEXTS).select("n", *TEXTS)
+    lines = [(number, line(fields)) for number, *fields in nasty_rows]
+    records = parse_records(small_frame(spark, lines, "n int, line_text string"), TEXTS)
+    parsed = records.select("n", *TEXTS)
     assert sorted(map(tuple, parsed.collect())) == emptied(nasty_rows)
 
 
