@@ -39,7 +39,8 @@ def test_load_makes_a_source_table_from_an_export(spark, tiny, tmp_path, name, h
     export = original.rename_columns(headers).append_column("extra", original[0])
     csv.write_csv(export, tmp_path / "export.csv")
     main(["load", name, "--csv", str(tmp_path / "export.csv"), "--source", str(tmp_path)])
-    loaded = read_table(spark, str(tmp_path), name).toArrow()
+    # Empty text is loaded as null, and the export has no other nulls.
+    loaded = read_table(spark, str(tmp_path), name).fillna("").toArrow()
     assert len(loaded[0].unique()) == len(original)
     assert_same_table(loaded.drop_columns(new_ids), original)
 
