@@ -32,7 +32,7 @@ Block = dict[str, np.ndarray]
 
 BLOCK_ROWS = 32_768
 _BLOCKS_PER_TASK = 8
-_MIN_ROWS_PER_TASK = 512
+_MIN_ROWS_PER_TASK = 1_024
 _MERGE_FAN_IN = 16
 _TILE_ROWS = 256
 _SUMMARY = StructType().add("summary", BinaryType())

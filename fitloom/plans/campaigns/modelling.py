@@ -68,12 +68,17 @@ def encode_campaigns(
     return ModelTable(rows, [*numeric, *vocabulary.feature_names])
 
 
-def load_vectors(spark: SparkSession, source: str) -> ModelTable:
-    """The model table with all features as one ``vector``, computed once."""
+def model_vectors(spark: SparkSession, source: str) -> ModelTable:
+    """The model table with all features as one ``vector``."""
     rows, features = _load_encoded(spark, source)
     vector = F.concat(assemble(NUMERIC_FEATURES), F.col("indicators").cast("array<double>"))
-    vectors = rows.select(CAMPAIGN_ID, "label", vector.alias("vector"))
-    return ModelTable(materialize(vectors), features)
+    return ModelTable(rows.select(CAMPAIGN_ID, "label", vector.alias("vector")), features)
+
+
+def load_vectors(spark: SparkSession, source: str) -> ModelTable:
+    """The same computed once, for jobs that pass over it several times."""
+    rows, features = model_vectors(spark, source)
+    return ModelTable(materialize(rows), features)
 
 
 def with_split(rows: DataFrame) -> DataFrame:

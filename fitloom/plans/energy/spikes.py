@@ -48,11 +48,16 @@ def spike_split(readings: DataFrame) -> tuple[DataFrame, Standardizer]:
     return rows, Standardizer.fit(train_rows(rows), POINT_FEATURES)
 
 
-def load_spike_points(spark: SparkSession, source: str) -> DataFrame:
-    """The classifiers' input, computed once: each reading's standardised features as ``point``."""
+def spike_points(spark: SparkSession, source: str) -> DataFrame:
+    """The classifiers' input: each reading's split, label and standardised ``point``."""
     rows, scaling = spike_split(load_features(spark, source))
     points = rows.select(READING_ID, "home_id", "split", "label", scaling.vector().alias("point"))
-    return materialize(spread(points, READING_ID))
+    return spread(points, READING_ID)
+
+
+def load_spike_points(spark: SparkSession, source: str) -> DataFrame:
+    """The same computed once, for jobs that pass over it several times."""
+    return materialize(spike_points(spark, source))
 
 
 @job

@@ -1,6 +1,10 @@
 WITH cells AS (
     SELECT column_name, if(isfinite(x), x, NULL) AS x
-    FROM (SELECT * EXCLUDE (reading_id, site_id, home_id, date_time) FROM energy_readings)
+    FROM (
+        -- The extra row of nulls keeps every column in the result, even for an empty table.
+        SELECT * EXCLUDE (reading_id, site_id, home_id, date_time) FROM energy_readings
+        UNION ALL BY NAME SELECT NULL AS appliances
+    )
     UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min_value,

@@ -21,7 +21,7 @@ from fitloom.plans.energy.assembly import (
     with_weather,
 )
 from fitloom.plans.energy.spikes import ALERT_WH
-from fitloom.session import materialize
+from fitloom.session import TooManyRows, collect_bounded, materialize
 from fitloom.sources.folders import Output, open_output
 from fitloom.sources.keyed_table import KeyedTable
 from fitloom.sources.tables import read_table, stream_table
@@ -42,6 +42,9 @@ _MESSAGE = {"message_id": "bigint", "day": "date"}
 _LOG = {**_PERIOD, "log_id": "bigint", "appliances": "double"}
 _ALERT = {**_LOG, "t_out": "double"}
 
+# A batch that touches more days than this, such as a backfill, is compared with all history.
+_MAX_LISTED_DAYS = 1_000
+
 
 @job
 def stream_sensor_means(
@@ -101,7 +104,11 @@ def _add_to_totals(totals: DataFrame, messages: DataFrame) -> DataFrame:
 
 def _on_days_of(batch: DataFrame) -> Column:
     """A filter for the days that a batch touches, so that all other history is skipped."""
-    return F.col("day").isin([row.day for row in batch.select("day").distinct().collect()])
+    try:
+        days = collect_bounded(batch.select("day").distinct(), _MAX_LISTED_DAYS, "days")
+    except TooManyRows:
+        return F.lit(True)
+    return F.col("day").isin([row.day for row in days])
 
 
 def _with_day(periods: DataFrame) -> DataFrame:
