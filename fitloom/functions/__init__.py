@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Column expressions, made of built-in functions so that they run inside the JVM."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
+from pandas.util import hash_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,11 @@ def last_digest_at(fraction: float) -> str:
 def uniform(*keys: ColumnLike, seed: int) -> Column:
     """A number spread evenly over ``[0, 1)``, fixed by ``keys`` and ``seed``."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
+
+
+def uniform_per_id(ids: np.ndarray, *seeds: int) -> np.ndarray:
+    """The like of ``uniform`` for an array of ids inside a task; never exactly 0 or 1."""
+    hashes = hash_array(ids)
+    for seed in seeds:
+        hashes = hash_array(hashes + np.uint64(seed))
+    return ((hashes >> np.uint64(12)) + 0.5) / 2**52

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any, NamedTuple, TypeVar
@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
 
 from fitloom.functions.values import ColumnLike, as_column
-from fitloom.session import cached, shuffle_partitions, task_slots
+from fitloom.session import cached, count_splits, shuffle_partitions, task_slots
 
 T = TypeVar("T")
 Block = dict[str, np.ndarray]
 
 BLOCK_ROWS = 32_768
-_BLOCKS_PER_TASK = 8
+_MAX_DEPTH = 16
 _MIN_ROWS_PER_TASK = 1_024
 _MERGE_FAN_IN = 16
 _TILE_ROWS = 256
@@ -46,7 +46,7 @@ def add(left: Sequence, right: Sequence) -> tuple:
 class Pass(NamedTuple):
     """One scan: how to summarise a block of rows, and how to merge two summaries.
 
-    With ``layer``, the scan takes only the block of that number from every partition.
+    With ``layer``, the scan takes only the blocks of that layer, about one per partition.
     """
 
     summarize: Callable[[Block], Any]
@@ -59,7 +59,7 @@ Fit = Generator[Pass, Any, T]
 
 @dataclass(frozen=True)
 class RowBlocks:
-    """Shuffled rows, cached as NumPy blocks: ``depth`` blocks in each of ``partitions``."""
+    """Rows cached as NumPy blocks of bounded size, in ``depth`` layers across ``partitions``."""
 
     frame: DataFrame
     n_rows: int
@@ -84,29 +84,38 @@ class RowBlocks:
             summary = self.aggregate(step)
 
 
-@contextmanager
-def row_blocks(df: DataFrame, id_col: str, **columns: ColumnLike) -> Iterator[RowBlocks]:
-    """Pack ``id`` and ``columns`` (non-null numbers or vectors) for the length of a fit.
+def row_blocks(
+    df: DataFrame, id_col: str, **columns: ColumnLike
+) -> AbstractContextManager[RowBlocks]:
+    """Pack an integer ``id`` and ``columns`` (non-null numbers or vectors) for the length of a fit.
+
+    Rows are packed where they lie. Only an input too small to occupy the cluster is shuffled.
+    """
+    partitions, slots = count_splits(df), task_slots(df.sparkSession)
+    if 2 * partitions <= slots:
+        df, partitions = df.repartition(slots, id_col).sortWithinPartitions(id_col), slots
+    return _cached_blocks(_select(df, id_col, columns), partitions, BLOCK_ROWS, depth=1)
 
-    Rows are dealt and ordered by a hash of their integer id, so every block is a random sample of
-    bounded size, whatever the input's skew, and is rebuilt identically if its executor is lost.
+
+def shuffled_blocks(
+    df: DataFrame, id_col: str, **columns: ColumnLike
+) -> AbstractContextManager[RowBlocks]:
+    """The same after one shuffle, which deals and orders the rows by hashes of their id.
+
+    Every block is then a random sample, as mini-batch training needs, and a long fit comes out the
+    same to the last bit however its input was laid out.
     """
     n_rows = df.count()
     partitions = max(
-        math.ceil(n_rows / (BLOCK_ROWS * _BLOCKS_PER_TASK)),
+        math.ceil(n_rows / (BLOCK_ROWS * _MAX_DEPTH)),
         min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), task_slots(df.sparkSession)),
         1,
     )
-    depth = max(math.ceil(n_rows / partitions / BLOCK_ROWS), 1)
-    named = (as_column(value).alias(name) for name, value in {"id": id_col, **columns}.items())
-    packed = (
-        df.select(*named)
-        .repartition(partitions, "id")
-        .sortWithinPartitions(F.xxhash64("id"))
-        .mapInArrow(partial(_pack, depth), "layer int, block binary")
-    )
-    with cached(packed):
-        yield RowBlocks(packed, n_rows, partitions, depth)
+    usual = n_rows / partitions
+    depth, fullest = max(math.ceil(usual / BLOCK_ROWS), 1), usual + 4 * math.sqrt(usual) + 1
+    dealt = _select(df, id_col, columns).repartition(partitions, "id")
+    rows = dealt.sortWithinPartitions(F.xxhash64("id"))
+    return _cached_blocks(rows, partitions, math.ceil(fullest / depth), depth)
 
 
 def aggregate_once(df: DataFrame, step: Pass) -> Any:
@@ -179,15 +188,35 @@ def _to_block(rows: pa.RecordBatch | pa.Table) -> Block:
     return {name: to_numpy(rows[name]) for name in rows.column_names}
 
 
-def _pack(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = [batch for batch in batches if len(batch)]
-    if not batches:
-        return
-    rows = pa.Table.from_batches(batches)
-    size = math.ceil(len(rows) / depth)
-    for layer, start in enumerate(range(0, len(rows), size)):
-        block = pickle.dumps(_to_block(rows.slice(start, size)), pickle.HIGHEST_PROTOCOL)
-        yield pa.record_batch({"layer": pa.array([layer], pa.int32()), "block": [block]})
+def _select(df: DataFrame, id_col: str, columns: Mapping[str, ColumnLike]) -> DataFrame:
+    named = {"id": id_col, **columns}
+    return df.select(*(as_column(value).alias(name) for name, value in named.items()))
+
+
+@contextmanager
+def _cached_blocks(rows: DataFrame, partitions: int, size: int, depth: int) -> Iterator[RowBlocks]:
+    packed = rows.mapInArrow(partial(_pack, size, depth), "layer long, n long, block binary")
+    with cached(packed):
+        n_rows, last_layer = packed.agg(F.sum("n"), F.max("layer")).first()
+        yield RowBlocks(packed, n_rows or 0, partitions, (last_layer or 0) + 1)
+
+
+def _pack(size: int, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, rows in enumerate(_in_runs_of(size, batches)):
+        block = pickle.dumps(_to_block(rows), pickle.HIGHEST_PROTOCOL)
+        yield pa.record_batch({"layer": [number % depth], "n": [len(rows)], "block": [block]})
+
+
+def _in_runs_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) >= size:
+            yield rows[:size]
+            rows = rows[size:]
+        waiting = rows.to_batches() if len(rows) else []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _unpickled(batches: Iterator[pa.RecordBatch], name: str) -> Iterator:

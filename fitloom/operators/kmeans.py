@@ -17,8 +17,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.hashing import uniform_per_id
 from fitloom.functions.values import ColumnLike
-from fitloom.operators.blocks import Block, Fit, Pass, map_vectors, row_blocks, together
+from fitloom.operators.blocks import Block, Fit, Pass, map_vectors, shuffled_blocks, together
 from fitloom.session import small_frame
 
 MAX_ITERATIONS = 500
@@ -77,7 +78,7 @@ def fit_kmeans(
     max_iterations: int = MAX_ITERATIONS,
 ) -> KMeansModel:
     """Iterate until no row changes cluster. An input without rows gives no clusters."""
-    with row_blocks(df, id_col, x=vector) as blocks:
+    with shuffled_blocks(df, id_col, x=vector) as blocks:
         if not blocks.n_rows:
             return KMeansModel(np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0, int), 0.0)
         start = starting_centers(blocks.run(draw_sketch("x", seed)), k, seed)
@@ -98,7 +99,7 @@ def kmeans_elbow(
     A fit also ends when an iteration lowers its cost by less than the share ``tolerance``.
     """
     rows = []
-    with row_blocks(df, id_col, x=vector) as blocks:
+    with shuffled_blocks(df, id_col, x=vector) as blocks:
         if blocks.n_rows:
             sketch = blocks.run(draw_sketch("x", seed))
             iterate = partial(lloyd, "x", max_iterations=max_iterations, tolerance=tolerance)
@@ -203,8 +204,7 @@ def _draw(column: str, drawn: np.ndarray | None, seed: Sequence[int], block: Blo
     """Weighted sampling without replacement, as a top-k that merges (Efraimidis and Spirakis)."""
     matrix = block[column]
     gaps = 1 if drawn is None else _squared_lengths(matrix - drawn[nearest_center(matrix, drawn)])
-    generator = np.random.default_rng((*seed, int(block["id"][0]) % 2**64))
-    return _top_draws(gaps / generator.exponential(size=len(matrix)), matrix)
+    return _top_draws(gaps / -np.log(uniform_per_id(block["id"], *seed)), matrix)
 
 
 def _keep_best_draws(left: tuple, right: tuple) -> tuple:

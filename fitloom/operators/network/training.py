@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.values import ColumnLike
-from fitloom.operators.blocks import Block, Fit, Pass, RowBlocks, row_blocks, together
+from fitloom.operators.blocks import Block, Fit, Pass, RowBlocks, shuffled_blocks, together
 from fitloom.operators.linear import finite_or_none
 from fitloom.operators.network.formulas import ACTIVATIONS, LOSSES
 from fitloom.operators.network.model import Layer, Network, targets
@@ -109,7 +109,7 @@ def fit_networks(
     for setting in settings:
         stops.setdefault(replace(setting, epochs=0), set()).add(setting.epochs)
     trained = {}
-    with row_blocks(train, id_col, x=vector, label=label) as blocks:
+    with shuffled_blocks(train, id_col, x=vector, label=label) as blocks:
 
         def run(shared: NetworkSetting) -> Fit[None]:
             progress = Progress.start(shared, inputs)
@@ -133,7 +133,7 @@ def cross_validate(
 ) -> DataFrame:
     """The held-out ``accuracy`` and ``n_rows`` of binary networks, per candidate and ``fold``."""
     runs, scores = list(product(range(len(settings)), range(folds))), []
-    with row_blocks(rows, id_col, x=vector, label=label, fold=fold_col) as blocks:
+    with shuffled_blocks(rows, id_col, x=vector, label=label, fold=fold_col) as blocks:
 
         def train(candidate: int, fold: int) -> Fit[Progress]:
             start = Progress.start(settings[candidate], inputs)
@@ -165,7 +165,7 @@ def fit_resumably(
     The outcome is the same as that of a run that was never stopped.
     """
     progress = _load_latest(folder, setting, inputs) or Progress.start(setting, inputs)
-    with row_blocks(train, id_col, x=vector, label=label) as blocks:
+    with shuffled_blocks(train, id_col, x=vector, label=label) as blocks:
         while blocks.n_rows and len(progress.history) < setting.epochs:
             epoch = min(len(progress.history) + save_every, setting.epochs)
             progress = blocks.run(train_until(blocks, progress, epoch))
@@ -253,6 +253,9 @@ def _backpropagation(
             signals.append(activate(signals[-1].dot(matrix) + bias))
         outputs, summing = signals[-1], ones[: len(examples)]
         error = loss_slope(outputs, wanted) * (scale / len(examples))
+        if not np.count_nonzero(error):
+            gradient.fill(0)
+            return outputs
         for backward, transposed, matrix_slope, bias_slope in reversed(backwards):
             error = backward(signals.pop(), error)
             signals[-1].T.dot(error, out=matrix_slope)

@@ -68,7 +68,7 @@ def with_running_totals(
     else:
         ranged = df.withColumns({RANGE: ranges, GROUP: _group(by)})
     per_range = ranged.groupBy(RANGE, GROUP).agg(*(F.sum(name).alias(name) for name in values))
-    carried = per_range.select(
+    carried = materialize(per_range).select(
         RANGE,
         GROUP,
         *(sum_of_earlier_ranges(name).alias(f"running_{name}") for name in values),

@@ -76,13 +76,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def count_splits(df: DataFrame) -> int:
+    """Return the number of partitions; this runs no job for a scan or a materialized frame."""
+    return df.select().rdd.getNumPartitions()
+
+
 def spread(df: DataFrame, id_col: str) -> DataFrame:
-    """Deal a scan with fewer splits than task slots over all slots, ahead of costly row work.
+    """Deal a scan that would leave most task slots idle over all of them, before costly work.
 
     A large input already has enough splits and is returned without a shuffle.
     """
     slots = task_slots(df.sparkSession)
-    return df if df.rdd.getNumPartitions() >= slots else df.repartition(slots, id_col)
+    return df if 2 * count_splits(df) > slots else df.repartition(slots, id_col)
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.jobs import all_jobs
-from fitloom.operators.blocks import Pass, map_vectors, row_blocks
+from fitloom.operators.blocks import Pass, map_vectors, shuffled_blocks
 from fitloom.operators.neighbors import cells
 from fitloom.session import shared_folder
 from fitloom.sources.schemas import TABLES
@@ -29,7 +29,13 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize(
     "name",
-    ["campaign_folds", "campaign_value_counts", "spike_auc_by_site", "embedding_cosine_vote"],
+    [
+        "campaign_sample",
+        "campaign_folds",
+        "campaign_value_counts",
+        "spike_auc_by_site",
+        "embedding_cosine_vote",
+    ],
 )
 def test_no_single_task_no_product_and_no_python_per_row(spark, tiny, plan_of, name):
     slow = "SinglePartition|CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
@@ -64,7 +70,7 @@ def test_a_cell_that_draws_all_queries_is_met_in_even_chunks(spark, plan_of):
 
 def test_lost_blocks_are_rebuilt_exactly(spark):
     first_ids = Pass(lambda block: (block["id"][:5].tolist(),))
-    with row_blocks(spark.range(5000).repartition(7), "id") as blocks:
+    with shuffled_blocks(spark.range(5000).repartition(7), "id") as blocks:
         before = blocks.aggregate(first_ids)
         blocks.frame.unpersist(blocking=True)
         assert blocks.aggregate(first_ids) == before
