@@ -36,9 +36,9 @@ _TOTALS = {
     "humidity_sum": "double",
     "humidity_count": "bigint",
 }
-_PERIOD = {"home_id": "bigint", "period_start": "timestamp_ntz", "day": "date"}
+_PERIOD = {"home_id": "bigint", "period_start": "timestamp_ntz", "day": "int"}
 _NODE_PERIOD = {**_PERIOD, "node": "int", **_TOTALS}
-_MESSAGE = {"message_id": "bigint", "day": "date"}
+_MESSAGE = {"message_id": "bigint", "day": "int"}
 _LOG = {**_PERIOD, "log_id": "bigint", "appliances": "double"}
 _ALERT = {**_LOG, "t_out": "double"}
 
@@ -112,4 +112,4 @@ def _on_days_of(batch: DataFrame) -> Column:
 
 
 def _with_day(periods: DataFrame) -> DataFrame:
-    return periods.withColumn("day", F.to_date("period_start"))
+    return periods.withColumn("day", F.unix_date(F.to_date("period_start")))

@@ -72,6 +72,7 @@ def _updates(template: dict) -> list[dict]:
 
 def _messages(_: dict) -> list[dict]:
     changes = [{"sent_at": time} for time in (None, SKIPPED_TIME, datetime(1969, 12, 31, 23, 55))]
+    changes += [{"sent_at": datetime.min}, {"sent_at": datetime.max}]
     changes += [{"node": node} for node in (None, 0, 10)]
     return changes + [{"home_id": -1, "temperature": odd, "humidity": 3.0} for odd in (nan, inf)]
 
