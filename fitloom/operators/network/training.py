@@ -87,6 +87,10 @@ class Progress:
         matrices = _matrices(self.state[0].astype(float), self.setting, self.inputs)
         return Network([layer.activation for layer in self.setting.layers], matrices)
 
+    def is_done(self, epochs: int) -> bool:
+        """Whether there is nothing left to do in training for that many epochs."""
+        return len(self.history) >= epochs or self.diverged
+
     def loss_curve(self, spark: SparkSession) -> DataFrame:
         """Per ``epoch``, the ``n_rows`` that it used and their mean ``loss`` as they were met."""
         rows = [(epoch, *entry) for epoch, entry in enumerate(self.history, 1)]
@@ -166,7 +170,7 @@ def fit_resumably(
     """
     progress = _load_latest(folder, setting, inputs) or Progress.start(setting, inputs)
     with shuffled_blocks(train, id_col, x=vector, label=label) as blocks:
-        while blocks.n_rows and len(progress.history) < setting.epochs:
+        while blocks.n_rows and not progress.is_done(setting.epochs):
             epoch = min(len(progress.history) + save_every, setting.epochs)
             progress = blocks.run(train_until(blocks, progress, epoch))
             _save(folder, progress)
@@ -182,7 +186,7 @@ def train_until(
 ) -> Fit[Progress]:
     """Train on the blocks' ``column`` and ``label`` until ``epochs`` epochs are finished."""
     progress = replace(progress, setting=replace(progress.setting, epochs=epochs))
-    while blocks.n_rows and len(progress.history) < epochs and not progress.diverged:
+    while blocks.n_rows and not progress.is_done(epochs):
         n_rows, loss = 0, 0.0
         for layer in range(blocks.depth):
             step = partial(_train_on_block, progress, column, held_out_fold)

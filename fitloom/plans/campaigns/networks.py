@@ -7,8 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.jobs import job
-from fitloom.operators.network import Layer, NetworkSetting, dense
-from fitloom.operators.tuning import parameter_grid
+from fitloom.operators.network import NetworkSetting, dense
 from fitloom.plans.campaigns.features import CAMPAIGN_ID
 from fitloom.plans.campaigns.modelling import load_training_table
 from fitloom.plans.network_studies import SWEPT_ACTIVATIONS, SWEPT_LOSSES, NetworkStudy, vary
@@ -45,7 +44,7 @@ def campaign_network_sweeps(spark: SparkSession, source: str) -> DataFrame:
     """
 
     def deep(width: int, activation: str) -> NetworkSetting:
-        return replace(BASELINE, layers=_deep_body(width, activation) + dense(2))
+        return replace(BASELINE, layers=dense(width) + dense(width, activation, count=6) + dense(2))
 
     usual = replace(deep(40, "softsign"), loss=_LOG_ERROR, epochs=20)
     wide_entry = replace(usual, layers=dense(80) + usual.layers[1:], epochs=10, batch_size=6)
@@ -65,18 +64,9 @@ def campaign_network_grid_search(
     spark: SparkSession, source: str, output: Output = None
 ) -> DataFrame:
     """Choose activation, loss and width by 3-fold cross-validation, and save the refitted best."""
-
-    def setting(activation: str, loss: str, width: int) -> NetworkSetting:
-        layers = _deep_body(width, activation) + dense(1, activation)
-        return NetworkSetting(layers, loss, epochs=10, batch_size=5)
-
-    grid = parameter_grid(
-        activation=("softsign", "tanh"),
-        loss=("squared_hinge", "cosine_proximity"),
-        width=(40, 60, 80),
-    )
-    settings = [setting(**point) for point in grid]
-    return load_study(spark, source).search(grid, settings, 3, open_output(spark, output))
+    usual, study = replace(TUNED, epochs=10, batch_size=5), load_study(spark, source)
+    folder = open_output(spark, output)
+    return study.search_grid(usual, hidden_layers=6, widths=(40, 60, 80), folder=folder)
 
 
 @job
@@ -85,7 +75,3 @@ def campaign_network_depth_search(
 ) -> DataFrame:
     """Choose the campaign network's depth by 3-fold cross-validation; save the refitted best."""
     return load_study(spark, source).search_depth(20, folds=3, folder=open_output(spark, output))
-
-
-def _deep_body(width: int, activation: str) -> tuple[Layer, ...]:
-    return dense(width) + dense(width, activation, count=6)

@@ -89,6 +89,7 @@ def test_sweeps_report_consistent_counts_for_every_setting(spark, awkward, job,
     ("job", "inputs", "size"),
     [
         (energy.spike_network_depth_search, spike_points, 8),
+        (energy.spike_network_grid_search, spike_points, 8),
         (campaigns.campaign_network_depth_search, campaign_vectors, 8),
         (campaigns.campaign_network_grid_search, campaign_vectors, 12),
     ],

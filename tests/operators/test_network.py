@@ -85,6 +85,12 @@ def test_resumed_training_equals_unbroken_training(spark, xor, tmp_path):
         fit_resumably(xor, "id", "x", 2, "y", replace(setting, rate=0.5), folder)
 
 
+def test_resumable_training_ends_when_it_diverges(spark, xor, tmp_path):
+    setting, folder = replace(XOR, rate=1e6), OutputFolder(spark, str(tmp_path))
+    for _ in range(2):
+        assert fit_resumably(xor, "id", "x", 2, "y", setting, folder).history == ((3000, None),)
+
+
 def test_a_saved_network_scores_as_before(spark):
     network, points = Progress.start(XOR, 2).network, np.eye(2)
     reloaded = Network.from_frame(network.to_frame(spark))
