@@ -29,6 +29,11 @@ def finite_or_null(value: ColumnLike) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def finite_or_none(value: float) -> float | None:
+    """The same for a single fitted number that is about to be reported."""
+    return float(value) if math.isfinite(value) else None
+
+
 def is_above(value: ColumnLike, bound: float) -> Column:
     """True for a finite number strictly above ``bound``; a plain ``>`` also lets NaN through."""
     value = as_column(value)

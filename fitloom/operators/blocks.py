@@ -112,7 +112,9 @@ def shuffled_blocks(
         1,
     )
     usual = n_rows / partitions
-    depth, fullest = max(math.ceil(usual / BLOCK_ROWS), 1), usual + 4 * math.sqrt(usual) + 1
+    depth = max(math.ceil(usual / BLOCK_ROWS), 1)
+    # Allowing for four standard deviations spares partitions a last block of only a few rows.
+    fullest = usual + 4 * math.sqrt(usual) + 1
     dealt = _select(df, id_col, columns).repartition(partitions, "id")
     rows = dealt.sortWithinPartitions(F.xxhash64("id"))
     return _cached_blocks(rows, partitions, math.ceil(fullest / depth), depth)

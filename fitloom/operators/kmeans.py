@@ -137,20 +137,26 @@ def starting_centers(sketch: Sketch, k: int, seed: int) -> np.ndarray:
 def lloyd(
     column: str, start: np.ndarray, max_iterations: int = MAX_ITERATIONS, tolerance: float = 0.0
 ) -> Fit[KMeansModel]:
-    """Move the centres to the means of their rows until that changes nothing."""
+    """Move the centres to the means of their rows until that changes nothing.
+
+    An empty cluster is restarted at the row that lies farthest from its centre. With
+    ``tolerance``, the fit also ends once the cost falls by less than that share.
+    """
     following, previous_cost = start, np.inf
     for _ in range(max_iterations):
         anchors = following
         gathered = yield Pass(partial(_gather, column, anchors), _merge_gathered)
         sizes, offsets, cost, first_ids, (widest_gap, farthest_row) = gathered
         shifts = offsets / np.maximum(sizes, 1)[:, None]
-        centers, following = anchors + shifts, anchors + shifts
-        noise = 1e-12 * (np.abs(anchors).max(axis=1) + np.sqrt(cost / sizes.sum()))
-        if not sizes.all() and np.sqrt(widest_gap) > noise.min():
+        centers = anchors + shifts
+        following = centers.copy()
+
+        rounding = 1e-12 * (np.abs(anchors).max(axis=1) + np.sqrt(cost / sizes.sum()))
+        has_settled = (np.abs(shifts).max(axis=1) <= rounding).all()
+        gains_little = tolerance > 0 and previous_cost - cost < tolerance * cost
+        if not sizes.all() and np.sqrt(widest_gap) > rounding.min():
             following[sizes.argmin()] = farthest_row
-        elif (np.abs(shifts).max(axis=1) <= noise).all():
-            break
-        elif tolerance and previous_cost - cost < tolerance * cost:
+        elif has_settled or gains_little:
             break
         previous_cost = cost
     order = np.lexsort((first_ids, -sizes))
@@ -219,6 +225,7 @@ def _top_draws(priorities: np.ndarray, points: np.ndarray) -> tuple:
 def _cluster_sketch(
     sketch: Sketch, k: int, generator: np.random.Generator
 ) -> tuple[np.ndarray, float]:
+    """Weighted k-means++ and Lloyd's iterations on the sketch; the centres and their cost."""
     points, weights = sketch
     centers, gaps = np.empty((k, points.shape[1])), np.full(len(points), np.inf)
     for index in range(k):

@@ -20,6 +20,9 @@ from fitloom.operators.tuning import CANDIDATE
 
 WEIGHTINGS = ("uniform", "distance")
 
+# Stands in for an absent neighbour, and loses every tie.
+_NO_CLASS = np.int32(np.iinfo(np.int32).max)
+
 
 class NeighborSetting(NamedTuple):
     """The ``k`` nearest vote equally, or by 1 over their distance.
@@ -84,25 +87,27 @@ def _vote(neighbors: str, ballots: Sequence[tuple[int, str]], tie_margin: float)
 
     def count(lists: pa.Array) -> pa.Array:
         present = np.arange(most) < np.diff(lists.offsets.to_numpy())[:, None]
-        distances, labels = np.full(present.shape, np.inf), np.zeros(present.shape, np.int32)
+        distances, labels = np.full(present.shape, np.inf), np.full(present.shape, _NO_CLASS)
         distances[present] = lists.flatten().field("distance").to_numpy()
         labels[present] = lists.flatten().field("label").to_numpy()
         with np.errstate(divide="ignore"):
             closeness = np.where(distances[:, :1] == 0, distances == 0, 1 / distances)
-        winners = np.empty((len(lists), len(ballots)), np.int32)
-        for weighting, weights in (("uniform", present), ("distance", closeness)):
-            places = {k: place for place, (k, name) in enumerate(ballots) if name == weighting}
-            # Each neighbour's entry is the weight that its class has gathered so far.
-            support = np.zeros(present.shape)
-            for k in range(1, max(places, default=0) + 1):
-                support += (labels == labels[:, k - 1 : k]) * weights[:, k - 1 : k]
-                if k in places:
-                    so_far = np.where(present[:, :k], support[:, :k], -1)
-                    leads = so_far >= so_far.max(axis=1, keepdims=True) - tie_margin
-                    beaten = np.iinfo(np.int32).max
-                    winners[:, places[k]] = np.where(leads, labels[:, :k], beaten).min(axis=1)
+        weights = {"uniform": present, "distance": closeness}
+        used = {weighting for _, weighting in ballots}
+        leaders = {name: _leaders(labels, weights[name], tie_margin) for name in used}
+        winners = np.column_stack([leaders[weighting][k - 1] for k, weighting in ballots]).ravel()
         offsets = np.arange(len(lists) + 1, dtype=np.int32) * len(ballots)
-        undecided = np.repeat(~present[:, 0], len(ballots))
-        return pa.ListArray.from_arrays(offsets, pa.array(winners.ravel(), mask=undecided))
+        return pa.ListArray.from_arrays(offsets, pa.array(winners, mask=winners == _NO_CLASS))
 
     return F.arrow_udf(count, "array<int>")(neighbors)
+
+
+def _leaders(labels: np.ndarray, weights: np.ndarray, tie_margin: float) -> list[np.ndarray]:
+    """Every query's leading class after one neighbour has voted, after two, and so on."""
+    # Each neighbour's entry is the weight that its class has gathered so far.
+    support, leaders = np.zeros(labels.shape), []
+    for k, (label, weight) in enumerate(zip(labels.T, weights.T), 1):
+        support += (labels == label[:, None]) * weight[:, None]
+        leads = support[:, :k] >= support.max(axis=1, keepdims=True) - tie_margin
+        leaders.append(np.where(leads, labels[:, :k], _NO_CLASS).min(axis=1))
+    return leaders

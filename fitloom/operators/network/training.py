@@ -18,9 +18,9 @@ from itertools import pairwise, product, starmap
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.functions.numeric import finite_or_none
 from fitloom.functions.values import ColumnLike
 from fitloom.operators.blocks import Block, Fit, Pass, RowBlocks, shuffled_blocks, together
-from fitloom.operators.linear import finite_or_none
 from fitloom.operators.network.formulas import ACTIVATIONS, LOSSES
 from fitloom.operators.network.model import Layer, Network, targets
 from fitloom.operators.tuning import CANDIDATE

@@ -28,7 +28,6 @@ from fitloom.plans.campaigns.features import (
     outcome_label,
     with_campaign_features,
 )
-from fitloom.plans.network_studies import FOLD_SEED
 from fitloom.session import materialize, small_frame
 from fitloom.sources.folders import Output, open_output
 
@@ -38,6 +37,7 @@ NUMERIC_FEATURES = (
 )
 CATEGORICAL_FEATURES = ("main_category", "launched_year", "launched_quarter", "is_weekend")
 
+SAMPLE_SEED, FOLD_SEED, SPLIT_SEED = 0, 1, 6
 SELECTED_FEATURES = 14
 FORWARD_STEPS = 20
 DECIMALS = 2
@@ -83,7 +83,7 @@ def load_vectors(spark: SparkSession, source: str) -> ModelTable:
 
 def with_split(rows: DataFrame) -> DataFrame:
     """Set a fifth of the campaigns aside for testing the classifiers."""
-    return train_test_split(rows, CAMPAIGN_ID, test_size=0.2, seed=6)
+    return train_test_split(rows, CAMPAIGN_ID, test_size=0.2, seed=SPLIT_SEED)
 
 
 def with_stratified_folds(train: DataFrame, **folds: int) -> DataFrame:
@@ -94,20 +94,22 @@ def with_stratified_folds(train: DataFrame, **folds: int) -> DataFrame:
 def load_training_table(spark: SparkSession, source: str) -> ModelTable:
     """Each campaign's ``split``, and its best features as vectors, ``rounded`` and ``scaled``.
 
-    Test rows affect neither which features are selected nor how they are scaled.
+    Test rows affect neither which features are selected nor how they are scaled. Without train
+    rows nothing is selected, and the table is empty.
     """
     vectors, names = load_vectors(spark, source)
     split = with_split(vectors)
     ranking = select_k_best(train_rows(split), "vector", names, "label", SELECTED_FEATURES)
     positions = sorted(names.index(row.feature) for row in ranking.collect() if row.selected)
-    # Feature names hold free text that may differ only in case, so they are no column names.
+    if not positions:
+        split = split.filter("false")
+    # Feature names hold free text that may differ only in case, so they cannot name columns.
     columns = [f"x{position}" for position in positions]
     selected = split.withColumn("vector", pick("vector", positions))
     rows = selected.select("*", *unpack("vector", columns))
     scaled = Standardizer.fit(train_rows(rows), columns).vector().alias("scaled")
     table = rows.select(CAMPAIGN_ID, "split", "label", _rounded("vector").alias("rounded"), scaled)
-    # Without train rows nothing is selected, and there is no table.
-    return ModelTable(table.filter(F.lit(bool(positions))), [names[p] for p in positions])
+    return ModelTable(table, [names[position] for position in positions])
 
 
 def select_forward(table: ModelTable) -> DataFrame:
@@ -136,7 +138,7 @@ def campaign_model_table(spark: SparkSession, source: str, output: Output = None
 def campaign_sample(spark: SparkSession, source: str) -> DataFrame:
     """Draw 30,000 model campaigns reproducibly, of which the first 10,000 are a sample too."""
     rows = materialize(_load_encoded(spark, source).rows.select(CAMPAIGN_ID, "label"))
-    drawn = sample_rows(rows, LARGE_SAMPLE, CAMPAIGN_ID, seed=0, allow_fewer=True)
+    drawn = sample_rows(rows, LARGE_SAMPLE, CAMPAIGN_ID, SAMPLE_SEED, allow_fewer=True)
     return drawn.withColumn("in_small_sample", F.col("draw_no") <= SMALL_SAMPLE)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.jobs import job
 from fitloom.operators.network import NetworkSetting, dense
 from fitloom.plans.campaigns.features import CAMPAIGN_ID
-from fitloom.plans.campaigns.modelling import load_training_table
+from fitloom.plans.campaigns.modelling import FOLD_SEED, load_training_table
 from fitloom.plans.network_studies import SWEPT_ACTIVATIONS, SWEPT_LOSSES, NetworkStudy, vary
 from fitloom.session import materialize
 from fitloom.sources.folders import Output, open_output
@@ -26,7 +26,8 @@ TUNED = NetworkSetting(_SOFTSIGN_BODY + dense(2, "softsign"), _LOG_ERROR, epochs
 def load_study(spark: SparkSession, source: str) -> NetworkStudy:
     """The campaigns' selected, standardised features, ready for training."""
     rows, features = load_training_table(spark, source)
-    return NetworkStudy(materialize(rows.drop("rounded")), CAMPAIGN_ID, "scaled", len(features))
+    scaled = materialize(rows.drop("rounded"))
+    return NetworkStudy(scaled, CAMPAIGN_ID, "scaled", len(features), FOLD_SEED)
 
 
 @job

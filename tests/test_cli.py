@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyarrow import csv
@@ -15,6 +18,11 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_job_guide_covers_every_job():
+    guide = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text()
+    assert sorted(re.findall(r"^- \*\*(\w+)\*\*", guide, re.MULTILINE)) == list(all_jobs())
+
+
 def test_run_writes_the_result_beside_the_reports_and_never_overwrites(spark, tiny, tmp_path):
     arguments = ["run", "campaign_clean", "--source", tiny, "--output", str(tmp_path)]
     main(arguments)
