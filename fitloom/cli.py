@@ -21,7 +21,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except FileExistsError as error:
+        raise SystemExit(f"{error}; nothing is overwritten") from error
 
 
 def _list_jobs(_: Namespace) -> None:
@@ -52,8 +55,8 @@ def _run_job(options: Namespace) -> None:
     if "output" in accepted:
         settings["output"] = folder
     result = function(spark, options.source, **settings)
-    # A streaming job's result is the table that it keeps up to date, so it needs no copy.
-    if "interval" not in accepted:
+    is_stream = "interval" in accepted
+    if not (is_stream or folder.holds(result)):
         folder.write(RESULT, result)
 
 

@@ -56,9 +56,10 @@ def campaign_csv_ingest(spark: SparkSession, source: str, output: Output = None)
 @job
 def campaign_csv_round_trip(spark: SparkSession, source: str, output: Output = None) -> DataFrame:
     """Export the campaigns as CSV files and scan them back; only empty text and NaN become null."""
-    path = open_output(spark, output).path("campaigns_csv")
-    campaigns = read_table(spark, source, "campaigns")
-    write_csv(project(campaigns, keep=list(CAMPAIGN_RECORD), rename=CAMPAIGN_HEADERS), path)
+    folder, export = open_output(spark, output), "campaigns_csv"
+    campaigns, path = read_table(spark, source, "campaigns"), folder.path(export)
+    if folder.claim(export):
+        write_csv(project(campaigns, keep=list(CAMPAIGN_RECORD), rename=CAMPAIGN_HEADERS), path)
     schema = {CAMPAIGN_HEADERS.get(name, name): kind for name, kind in CAMPAIGN_RECORD.items()}
     return scan_csv(spark, path, schema, multi_line=True, line_end="\n").toDF(*CAMPAIGN_RECORD)
 

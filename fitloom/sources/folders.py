@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,23 +60,34 @@ class OutputFolder:
             raise FileNotFoundError(f"no finished table at {self.path(name)}")
         return self.spark.read.parquet(self.path(name))
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as table ``name`` and return a scan of what is stored."""
-        path = self.path(name)
+    def claim(self, name: str) -> bool:
+        """Make way for writing ``name``; False if a resumed run is to keep the finished table."""
         if self.is_finished(name):
             if not self.resume:
-                raise FileExistsError(f"{path} already holds a finished table")
-            return self.read(name)
-        if self._exists(path):
+                raise FileExistsError(f"{self.path(name)} already holds a finished table")
+            return False
+        if self._exists(self.path(name)):
             self._keep_for_inspection(name)
-        df.write.option(_MARKER_OPTION, "true").parquet(path)
-        logger.info("wrote %s", path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return True
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as table ``name`` and return a scan of what is stored."""
+        if not self.claim(name):
+            return self.read(name)
+        df.write.option(_MARKER_OPTION, "true").parquet(self.path(name))
+        logger.info("wrote %s", self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_report(self, name: str, df: DataFrame) -> DataFrame:
         """Write a model-sized table, such as weights or scores per model, as a single file."""
         return self.write(name, df.coalesce(1))
 
+    def holds(self, df: DataFrame) -> bool:
+        """Tell whether ``df`` is read from files in this folder and from no others."""
+        root = self._files.makeQualified(self._hadoop_path(self.root)).toUri().getPath()
+        paths = [unquote(urlparse(file).path) for file in df.inputFiles()]
+        return bool(paths) and all(path.startswith(f"{root}/") for path in paths)
+
     def _exists(self, path: str) -> bool:
         return self._files.exists(self._hadoop_path(path))
 

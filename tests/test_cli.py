@@ -23,16 +23,37 @@ def test_the_job_guide_covers_every_job():
     assert sorted(re.findall(r"^- \*\*(\w+)\*\*", guide, re.MULTILINE)) == list(all_jobs())
 
 
-def test_run_writes_the_result_beside_the_reports_and_never_overwrites(spark, tiny, tmp_path):
-    arguments = ["run", "campaign_clean", "--source", tiny, "--output", str(tmp_path)]
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("category_weekly_average", ["result"]),
+        ("campaign_encode_new_rows", ["result", "levels", "scaling"]),
+        ("campaign_clean", ["cleaned_campaigns", "state_counts", "missing_before_fill"]),
+    ],
+)
+def test_run_stores_the_result_once_and_never_overwrites(spark, tiny, tmp_path, name, tables):
+    output = tmp_path / "first run"
+    arguments = ["run", name, "--source", tiny, "--output", str(output)]
     main(arguments)
-    result = spark.read.parquet(str(tmp_path / "result"))
-    assert_same_table(result.toArrow(), stated(tiny, "campaign_clean"))
-    states = spark.read.parquet(str(tmp_path / "state_counts")).collect()
-    assert sum(row.n_rows for row in states if row.stage == "cleaned") == result.count()
-    with pytest.raises(SystemExit):
+    with pytest.raises(SystemExit, match="already holds"):
         main(arguments)
     main([*arguments, "--resume"])
+    assert {path.name for path in output.iterdir()} == set(tables)
+    assert_same_table(spark.read.parquet(str(output / tables[0])).toArrow(), stated(tiny, name))
+
+
+def test_cleaning_reports_agree_with_the_cleaned_table(spark, tiny, tmp_path):
+    main(["run", "campaign_clean", "--source", tiny, "--output", str(tmp_path)])
+    n_cleaned = len(stated(tiny, "campaign_clean"))
+    states = spark.read.parquet(str(tmp_path / "state_counts")).collect()
+    assert sum(row.n_rows for row in states if row.stage == "cleaned") == n_cleaned
+    assert spark.read.parquet(str(tmp_path / "missing_before_fill")).first().n_rows == n_cleaned
+
+
+def test_an_upsert_can_be_run_again_on_its_table(spark, tiny, tmp_path):
+    for _ in range(2):
+        main(["run", "campaign_upsert", "--source", tiny, "--output", str(tmp_path)])
+    assert [path.name for path in tmp_path.iterdir()] == ["campaigns"]
 
 
 @pytest.mark.parametrize(
