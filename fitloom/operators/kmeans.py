@@ -28,6 +28,7 @@ _SKETCH_PASSES = 3
 _DRAWS_PER_PASS = 256
 _STARTS = 5
 _SKETCH_ITERATIONS = 100
+_SAVED = "cluster int, n_rows bigint, center array<double>, anchor array<double>, cost double"
 
 
 class Sketch(NamedTuple):
@@ -50,6 +51,13 @@ class KMeansModel:
     sizes: np.ndarray
     cost: float
 
+    @classmethod
+    def from_frame(cls, saved: DataFrame) -> KMeansModel:
+        """Reload what ``to_frame`` gave."""
+        rows = sorted(saved.select("cluster", "anchor", "center", "n_rows", "cost").collect())
+        _, anchors, centers, sizes, costs = map(np.array, zip(*rows))
+        return cls(anchors, centers, sizes, float(costs[0]))
+
     def transform(self, df: DataFrame, vector: ColumnLike) -> DataFrame:
         """Add each row's ``cluster`` and its ``distance`` to that cluster's mean."""
         placed = df.withColumn("_placed", self._placement(vector))
@@ -61,9 +69,10 @@ class KMeansModel:
         return self._placement(vector)[0].cast("int")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per cluster, with its size and centre."""
-        rows = zip(range(len(self.sizes)), self.sizes.tolist(), self.centers.tolist())
-        return small_frame(spark, rows, "cluster int, n_rows bigint, center array<double>")
+        """One row per cluster, with its size, centre and anchor, and the cost of the whole fit."""
+        clusters = zip(self.sizes.tolist(), self.centers.tolist(), self.anchors.tolist())
+        rows = [(number, *fields, self.cost) for number, fields in enumerate(clusters)]
+        return small_frame(spark, rows, _SAVED)
 
     def _placement(self, vector: ColumnLike) -> Column:
         return map_vectors(vector, partial(_place, self.anchors, self.centers))

@@ -4,16 +4,19 @@ import re
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.jobs import all_jobs
+from fitloom.operators import joins
 from fitloom.operators.blocks import Pass, map_vectors, shuffled_blocks
 from fitloom.operators.neighbors import cells
 from fitloom.session import shared_folder
 from fitloom.sources.schemas import TABLES
+from tests.tables import assert_same_table, stated
 
 JOBS = all_jobs()
 
@@ -104,3 +107,29 @@ def test_empty_tables_give_an_empty_result(spark, tiny, tmp_path, name):
         empty = pq.read_schema(f"{tiny}/{table}.parquet").empty_table()
         pq.write_table(empty, tmp_path / f"{table}.parquet")
     assert JOBS[name](spark, str(tmp_path)).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def lopsided(tiny, tmp_path_factory) -> str:
+    """Tables in which a third of the rows are copies of one row and another third share a key."""
+    folder = tmp_path_factory.mktemp("lopsided")
+    for name, key in {"energy_readings": "site_id", "campaigns": "main_category"}.items():
+        table = pq.read_table(f"{tiny}/{name}.parquet")
+        rows, id_col = table.to_pylist(), table.column_names[0]
+        original = next(row for row in rows if row.get("state", "successful") == "successful")
+        for copy, sharer in zip(rows[::3], rows[1::3]):
+            copy.update({**original, id_col: copy[id_col]})
+            sharer[key] = original[key]
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name", ["campaign_features", "outcome_roc_curve", "reading_site_levels", "energy_describe"]
+)
+def test_results_stay_whole_under_skew_when_nothing_fits_a_broadcast(
+    spark, lopsided, many_partitions, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_ROWS_PER_SALT", 20)
+    assert_same_table(JOBS[name](spark, lopsided).toArrow(), stated(lopsided, name))
