@@ -26,10 +26,11 @@ _STORED = {
 
 
 def open_campaign_table(folder: OutputFolder, campaigns: DataFrame) -> KeyedTable:
-    """The stored campaign table, which is filled from ``campaigns`` the first time."""
-    table = KeyedTable(folder.subfolder("campaigns"), _STORED, ["campaign_id"])
-    unchanged = {"exported_at": F.lit(None), "update_id": F.lit(None), "origin": F.lit("kept")}
-    table.upsert(campaigns.withColumns(unchanged), version=0)
+    """The campaign table in ``folder``, which is filled from ``campaigns`` the first time."""
+    table = KeyedTable(folder, _STORED, ["campaign_id"])
+    if not table.exists():
+        unchanged = {"exported_at": F.lit(None), "update_id": F.lit(None), "origin": F.lit("kept")}
+        table.upsert(campaigns.withColumns(unchanged))
     return table
 
 
@@ -67,6 +68,7 @@ def campaign_csv_round_trip(spark: SparkSession, source: str, output: Output = N
 @job
 def campaign_upsert(spark: SparkSession, source: str, output: Output = None) -> DataFrame:
     """Merge later exports into the stored campaign table; safe to stop and to run again."""
-    table = open_campaign_table(open_output(spark, output), read_table(spark, source, "campaigns"))
+    folder = open_output(spark, output).subfolder("campaigns")
+    table = open_campaign_table(folder, read_table(spark, source, "campaigns"))
     table.upsert(winning_updates(table, read_table(spark, source, "campaign_updates")))
     return table.read().drop("update_id")

@@ -58,6 +58,10 @@ class KeyedTable:
         spans = self._live_spans()
         return spans[-1].last if spans else -1
 
+    def exists(self) -> bool:
+        """Tell whether any upsert has finished."""
+        return bool(self._live_spans())
+
     def read(self) -> DataFrame:
         """Return the current rows."""
         return self._current(self._resolve(self._live_spans()))
@@ -100,13 +104,16 @@ class KeyedTable:
     ) -> None:
         """Insert or replace ``rows``, one per key; those that meet ``withdraw`` leave the table.
 
-        A ``version`` that the table has already reached is skipped, which makes it safe to replay
-        a micro-batch. Without one, the upsert takes the next version.
+        Repeating the table's last ``version`` changes nothing, which makes it safe to replay a
+        micro-batch. Any other version than that or the next, which is the default, is an error:
+        the writer has lost its place, and going on would drop or double rows.
         """
         reached = self.version()
         version = reached + 1 if version is None else version
-        if version <= reached:
+        if version == reached:
             return
+        if version != reached + 1:
+            raise ValueError(f"{self.folder.root} is at version {reached}, not {version - 1}")
         changes = rows.select(
             *(F.col(name).cast(kind) for name, kind in self.schema.items()),
             F.lit(version).cast("long").alias("_version"),

@@ -31,9 +31,11 @@ def stream_weekly_competition(
     campaigns, which lets a replayed batch find the same previous rows.
     """
     folder = open_output(spark, output)
-    campaigns = open_campaign_table(folder, load_campaigns(spark, source))
+    first_export = load_campaigns(spark, source)
+    campaigns = open_campaign_table(folder.subfolder("current_campaigns"), first_export)
     weekly = KeyedTable(folder.subfolder("weekly_competition"), _WEEKLY, list(_WEEK))
-    weekly.upsert(_with_quotients(_launches(campaigns.read(), 1)), version=0)
+    if not weekly.exists():
+        weekly.upsert(_with_quotients(_launches(campaigns.read(), 1)))
 
     def apply_updates(batch: DataFrame, number: int) -> None:
         winners = materialize(winning_updates(campaigns, batch, recall=_DECIDE_THE_WEEK))

@@ -45,7 +45,7 @@ def stop_while_writing(monkeypatch, table):
         ("stream_target_correlation", "energy_readings", "correlations"),
         ("stream_sensor_means", "sensor_messages", "seen_messages"),
         ("stream_meter_spike_alerts", "meter_logs", "latest_logs"),
-        ("stream_weekly_competition", "campaign_updates", "campaigns"),
+        ("stream_weekly_competition", "campaign_updates", "current_campaigns"),
         ("campaign_upsert", "campaign_updates", "campaigns"),
     ],
 )

@@ -76,6 +76,8 @@ def test_keyed_table_follows_a_dict_through_upserts_withdrawals_and_merges(spark
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert dict(table.read_matching(spark.range(12).toDF("key")).collect()) == expected
     assert len(folder.names()) - len(table.obsolete_folders()) == 3
+    with pytest.raises(ValueError, match="is at version 6"):
+        table.upsert(rows, version=0)
 
 
 def test_an_oversized_result_is_an_error_rather_than_cut_short(spark):
