@@ -26,7 +26,7 @@ MAX_ITERATIONS = 500
 
 _SKETCH_PASSES = 3
 _DRAWS_PER_PASS = 256
-_STARTS = 5
+_STARTS = 10
 _SKETCH_ITERATIONS = 100
 _SAVED = "cluster int, n_rows bigint, center array<double>, anchor array<double>, cost double"
 
