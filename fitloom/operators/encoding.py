@@ -86,7 +86,7 @@ class Vocabulary:
         return F.slice(F.concat(zeros, F.lit([1]), zeros), width + 1 - self.code(name), width)
 
 
-def ordinal_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def ordinal_encode(df: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_code``: the value's position, from 0, in sorted order; -1 for null.
 
     Columns with many distinct values are ranked and joined on the cluster, so there is no limit.
@@ -94,14 +94,15 @@ def ordinal_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     try:
         vocabulary = Vocabulary.fit(df, columns, _MAX_INLINE_LEVELS)
     except TooManyRows:
-        return _encode_by_join(df, columns)
+        return _encode_by_join(df, id_col, columns)
     return df.withColumns({f"{name}_code": vocabulary.code(name) for name in columns})
 
 
-def _encode_by_join(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _encode_by_join(df: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
     encoded = df
     for name in columns:
         ranks = with_rank(df.select(name).dropna().distinct(), "_rank", [name])
         code = (F.coalesce("_rank", F.lit(0)) - 1).cast("int")
-        encoded = Lookup(ranks, [name]).join(encoded).withColumn(f"{name}_code", code).drop("_rank")
+        ranked = Lookup(ranks, [name]).join(encoded, id_col=id_col)
+        encoded = ranked.withColumn(f"{name}_code", code).drop("_rank")
     return encoded

@@ -1,7 +1,8 @@
 """Statistics of a row's group, written back onto the row.
 
 Groups are aggregated and joined back rather than windowed, so that no task has to hold one.
-A row with a null key belongs to no group and gets nulls.
+A row with a null key belongs to no group and gets nulls. Where the statistics are too many to
+broadcast, ``id_col`` deals the rows of a large group over several tasks.
 """
 
 from __future__ import annotations
@@ -17,16 +18,21 @@ from fitloom.operators.joins import Lookup
 _NO_WEEK = 0
 
 
-def with_group_statistics(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def with_group_statistics(
+    df: DataFrame, id_col: str, keys: Sequence[str], **aggregates: Column
+) -> DataFrame:
     """Add any aggregates of the row's group, such as a count, a distinct count or a mean."""
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return Lookup(df.dropna(subset=list(keys)).groupBy(*keys).agg(*named), keys).join(df)
+    statistics = Lookup(df.dropna(subset=list(keys)).groupBy(*keys).agg(*named), keys)
+    return statistics.join(df, id_col=id_col)
 
 
-def with_relative_levels(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_relative_levels(
+    df: DataFrame, id_col: str, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     """Add ``<column>_level``: the value over its group's mean, or null where that mean is 0."""
     means = {f"_mean_{name}": F.avg(name) for name in columns}
-    return _divide_by_means(with_group_statistics(df, keys, **means), columns)
+    return _divide_by_means(with_group_statistics(df, id_col, keys, **means), columns)
 
 
 def weekly_averages(df: DataFrame, category: str, time: str) -> DataFrame:
@@ -49,7 +55,7 @@ def competition_quotient(category: str, launches: str = "week_launches") -> Colu
 
 
 def with_competition(
-    df: DataFrame, category: str, time: str, levels_of: Sequence[str] = ()
+    df: DataFrame, id_col: str, category: str, time: str, levels_of: Sequence[str] = ()
 ) -> DataFrame:
     """Add how crowded the row's week was: ``week_launches`` and ``competition_quotient``.
 
@@ -80,7 +86,7 @@ def with_competition(
             for n in levels_of
         ),
     )
-    joined = Lookup(statistics, [category, "_week"]).join(keyed).drop("_week")
+    joined = Lookup(statistics, [category, "_week"]).join(keyed, id_col=id_col).drop("_week")
     return _divide_by_means(joined, levels_of)
 
 

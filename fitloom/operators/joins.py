@@ -33,32 +33,48 @@ class Lookup:
         limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
         self.is_small = (size or 0) <= limit
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join the table onto ``rows``; ``how`` is left, inner, left_semi or left_anti."""
+    def join(self, rows: DataFrame, how: str = "left", id_col: str | None = None) -> DataFrame:
+        """Join the table onto ``rows``; ``how`` is left, inner, left_semi or left_anti.
+
+        The rows of a hot key are dealt out by ``id_col``. Leave it out where no key repeats much,
+        which saves the pass that counts the keys.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
-        return self._salted_join(rows, how)
+        if id_col is None:
+            return rows.join(self.table, self.on, how)
+        return self._salted_join(rows, how, id_col)
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, how: str, id_col: str) -> DataFrame:
+        key_col, salts_col, salt_col = (unused_name(rows, n) for n in ("key", "salts", "salt"))
         # Hashes have a fixed width, which bounds the list of hot keys whatever their type.
-        key = F.xxhash64(*(F.col(name).cast(self.table.schema[name].dataType) for name in self.on))
+        key = F.xxhash64(*(F.col(quoted(n)).cast(self.table.schema[n].dataType) for n in self.on))
         hot_keys = materialize(
-            rows.groupBy(key.alias("_key"))
-            .agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_salts"))
-            .filter("_salts > 1")
-            .orderBy(F.desc("_salts"), "_key")
+            rows.groupBy(key.alias(key_col))
+            .agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias(salts_col))
+            .filter(F.col(salts_col) > 1)
+            .orderBy(F.desc(salts_col), key_col)
             .limit(_MAX_SALTED_KEYS)
         )
 
         def salted(df: DataFrame, salt: Column) -> DataFrame:
-            marked = df.withColumn("_key", key).join(F.broadcast(hot_keys), "_key", "left")
-            return marked.withColumn("_salt", salt).drop("_key", "_salts")
+            marked = df.withColumn(key_col, key).join(F.broadcast(hot_keys), key_col, "left")
+            return marked.withColumn(salt_col, salt).drop(key_col, salts_col)
 
-        salts = F.coalesce("_salts", F.lit(1))
-        one_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts)
+        salts = F.coalesce(salts_col, F.lit(1))
+        one_salt = F.pmod(F.xxhash64(quoted(id_col)), salts)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         left, right = salted(rows, one_salt), salted(self.table, every_salt)
-        return left.join(right, [*self.on, "_salt"], how).drop("_salt")
+        return left.join(right, [*self.on, salt_col], how).drop(salt_col)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a helper column that clashes with no column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    name = f"_{name}"
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -180,7 +180,7 @@ def roc_curve(
     origins = curve.filter("point = 1").withColumns(
         {"point": F.lit(0), "threshold": F.lit(None), "fpr": F.lit(0.0), "tpr": F.lit(0.0)}
     )
-    return areas.join(origins.unionByName(curve)).drop(GROUP, "trapezoid")
+    return areas.join(origins.unionByName(curve), id_col="point").drop(GROUP, "trapezoid")
 
 
 def _counts_per_score(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:

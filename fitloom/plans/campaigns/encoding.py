@@ -42,7 +42,7 @@ def campaign_ordinal_codes(spark: SparkSession, source: str) -> DataFrame:
     categories = ["main_category", "category", "currency", "country"]
     year = F.year("launched").alias("year")
     campaigns = load_campaigns(spark, source).select(CAMPAIGN_ID, *categories, year)
-    coded = ordinal_encode(campaigns, [*categories, "year"])
+    coded = ordinal_encode(campaigns, CAMPAIGN_ID, [*categories, "year"])
     return coded.select(CAMPAIGN_ID, *(f"{name}_code" for name in [*categories, "year"]))
 
 

@@ -66,7 +66,9 @@ def clean_campaigns(campaigns: DataFrame) -> DataFrame:
 def with_campaign_features(cleaned: DataFrame) -> DataFrame:
     """The ``FEATURE_COLUMNS`` of cleaned campaigns; no row is dropped for a null feature."""
     timed = cleaned.withColumn("duration", duration_days("launched", "deadline"))
-    compared = with_competition(timed, "main_category", "launched", levels_of=["goal", "duration"])
+    compared = with_competition(
+        timed, CAMPAIGN_ID, "main_category", "launched", levels_of=["goal", "duration"]
+    )
     parts = calendar_parts("launched")
     derived = {
         "syllable_count": syllable_count(_name()),
@@ -119,7 +121,7 @@ def campaign_competition(spark: SparkSession, source: str) -> DataFrame:
     needed = cleaned.select(CAMPAIGN_ID, "main_category", "launched")
     year_week = composite_key([F.year("launched"), F.weekofyear("launched")])
     return (
-        with_competition(needed, "main_category", "launched")
+        with_competition(needed, CAMPAIGN_ID, "main_category", "launched")
         .select(CAMPAIGN_ID, year_week.alias("year_week"), "week_launches", "competition_quotient")
         .withColumns(_buckets("competition_quotient"))
     )
@@ -132,7 +134,7 @@ def campaign_relative_levels(spark: SparkSession, source: str) -> DataFrame:
     cleaned = clean_campaigns(load_campaigns(spark, source))
     needed = cleaned.select(CAMPAIGN_ID, "main_category", "goal", duration)
     return (
-        with_relative_levels(needed, ["main_category"], ["goal", "duration"])
+        with_relative_levels(needed, CAMPAIGN_ID, ["main_category"], ["goal", "duration"])
         .select(CAMPAIGN_ID, "duration", "goal_level", "duration_level")
         .withColumns(_buckets("goal_level", "duration_level"))
     )

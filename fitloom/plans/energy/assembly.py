@@ -50,7 +50,7 @@ def hourly_weather(reports: DataFrame, columns: Sequence[str]) -> Lookup:
 def with_weather(periods: DataFrame, weather: Lookup) -> DataFrame:
     """Add the weather of each period's station and hour; null where there was no report."""
     hours = periods.withColumn("hour_start", period_start("period_start", 60))
-    return weather.join(hours).drop("hour_start")
+    return weather.join(hours, id_col="home_id").drop("hour_start")
 
 
 def assemble_readings(logs: DataFrame, messages: DataFrame, reports: DataFrame) -> DataFrame:

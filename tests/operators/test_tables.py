@@ -40,14 +40,14 @@ def test_a_lookup_too_large_to_broadcast_joins_the_same_rows(spark, monkeypatch,
     table = spark.range(1500).selectExpr("int(id) AS key", "-id AS value")
     lookup = joins.Lookup(table, ["key"], broadcast_bytes=1000)
     assert not lookup.is_small and joins.Lookup(table, ["key"]).is_small
-    joined = lookup.join(rows, how)
+    joined = lookup.join(rows, how, "id")
     assert Counter(joined.collect()) == Counter(rows.join(table, "key", how).collect())
 
 
 def test_salting_spreads_a_hot_key_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "_ROWS_PER_SALT", 50)
     lookup = joins.Lookup(spark.range(10).toDF("key"), ["key"], broadcast_bytes=0)
-    joined = lookup.join(spark.range(3000).selectExpr("7L AS key", "id").hint("merge"))
+    joined = lookup.join(spark.range(3000).selectExpr("7L AS key", "id").hint("merge"), id_col="id")
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 1000
 
 
@@ -104,7 +104,7 @@ def test_a_column_with_many_levels_is_coded_on_the_cluster(spark):
     df = spark.range(2000).selectExpr("nullif(3 * (id % 1000), 0) AS x")
     with pytest.raises(TooManyRows):
         Vocabulary.fit(df, ["x"], max_levels=100)
-    coded = ordinal_encode(df, ["x"]).collect()
+    coded = ordinal_encode(df, "x", ["x"]).collect()
     assert len(coded) == 2000 and all(row.x_code == (row.x or 0) // 3 - 1 for row in coded)
 
 

@@ -58,6 +58,20 @@ def test_filters_and_columns_reach_the_scan(spark, tiny, plan_of):
     assert "struct<main_category:string,goal:double,launched:timestamp_ntz,state:string>" in plan
 
 
+def test_a_salted_join_reads_only_the_columns_it_needs(spark, tiny, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    plan = plan_of(JOBS["reading_site_levels"](spark, tiny))
+    assert "_salt" in plan
+    assert "ReadSchema: struct<reading_id:bigint,site_id:bigint,appliances:double>" in plan
+
+
+def test_upserts_count_no_hot_keys(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.delattr(joins.Lookup, "_salted_join")
+    merged = JOBS["campaign_upsert"](spark, tiny, str(tmp_path))
+    assert_same_table(merged.toArrow(), stated(tiny, "campaign_upsert"))
+
+
 def test_a_cell_that_draws_all_queries_is_met_in_even_chunks(spark, plan_of):
     rows = spark.range(40_000).selectExpr("string(id < 0) AS cell", "id")
     sizes = cells.meet_cells(
