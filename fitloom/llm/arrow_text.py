@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -23,7 +25,9 @@ Kernel = Callable[[Iterator[pa.Array]], Iterable[Sequence]]
 WORD_BYTES = np.array([code > 127 or chr(code).isalnum() for code in range(256)], np.uint8)
 
 
-def with_kernel_columns(docs: DataFrame, text_col: str, kernel: Kernel, schema: str) -> DataFrame:
+def with_kernel_columns(
+    docs: DataFrame, text_col: str, kernel: Kernel, schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Append the columns that ``kernel`` computes from whole texts, null being the empty text.
 
     Only the text goes to Python, and no row is shuffled.
@@ -32,7 +36,7 @@ def with_kernel_columns(docs: DataFrame, text_col: str, kernel: Kernel, schema:
     fields = list(to_arrow_type(struct))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in kernel(chunk for batch in batches for chunk in chunks(batch)):
+        for columns in kernel(chunk for batch in batches for chunk in chunks(batch, chunk_bytes)):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, fields)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
 
@@ -41,10 +45,20 @@ def with_kernel_columns(docs: DataFrame, text_col: str, kernel: Kernel, schema:
     return with_fields(docs, compute(text_of(text_col)), struct.names)
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Cut a batch between texts, into pieces of about ``CHUNK_BYTES``."""
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model, with the code of its class, to be loaded once by each Python worker."""
+
+    class ByValue:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Cut a batch between texts, into pieces of about ``size`` bytes."""
     _, offsets = utf8_bytes(texts)
-    firsts = np.unique(offsets[:-1] // CHUNK_BYTES, return_index=True)[1].tolist()
+    firsts = np.unique(offsets[:-1] // size, return_index=True)[1].tolist()
     for first, end in zip(firsts, [*firsts[1:], len(texts)]):
         yield texts[first:end]
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import struct
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.arrow_text import chunks, utf8_bytes, with_kernel_columns
+from fitloom.llm.arrow_text import chunks, share, utf8_bytes, with_kernel_columns
 from fitloom.llm.bpe.trie import TrieEncoder
 from fitloom.llm.bpe.vocabulary import BpeVocabulary
 from fitloom.llm.frames import column
@@ -23,9 +24,11 @@ _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^
 _CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\p{White_Space}"}
 _BASIC_PLANE = 0x10000
 
-# A task forgets the words it has encoded once they and their ids take about so many bytes.
-_MEMORY_BYTES = 64 * 2**20
-_ENTRY_BYTES = 150
+# The more words meet in one chunk, the more prefixes they share.
+_CHUNK_BYTES = 4 * 2**20
+# A worker forgets the words it has encoded once they and their ids take about so many bytes.
+_MEMORY_BYTES = 96 * 2**20
+_ENTRY_BYTES = 130
 
 
 def encode_texts(
@@ -41,11 +44,10 @@ def encode_texts(
     code reads them. ``round_trip`` also decodes them again, into ``decoded``, in the same pass.
     Every row is kept, and columns of the new names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    shared = share(docs.sparkSession, (Encoder(vocabulary), Decoder(vocabulary)))
 
     def kernel(pieces: Iterator[pa.Array]):
-        loaded = BpeVocabulary(**shared.value)
-        encoder, decoder = Encoder(loaded), Decoder(loaded.bytes_by_id())
+        encoder, decoder = shared.value
         for texts in pieces:
             encoded = encoder.encode(texts.to_pylist())
             ids = _unpack(encoded)
@@ -53,28 +55,31 @@ def encode_texts(
             yield [*columns, decoder.decode(ids)] if round_trip else columns
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    return with_kernel_columns(docs, text_col, kernel, schema + ", decoded string" * round_trip)
+    if round_trip:
+        schema += ", decoded string"
+    return with_kernel_columns(docs, text_col, kernel, schema, _CHUNK_BYTES)
 
 
-def decode_tokens(rows: DataFrame, vocabulary: BpeVocabulary, ids_col: str = "token_ids") -> DataFrame:
+def decode_tokens(
+    rows: DataFrame, vocabulary: BpeVocabulary, ids_col: str = "token_ids"
+) -> DataFrame:
     """Append ``decoded``, the text of an array of ids or of packed ones, special tokens included.
 
     Null and unknown ids are skipped, a null list gives the empty text, and bytes that are not valid
     UTF-8 become U+FFFD. A column of the new name is replaced.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.bytes_by_id())
+    shared = share(rows.sparkSession, Decoder(vocabulary))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(shared.value)
         for batch in batches:
             lists = [batch] if pa.types.is_nested(batch.type) else map(_unpack, chunks(batch))
-            yield from map(decoder.decode, lists)
+            yield from map(shared.value.decode, lists)
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")(column(ids_col)))
 
 
 class Encoder:
-    """Encodes the texts of one task, sending only words that are new to it through the trie."""
+    """Encodes texts, sending only words that are new to it through the trie."""
 
     def __init__(self, vocabulary: BpeVocabulary):
         self.trie = TrieEncoder(vocabulary)
@@ -83,18 +88,25 @@ class Encoder:
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.any_words = regex.compile(_WORDS.format(**_CLASSES))
         self.basic_words = re.compile(_WORDS.format(**{k: _listed(v) for k, v in _CLASSES.items()}))
-        self._forget()
+        self.numbers: dict[str, int] | None = None
+        self.encodings = pa.array([], pa.large_binary())
 
     def encode(self, texts: list[str]) -> pa.Array:
         """The packed ids of each text."""
-        if self.memory > _MEMORY_BYTES:
+        memory = _ENTRY_BYTES * len(self.encodings) + self.encodings.nbytes
+        if self.numbers is None or memory > _MEMORY_BYTES:
             self._forget()
-        split = [self._split(text) for text in texts]
-        for word, ids in self.trie.encode(set(chain.from_iterable(split)).difference(self.known)):
-            self.known[word] = _pack(ids)
-            self.memory += _ENTRY_BYTES + len(word) + 4 * len(ids)
-        ids_of = self.known.__getitem__
-        return pa.array([b"".join(map(ids_of, words)) for words in split], pa.binary())
+        number = self.numbers.__getitem__
+        words = [np.fromiter(map(number, self._split(text)), np.int32) for text in texts]
+
+        new = dict.fromkeys(islice(self.numbers, len(self.encodings), None))
+        new.update((word, _pack(ids)) for word, ids in self.trie.encode(list(new)))
+        self.encodings = pa.concat_arrays([self.encodings, pa.array(new.values(), pa.large_binary())])
+
+        data, word_starts = utf8_bytes(self.encodings.take(np.concatenate(words)))
+        offsets = word_starts[np.cumsum([0, *map(len, words)])]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
 
     def _split(self, text: str) -> list[str]:
         # The standard library's engine is twice as fast, if the text keeps to the basic plane.
@@ -107,13 +119,17 @@ class Encoder:
         return words
 
     def _forget(self) -> None:
-        self.known, self.memory = dict(self.special), 0
+        """Start afresh. Looking up a word numbers it, and ``encodings`` goes by these numbers."""
+        following = count()
+        self.numbers = defaultdict(following.__next__, zip(self.special, following))
+        self.encodings = pa.array(self.special.values(), pa.large_binary())
 
 
 class Decoder:
     """Looks up the bytes of many ids at once."""
 
-    def __init__(self, bytes_by_id: list[bytes]):
+    def __init__(self, vocabulary: BpeVocabulary):
+        bytes_by_id = vocabulary.bytes_by_id()
         self.unknown = len(bytes_by_id)
         self.table = pa.array([*bytes_by_id, b""], pa.large_binary())
 

@@ -8,12 +8,15 @@ depends on the prefix alone, and a depth-first walk hands it down the trie of th
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from itertools import batched
 
 from fitloom.llm.bpe.vocabulary import BpeVocabulary
 
 _N_BYTES = 256
 _NO_TOKEN = -1
+# Sorted words that share a prefix lie side by side, so small tries lose next to no sharing.
+_WORDS_PER_TRIE = 1024
+_REMEMBERED_PAIRS = 2**18
 
 
 class TrieNode:
@@ -53,7 +56,7 @@ class TrieEncoder:
         self.lengths = [len(token) for token in vocabulary.tokens]
         self.halves = [None] * _N_BYTES + vocabulary.halves
         self.merged = {pair: rank for rank, pair in enumerate(vocabulary.halves, _N_BYTES)}
-        self.stay_apart = lru_cache(2**17)(self._stay_apart)
+        self.verdicts: dict[int, bool] = {}
         # Every beginning of a token, with its rank if it is itself a token that can come about.
         self.beginnings = {
             token[:end]: _NO_TOKEN for token in vocabulary.tokens for end in range(2, len(token))
@@ -61,7 +64,13 @@ class TrieEncoder:
         self.beginnings.update((vocabulary.tokens[rank], rank) for rank in self._reachable())
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
-        """Yield each distinct word with its token ids."""
+        """Yield each of some distinct words with its token ids."""
+        for neighbors in batched(sorted(words), _WORDS_PER_TRIE):
+            if len(self.verdicts) > _REMEMBERED_PAIRS:
+                self.verdicts.clear()
+            yield from self._walk(neighbors)
+
+    def _walk(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         root = TrieNode(b"")
         for word in words:
             root.insert(word)
@@ -83,13 +92,18 @@ class TrieEncoder:
         It is the one token ending there that stays apart from the last token before its start.
         ``tail`` is the earliest start from which a token could still grow, and is returned anew.
         """
-        beginnings, stay_apart = self.beginnings, self.stay_apart
+        beginnings, verdicts = self.beginnings, self.verdicts
         for end in range(len(last_tokens), len(prefix) + 1):
             while prefix[tail:end] not in beginnings:
                 tail += 1
             for start in range(tail, end):
                 token = beginnings.get(prefix[start:end], _NO_TOKEN)
-                if token != _NO_TOKEN and (start == 0 or stay_apart(last_tokens[start], token)):
+                if token == _NO_TOKEN:
+                    continue
+                pair = last_tokens[start] * len(self.ids) + token
+                if (fits := verdicts.get(pair)) is None:
+                    fits = verdicts[pair] = not start or self._stay_apart(last_tokens[start], token)
+                if fits:
                     last_tokens.append(token)
                     break
         return tail

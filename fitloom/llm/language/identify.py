@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _PADDING = ord(" ")
 # So many windows keep the gates of one step in the processor's cache.
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -38,10 +38,10 @@ class LanguageSetting:
     ``texts_per_language`` texts. More than ``max_languages`` distinct labels are an error.
     """
 
-    units: int = 16
+    units: int = 8
     window_bytes: int = 64
-    steps: int = 300
-    batch_windows: int = 48
+    steps: int = 240
+    batch_windows: int = 64
     rate: float = 0.04
     texts_per_language: int = 1_000
     windows_per_text: int = 8
@@ -92,14 +92,7 @@ def fit_language_model(
     if len(languages) > 1:
         cut = _windows(sample["window"].combine_chunks(), setting.window_bytes)
         _, windows, is_text = map(np.concatenate, zip(*cut))
-        # Each language is drawn equally often, however few texts it has.
-        chances = 1 / np.bincount(labels)[labels] / len(languages)
-        batches = rng.choice(len(labels), (setting.steps, setting.batch_windows), p=chances)
-        optimizer = Adam(network)
-        for step, rows in enumerate(batches):
-            weights = (is_text[rows].T / is_text[rows].sum()).astype(np.float32)
-            _, gradients = network.gradients(windows[rows], labels[rows], weights)
-            optimizer.step(gradients, setting.rate * min(1, 2 - 2 * step / setting.steps))
+        _train(network, windows, is_text.sum(axis=1), labels, setting, rng)
     return LanguageModel(tuple(languages.tolist()), network, setting.window_bytes)
 
 
@@ -137,6 +130,27 @@ def keep_identified(
     return identified.filter(is_kept).drop(language, score)
 
 
+def _train(
+    network: ByteGru,
+    windows: np.ndarray,
+    lengths: np.ndarray,
+    labels: np.ndarray,
+    setting: LanguageSetting,
+    rng: np.random.Generator,
+) -> None:
+    """Draw all languages equally often, and cut some windows short to prepare for short texts."""
+    chances = 1 / np.bincount(labels)[labels]
+    shape, width = (setting.steps, setting.batch_windows), setting.window_bytes
+    optimizer = Adam(network)
+    for step, rows in enumerate(rng.choice(len(labels), shape, p=chances / chances.sum())):
+        kept = np.minimum(lengths[rows], rng.integers(2, 3 * width, len(rows)))
+        is_text = np.arange(width) < kept[:, None]
+        weights = (is_text.T / (kept * len(rows))).astype(np.float32)
+        batch = np.where(is_text, windows[rows], _PADDING)
+        _, gradients = network.gradients(batch, labels[rows], weights)
+        optimizer.step(gradients, setting.rate * min(1, 2 - 2 * step / setting.steps))
+
+
 def _sample_windows(labelled: DataFrame, setting: LanguageSetting) -> pa.Table:
     """The training windows with their labels, in an order that the input's layout cannot change."""
     drawn = labelled.withColumn("ticket", ticket(setting.seed, "text"))

@@ -2,7 +2,8 @@
 
 The updates follow McMahan et al. (KDD 2013): each weight has its own learning rate, and the L1
 penalty keeps most at exactly zero. Runs of punctuation count as words and case is kept, since
-both tell junk from prose.
+both tell junk from prose. For the same reason a word that has only just occurred is read as a ditto
+mark, so that stammering looks alike whatever the word.
 """
 
 from __future__ import annotations
@@ -166,6 +167,11 @@ def hashed_ngrams(texts: pa.Array, setting: QualitySetting) -> SparseRows:
     # A cell of the matrix is numbered row * width + feature, so one sort counts and orders them.
     row_starts = np.arange(len(texts)) * width
     owners = np.repeat(row_starts, np.diff(offsets))
+    is_ditto = np.zeros(len(tokens), bool)
+    for back in (1, 2):
+        is_ditto[back:] |= (tokens[back:] == tokens[:-back]) & (owners[back:] == owners[:-back])
+    tokens[is_ditto] = 0
+
     cells = [row_starts + intercept]
     for n in range(1, setting.max_ngram + 1):
         buckets = (hash_ngrams(tokens, n) >> (64 - setting.bits)).astype(np.int64)

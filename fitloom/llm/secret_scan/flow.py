@@ -42,7 +42,6 @@ _NAME_PATTERNS = [
     (re.compile(rf"\b{words.replace(' ', ' ?')}s?\b"), weight)
     for words, weight in SENSITIVE_NAMES.items()
 ]
-_CUES = {words.split()[-1] for words in SENSITIVE_NAMES}
 # A value of so many characters, and so many distinct ones, is as plausible as any.
 _FULL_LENGTH, _FULL_VARIETY = 10, 5
 
@@ -96,9 +95,6 @@ def scored_literals(text: str) -> list[tuple[int, int, str, float]]:
 
     A variable stands for the last value that was assigned to it before its use.
     """
-    lowered = text.lower()
-    if not any(cue in lowered for cue in _CUES):
-        return []
     bound: dict[str, _Constant] = {}
     constants = []
     for assignment in assignments(text):

@@ -7,12 +7,13 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.arrow_text import with_kernel_columns
 from fitloom.llm.frames import column
-from fitloom.llm.secret_scan.flow import scored_literals
+from fitloom.llm.secret_scan.flow import SENSITIVE_NAMES, scored_literals
 from fitloom.operators.joins import unused_name
 
 # Shapes that always count: a pattern, and the least length of its last group.
@@ -26,6 +27,10 @@ _PATTERNS = {
 }
 _SHAPES = [(kind, re.compile(text, re.ASCII), least) for kind, (text, least) in _PATTERNS.items()]
 
+# No text has a find without one of these, and one fast search sets most texts aside.
+_CUE_WORDS = "|".join(dict.fromkeys(words.split()[-1] for words in SENSITIVE_NAMES))
+_CUES = f"(?i:{_CUE_WORDS})|AKIA|[0-9a-f]{{32}}"
+
 PATTERN_KINDS = tuple(_PATTERNS)
 LITERAL_KIND = "literal"
 
@@ -51,7 +56,7 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5, text_col: str = "text"
 
     def kernel(chunks: Iterator[pa.Array]):
         for texts in chunks:
-            yield [[secrets_in(text, min_score) for text in texts.to_pylist()]]
+            yield [[secrets_in(text, min_score) for text in _suspects(texts)]]
 
     fields = "kind: string, start: int, end: int, target: string, score: double"
     return with_kernel_columns(docs, text_col, kernel, f"secrets array<struct<{fields}>>")
@@ -68,7 +73,7 @@ def redact_secrets(
 
     def kernel(chunks: Iterator[pa.Array]):
         for texts in chunks:
-            yield [[_masked(text, mask, min_score) for text in texts.to_pylist()]]
+            yield [[_masked(text, mask, min_score) for text in _suspects(texts)]]
 
     marked = with_kernel_columns(docs, text_col, kernel, f"{name} string")
     return marked.withColumn(text_col, F.coalesce(name, column(text_col))).drop(name)
@@ -87,6 +92,11 @@ def secrets_in(text: str, min_score: float = 0.5) -> list[Secret]:
     return sorted(found, key=lambda secret: secret.start)
 
 
+def _suspects(texts: pa.Array) -> list[str]:
+    """The texts, with the empty one in place of those that cannot hold a secret."""
+    return pc.if_else(pc.match_substring_regex(texts, _CUES), texts, "").to_pylist()
+
+
 def _masked(text: str, mask: str, min_score: float) -> str | None:
     """The redacted text, or None if it is clean and need not travel back."""
     kept, position = [], 0

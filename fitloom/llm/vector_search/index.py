@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.llm.arrow_text import share
 from fitloom.llm.frames import bounded_sample, column, stored
 from fitloom.llm.vector_search.tree import KMeansTree, TreeSetting
 from fitloom.session import small_frame
@@ -73,10 +74,10 @@ def build_index(
     size = max(1, min(setting.max_sample, setting.max_sample_values // dimension))
     sample = bounded_sample(usable, size, ["id"], setting.seed).toArrow()["vector"].combine_chunks()
     tree = KMeansTree.fit(as_matrix(sample) if len(sample) else np.zeros((1, dimension)), setting)
-    shared = vectors.sparkSession.sparkContext.broadcast(tuple(tree))
+    shared = share(vectors.sparkSession, tree)
 
     def place(batch: pa.Array) -> pa.Array:
-        return pa.array(KMeansTree(*shared.value).place(as_matrix(batch)))
+        return pa.array(shared.value.place(as_matrix(batch)))
 
     placed = stored(usable.withColumn("leaf", F.arrow_udf(place, "int")("vector")))
     layout = _lay_out(placed, tree, shard_rows)

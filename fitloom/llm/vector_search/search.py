@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.llm.arrow_text import share
 from fitloom.llm.frames import bounded_sample, stored
-from fitloom.llm.vector_search.index import ShardLayout, VectorIndex, as_matrix, usable_vectors
+from fitloom.llm.vector_search.index import VectorIndex, as_matrix, usable_vectors
 from fitloom.llm.vector_search.shard_scan import HITS, scan_shard
-from fitloom.llm.vector_search.tree import KMeansTree
 from fitloom.operators.joins import Lookup
 from fitloom.session import materialize, spread
 
@@ -122,10 +122,10 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, leaf_visits: int) ->
 
 
 def _probes(index: VectorIndex, queries: DataFrame, k: int, leaf_visits: int) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast((tuple(index.tree), tuple(index.layout)))
+    shared = share(queries.sparkSession, (index.tree, index.layout))
 
     def walk(batch: pa.RecordBatch) -> Iterator[tuple]:
-        tree, layout = KMeansTree(*shared.value[0]), ShardLayout(*shared.value[1])
+        tree, layout = shared.value
         for query_id, query in zip(batch["id"].to_pylist(), as_matrix(batch["vector"])):
             leaves, n_seen = [], 0
             for leaf in tree.best_bins(query):
