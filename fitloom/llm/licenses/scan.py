@@ -97,7 +97,7 @@ def scan_licenses(
 def _canonical(texts: DataFrame) -> DataFrame:
     """Bring the column ``text`` into canonical form, except that line breaks stay."""
     text = _replace(F.lower("text"), "\r\n", "\n")
-    text = _replace(F.regexp_replace(text, _COPYRIGHT_LINE, ""), " & ", " and ")
+    text = _replace(F.regexp_replace(text, _COPYRIGHT_LINE, ""), "&", " and ")
     # From here on a space stands before every word.
     text = F.concat(F.lit(" "), _replace(text, "\n", "\n "))
     spaced = texts.withColumn("text", F.regexp_replace(text, r"[^a-z\n\p{L}\p{N}]+", " "))
