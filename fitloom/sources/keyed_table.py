@@ -111,6 +111,8 @@ class KeyedTable:
         reached = self.version()
         version = reached + 1 if version is None else version
         if version == reached:
+            # A stateful stream only commits its state once every partition has been read.
+            rows.write.format("noop").mode("append").save()
             return
         if version != reached + 1:
             raise ValueError(f"{self.folder.root} is at version {reached}, not {version - 1}")

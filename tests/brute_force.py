@@ -63,7 +63,9 @@ def standardized(matrix, fitted_on) -> np.ndarray:
 
 
 def probabilities(matrix, weights) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -with_intercept(matrix) @ weights))
+    """Equal rows are scored once, since a matrix product may round them differently."""
+    distinct, rows = np.unique(matrix, axis=0, return_inverse=True)
+    return np.exp(-np.logaddexp(0, -with_intercept(distinct) @ weights))[rows]
 
 
 def logistic(matrix, labels, penalty: float) -> np.ndarray:

@@ -66,7 +66,10 @@ def test_approximate_auc_is_within_half_a_percent(spark, small):
 
 def test_approximate_quartiles_are_within_one_percent_of_rank(spark, awkward):
     sites = dict(list(finite_readings(awkward).groupby("site_id")))
-    for site, name, n, low, *quartiles, high in energy_quartiles_approx(spark, awkward).collect():
+    rows = energy_quartiles_approx(spark, awkward).collect()
+    measured = [(s, name) for s in sites for name in MEASUREMENTS if sites[s][name].notna().any()]
+    assert measured and sorted(row[:2] for row in rows) == sorted(measured)
+    for site, name, n, low, *quartiles, high in rows:
         values = sites[site][name].dropna()
         assert (n, low, high) == (len(values), values.min(), values.max())
         for share, quartile in zip((0.25, 0.5, 0.75), quartiles):
