@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.hashing import uniform_per_id
 from fitloom.functions.values import ColumnLike
-from fitloom.operators.blocks import Block, Fit, Pass, map_vectors, shuffled_blocks, together
+from fitloom.operators.blocks import Block, Fit, Pass, map_vectors, row_blocks, together
 from fitloom.session import small_frame
 
 MAX_ITERATIONS = 500
@@ -87,7 +87,7 @@ def fit_kmeans(
     max_iterations: int = MAX_ITERATIONS,
 ) -> KMeansModel:
     """Iterate until no row changes cluster. An input without rows gives no clusters."""
-    with shuffled_blocks(df, id_col, x=vector) as blocks:
+    with row_blocks(df, id_col, x=vector) as blocks:
         if not blocks.n_rows:
             return KMeansModel(np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0, int), 0.0)
         start = starting_centers(blocks.run(draw_sketch("x", seed)), k, seed)
@@ -101,17 +101,13 @@ def kmeans_elbow(
     max_k: int,
     seed: int = 0,
     max_iterations: int = MAX_ITERATIONS,
-    tolerance: float = 1e-4,
 ) -> DataFrame:
-    """The ``cost`` for every ``k`` from 1 to ``max_k``, which never rises with k.
-
-    A fit also ends when an iteration lowers its cost by less than the share ``tolerance``.
-    """
+    """The ``cost`` for every ``k`` from 1 to ``max_k``, which never rises with k."""
     rows = []
-    with shuffled_blocks(df, id_col, x=vector) as blocks:
+    with row_blocks(df, id_col, x=vector) as blocks:
         if blocks.n_rows:
             sketch = blocks.run(draw_sketch("x", seed))
-            iterate = partial(lloyd, "x", max_iterations=max_iterations, tolerance=tolerance)
+            iterate = partial(lloyd, "x", max_iterations=max_iterations)
             starts = (starting_centers(sketch, k, seed) for k in range(1, max_k + 1))
             models = blocks.run(together(map(iterate, starts)))
             for k in range(1, max_k):
@@ -143,15 +139,12 @@ def starting_centers(sketch: Sketch, k: int, seed: int) -> np.ndarray:
     return min(runs, key=lambda run: run[1])[0]
 
 
-def lloyd(
-    column: str, start: np.ndarray, max_iterations: int = MAX_ITERATIONS, tolerance: float = 0.0
-) -> Fit[KMeansModel]:
+def lloyd(column: str, start: np.ndarray, max_iterations: int = MAX_ITERATIONS) -> Fit[KMeansModel]:
     """Move the centres to the means of their rows until that changes nothing.
 
-    An empty cluster is restarted at the row that lies farthest from its centre. With
-    ``tolerance``, the fit also ends once the cost falls by less than that share.
+    An empty cluster is restarted at the row that lies farthest from its centre.
     """
-    following, previous_cost = start, np.inf
+    following = start
     for _ in range(max_iterations):
         anchors = following
         gathered = yield Pass(partial(_gather, column, anchors), _merge_gathered)
@@ -162,12 +155,10 @@ def lloyd(
 
         rounding = 1e-12 * (np.abs(anchors).max(axis=1) + np.sqrt(cost / sizes.sum()))
         has_settled = (np.abs(shifts).max(axis=1) <= rounding).all()
-        gains_little = tolerance > 0 and previous_cost - cost < tolerance * cost
         if not sizes.all() and np.sqrt(widest_gap) > rounding.min():
             following[sizes.argmin()] = farthest_row
-        elif has_settled or gains_little:
+        elif has_settled:
             break
-        previous_cost = cost
     order = np.lexsort((first_ids, -sizes))
     return KMeansModel(anchors[order], centers[order], sizes[order], float(cost))
 
