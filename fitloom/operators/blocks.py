@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -20,6 +21,7 @@ from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
@@ -31,8 +33,8 @@ T = TypeVar("T")
 Block = dict[str, np.ndarray]
 
 BLOCK_ROWS = 32_768
-_MAX_DEPTH = 16
-_MIN_ROWS_PER_TASK = 1_024
+# Wide vectors fill a block with fewer rows.
+BLOCK_BYTES = 32 * 2**20
 _MERGE_FAN_IN = 16
 _TILE_ROWS = 256
 _SUMMARY = StructType().add("summary", BinaryType())
@@ -57,6 +59,13 @@ class Pass(NamedTuple):
 Fit = Generator[Pass, Any, T]
 
 
+class Sharding(NamedTuple):
+    """Rows are dealt into random shards of about ``rows``, and a pass takes ``per_round`` of them."""
+
+    rows: int = 4_096
+    per_round: int = 1_024
+
+
 @dataclass(frozen=True)
 class RowBlocks:
     """Rows cached as NumPy blocks of bounded size, in ``depth`` layers across ``partitions``."""
@@ -83,6 +92,18 @@ class RowBlocks:
                 return finished.value
             summary = self.aggregate(step)
 
+    @property
+    def lanes(self) -> int:
+        """How many passes have to run at once to occupy the cluster."""
+        return math.ceil(task_slots(self.frame.sparkSession) / self.partitions)
+
+    def run_side_by_side(self, fits: Sequence[Fit[T]]) -> list[T]:
+        """Serve each fit passes of its own, all at the same time."""
+        run = inheritable_thread_target(self.frame.sparkSession)
+        with ThreadPoolExecutor(max(len(fits), 1)) as pool:
+            running = [pool.submit(run(self.run), fit) for fit in fits]
+            return [fit.result() for fit in running]
+
 
 def row_blocks(
     df: DataFrame, id_col: str, **columns: ColumnLike
@@ -98,21 +119,17 @@ def row_blocks(
 
 
 def shuffled_blocks(
-    df: DataFrame, id_col: str, **columns: ColumnLike
+    df: DataFrame, id_col: str, sharding: Sharding = Sharding(), **columns: ColumnLike
 ) -> AbstractContextManager[RowBlocks]:
     """The same after one shuffle, which deals and orders the rows by hashes of their id.
 
-    Every block is then a random sample, as mini-batch training needs, and a long fit comes out the
-    same to the last bit however its input was laid out.
+    Every block is then a random shard, as mini-batch training needs, and a long fit comes out the
+    same to the last bit however its input was laid out and however large the cluster is.
     """
     n_rows = df.count()
-    partitions = max(
-        math.ceil(n_rows / (BLOCK_ROWS * _MAX_DEPTH)),
-        min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), task_slots(df.sparkSession)),
-        1,
-    )
+    partitions = min(max(math.ceil(n_rows / sharding.rows), 1), sharding.per_round)
     usual = n_rows / partitions
-    depth = max(math.ceil(usual / BLOCK_ROWS), 1)
+    depth = max(math.ceil(usual / sharding.rows), 1)
     # Allowing for four standard deviations spares partitions a last block of only a few rows.
     fullest = usual + 4 * math.sqrt(usual) + 1
     dealt = _select(df, id_col, columns).repartition(partitions, "id")
@@ -127,8 +144,11 @@ def aggregate_once(df: DataFrame, step: Pass) -> Any:
     return _merge_in_tree(_merge_into(summaries, mergers, step.merge), mergers, step.merge)
 
 
-def together(fits: Iterable[Fit[T]]) -> Fit[list[T]]:
-    """Combine fits into one whose every pass serves all of them that are still running."""
+def together(fits: Iterable[Fit[T]], summarize_all: Callable | None = None) -> Fit[list[T]]:
+    """Combine fits into one whose every pass serves all of them that are still running.
+
+    ``summarize_all`` takes their summarisers and a block, if it can do better than call each.
+    """
     running = dict(enumerate(fits))
     results: list[Any] = [None] * len(running)
     summaries: Sequence = [None] * len(running)
@@ -146,7 +166,9 @@ def together(fits: Iterable[Fit[T]]) -> Fit[list[T]]:
         if len(set(layers)) > 1:
             raise ValueError("fits that share a pass must scan the same blocks")
         summaries = yield Pass(
-            partial(_summarize_each, summarizers), partial(_merge_each, merges), layers[0]
+            partial(summarize_all or _summarize_each, summarizers),
+            partial(_merge_each, merges),
+            layers[0],
         )
 
 
@@ -213,6 +235,7 @@ def _in_runs_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Tab
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.Table.from_batches([*waiting, batch])
+        size = min(size, math.ceil(BLOCK_BYTES / max(rows[:1].nbytes, 1)))
         while len(rows) >= size:
             yield rows[:size]
             rows = rows[size:]

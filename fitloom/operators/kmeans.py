@@ -8,7 +8,7 @@ and lets fits for many k or many feature spaces share their passes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -85,9 +85,13 @@ def fit_kmeans(
     k: int,
     seed: int = 0,
     max_iterations: int = MAX_ITERATIONS,
+    pack: Callable = row_blocks,
 ) -> KMeansModel:
-    """Iterate until no row changes cluster. An input without rows gives no clusters."""
-    with row_blocks(df, id_col, x=vector) as blocks:
+    """Iterate until no row changes cluster. An input without rows gives no clusters.
+
+    The layout of the rows affects only the last bits; ``pack=shuffled_blocks`` fixes those too.
+    """
+    with pack(df, id_col, x=vector) as blocks:
         if not blocks.n_rows:
             return KMeansModel(np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0, int), 0.0)
         start = starting_centers(blocks.run(draw_sketch("x", seed)), k, seed)

@@ -7,7 +7,9 @@ from fitloom.operators.network.training import (
     cross_validate,
     fit_networks,
     fit_resumably,
+    train_all,
     train_until,
+    training_blocks,
 )
 
 __all__ = [
@@ -21,5 +23,7 @@ __all__ = [
     "fit_resumably",
     "predict",
     "predicted_class",
+    "train_all",
     "train_until",
+    "training_blocks",
 ]

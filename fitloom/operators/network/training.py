@@ -1,32 +1,46 @@
 """Data-parallel mini-batch training.
 
-Batches of a few rows cannot each be a Spark job. Instead every task trains a copy of the network
-on one block of rows, and the copies are averaged (McDonald, Hall and Mann 2010). An epoch takes as
-many such passes as a partition has blocks. All networks of a search share the passes, and
-settings that differ only in their number of epochs share one run.
+Batches of a few rows cannot each be a Spark job. Instead a copy of the network is trained on each
+shard of a round, and the copies are averaged (McDonald, Hall and Mann 2010). Shards and rounds are
+part of the setting, so the size of the cluster affects the time and never the network.
+
+All networks of a search share the passes. Those of one shape take their steps as a single stack of
+matrices, and settings that differ only in their number of epochs share one run.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise, product, starmap
+from itertools import chain, pairwise, product
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.numeric import finite_or_none
 from fitloom.functions.values import ColumnLike
-from fitloom.operators.blocks import Block, Fit, Pass, RowBlocks, shuffled_blocks, together
+from fitloom.operators.blocks import (
+    Block,
+    Fit,
+    Pass,
+    RowBlocks,
+    Sharding,
+    shuffled_blocks,
+    together,
+)
 from fitloom.operators.network.formulas import ACTIVATIONS, LOSSES
 from fitloom.operators.network.model import Layer, Network, targets
 from fitloom.operators.tuning import CANDIDATE
 from fitloom.session import small_frame
 from fitloom.sources.folders import OutputFolder
 
+T = TypeVar("T")
+
 OPTIMIZERS = ("sgd", "adam")
 
 # Adam's decay rates and the guard in its denominator (Kingma and Ba 2015).
@@ -44,6 +58,7 @@ class NetworkSetting:
     rate: float = 0.01
     optimizer: str = "sgd"
     seed: int = 0
+    sharding: Sharding = Sharding()
 
     def __post_init__(self):
         choices = [(self.loss, LOSSES), (self.optimizer, OPTIMIZERS)]
@@ -113,7 +128,7 @@ def fit_networks(
     for setting in settings:
         stops.setdefault(replace(setting, epochs=0), set()).add(setting.epochs)
     trained = {}
-    with shuffled_blocks(train, id_col, x=vector, label=label) as blocks:
+    with training_blocks(train, id_col, settings, x=vector, label=label) as blocks:
 
         def run(shared: NetworkSetting) -> Fit[None]:
             progress = Progress.start(shared, inputs)
@@ -121,7 +136,7 @@ def fit_networks(
                 progress = yield from train_until(blocks, progress, epochs)
                 trained[progress.setting] = progress
 
-        blocks.run(together(map(run, stops)))
+        train_all(blocks, list(stops), map(run, stops))
     return [trained[setting] for setting in settings]
 
 
@@ -137,7 +152,7 @@ def cross_validate(
 ) -> DataFrame:
     """The held-out ``accuracy`` and ``n_rows`` of binary networks, per candidate and ``fold``."""
     runs, scores = list(product(range(len(settings)), range(folds))), []
-    with shuffled_blocks(rows, id_col, x=vector, label=label, fold=fold_col) as blocks:
+    with training_blocks(rows, id_col, settings, x=vector, label=label, fold=fold_col) as blocks:
 
         def train(candidate: int, fold: int) -> Fit[Progress]:
             start = Progress.start(settings[candidate], inputs)
@@ -148,7 +163,8 @@ def cross_validate(
             return *run, n_rows, n_right / n_rows if n_rows else None
 
         if blocks.n_rows:
-            trained = blocks.run(together(starmap(train, runs)))
+            of_runs = [settings[candidate] for candidate, _ in runs]
+            trained = train_all(blocks, of_runs, (train(*run) for run in runs))
             scores = blocks.run(together(map(score, runs, trained)))
     schema = f"{CANDIDATE} int, fold int, n_rows bigint, accuracy double"
     return small_frame(rows.sparkSession, scores, schema)
@@ -166,10 +182,10 @@ def fit_resumably(
 ) -> Progress:
     """Train up to the setting's last epoch, going on from the latest state saved in ``folder``.
 
-    The outcome is the same as that of a run that was never stopped.
+    The outcome is the same as that of a run that was never stopped, on a cluster of any size.
     """
     progress = _load_latest(folder, setting, inputs) or Progress.start(setting, inputs)
-    with shuffled_blocks(train, id_col, x=vector, label=label) as blocks:
+    with training_blocks(train, id_col, [setting], x=vector, label=label) as blocks:
         while blocks.n_rows and not progress.is_done(setting.epochs):
             epoch = min(len(progress.history) + save_every, setting.epochs)
             progress = blocks.run(train_until(blocks, progress, epoch))
@@ -177,6 +193,33 @@ def fit_resumably(
     return progress
 
 
+def training_blocks(
+    rows: DataFrame, id_col: str, settings: Sequence[NetworkSetting], **columns: ColumnLike
+) -> AbstractContextManager[RowBlocks]:
+    """Deal the rows into the shards that the settings ask for."""
+    shardings = {setting.sharding for setting in settings}
+    if len(shardings) > 1:
+        raise ValueError("networks that are trained together must agree in their sharding")
+    return shuffled_blocks(rows, id_col, *shardings, **columns)
+
+
+def train_all(
+    blocks: RowBlocks, settings: Sequence[NetworkSetting], fits: Iterable[Fit[T]]
+) -> list[T]:
+    """Run one fit per setting. Where shards are fewer than task slots, the stacks run in lanes."""
+
+    def steps(numbers: Sequence[int]) -> float:
+        return sum(len(settings[n].layers) / settings[n].batch_size for n in numbers)
+
+    fits, stacks = list(fits), _stacks(settings)
+    lanes: list[list[int]] = [[] for _ in stacks[: blocks.lanes]]
+    for stack in sorted(stacks, key=steps, reverse=True):
+        min(lanes, key=steps).extend(stack)
+    joint = [together((fits[number] for number in lane), _teach_all) for lane in lanes]
+    results = dict(zip(chain(*lanes), chain(*blocks.run_side_by_side(joint))))
+    return [results[number] for number in range(len(fits))]
+
+
 def train_until(
     blocks: RowBlocks,
     progress: Progress,
@@ -189,7 +232,7 @@ def train_until(
     while blocks.n_rows and not progress.is_done(epochs):
         n_rows, loss = 0, 0.0
         for layer in range(blocks.depth):
-            step = partial(_train_on_block, progress, column, held_out_fold)
+            step = _Lesson(progress, column, held_out_fold)
             n, state, updates, block_loss = yield Pass(step, layer=layer)
             if n:
                 averaged = state / n if np.isfinite(block_loss) else state * np.nan
@@ -208,64 +251,126 @@ def _shapes(setting: NetworkSetting, inputs: int) -> list[tuple[int, int]]:
 def _matrices(flat: np.ndarray, setting: NetworkSetting, inputs: int) -> list[np.ndarray]:
     """Views of the layers' matrices, so that one vector operation can update all of them."""
     shapes = _shapes(setting, inputs)
-    parts = np.split(flat, np.cumsum([rows * columns for rows, columns in shapes])[:-1])
-    return [part.reshape(shape) for part, shape in zip(parts, shapes)]
-
-
-def _train_on_block(
-    progress: Progress, column: str, held_out_fold: int | None, block: Block
-) -> tuple:
-    """Go once through a block in random order; give the outcome weighted by the rows used."""
-    setting, state = progress.setting, progress.state.copy()
-    seed = setting.seed, len(progress.history), int(block["id"][0]) % 2**64
-    order = np.random.default_rng(seed).permutation(len(block["id"]))
-    if held_out_fold is not None:
-        order = order[block["fold"][order] != held_out_fold]
-    examples = block[column][order].astype(np.float32)
-    wanted = targets(block["label"][order], setting.layers[-1].units).astype(np.float32)
-    weights, *sums = state
-    outputs, gradient, updates = np.empty_like(wanted), np.empty_like(weights), progress.updates
-    backpropagate = _backpropagation(setting, progress.inputs, weights, gradient)
+    parts = np.split(flat, np.cumsum([rows * columns for rows, columns in shapes])[:-1], axis=-1)
+    return [part.reshape(*flat.shape[:-1], *shape) for part, shape in zip(parts, shapes)]
+
+
+class _Lesson(NamedTuple):
+    """One network's way through a block, which gives its outcome weighted by the rows used."""
+
+    progress: Progress
+    column: str
+    held_out_fold: int | None
+
+    def __call__(self, block: Block) -> tuple:
+        return _teach_stack([self], block)[0]
+
+    def order(self, block: Block) -> np.ndarray:
+        seed = self.progress.setting.seed, len(self.progress.history), int(block["id"][0]) % 2**64
+        order = np.random.default_rng(seed).permutation(len(block["id"]))
+        if self.held_out_fold is None:
+            return order
+        return order[block["fold"][order] != self.held_out_fold]
+
+
+def _stacks(settings: Iterable[NetworkSetting]) -> list[list[int]]:
+    """The numbers of the settings, grouped into those whose networks can step as one."""
+    stacks: dict[tuple, list[int]] = {}
+    for number, each in enumerate(settings):
+        shape = each.layers, each.loss, each.batch_size, each.optimizer
+        stacks.setdefault(shape, []).append(number)
+    return list(stacks.values())
+
+
+def _teach_all(lessons: Sequence[_Lesson], block: Block) -> list[tuple]:
+    outcomes = {}
+    for numbers in _stacks(lesson.progress.setting for lesson in lessons):
+        for column in {lessons[number].column for number in numbers}:
+            stack = [number for number in numbers if lessons[number].column == column]
+            outcomes.update(zip(stack, _teach_stack([lessons[number] for number in stack], block)))
+    return [outcomes[number] for number in range(len(lessons))]
+
+
+def _teach_stack(lessons: Sequence[_Lesson], block: Block) -> list[tuple]:
+    """Step as one stack while every network has a full batch left, then finish each on its own."""
+    runs, orders = [lesson.progress for lesson in lessons], [each.order(block) for each in lessons]
+    setting, examples = runs[0].setting, block[lessons[0].column].astype(np.float32)
+    wanted = targets(block["label"], setting.layers[-1].units).astype(np.float32)
+    states, losses = np.stack([run.state for run in runs]), np.zeros(len(runs))
+    n_joint = min(map(len, orders)) // setting.batch_size if len(runs) > 1 else 0
+    joint_rows = n_joint * setting.batch_size
+
+    outcomes = []
     with np.errstate(all="ignore"):
-        for start in range(0, len(order), setting.batch_size):
-            batch = slice(start, start + setting.batch_size)
-            updates += 1
-            if setting.optimizer == "adam":
-                outputs[batch] = backpropagate(examples[batch], wanted[batch], 1.0)
-                _adam_step(gradient, *sums, updates, setting.rate)
-            else:
-                outputs[batch] = backpropagate(examples[batch], wanted[batch], setting.rate)
-            weights -= gradient
-        loss = LOSSES[setting.loss][0](outputs.astype(float), wanted.astype(float)).sum()
-        return len(order), state * len(order), updates * len(order), loss
+        if n_joint:
+            rows = np.stack([order[:joint_rows] for order in orders])
+            losses += _descend(runs, states, 0, examples[rows], wanted[rows])
+        for run, state, order, loss in zip(runs, states, orders, losses):
+            rows, n_rows = order[joint_rows:], len(order)
+            loss += _descend([run], state, n_joint, examples[rows], wanted[rows])
+            updates = run.updates + math.ceil(n_rows / setting.batch_size)
+            outcomes.append((n_rows, state * n_rows, updates * n_rows, loss))
+    return outcomes
+
+
+def _descend(
+    runs: Sequence[Progress], state: np.ndarray, done: int, examples: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """Update ``state`` batch by batch, after ``done`` batches of this block; return the summed loss.
+
+    For several runs, every array has a leading axis with one entry per run.
+    """
+    setting, weights = runs[0].setting, state[..., 0, :]
+    outputs, gradient = np.empty_like(wanted), np.empty_like(weights)
+    is_adam, rates = setting.optimizer == "adam", [run.setting.rate for run in runs]
+    scale = 1.0 if is_adam else rates[0] if len(runs) == 1 else np.float32(rates)[:, None, None]
+    backpropagate = _backpropagation(setting, runs[0].inputs, weights, gradient, scale)
+    per_run = list(zip(runs, np.atleast_2d(gradient), state.reshape(-1, *state.shape[-2:])))
+    for step, start in enumerate(range(0, examples.shape[-2], setting.batch_size), done + 1):
+        batch = np.s_[..., start : start + setting.batch_size, :]
+        outputs[batch] = backpropagate(examples[batch], wanted[batch])
+        if is_adam:
+            for run, slope, (_, total, squares) in per_run:
+                _adam_step(slope, total, squares, run.updates + step, run.setting.rate)
+        weights -= gradient
+    return LOSSES[setting.loss][0](outputs.astype(float), wanted.astype(float)).sum(axis=-1)
 
 
 def _backpropagation(
-    setting: NetworkSetting, inputs: int, weights: np.ndarray, gradient: np.ndarray
+    setting: NetworkSetting,
+    inputs: int,
+    weights: np.ndarray,
+    gradient: np.ndarray,
+    scale: float | np.ndarray,
 ) -> Callable:
-    """A function that returns a batch's outputs and fills ``gradient``, times a scale."""
+    """A function that returns a batch's outputs and fills ``gradient``, times ``scale``."""
     loss_slope = LOSSES[setting.loss][1]
     matrices, slopes = (_matrices(flat, setting, inputs) for flat in (weights, gradient))
     functions = [ACTIVATIONS[layer.activation] for layer in setting.layers]
-    forwards = [(f, m[:-1], m[-1]) for (f, _), m in zip(functions, matrices)]
-    backwards = [(b, m[:-1].T, s[:-1], s[-1]) for (_, b), m, s in zip(functions, matrices, slopes)]
-    ones = np.ones(setting.batch_size, weights.dtype)
-
-    def backpropagate(examples: np.ndarray, wanted: np.ndarray, scale: float) -> np.ndarray:
-        signals = [examples]
+    links, biases = np.s_[..., :-1, :], np.s_[..., -1:, :]
+    forwards = [(f, m[links], m[biases]) for (f, _), m in zip(functions, matrices)]
+    backwards = [
+        (b, m[links].mT, s[links], s[biases]) for (_, b), m, s in zip(functions, matrices, slopes)
+    ]
+    ones = np.ones((1, setting.batch_size), weights.dtype)
+    # On matrices this small, the cost of the call itself counts, and that of ``dot`` is lower.
+    times = np.ndarray.dot if weights.ndim == 1 else np.matmul
+
+    def backpropagate(examples: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        signals, size = [examples], examples.shape[-2]
         for activate, matrix, bias in forwards:
-            signals.append(activate(signals[-1].dot(matrix) + bias))
-        outputs, summing = signals[-1], ones[: len(examples)]
-        error = loss_slope(outputs, wanted) * (scale / len(examples))
+            signals.append(activate(times(signals[-1], matrix) + bias))
+        outputs, summing = signals[-1], ones[:, :size]
+        error = loss_slope(outputs, wanted) * (scale / size)
         if not np.count_nonzero(error):
             gradient.fill(0)
             return outputs
         for backward, transposed, matrix_slope, bias_slope in reversed(backwards):
             error = backward(signals.pop(), error)
-            signals[-1].T.dot(error, out=matrix_slope)
-            summing.dot(error, out=bias_slope)
+            times(signals[-1].mT, error, matrix_slope)
+            times(summing, error, bias_slope)
             if len(signals) > 1:
-                error = error.dot(transposed)
+                error = times(error, transposed)
         return outputs
 
     return backpropagate

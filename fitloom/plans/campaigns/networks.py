@@ -10,7 +10,13 @@ from fitloom.jobs import job
 from fitloom.operators.network import NetworkSetting, dense
 from fitloom.plans.campaigns.features import CAMPAIGN_ID
 from fitloom.plans.campaigns.modelling import FOLD_SEED, load_training_table
-from fitloom.plans.network_studies import SWEPT_ACTIVATIONS, SWEPT_LOSSES, NetworkStudy, vary
+from fitloom.plans.network_studies import (
+    SWEPT_ACTIVATIONS,
+    SWEPT_LOSSES,
+    NetworkStudy,
+    shape_grid,
+    vary,
+)
 from fitloom.session import materialize
 from fitloom.sources.folders import Output, open_output
 
@@ -21,6 +27,9 @@ BASELINE = NetworkSetting(
     dense(9) + dense(20, count=3) + dense(2), "cosine_proximity", epochs=15, batch_size=20
 )
 TUNED = NetworkSetting(_SOFTSIGN_BODY + dense(2, "softsign"), _LOG_ERROR, epochs=10, batch_size=2)
+SEARCH_GRID = shape_grid(
+    replace(TUNED, epochs=10, batch_size=5), hidden_layers=6, widths=(40, 60, 80), outputs=1
+)
 
 
 def load_study(spark: SparkSession, source: str) -> NetworkStudy:
@@ -65,9 +74,8 @@ def campaign_network_grid_search(
     spark: SparkSession, source: str, output: Output = None
 ) -> DataFrame:
     """Choose activation, loss and width by 3-fold cross-validation, and save the refitted best."""
-    usual, study = replace(TUNED, epochs=10, batch_size=5), load_study(spark, source)
     folder = open_output(spark, output)
-    return study.search_grid(usual, hidden_layers=6, widths=(40, 60, 80), folder=folder)
+    return load_study(spark, source).search(*SEARCH_GRID, folds=3, folder=folder)
 
 
 @job

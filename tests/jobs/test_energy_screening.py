@@ -7,7 +7,7 @@ from fitloom.plans.energy.features import CANDIDATE_FEATURES
 from fitloom.plans.energy.patterns import sensor_pca_loadings
 from fitloom.plans.energy.profile import energy_quartiles_approx
 from fitloom.plans.energy.spikes import spike_auc_approx
-from fitloom.sources.schemas import SENSORS
+from fitloom.sources.schemas import MEASUREMENTS, SENSORS
 from tests import brute_force
 from tests.tables import run_sql, stated_frame
 

@@ -1,9 +1,14 @@
+from dataclasses import replace
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from fitloom.operators.network import Progress, dense
 from fitloom.plans.campaigns import networks as campaigns
 from fitloom.plans.campaigns.cluster_study import campaign_classify_on_derived
 from fitloom.plans.energy import networks as energy
+from fitloom.sources.folders import OutputFolder
 from tests import brute_force
 from tests.jobs.inputs import campaign_vectors, collected, spike_points
 
@@ -105,3 +110,28 @@ def test_searches_beat_guessing_and_save_the_best(spark, small, tmp_path, job, i
     assert [row for row in rows if row.is_best] == [best]
     assert best.mean_accuracy > labels.value_counts(normalize=True).max()
     assert (tmp_path / "network" / "_SUCCESS").exists()
+
+
+def test_spike_sweeps_find_useful_settings_on_30_000_rows(spark, medium, tmp_path):
+    readings = pq.read_table(f"{medium}/energy_readings.parquet")
+    pq.write_table(readings[::3], tmp_path / "energy_readings.parquet")
+    shapes, schedules = (
+        collected(job(spark, str(tmp_path)), "parameter")
+        for job in (energy.spike_network_shape_sweep, energy.spike_network_training_sweep)
+    )
+    assert shapes.groupby("split").n_rows.max().sum() >= 30_000
+    assert shapes[shapes.split == "test"].auc.max() > 0.55
+    assert (schedules[schedules.split == "test"].groupby("parameter").auc.max() > 0.55).all()
+
+
+def test_every_point_of_the_spike_grid_learns(spark, tiny):
+    study = energy.load_study(spark, tiny)
+    settings = [replace(setting, epochs=1) for setting in energy.SEARCH_GRID[1]]
+    for setting, run in zip(settings, study.train(settings)):
+        assert np.abs(run.state - Progress.start(setting, study.inputs).state).max() > 0.01
+
+
+def test_a_study_refuses_a_network_that_diverged(spark, tiny, tmp_path):
+    wild = replace(energy.TUNED, layers=dense(2, count=2), rate=1e6, epochs=1)
+    with pytest.raises(ArithmeticError, match="wild"):
+        energy.load_study(spark, tiny).compare({"wild": wild}, OutputFolder(spark, str(tmp_path)))

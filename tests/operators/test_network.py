@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from fitloom.operators import blocks
+from fitloom.operators.blocks import Sharding
 from fitloom.operators.network import (
     Network,
     NetworkSetting,
@@ -15,11 +16,16 @@ from fitloom.operators.network import (
     predict,
 )
 from fitloom.operators.network.formulas import ACTIVATIONS, LOSSES
-from fitloom.operators.network.training import _train_on_block
+from fitloom.operators.network.training import _Lesson, _teach_all
 from fitloom.sources.folders import OutputFolder
 
 XOR = NetworkSetting(
-    dense(16, "tanh") + dense(2), "squared_hinge", epochs=6, batch_size=4, rate=0.1
+    dense(16, "tanh") + dense(2),
+    "squared_hinge",
+    epochs=6,
+    batch_size=4,
+    rate=0.1,
+    sharding=Sharding(rows=500, per_round=3),
 )
 
 
@@ -44,7 +50,7 @@ def one_step(setting):
 
     weights = start.state[0]
     slope = [(loss(weights + h) - loss(weights - h)) / 2e-6 for h in 1e-6 * np.eye(len(weights))]
-    n, state, _, total_loss = _train_on_block(start, "x", None, block)
+    n, state, _, total_loss = _Lesson(start, "x", None)(block)
     assert total_loss / n == pytest.approx(loss(weights), rel=1e-4)
     return state[0] / n - weights, np.array(slope)
 
@@ -62,8 +68,20 @@ def test_the_first_adam_step_moves_every_weight_by_the_rate():
     np.testing.assert_allclose(change, -0.001 * np.sign(slope), rtol=0.02)
 
 
-def test_xor_is_learned_across_blocks_while_a_diverging_run_stands_aside(xor, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 300)
+@pytest.mark.parametrize("optimizer", ["sgd", "adam"])
+def test_a_stack_of_folds_and_rates_learns_what_each_would_alone(optimizer):
+    points, ids = np.random.default_rng(2).normal(size=(90, 2)), np.arange(90)
+    block = {"id": ids, "x": points, "label": ids % 2, "fold": np.minimum(ids % 5, 2)}
+    lessons = [
+        _Lesson(Progress.start(replace(XOR, optimizer=optimizer, rate=rate), 2), "x", fold)
+        for rate, fold in ((0.01, 0), (0.02, 2), (0.03, None))
+    ]
+    for lesson, stacked in zip(lessons, _teach_all(lessons, block)):
+        for part, alone in zip(stacked, lesson(block)):
+            np.testing.assert_allclose(part, alone, rtol=1e-4, atol=1e-3)
+
+
+def test_xor_is_learned_across_blocks_while_a_diverging_run_stands_aside(xor):
     settings = [XOR, replace(XOR, optimizer="adam", rate=0.02), replace(XOR, rate=1e6)]
     runs = fit_networks(xor.filter("id < 2500"), "id", "x", 2, "y", settings)
     assert [run.diverged for run in runs] == [False, False, True]
@@ -74,15 +92,20 @@ def test_xor_is_learned_across_blocks_while_a_diverging_run_stands_aside(xor, mo
     assert plain > 0.93 and adam > 0.93 and diverged is None
 
 
-def test_resumed_training_equals_unbroken_training(spark, xor, tmp_path):
+def test_resumed_training_equals_unbroken_training_on_any_cluster(spark, xor, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "task_slots", lambda _: 2)
     setting, folder = replace(XOR, optimizer="adam", epochs=4), OutputFolder(spark, str(tmp_path))
     short, full = fit_networks(xor, "id", "x", 2, "y", [replace(setting, epochs=3), setting])
     stopped = fit_resumably(xor, "id", "x", 2, "y", short.setting, folder, save_every=2)
+    monkeypatch.setattr(blocks, "task_slots", lambda _: 64)
+    on_many, _ = fit_networks(xor, "id", "x", 2, "y", [setting, replace(setting, batch_size=50)])
+    np.testing.assert_array_equal(on_many.state, full.state)
     resumed = fit_resumably(xor, "id", "x", 2, "y", setting, folder, save_every=2)
     assert (stopped.history, resumed.history) == (short.history, full.history)
     np.testing.assert_array_equal(resumed.state, full.state)
-    with pytest.raises(ValueError, match="another network"):
-        fit_resumably(xor, "id", "x", 2, "y", replace(setting, rate=0.5), folder)
+    for other in (replace(setting, rate=0.5), replace(setting, sharding=Sharding())):
+        with pytest.raises(ValueError, match="another network"):
+            fit_resumably(xor, "id", "x", 2, "y", other, folder)
 
 
 def test_resumable_training_ends_when_it_diverges(spark, xor, tmp_path):
