@@ -1,9 +1,11 @@
+from dataclasses import replace
 from functools import cache
 from itertools import compress
 
 import numpy as np
 import pytest
 
+from fitloom.operators.neighbors import cells
 from fitloom.plans.campaigns import neighbors as campaigns
 from fitloom.plans.embeddings import embedding_cosine_vote
 from fitloom.plans.energy import neighbors as energy
@@ -84,7 +86,11 @@ def test_spike_curves(spark, awkward, homes, job, size):
     homes.assert_curve(rows)
 
 
-def test_approximate_neighbours_are_mostly_the_true_ones(spark, small):
+@pytest.mark.parametrize("cell_size", [energy.ACROSS_HOMES.cell_size, 80])
+def test_approximate_neighbours_are_mostly_the_true_ones(spark, small, monkeypatch, cell_size):
+    # With ten parts to a cell, the smaller size takes several levels of cells.
+    monkeypatch.setattr(cells, "_MAX_CENTERS", 10)
+    monkeypatch.setattr(energy, "ACROSS_HOMES", replace(energy.ACROSS_HOMES, cell_size=cell_size))
     table, points = spike_points(small)
     point_of, train = dict(zip(table.reading_id, points)), points[table.split == "train"]
     found = collected(energy.energy_neighbors_approx(spark, small), "reading_id", "rank")
@@ -96,7 +102,7 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, small):
         np.testing.assert_allclose(rows.distance, np.sort(true))
         fifth = np.sort(np.linalg.norm(train - point_of[reading], axis=1))[4]
         hits.extend(true <= fifth + 1e-9)
-    assert np.mean(hits) >= 0.8
+    assert 0.8 <= np.mean(hits) < 1
 
 
 def test_campaign_neighbours_are_exact(spark, awkward, projects):
