@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,26 +14,24 @@ from fitloom.functions.sql_text import quoted
 from fitloom.functions.values import flag, flag_equals
 from fitloom.operators.joins import Lookup
 from fitloom.operators.ordering import with_rank
-from fitloom.session import TooManyRows, collect_bounded
-
-MAX_LEVELS = 10_000
+from fitloom.session import TooManyRows, collect_bounded, materialize, small_frame
 
 # Up to this many levels, searching a list in the plan beats joining a table of codes.
-_MAX_INLINE_LEVELS = 500
+MAX_INLINE_LEVELS = 500
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted, non-null levels of some categorical columns."""
+    """The sorted levels of columns that have only a few, as literals that also work on a stream."""
 
     levels: Mapping[str, Sequence]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> Vocabulary:
-        """Find the levels of all columns in one pass; more than ``max_levels`` is an error."""
-        names = [quoted(name) for name in columns]
-        distinct = df.groupingSets([[name] for name in names], *names).agg(F.grouping_id())
-        rows = collect_bounded(distinct.select(*names).dropna("all"), max_levels, "levels")
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], max_levels: int = MAX_INLINE_LEVELS
+    ) -> Vocabulary:
+        """Find the non-null levels in one pass; for more than ``max_levels``, use ``Levels``."""
+        rows = collect_bounded(_distinct_values(df, columns), max_levels, "levels")
         return cls(
             {name: sorted(row[name] for row in rows if row[name] is not None) for name in columns}
         )
@@ -57,12 +57,8 @@ class Vocabulary:
         position = F.array_position(self._literal(name), F.col(quoted(name)))
         return (F.coalesce(position, F.lit(0)) - 1).cast("int")
 
-    def indicators(self) -> Column:
-        """One 0/1 entry per level of every column; a null or unseen value gives zeros."""
-        return F.concat(*(self._indicators_of(name) for name in self.levels))
-
     def indicator_columns(self) -> dict[str, Column]:
-        """The same entries as separate columns, keyed by feature name."""
+        """One 0/1 column per level, keyed by feature name; a null or unseen value gives zeros."""
         flags = (
             flag_equals(quoted(name), level)
             for name, levels in self.levels.items()
@@ -70,39 +66,89 @@ class Vocabulary:
         )
         return dict(zip(self.feature_names, flags))
 
-    def count_unseen(self) -> Column:
-        """How many of the row's non-null values the fit never saw."""
-        unseen = (F.isnotnull(quoted(name)) & (self.code(name) < 0) for name in self.levels)
-        return sum(map(flag, unseen), F.lit(0))
-
     def _literal(self, name: str) -> Column:
         levels = list(self.levels[name])
         return F.lit(levels) if levels else F.array().cast("array<string>")
 
-    def _indicators_of(self, name: str) -> Column:
-        """Slide a window over zeros with a single 1 in the middle, so that it lands on the code."""
-        width = len(self.levels[name])
-        zeros = F.array_repeat(F.lit(0), width)
-        return F.slice(F.concat(zeros, F.lit([1]), zeros), width + 1 - self.code(name), width)
 
+class Levels:
+    """The sorted, non-null levels of categorical columns, however many there are.
 
-def ordinal_encode(df: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_code``: the value's position, from 0, in sorted order; -1 for null.
+    A few are searched as lists in the plan. More stay on the cluster, where they are ranked and
+    joined. The codes are the same either way.
 
-    Columns with many distinct values are ranked and joined on the cluster, so there is no limit.
+    Attributes:
+        table: A row per level, which is null in all other columns. Fitting on it gives the same
+            levels again, so it is what to save.
+        sizes: The number of levels of each column.
     """
-    try:
-        vocabulary = Vocabulary.fit(df, columns, _MAX_INLINE_LEVELS)
-    except TooManyRows:
-        return _encode_by_join(df, id_col, columns)
-    return df.withColumns({f"{name}_code": vocabulary.code(name) for name in columns})
-
 
-def _encode_by_join(df: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
-    encoded = df
-    for name in columns:
-        ranks = with_rank(df.select(name).dropna().distinct(), "_rank", [name])
+    def __init__(self, df: DataFrame, columns: Sequence[str]):
+        self._listed: Vocabulary | None = None
+        self._ranks: dict[str, Lookup] = {}
+        try:
+            self._listed = Vocabulary.fit(df, columns)
+        except TooManyRows:
+            self.table = materialize(_distinct_values(df, columns))
+            for name in columns:
+                ranked = with_rank(self.table.select(name).dropna(), "_rank", [name])
+                self._ranks[name] = Lookup(ranked, [name])
+            self.sizes = {name: ranks.n_rows for name, ranks in self._ranks.items()}
+        else:
+            levels = self._listed.levels
+            rows = [[{name: v}.get(each) for each in columns] for name in columns for v in levels[name]]
+            schema = df.select(*map(quoted, columns)).schema.toNullable()
+            self.table = small_frame(df.sparkSession, rows, schema)
+            self.sizes = {name: len(levels[name]) for name in columns}
+
+    def with_codes(self, df: DataFrame, id_col: str) -> DataFrame:
+        """Add ``<column>_code``: the value's position, from 0, among the levels; else -1."""
+        if self._listed:
+            return df.withColumns({f"{name}_code": self._listed.code(name) for name in self.sizes})
         code = (F.coalesce("_rank", F.lit(0)) - 1).cast("int")
-        ranked = Lookup(ranks, [name]).join(encoded, id_col=id_col)
-        encoded = ranked.withColumn(f"{name}_code", code).drop("_rank")
-    return encoded
+        for name, ranks in self._ranks.items():
+            df = ranks.join(df, id_col=id_col).withColumn(f"{name}_code", code).drop("_rank")
+        return df
+
+    def indicators(self) -> Column:
+        """From the codes, one 0/1 entry per level; a null or unseen value gives zeros."""
+        return F.concat(*(one_hot(F.col(f"{name}_code"), n) for name, n in self.sizes.items()))
+
+    def count_unseen(self) -> Column:
+        """From the codes, how many of the row's non-null values the fit never saw."""
+        unseen = (F.isnotnull(name) & (F.col(f"{name}_code") < 0) for name in self.sizes)
+        return sum(map(flag, unseen), F.lit(0))
+
+    def feature_names(self, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
+        """By ``position`` from 1, the ``feature`` that each indicator is, between other names."""
+        spark, schema = self.table.sparkSession, "position int, feature string"
+        if self._listed:
+            names = [*before, *self._listed.feature_names, *after]
+            return small_frame(spark, enumerate(names, 1), schema)
+        *offsets, end = accumulate(self.sizes.values(), initial=len(before))
+        own = (
+            ranks.table.select(
+                (F.col("_rank") + offset).cast("int"), F.concat(F.lit(f"{name}_"), F.col(name))
+            )
+            for (name, ranks), offset in zip(self._ranks.items(), offsets)
+        )
+        others = small_frame(spark, [*enumerate(before, 1), *enumerate(after, end + 1)], schema)
+        return reduce(DataFrame.union, own, others)
+
+
+def one_hot(code: Column, width: int) -> Column:
+    """A vector with a 1 at ``code``, or of zeros for -1."""
+    # A window slides over zeros with a single 1 in the middle, so that it lands on the code.
+    zeros = F.array_repeat(F.lit(0), width)
+    return F.slice(F.concat(zeros, F.lit([1]), zeros), width + 1 - code, width)
+
+
+def ordinal_encode(df: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_code``: the value's position, from 0, in sorted order; -1 for null."""
+    return Levels(df, columns).with_codes(df, id_col)
+
+
+def _distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    names = [quoted(name) for name in columns]
+    distinct = df.groupingSets([[name] for name in names], *names).agg(F.grouping_id())
+    return distinct.select(*names).dropna("all")

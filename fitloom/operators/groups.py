@@ -62,9 +62,38 @@ def with_competition(
     A week is a calendar year with an ISO week number. The columns in ``levels_of`` also get
     their level within the category, as from ``with_relative_levels``, out of the same pass.
     """
+    statistics = Lookup(weekly_statistics(df, category, time, levels_of), [category, "_week"])
+    joined = statistics.join(df.withColumn("_week", _week_key(time)), id_col=id_col)
+    return _divide_by_means(joined.drop("_week"), levels_of)
+
+
+def with_fitted_competition(
+    statistics: DataFrame,
+    df: DataFrame,
+    id_col: str,
+    category: str,
+    time: str,
+    levels_of: Sequence[str] = (),
+) -> DataFrame:
+    """Add the quotient and the levels from the ``weekly_statistics`` of other rows.
+
+    A week that they lack counts as a usual one, and a category that they lack has no levels.
+    """
+    weeks = statistics.select(category, "_week", "competition_quotient")
+    means = statistics.select(category, *(f"_mean_{name}" for name in levels_of)).distinct()
     keyed = df.withColumn("_week", _week_key(time))
+    compared = Lookup(weeks, [category, "_week"]).join(keyed, id_col=id_col).drop("_week")
+    joined = Lookup(means, [category]).join(compared, id_col=id_col)
+    return _divide_by_means(joined.fillna({"competition_quotient": 1.0}), levels_of)
+
+
+def weekly_statistics(
+    df: DataFrame, category: str, time: str, levels_of: Sequence[str] = ()
+) -> DataFrame:
+    """Per category and week, its launches and quotient, and the category's means."""
     weekly = (
-        keyed.dropna(subset=[category])
+        df.withColumn("_week", _week_key(time))
+        .dropna(subset=[category])
         .groupBy(category, "_week")
         .agg(
             F.nullifzero(F.count(time)).alias("week_launches"),
@@ -76,7 +105,7 @@ def with_competition(
     def category_total(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy(category))
 
-    statistics = weekly.select(
+    return weekly.select(
         category,
         "_week",
         "week_launches",
@@ -86,8 +115,6 @@ def with_competition(
             for n in levels_of
         ),
     )
-    joined = Lookup(statistics, [category, "_week"]).join(keyed, id_col=id_col).drop("_week")
-    return _divide_by_means(joined, levels_of)
 
 
 def _week_key(time: str) -> Column:

@@ -6,6 +6,7 @@ so large means cost no precision and a constant column has a scatter of exactly
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from fitloom.operators.blocks import Block, Pass, aggregate_once
 
 
 class Moments(NamedTuple):
-    """``scatter`` is the sum of the outer products of the centred vectors."""
+    """``scatter`` is the sum of the outer products of the centred vectors, or its diagonal."""
 
     n: int
     mean: np.ndarray
@@ -34,32 +35,40 @@ def moments(df: DataFrame, vector: ColumnLike) -> Moments | None:
     return moments_by_class(df, vector, F.lit(0)).get(0)
 
 
-def moments_by_class(df: DataFrame, vector: ColumnLike, label: ColumnLike) -> dict[int, Moments]:
-    """The moments for each of a few integer or boolean classes, in one pass."""
+def moments_by_class(
+    df: DataFrame, vector: ColumnLike, label: ColumnLike, diagonal: bool = False
+) -> dict[int, Moments]:
+    """The moments for each of a few integer or boolean classes, in one pass.
+
+    With ``diagonal`` they take memory in step with the length of the vectors, not its square.
+    """
     rows = df.select(as_column(vector).alias("x"), as_column(label).cast("int").alias("label"))
-    found = aggregate_once(rows, Pass(_moments_per_class, _merge_per_class)) or {}
+    found = aggregate_once(rows, Pass(partial(_moments_per_class, diagonal), _merge_per_class)) or {}
     return {label: Moments(*summary) for label, summary in found.items()}
 
 
-def matrix_moments(matrix: np.ndarray) -> tuple:
+def matrix_moments(matrix: np.ndarray, diagonal: bool = False) -> tuple:
     """The fields of ``Moments`` for the rows of one matrix."""
     shifted = matrix - matrix[0]
     offset = shifted.mean(axis=0)
     shifted -= offset
-    return len(matrix), matrix[0] + offset, shifted.T @ shifted
+    scatter = np.einsum("ij,ij->j", shifted, shifted) if diagonal else shifted.T @ shifted
+    return len(matrix), matrix[0] + offset, scatter
 
 
 def merge_moments(left: tuple, right: tuple) -> tuple:
     """Combine the moments of two disjoint sets of rows."""
     (n_left, mean_left, scatter_left), (n_right, mean_right, scatter_right) = left, right
     n, gap = n_left + n_right, mean_right - mean_left
-    between = np.outer(gap, gap) * (n_left * n_right / n)
+    between = (gap * gap if scatter_left.ndim == 1 else np.outer(gap, gap)) * (n_left * n_right / n)
     return n, mean_left + gap * (n_right / n), scatter_left + scatter_right + between
 
 
-def _moments_per_class(block: Block) -> dict:
-    labels = block["label"]
-    return {int(label): matrix_moments(block["x"][labels == label]) for label in np.unique(labels)}
+def _moments_per_class(diagonal: bool, block: Block) -> dict:
+    return {
+        int(label): matrix_moments(block["x"][block["label"] == label], diagonal)
+        for label in np.unique(block["label"])
+    }
 
 
 def _merge_per_class(left: dict, right: dict) -> dict:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.jobs import job
 from fitloom.operators.cleaning import null_non_finite
-from fitloom.operators.encoding import Vocabulary, ordinal_encode
+from fitloom.operators.encoding import Levels, ordinal_encode
 from fitloom.operators.scaling import Standardizer
 from fitloom.plans.campaigns.features import CAMPAIGN_ID, load_campaigns
 from fitloom.sources.folders import Output, OutputFolder, open_output
@@ -19,19 +19,20 @@ _AMOUNTS = ("goal", "backers")
 
 def save_encoding(campaigns: DataFrame, folder: OutputFolder) -> None:
     """Fit the levels and the scaling on stored campaigns, and write both."""
-    folder.write_report("levels", Vocabulary.fit(campaigns, _CATEGORIES).to_frame(folder.spark))
+    folder.write("levels", Levels(campaigns, _CATEGORIES).table)
     folder.write_report("scaling", Standardizer.fit(campaigns, _AMOUNTS).to_frame(folder.spark))
 
 
 def encode_updates(updates: DataFrame, folder: OutputFolder) -> DataFrame:
     """Encode each distinct update with the saved fit; unseen values give zeros and are counted."""
-    vocabulary = Vocabulary.from_frame(folder.read("levels"))
+    levels = Levels(folder.read("levels"), _CATEGORIES)
     scaling = Standardizer.from_frame(folder.read("scaling"))
     distinct = updates.select("update_id", *_CATEGORIES, *_AMOUNTS).distinct()
-    return scaling.transform(null_non_finite(distinct, ["goal"])).select(
+    coded = levels.with_codes(null_non_finite(distinct, ["goal"]), "update_id")
+    return scaling.transform(coded).select(
         "update_id",
-        vocabulary.indicators().alias("indicators"),
-        vocabulary.count_unseen().alias("n_unseen"),
+        levels.indicators().alias("indicators"),
+        levels.count_unseen().alias("n_unseen"),
         *(F.col(name).alias(f"{name}_scaled") for name in _AMOUNTS),
     )
 

@@ -11,7 +11,13 @@ from fitloom.functions.text import composite_key, syllable_count, word_count
 from fitloom.functions.values import fill_from, flag_equals, map_values, recode
 from fitloom.jobs import job
 from fitloom.operators.cleaning import null_non_finite
-from fitloom.operators.groups import weekly_averages, with_competition, with_relative_levels
+from fitloom.operators.groups import (
+    weekly_averages,
+    weekly_statistics,
+    with_competition,
+    with_fitted_competition,
+    with_relative_levels,
+)
 from fitloom.operators.joins import append_runs
 from fitloom.operators.profiling import missing_values
 from fitloom.sources.folders import Output, open_output
@@ -22,6 +28,7 @@ CAMPAIGN_ID = "campaign_id"
 SUCCESSFUL, UNSUCCESSFUL = "successful", "unsuccessful"
 UNSUCCESSFUL_STATES = ("failed", "canceled", "suspended")
 TOKEN_GOAL = 100
+PLEDGES = ("pledged", "usd_pledged", "usd_pledged_real")
 
 # The bin edges of each ratio.
 BUCKET_EDGES = {
@@ -38,6 +45,8 @@ FEATURE_COLUMNS = (
     "average_amount_per_backer", "currency_usd_flag",
 )
 
+_COMPARISON = {"category": "main_category", "time": "launched", "levels_of": ("goal", "duration")}
+
 # A missing name is counted as if it were this one word.
 _MISSING_NAME = "nan"
 
@@ -59,16 +68,29 @@ def outcome_label() -> Column:
 
 def clean_campaigns(campaigns: DataFrame) -> DataFrame:
     """Keep finished campaigns, make their state binary and fill in missing dollar pledges."""
-    pledge = fill_from("usd_pledged", "usd_pledged_real")
-    return _finished(campaigns).withColumn("usd_pledged", pledge)
+    return fill_pledges(_finished(campaigns))
 
 
-def with_campaign_features(cleaned: DataFrame) -> DataFrame:
-    """The ``FEATURE_COLUMNS`` of cleaned campaigns; no row is dropped for a null feature."""
-    timed = cleaned.withColumn("duration", duration_days("launched", "deadline"))
-    compared = with_competition(
-        timed, CAMPAIGN_ID, "main_category", "launched", levels_of=["goal", "duration"]
-    )
+def fill_pledges(campaigns: DataFrame) -> DataFrame:
+    """Take a missing dollar pledge from the second conversion."""
+    return campaigns.withColumn("usd_pledged", fill_from("usd_pledged", "usd_pledged_real"))
+
+
+def category_statistics(cleaned: DataFrame) -> DataFrame:
+    """What a campaign is compared with: its category's weekly quotients and its means."""
+    return weekly_statistics(_with_duration(cleaned), **_COMPARISON)
+
+
+def with_campaign_features(cleaned: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
+    """The ``FEATURE_COLUMNS`` of cleaned campaigns; no row is dropped for a null feature.
+
+    The campaigns are compared with each other, or else with saved ``category_statistics``.
+    """
+    timed = _with_duration(cleaned)
+    if statistics is None:
+        compared = with_competition(timed, CAMPAIGN_ID, **_COMPARISON)
+    else:
+        compared = with_fitted_competition(statistics, timed, CAMPAIGN_ID, **_COMPARISON)
     parts = calendar_parts("launched")
     derived = {
         "syllable_count": syllable_count(_name()),
@@ -169,7 +191,11 @@ def crowded_week_success(spark: SparkSession, source: str) -> DataFrame:
 def _finished(campaigns: DataFrame) -> DataFrame:
     outcome = recode("state", dict.fromkeys(UNSUCCESSFUL_STATES, UNSUCCESSFUL))
     finished = campaigns.filter(is_finished_campaign()).withColumn("state", outcome)
-    return null_non_finite(finished, ["pledged", "usd_pledged", "usd_pledged_real"])
+    return null_non_finite(finished, PLEDGES)
+
+
+def _with_duration(campaigns: DataFrame) -> DataFrame:
+    return campaigns.withColumn("duration", duration_days("launched", "deadline"))
 
 
 def _name() -> Column:

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import all_finite, round_half_even
+from fitloom.functions.values import ColumnLike
 from fitloom.functions.vectors import assemble, pick, unpack
 from fitloom.jobs import job
 from fitloom.operators.cleaning import cast_columns, drop_non_finite
-from fitloom.operators.encoding import Vocabulary
+from fitloom.operators.encoding import Levels, one_hot
+from fitloom.operators.joins import Lookup
 from fitloom.operators.sampling import assign_folds, sample_rows, train_rows, train_test_split
 from fitloom.operators.scaling import Standardizer
 from fitloom.operators.selection import forward_select, select_k_best
@@ -28,7 +30,7 @@ from fitloom.plans.campaigns.features import (
     outcome_label,
     with_campaign_features,
 )
-from fitloom.session import materialize, small_frame
+from fitloom.session import materialize
 from fitloom.sources.folders import Output, open_output
 
 NUMERIC_FEATURES = (
@@ -43,6 +45,9 @@ FORWARD_STEPS = 20
 DECIMALS = 2
 LARGE_SAMPLE, SMALL_SAMPLE = 30_000, 10_000
 
+_BUCKET = "duration_level_bucket"
+_BUCKET_FEATURES = tuple(f"{_BUCKET}_{n}" for n in range(len(BUCKET_EDGES["duration_level"]) - 1))
+
 
 class ModelTable(NamedTuple):
     """Campaigns with their id and label, and the names of their features in order."""
@@ -51,28 +56,34 @@ class ModelTable(NamedTuple):
     features: Sequence[str]
 
 
-def encode_campaigns(
-    features: DataFrame,
-    numeric: Sequence[str] = NUMERIC_FEATURES,
-    categorical: Sequence[str] = CATEGORICAL_FEATURES,
-) -> ModelTable:
-    """The campaigns whose ``numeric`` features are finite, with those and their ``indicators``.
+def encode_campaigns(features: DataFrame, levels: Levels) -> DataFrame:
+    """The campaigns whose numeric features are finite, with those and their ``indicators``.
 
-    Levels come from all campaigns, and every duration bucket gets an indicator even when empty.
+    Every duration bucket gets an indicator, even one that no campaign falls in.
     """
-    buckets = {"duration_level_bucket": range(len(BUCKET_EDGES["duration_level"]) - 1)}
-    vocabulary = Vocabulary({**Vocabulary.fit(features, categorical).levels, **buckets})
-    usable = cast_columns(drop_non_finite(features, numeric), dict.fromkeys(numeric, "double"))
-    label, indicators = outcome_label().alias("label"), vocabulary.indicators().alias("indicators")
-    rows = usable.select(CAMPAIGN_ID, label, *numeric, indicators)
-    return ModelTable(rows, [*numeric, *vocabulary.feature_names])
+    numbers = dict.fromkeys(NUMERIC_FEATURES, "double")
+    coded = levels.with_codes(cast_columns(_usable(features), numbers), CAMPAIGN_ID)
+    bucket = one_hot(F.coalesce(_BUCKET, F.lit(-1)), len(_BUCKET_FEATURES))
+    indicators = F.concat(levels.indicators(), bucket).alias("indicators")
+    return coded.select(CAMPAIGN_ID, "label", *NUMERIC_FEATURES, indicators)
 
 
-def model_vectors(spark: SparkSession, source: str) -> ModelTable:
-    """The model table with all features as one ``vector``."""
-    rows, features = _load_encoded(spark, source)
+def feature_names(levels: Levels) -> DataFrame:
+    """By ``position``, the ``feature`` that each element of a model vector is."""
+    return levels.feature_names(NUMERIC_FEATURES, _BUCKET_FEATURES)
+
+
+def vectors_of(features: DataFrame, levels: Levels) -> ModelTable:
+    """The encoded campaigns with all features as one ``vector``, and a name for each element."""
     vector = F.concat(assemble(NUMERIC_FEATURES), F.col("indicators").cast("array<double>"))
-    return ModelTable(rows.select(CAMPAIGN_ID, "label", vector.alias("vector")), features)
+    rows = encode_campaigns(features, levels).select(CAMPAIGN_ID, "label", vector.alias("vector"))
+    return ModelTable(rows, [name for _, name in sorted(feature_names(levels).collect())])
+
+
+def model_vectors(spark: SparkSession, source: str) -> ModelTable:
+    """The vectors of the stored campaigns, with levels from all of them, usable or not."""
+    features = _load_features(spark, source)
+    return vectors_of(features, Levels(features, CATEGORICAL_FEATURES))
 
 
 def load_vectors(spark: SparkSession, source: str) -> ModelTable:
@@ -81,6 +92,11 @@ def load_vectors(spark: SparkSession, source: str) -> ModelTable:
     return ModelTable(materialize(rows), features)
 
 
+def rounded(vector: ColumnLike) -> Column:
+    """A vector on the decimal grid that neighbours are searched on."""
+    return F.transform(vector, lambda value: round_half_even(value, DECIMALS))
+
+
 def with_split(rows: DataFrame) -> DataFrame:
     """Set a fifth of the campaigns aside for testing the classifiers."""
     return train_test_split(rows, CAMPAIGN_ID, test_size=0.2, seed=SPLIT_SEED)
@@ -92,12 +108,16 @@ def with_stratified_folds(train: DataFrame, **folds: int) -> DataFrame:
 
 
 def load_training_table(spark: SparkSession, source: str) -> ModelTable:
+    """The ``training_table`` of the stored campaigns."""
+    return training_table(*load_vectors(spark, source))
+
+
+def training_table(vectors: DataFrame, names: Sequence[str]) -> ModelTable:
     """Each campaign's ``split``, and its best features as vectors, ``rounded`` and ``scaled``.
 
     Test rows affect neither which features are selected nor how they are scaled. Without train
     rows nothing is selected, and the table is empty.
     """
-    vectors, names = load_vectors(spark, source)
     split = with_split(vectors)
     ranking = select_k_best(train_rows(split), "vector", names, "label", SELECTED_FEATURES)
     positions = sorted(names.index(row.feature) for row in ranking.collect() if row.selected)
@@ -108,26 +128,27 @@ def load_training_table(spark: SparkSession, source: str) -> ModelTable:
     selected = split.withColumn("vector", pick("vector", positions))
     rows = selected.select("*", *unpack("vector", columns))
     scaled = Standardizer.fit(train_rows(rows), columns).vector().alias("scaled")
-    table = rows.select(CAMPAIGN_ID, "split", "label", _rounded("vector").alias("rounded"), scaled)
+    table = rows.select(CAMPAIGN_ID, "split", "label", rounded("vector").alias("rounded"), scaled)
     return ModelTable(table, [names[position] for position in positions])
 
 
 def select_forward(table: ModelTable) -> DataFrame:
     """Choose features greedily, by 5-fold logistic accuracy on the train campaigns."""
-    folds = 5
-    rows = materialize(with_stratified_folds(train_rows(with_split(table.rows)), fold=folds))
+    folds, train = 5, train_rows(with_split(table.rows.drop("vector")))
+    dealt = with_stratified_folds(train, fold=folds).select(CAMPAIGN_ID, "fold")
+    rows = Lookup(dealt, [CAMPAIGN_ID]).join(table.rows, "inner")
     return forward_select(
-        rows, CAMPAIGN_ID, _rounded("vector"), table.features, "label", "fold", folds, FORWARD_STEPS
+        rows, CAMPAIGN_ID, rounded("vector"), table.features, "label", "fold", folds, FORWARD_STEPS
     )
 
 
 @job
 def campaign_model_table(spark: SparkSession, source: str, output: Output = None) -> DataFrame:
     """Write the numeric, one-hot encoded model table and the ordered names of its features."""
-    (rows, features), folder = _load_encoded(spark, source), open_output(spark, output)
-    names = small_frame(spark, enumerate(features, 1), "position int, feature string")
-    folder.write_report("feature_names", names)
-    stored = folder.write("model_table", rows)
+    features, folder = _load_features(spark, source), open_output(spark, output)
+    levels = Levels(features, CATEGORICAL_FEATURES)
+    folder.write("feature_names", feature_names(levels))
+    stored = folder.write("model_table", encode_campaigns(features, levels))
     is_complete = all_finite(["label", *NUMERIC_FEATURES]) & F.forall("indicators", F.isnotnull)
     if not stored.filter(~is_complete.eqNullSafe(True)).isEmpty():
         raise ValueError("the model table still has missing values")
@@ -137,7 +158,7 @@ def campaign_model_table(spark: SparkSession, source: str, output: Output = None
 @job
 def campaign_sample(spark: SparkSession, source: str) -> DataFrame:
     """Draw 30,000 model campaigns reproducibly, of which the first 10,000 are a sample too."""
-    rows = materialize(_load_encoded(spark, source).rows.select(CAMPAIGN_ID, "label"))
+    rows = _load_labels(spark, source)
     drawn = sample_rows(rows, LARGE_SAMPLE, CAMPAIGN_ID, SAMPLE_SEED, allow_fewer=True)
     return drawn.withColumn("in_small_sample", F.col("draw_no") <= SMALL_SAMPLE)
 
@@ -145,7 +166,7 @@ def campaign_sample(spark: SparkSession, source: str) -> DataFrame:
 @job
 def campaign_folds(spark: SparkSession, source: str) -> DataFrame:
     """Assign the train campaigns to balanced cross-validation folds, plain and stratified."""
-    rows = materialize(_load_encoded(spark, source).rows.select(CAMPAIGN_ID, "label"))
+    rows = _load_labels(spark, source)
     train = train_rows(with_split(rows)).drop("split")
     plain = materialize(assign_folds(train, {"plain_fold": 3}, CAMPAIGN_ID, FOLD_SEED))
     return with_stratified_folds(plain, fold_of_3=3, fold_of_5=5)
@@ -176,9 +197,13 @@ def campaign_forward_selection(spark: SparkSession, source: str) -> DataFrame:
     return select_forward(load_vectors(spark, source))
 
 
-def _load_encoded(spark: SparkSession, source: str) -> ModelTable:
-    return encode_campaigns(with_campaign_features(clean_campaigns(load_campaigns(spark, source))))
+def _load_features(spark: SparkSession, source: str) -> DataFrame:
+    return with_campaign_features(clean_campaigns(load_campaigns(spark, source)))
 
 
-def _rounded(vector: str) -> Column:
-    return F.transform(vector, lambda value: round_half_even(value, DECIMALS))
+def _load_labels(spark: SparkSession, source: str) -> DataFrame:
+    return materialize(_usable(_load_features(spark, source)).select(CAMPAIGN_ID, "label"))
+
+
+def _usable(features: DataFrame) -> DataFrame:
+    return drop_non_finite(features, NUMERIC_FEATURES).withColumn("label", outcome_label())

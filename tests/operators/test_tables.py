@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.hashing import name_digest
 from fitloom.operators import cleaning, joins, ordering, profiling, sampling
-from fitloom.operators.encoding import Vocabulary, ordinal_encode
+from fitloom.operators.encoding import Levels, Vocabulary, ordinal_encode
 from fitloom.operators.scaling import Standardizer
 from fitloom.session import TooManyRows, small_frame
 
@@ -47,7 +47,8 @@ def test_a_lookup_too_large_to_broadcast_joins_the_same_rows(spark, monkeypatch,
 def test_salting_spreads_a_hot_key_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "_ROWS_PER_SALT", 50)
     lookup = joins.Lookup(spark.range(10).toDF("key"), ["key"], broadcast_bytes=0)
-    joined = lookup.join(spark.range(3000).selectExpr("7L AS key", "id").hint("merge"), id_col="id")
+    lookup.table = lookup.table.hint("merge")
+    joined = lookup.join(spark.range(0, 3000, 1, 1).selectExpr("id % 1 AS key", "id"), id_col="id")
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 1000
 
 
@@ -110,11 +111,13 @@ def test_a_column_with_many_levels_is_coded_on_the_cluster(spark):
 
 def test_a_reloaded_vocabulary_gives_zeros_for_null_and_unseen_values(spark):
     schema = "size int, blank string"
-    fitted = Vocabulary.fit(small_frame(spark, [(10, None), (9, None)], schema), ["size", "blank"])
-    vocabulary = Vocabulary.from_frame(fitted.to_frame(spark))
+    df = small_frame(spark, [(10, None), (9, None)], schema)
+    vocabulary = Vocabulary.from_frame(Vocabulary.fit(df, df.columns).to_frame(spark))
     assert vocabulary.feature_names == ["size_9", "size_10"]
+    levels = Levels(Levels(df, df.columns).table, df.columns)
     later = small_frame(spark, [(10, None), (11, "x"), (None, None)], schema)
-    encoded = later.select(vocabulary.indicators(), vocabulary.count_unseen()).collect()
+    coded = levels.with_codes(later, "size")
+    encoded = coded.select(levels.indicators(), levels.count_unseen()).collect()
     assert encoded == [([0, 1], 0), ([0, 0], 2), ([0, 0], 0)]
 
 
@@ -141,3 +144,19 @@ def test_profiles_of_constant_and_empty_columns(spark):
     np.testing.assert_allclose(occupied, (12, 3.98, 4.02, 2, 25))
     assert profiling.histogram(df, "blank").isEmpty()
     assert profiling.density_curve(df, "flat").isEmpty()
+
+
+def test_quartiles_are_exact_although_only_their_brackets_are_ranked(spark, monkeypatch):
+    generator, ranked = np.random.default_rng(0), []
+    matrix = np.column_stack([generator.lognormal(size=20_002), generator.poisson(0.7, 20_002)])
+
+    def counting(counts, *arguments, **options):
+        ranked.append(counts.count())
+        return ordering.with_running_totals(counts, *arguments, **options)
+
+    monkeypatch.setattr(profiling, "with_running_totals", counting)
+    df = small_frame(spark, matrix.tolist(), "continuous double, tied double").repartition(5)
+    for row, values in zip(profiling.describe(df, df.columns).collect(), matrix.T, strict=True):
+        assert row[2:4] == pytest.approx((values.mean(), values.std(ddof=1)))
+        assert row[4:] == pytest.approx(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]), rel=1e-14)
+    assert ranked[0] < 0.03 * len(matrix)

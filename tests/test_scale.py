@@ -1,6 +1,7 @@
 """Properties that do not show in small results but decide whether a job holds up on a cluster."""
 
 import re
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,13 +13,16 @@ from pyspark.sql.types import StructType
 
 from fitloom.jobs import all_jobs
 from fitloom.operators import joins
-from fitloom.operators.blocks import Pass, map_vectors, shuffled_blocks
+from fitloom.operators.blocks import BLOCK_BYTES, Pass, map_vectors, shuffled_blocks, to_numpy
+from fitloom.operators.kmeans import fit_kmeans, kmeans_elbow
+from fitloom.operators.mixture import fit_mixture
 from fitloom.operators.neighbors import cells
-from fitloom.session import shared_folder
+from fitloom.session import materialize, shared_folder, task_slots
 from fitloom.sources.schemas import TABLES
 from tests.tables import assert_same_table, stated
 
 JOBS = all_jobs()
+SLOW_NODES = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
 @pytest.fixture
@@ -30,6 +34,45 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_of(spark, plan_of, monkeypatch):
+    """The plans of all that a function checkpoints, caches or collects, and of its result."""
+    steps, frame = [], type(spark.range(0))
+    for name in ("checkpoint", "persist", "collect"):
+
+        def recording(df, run=getattr(frame, name)):
+            steps.append(plan_of(df))
+            return run(df)
+
+        monkeypatch.setattr(frame, name, recording)
+
+    def explain(function, *arguments) -> str:
+        steps.clear()
+        result = function(*arguments)
+        return "".join([*steps, plan_of(result) if isinstance(result, frame) else ""])
+
+    return explain
+
+
+def is_slow(plan: str) -> bool:
+    """Partial aggregates may meet in a single task, but nothing else."""
+    nodes = re.split(r"\n(?=\(\d+\) )", plan)
+    gathered = (below for below, node in pairwise(nodes) if "SinglePartition" in node)
+    return any("partial_" not in node for node in gathered) or bool(re.search(SLOW_NODES, plan))
+
+
+def test_a_slow_step_is_seen_behind_a_checkpoint(spark, plans_of):
+    ranked = spark.range(9, numPartitions=2).selectExpr("rank() OVER (ORDER BY id)")
+    assert is_slow(plans_of(materialize, ranked))
+
+
+@pytest.mark.parametrize("fit", [fit_kmeans, kmeans_elbow, fit_mixture])
+def test_clustering_leaves_well_spread_rows_where_they_lie(spark, plans_of, fit):
+    rows = spark.range(500, numPartitions=task_slots(spark)).selectExpr("id", "array(id % 2D) AS x")
+    plans = plans_of(fit, rows, "id", "x", 2)
+    assert "MapInArrow" in plans and "hashpartitioning" not in plans
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -40,9 +83,8 @@ def plan_of(capsys):
         "embedding_cosine_vote",
     ],
 )
-def test_no_single_task_no_product_and_no_python_per_row(spark, tiny, plan_of, name):
-    slow = "SinglePartition|CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
-    assert not re.search(slow, plan_of(JOBS[name](spark, tiny)))
+def test_no_single_task_no_product_and_no_python_per_row(spark, tiny, plans_of, name):
+    assert not is_slow(plans_of(JOBS[name], spark, tiny))
 
 
 @pytest.mark.parametrize(
@@ -147,3 +189,36 @@ def test_results_stay_whole_under_skew_when_nothing_fits_a_broadcast(
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "_ROWS_PER_SALT", 20)
     assert_same_table(JOBS[name](spark, lopsided).toArrow(), stated(lopsided, name))
+
+
+def test_twelve_thousand_categories_are_all_encoded(spark, tiny, tmp_path):
+    campaigns, updates = (pq.read_table(f"{tiny}/campaign{n}.parquet") for n in ("s", "_updates"))
+    usable = stated(tiny, "campaign_model_table")["campaign_id"][0].as_py()
+    (original,) = (row for row in campaigns.to_pylist() if row["campaign_id"] == usable)
+    rows = [
+        {**original, "campaign_id": n, "update_id": n, "main_category": f"kind {n:05}"}
+        for n in range(12_001)
+    ]
+    for name, kept, table in (("s", rows[:-1], campaigns), ("_updates", rows[-3:], updates)):
+        pq.write_table(pa.Table.from_pylist(kept, table.schema), tmp_path / f"campaign{name}.parquet")
+    source, first_one = str(tmp_path), "array_position(indicators, 1)"
+
+    assert JOBS["campaign_sample"](spark, source).count() == 12_000
+    assert JOBS["campaign_folds"](spark, source).count() == 9_600
+    encoded = JOBS["campaign_encode_new_rows"](spark, source).selectExpr(first_one, "n_unseen")
+    assert sorted(encoded.collect()) == [(11_999, 0), (12_000, 0), (12_001, 1)]
+    JOBS["campaign_model_table"](spark, source, f"{source}/out")
+    names = pq.read_table(tmp_path / "out" / "feature_names").sort_by("position")["feature"]
+    assert names[6:12_006].to_pylist() == [f"main_category_kind {n:05}" for n in range(12_000)]
+    codes = {}
+    for file in tmp_path.glob("out/model_table/*.parquet"):
+        for batch in pq.ParquetFile(file).iter_batches(500):
+            codes.update(zip(to_numpy(batch[0]), to_numpy(batch["indicators"]).argmax(axis=1)))
+    assert codes == {n: n for n in range(12_000)}
+
+
+def test_blocks_of_wide_vectors_are_bounded_in_bytes(spark):
+    wide = spark.range(1000).selectExpr("id", "array_repeat(double(id), 12000) AS x")
+    with shuffled_blocks(wide, "id", x="x") as blocks:
+        sizes = blocks.aggregate(Pass(lambda block: ([block["x"].nbytes],)))[0]
+    assert sum(sizes) == 1000 * 12_000 * 8 and max(sizes) < 1.01 * BLOCK_BYTES
