@@ -41,7 +41,7 @@ def _load_table(options: Namespace) -> None:
 def _run_job(options: Namespace) -> None:
     function = all_jobs()[options.job]
     accepted = inspect.signature(function).parameters
-    given = {"processed": options.processed, "interval": options.interval}
+    given = {name: getattr(options, name) for name in ("processed", "interval", "model")}
     settings = {name: value for name, value in given.items() if value}
     for name in settings.keys() - accepted.keys():
         raise SystemExit(f"{options.job} takes no --{name}")
@@ -81,5 +81,6 @@ def _parser() -> ArgumentParser:
     run.add_argument("--resume", action="store_true", help="keep what a stopped run finished")
     run.add_argument("--processed", help="the folder for derived tables (energy_study_run)")
     run.add_argument("--interval", help="keep a stream running, e.g. '1 minute' between batches")
+    run.add_argument("--model", help="a saved model to score with, instead of fitting one")
     run.set_defaults(command=_run_job)
     return parser

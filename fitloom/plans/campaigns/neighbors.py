@@ -25,6 +25,8 @@ SEARCH = NeighborSearch(CAMPAIGN_ID, "rounded", "label", grid_decimals=DECIMALS,
 # On a decimal grid, vote totals that differ by less than this differ only by rounding.
 TIE_MARGIN = 1e-9
 
+BASELINE, TUNED = NeighborSetting(k=5), NeighborSetting(k=20, metric="manhattan")
+
 
 def load_points(spark: SparkSession, source: str) -> DataFrame:
     """Each campaign's split, label and rounded, unscaled features."""
@@ -43,7 +45,7 @@ def campaign_nearest_neighbors(spark: SparkSession, source: str) -> DataFrame:
 @job
 def campaign_knn_study(spark: SparkSession, source: str, output: Output = None) -> DataFrame:
     """Predict outcomes by a baseline and a tuned neighbour vote, and write their reports."""
-    models = {"baseline": NeighborSetting(k=5), "tuned": NeighborSetting(k=20, metric="manhattan")}
+    models = {"baseline": BASELINE, "tuned": TUNED}
     return neighbor_study(SEARCH, load_points(spark, source), models, open_output(spark, output))
 
 

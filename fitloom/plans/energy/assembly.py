@@ -17,6 +17,7 @@ from fitloom.sources.schemas import MEASUREMENTS, RANDOM_CONTROLS, SENSOR_NODES,
 from fitloom.sources.tables import read_table
 
 PERIOD_MINUTES = 10
+FEEDS = ("meter_logs", "sensor_messages", "weather_reports")
 PERIOD_KEY = ("home_id", "period_start")
 
 _CONTROL_RANGE = 50.0
@@ -83,8 +84,7 @@ def assemble_readings(logs: DataFrame, messages: DataFrame, reports: DataFrame)
 @job
 def energy_table_assembly(spark: SparkSession, source: str, output: Output = None) -> DataFrame:
     """Build and write the 10-minute energy table from meter logs, sensor messages and weather."""
-    feeds = ("meter_logs", "sensor_messages", "weather_reports")
-    readings = assemble_readings(*(read_table(spark, source, name) for name in feeds))
+    readings = assemble_readings(*(read_table(spark, source, name) for name in FEEDS))
     return open_output(spark, output).write("assembled_readings", readings)
 
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql_text import if_finite, quoted
+from fitloom.operators.cleaning import drop_duplicate_columns
 from fitloom.session import cached
-from fitloom.sources.folders import OutputFolder
+from fitloom.sources.folders import OutputFolder, literal_path
 from fitloom.sources.schemas import Schema, ddl
 
 OK, BAD_SHAPE, BAD_VALUE = "ok", "bad_shape", "bad_value"
@@ -23,6 +27,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_NO_TIMES = {"preferDate": "false", "timestampFormat": "'none'", "timestampNTZFormat": "'none'"}
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _FIELD_CONTENT = r',"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+'
 
@@ -61,6 +66,33 @@ def scan_csv(
     return reader.csv(path, schema=ddl(schema), enforceSchema=False, lineSep=line_end)
 
 
+def scan_by_header(
+    spark: SparkSession, path: str, name_of: Callable[[str], str] = str.lower
+) -> DataFrame:
+    """Read UTF-8 files of differing layouts as one table, each file by its own header.
+
+    ``name_of`` turns a header into a column name, and of a repeated name only the first counts. A
+    column that a file lacks is null. Numeric types are inferred from all rows and widened across
+    layouts. Times stay text, since inferring them would tie them to the session's time zone.
+    """
+    first_blocks = spark.read.text(path).filter("_metadata.file_block_start = 0")
+    order = F.monotonically_increasing_id().alias("at")
+    lines = first_blocks.select("_metadata.file_path", "value", order)
+    # Spark already holds the list of files on the submitting machine; this adds a line to each.
+    layouts = defaultdict(list)
+    for file, header in sorted(lines.groupBy("file_path").agg(F.min_by("value", "at")).collect()):
+        layouts[header].append(literal_path(unquote(file)))
+
+    def scan(header: str) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, **_NO_TIMES, header=True, mode="FAILFAST")
+        names = map(name_of, next(csv.reader([header])))
+        return drop_duplicate_columns(reader.csv(layouts[header], inferSchema=True).toDF(*names))
+
+    if not layouts:
+        raise FileNotFoundError(f"no CSV file with a header in {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(scan, layouts))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of UTF-8 files with headers and Unix line ends; NaN is left empty."""
     numbers = [name for name, kind in df.dtypes if kind in ("double", "float")]

@@ -7,14 +7,16 @@ that misfits its type fails the load; the ingest jobs are for text that needs a
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.dates import parse_timestamp
 from fitloom.operators.cleaning import cast_columns, drop_duplicate_columns, project
-from fitloom.sources.csv import scan_csv
-from fitloom.sources.schemas import CAMPAIGN_RECORD, ENERGY_RECORD, Schema
+from fitloom.operators.joins import append_runs
+from fitloom.sources.csv import scan_by_header, scan_csv
+from fitloom.sources.schemas import CAMPAIGN_RECORD, ENERGY_RECORD, MEASUREMENTS, TABLES, Schema
 
 # The columns that exports call by another name.
 ENERGY_HEADERS = {"date_time": "date"}
@@ -32,6 +34,24 @@ def read_energy_exports(spark: SparkSession, path: str, encoding: str = "UTF-8")
     )
 
 
+def read_energy_deliveries(spark: SparkSession, deliveries: Mapping[int, str]) -> DataFrame:
+    """Read folders of readings that carry their ids, whatever the layout of each file.
+
+    Returns the columns of ``energy_readings`` and the number of the ``delivery``. A measurement
+    that a file lacks is null, and a time that cannot be parsed fails the load.
+    """
+    schema = TABLES["energy_readings"]
+
+    def read(path: str) -> DataFrame:
+        rows = scan_by_header(spark, path, partial(_own_name, ENERGY_HEADERS))
+        absent = {name: F.lit(None) for name in MEASUREMENTS if name not in rows.columns}
+        return _typed(rows.withColumns(absent), schema, {})
+
+    readings = append_runs({number: read(path) for number, path in deliveries.items()}, "delivery")
+    reading_id, *others = schema
+    return readings.select(reading_id, "delivery", *others)
+
+
 def read_campaign_exports(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Read exports as ``campaigns``; a quoted name may span lines."""
     text = scan_csv(spark, path, "text", encoding, multi_line=True)
@@ -41,9 +61,13 @@ def read_campaign_exports(spark: SparkSession, path: str, encoding: str = "UTF-8
 EXPORT_READERS = {"energy_readings": read_energy_exports, "campaigns": read_campaign_exports}
 
 
+def _own_name(headers: Mapping[str, str], header: str) -> str:
+    own_names = {theirs.lower(): name for name, theirs in headers.items()}
+    return own_names.get(header.lower(), header.lower())
+
+
 def _typed(text: DataFrame, schema: Schema, headers: Mapping[str, str]) -> DataFrame:
-    own_names = {header.lower(): name for name, header in headers.items()}
-    renamed = text.toDF(*(own_names.get(name.lower(), name.lower()) for name in text.columns))
+    renamed = text.toDF(*(_own_name(headers, header) for header in text.columns))
     needed = project(drop_duplicate_columns(renamed), keep=list(schema))
     times = [name for name, kind in schema.items() if kind == "timestamp_ntz"]
     return cast_columns(needed.withColumns({name: parse_timestamp(name) for name in times}), schema)

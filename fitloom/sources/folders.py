@@ -7,6 +7,7 @@ and left its ``_SUCCESS`` marker.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from urllib.parse import unquote, urlparse
 
@@ -99,6 +100,11 @@ class OutputFolder:
         logger.warning("found %s unfinished; it is kept at %s", self.path(name), kept)
 
 
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", str(path))
+
+
 Output = str | OutputFolder | None
 
 

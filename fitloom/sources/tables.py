@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.cleaning import require_columns
+from fitloom.sources.folders import literal_path
 from fitloom.sources.schemas import TABLES, ddl
 
 # Caps what one micro-batch takes on, so that a backlog is worked off in restartable steps.
@@ -28,7 +27,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Follow a source table with its declared schema, picking up files as they are added."""
     # The file source rejects a plain path to a single file, but takes a pattern that matches it.
-    folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(source))
+    folder = literal_path(source)
     return (
         spark.readStream.schema(ddl(TABLES[name]))
         .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)

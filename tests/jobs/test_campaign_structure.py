@@ -125,3 +125,11 @@ def test_scorecard_agrees_with_the_written_clusters(spark, awkward, vectors, tmp
     assert_settled(vectors, members.none_kmeans)
     shares = collected(spark.read.parquet(str(tmp_path / "unsuccessful_shares")), "clustering")
     assert shares.groupby("clustering").positive_share.sum().tolist() == pytest.approx([1] * 5)
+
+
+def test_mixture_map_joins_the_components_and_the_mixture(spark, awkward, scores):
+    found = collected(clusters.campaign_mixture_map(spark, awkward), "campaign_id")
+    mixture = collected(clusters.campaign_gaussian_mixture(spark, awkward), "campaign_id")
+    np.testing.assert_allclose(found[["x", "y"]], scores[:, :2], atol=1e-6)
+    np.testing.assert_array_equal(found.cluster, mixture.cluster)
+    np.testing.assert_allclose(found.probability, mixture.filter(regex=r"p\d").max(axis=1))

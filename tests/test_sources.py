@@ -1,12 +1,14 @@
 import csv
 import io
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from fitloom.session import TooManyRows, collect_bounded, small_frame
-from fitloom.sources.csv import parse_records, scan_csv, write_csv
+from fitloom.sources.csv import parse_records, scan_by_header, scan_csv, write_csv
+from fitloom.sources.exports import read_energy_deliveries
 from fitloom.sources.folders import OutputFolder
 from fitloom.sources.keyed_table import KeyedTable
 
@@ -84,3 +86,22 @@ def test_an_oversized_result_is_an_error_rather_than_cut_short(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(TooManyRows):
         collect_bounded(spark.range(4), 3, "rows")
+
+
+def test_deliveries_are_read_by_each_file_s_own_header(spark, tmp_path):
+    files = {
+        "a [1].csv": "reading_id,site_id,home_id,date,lights,Lights\n1,1,1,2021-03-14 02:30:00,5,9\n",
+        "b.csv": 't1,"lights",Date,home_id,site_id,reading_id,note\n,0.1,,2,2,9007199254740993,x\n',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    assert dict(scan_by_header(spark, str(tmp_path)).dtypes)["lights"] == "double"
+    loaded = read_energy_deliveries(spark, {7: str(tmp_path)})
+    assert sorted(loaded.select("reading_id", "delivery", "date_time", "lights", "t1").collect()) == [
+        (1, 7, datetime(2021, 3, 14, 2, 30), 5.0, None),
+        (9007199254740993, 7, None, 0.1, None),
+    ]
+    # The date is deliberately impossible.
+    (tmp_path / "c.csv").write_text("reading_id,site_id,home_id,date\n3,3,3,2021-02-30 00:00:00\n")
+    with pytest.raises(Exception, match="2021-02-30"):
+        read_energy_deliveries(spark, {7: str(tmp_path)}).collect()
