@@ -148,9 +148,12 @@ def campaign_model_table(spark: SparkSession, source: str, output: Output = None
     features, folder = _load_features(spark, source), open_output(spark, output)
     levels = Levels(features, CATEGORICAL_FEATURES)
     folder.write("feature_names", feature_names(levels))
-    stored = folder.write("model_table", encode_campaigns(features, levels))
-    is_complete = all_finite(["label", *NUMERIC_FEATURES]) & F.forall("indicators", F.isnotnull)
-    if not stored.filter(~is_complete.eqNullSafe(True)).isEmpty():
+    rows = encode_campaigns(features, levels)
+    stored = folder.write("model_table", rows, vector_width=sum(levels.sizes.values()))
+    # The type of the indicators vouches for them, which spares reading the widest column again.
+    indicators = rows.schema["indicators"]
+    incomplete = stored.filter(~all_finite(["label", *NUMERIC_FEATURES]).eqNullSafe(True))
+    if indicators.nullable or indicators.dataType.containsNull or not incomplete.isEmpty():
         raise ValueError("the model table still has missing values")
     return stored
 

@@ -7,6 +7,7 @@ and left its ``_SUCCESS`` marker.
 from __future__ import annotations
 
 import logging
+import math
 import re
 import uuid
 from urllib.parse import unquote, urlparse
@@ -19,6 +20,8 @@ logger = logging.getLogger(__name__)
 
 _MARKER = "_SUCCESS"
 _MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_ROW_GROUP_OPTION = "parquet.block.row.count.limit"
+_READER_BATCH_ROWS, _VALUES_PER_BATCH = 4_096, 2**22
 
 
 class OutputFolder:
@@ -71,11 +74,17 @@ class OutputFolder:
             self._keep_for_inspection(name)
         return True
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as table ``name`` and return a scan of what is stored."""
+    def write(self, name: str, df: DataFrame, vector_width: int = 1) -> DataFrame:
+        """Write ``df`` as table ``name`` and return a scan of what is stored.
+
+        Rows with very wide vectors go into small row groups, as readers size batches in rows.
+        """
         if not self.claim(name):
             return self.read(name)
-        df.write.option(_MARKER_OPTION, "true").parquet(self.path(name))
+        writer = df.write.option(_MARKER_OPTION, "true")
+        if vector_width * _READER_BATCH_ROWS > _VALUES_PER_BATCH:
+            writer.option(_ROW_GROUP_OPTION, math.ceil(_VALUES_PER_BATCH / vector_width))
+        writer.parquet(self.path(name))
         logger.info("wrote %s", self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 

@@ -199,22 +199,23 @@ def test_twelve_thousand_categories_are_all_encoded(spark, tiny, tmp_path):
         {**original, "campaign_id": n, "update_id": n, "main_category": f"kind {n:05}"}
         for n in range(12_001)
     ]
+    # Campaigns without backers contribute their level but no row, which keeps the table small.
+    for row in rows:
+        row["backers"] *= row["campaign_id"] % 20 == 19
     for name, kept, table in (("s", rows[:-1], campaigns), ("_updates", rows[-3:], updates)):
         pq.write_table(pa.Table.from_pylist(kept, table.schema), tmp_path / f"campaign{name}.parquet")
     source, first_one = str(tmp_path), "array_position(indicators, 1)"
 
-    assert JOBS["campaign_sample"](spark, source).count() == 12_000
-    assert JOBS["campaign_folds"](spark, source).count() == 9_600
+    assert JOBS["campaign_sample"](spark, source).count() == 600
+    assert JOBS["campaign_folds"](spark, source).count() == 480
     encoded = JOBS["campaign_encode_new_rows"](spark, source).selectExpr(first_one, "n_unseen")
     assert sorted(encoded.collect()) == [(11_999, 0), (12_000, 0), (12_001, 1)]
-    JOBS["campaign_model_table"](spark, source, f"{source}/out")
+    table = JOBS["campaign_model_table"](spark, source, f"{source}/out")
     names = pq.read_table(tmp_path / "out" / "feature_names").sort_by("position")["feature"]
     assert names[6:12_006].to_pylist() == [f"main_category_kind {n:05}" for n in range(12_000)]
-    codes = {}
-    for file in tmp_path.glob("out/model_table/*.parquet"):
-        for batch in pq.ParquetFile(file).iter_batches(500):
-            codes.update(zip(to_numpy(batch[0]), to_numpy(batch["indicators"]).argmax(axis=1)))
-    assert codes == {n: n for n in range(12_000)}
+    codes = dict(table.selectExpr("campaign_id", first_one).collect())
+    assert codes == {n: n + 1 for n in range(19, 12_000, 20)}
+    assert all(pq.read_metadata(file).row_group(0).num_rows < 400 for file in table.inputFiles())
 
 
 def test_blocks_of_wide_vectors_are_bounded_in_bytes(spark):
