@@ -12,12 +12,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.llm.arrow_text import chunks, with_kernel_columns
+from fitloom.llm.arrow_text import with_kernel_columns
 from fitloom.llm.frames import column, stored, without_ids
 from fitloom.llm.near_duplicates import groups
 from fitloom.llm.near_duplicates.alignment import merge_classes
 from fitloom.llm.near_duplicates.components import connected_components, relabel
-from fitloom.llm.near_duplicates.sketch import OrderMinHash, label_occurrences, word_hashes
+from fitloom.llm.near_duplicates.overlap import texts_with_enough_in_common
+from fitloom.llm.near_duplicates.sketch import OrderMinHash, word_hashes
 from fitloom.operators.joins import Lookup, unused_name
 
 
@@ -130,37 +131,8 @@ def _links(meetings: DataFrame, words: DataFrame, method: OrderMinHash) -> DataF
 
 
 def _remaining_links(crowded: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Every link between the classes that still share a crowded bucket.
-
-    A text can align with another class only if enough of its shingles occur outside its own.
-    Counting them rules out the texts that merely have a passage in common, in linear time.
-    """
+    """Every link between the classes that still share a crowded bucket."""
     involved = groups.unsettled(crowded).select("id", "class").distinct()
     texts = stored(involved.join(words, "id"))
-    n_shingles = F.greatest(F.length("words") / 4 - method.shingle_words + 1, F.lit(1))
-    hopeful = texts.join(stored(_shared_shingles(texts, method)), "class").filter(
-        F.col("n_shared") >= n_shingles * method.similarity - 1e-9
-    )
-    members = stored(crowded.join(hopeful.select("id"), "id", "left_semi"))
+    members = stored(crowded.join(texts_with_enough_in_common(texts, method), "id", "left_semi"))
     return _links(groups.exhaustive_groups(groups.unsettled(members)), texts.drop("class"), method)
-
-
-def _shared_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Per class, how many of its labelled shingles some other class has too."""
-
-    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for piece in (piece for batch in batches for piece in chunks(batch)):
-            shingles = (method.shingles(np.frombuffer(w, "<u4")) for w in piece.to_pylist())
-            labelled = [label_occurrences(each).view(np.int64) for each in shingles]
-            yield pa.array(labelled, pa.list_(pa.int64()))
-
-    shingle = F.explode_outer(F.arrow_udf(label, "array<long>")("words"))
-    held = texts.select("class", shingle.alias("shingle")).distinct()
-    # Each shingle counts for its class, and against it again if no other class holds it.
-    private = (
-        held.groupBy("shingle")
-        .agg(F.min("class").alias("class"), F.count("*").alias("holders"))
-        .filter("holders = 1")
-    )
-    tally = held.select("class", F.lit(1).alias("n")).union(private.select("class", F.lit(-1)))
-    return tally.groupBy("class").agg(F.sum("n").alias("n_shared"))

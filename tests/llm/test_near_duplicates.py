@@ -14,6 +14,7 @@ from fitloom.llm.near_duplicates import (
     groups,
 )
 from fitloom.llm.near_duplicates.components import connected_components
+from fitloom.llm.near_duplicates.overlap import texts_with_enough_in_common
 from fitloom.llm.near_duplicates.sketch import label_occurrences
 from fitloom.operators import joins
 from fitloom.session import small_frame
@@ -108,6 +109,16 @@ def test_classes_equal_those_from_aligning_all_pairs(spark, monkeypatch, crowd_w
     assert [row.class_id for row in found] == classes_by_all_pairs(texts)
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_common_passage_alone_is_no_reason_to_be_compared(spark, partitions):
+    passage, own = np.arange(50), np.arange(1000, 2000).reshape(20, 50)
+    texts = [(n, n, [*passage, *own[n]]) for n in range(20)]
+    texts += [(20, 3, texts[3][2]), (21, 21, texts[4][2][:90]), (22, 22, passage)]
+    rows = [(n, group, np.array(words, "<u4").tobytes()) for n, group, words in texts]
+    frame = small_frame(spark, rows, "id long, class long, words binary").repartition(partitions)
+    assert sorted(row.id for row in texts_with_enough_in_common(frame, METHOD).collect()) == [4, 21, 22]
+
+
 def test_a_huge_class_meets_only_its_outsiders(spark):
     members = spark.range(20_000).selectExpr("0 AS crowd", "id", "if(id < 5, id, 5) AS class", "1 AS weight")
     meetings = groups.exhaustive_groups(members).toArrow().to_pandas()
