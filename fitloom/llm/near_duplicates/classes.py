@@ -38,14 +38,13 @@ def duplicate_classes(
     texts = docs.select(column(id_col).cast("long").alias("id"), column(text_col).alias("text"))
     texts = texts.dropna(subset="id")
     prints = stored(_fingerprints(texts, method))
-    originals = stored(prints.groupBy("digest").agg(F.min("id").alias("id")))
-    copies = prints.selectExpr("digest", "id AS high").join(originals.toDF("digest", "low"), "digest")
+    originals, copies = _exact_copies(prints)
 
-    members = stored(groups.bucket_members(prints.join(originals, ["digest", "id"])))
+    members = stored(groups.bucket_members(prints.join(originals, ["digest", "id"], "left_semi")))
     candidates = Lookup(members.select("id").distinct(), ["id"]).join(texts, "left_semi")
     words = stored(_words(candidates))
     links = _links(groups.first_groups(members).withColumn("class", F.col("id")), words, method)
-    roots = connected_components(links.union(copies.filter("high > low").drop("digest")))
+    roots = connected_components(links.union(copies))
 
     ids = prints.groupBy("id").agg(F.count("*").alias("n_rows"))
     classes = relabel(ids.withColumn("class", F.col("id")), roots, "class")
@@ -94,6 +93,20 @@ def _fingerprints(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     return with_kernel_columns(texts, "text", kernel, schema).drop("text")
 
 
+def _exact_copies(prints: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The least ``id`` of each ``digest``, and links that lead all its other ids to that one.
+
+    Copies are gathered file by file, so a text that makes up much of the corpus meets in one task
+    with only a row per file.
+    """
+    in_files = prints.groupBy("digest", "_metadata.file_name")
+    local = stored(in_files.agg(F.min("id").alias("id"), F.collect_set("id").alias("ids")))
+    least = F.min("id").over(Window.partitionBy("digest"))
+    leaders = local.select("digest", "id", least.alias("low"))
+    links = leaders.selectExpr("id AS high", "low").union(local.select(F.explode("ids"), "id"))
+    return leaders.filter("id = low").drop("low"), links.filter("high > low")
+
+
 def _words(texts: DataFrame) -> DataFrame:
     """Texts in the form that travels to the alignment: four bytes a word."""
 
