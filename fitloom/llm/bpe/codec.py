@@ -101,7 +101,8 @@ class Encoder:
 
         new = dict.fromkeys(islice(self.numbers, len(self.encodings), None))
         new.update((word, _pack(ids)) for word, ids in self.trie.encode(list(new)))
-        self.encodings = pa.concat_arrays([self.encodings, pa.array(new.values(), pa.large_binary())])
+        added = pa.array(new.values(), pa.large_binary())
+        self.encodings = pa.concat_arrays([self.encodings, added])
 
         data, word_starts = utf8_bytes(self.encodings.take(np.concatenate(words)))
         offsets = word_starts[np.cumsum([0, *map(len, words)])]

@@ -49,7 +49,7 @@ class TrieNode:
 
 
 class TrieEncoder:
-    """Encodes words exactly as applying the merges in order would, in time linear in their bytes."""
+    """Encodes words exactly as applying the merges in order would, in linear time."""
 
     def __init__(self, vocabulary: BpeVocabulary):
         self.ids = vocabulary.ids

@@ -32,7 +32,7 @@ class BpeVocabulary:
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(spec)
         hidden = [code for code in range(256) if code not in _PRINTABLE]
-        names = [chr(code if code in _PRINTABLE else 256 + hidden.index(code)) for code in range(256)]
+        names = [chr(256 + hidden.index(code) if code in hidden else code) for code in range(256)]
         ranks = {name: rank for rank, name in enumerate(names)}
         tokens, halves = [bytes([code]) for code in range(256)], []
         for merge in spec["model"]["merges"]:

@@ -3,7 +3,7 @@
 Each window of a benchmark item is a set of word shingles. A document that contains the window
 contains all of them, so once they are ordered by rarity in the corpus, the first is the only
 prefix token that has to be joined. Its place in the window tells where the window would have to
-start. Starts that the document has no room for are dropped, and the rest are compared word for word.
+start. Places where it cannot fit are dropped, and the rest are compared word for word.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from fitloom.operators.joins import Lookup
 # What is left once ASCII controls, spaces, punctuation and capitals are taken out.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_DOCUMENT = ["id", "text_hash"]
+_DOCUMENT = ["id", "row_hash"]
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,12 @@ def find_contamination(
     listed once, and an item without an id hits but is not listed. Other columns are ignored.
     """
     text = text_of(text_col)
-    # The id is part of the hash, so that a document with a null id can be joined by it too.
-    key = F.xxhash64(column(id_col), text).alias("text_hash")
-    texts = docs.select(F.struct(column(id_col).alias("value")).alias("id"), key, text.alias("text"))
+    texts = docs.select(
+        # Structs are equal in a join even where they hold a null.
+        F.struct(column(id_col).alias("value")).alias("id"),
+        F.xxhash64(column(id_col), text).alias("row_hash"),
+        text.alias("text"),
+    )
     windows = stored(_windows(benchmark, rule.window_words))
     shingles = stored(_window_shingles(windows, rule.shingle_words))
 
@@ -110,7 +113,7 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
         {"length": F.size("words"), "width": F.least(F.size("words"), F.lit(shingle_words))}
     )
     return (
-        sized.select("window", "length", "width", _word_tuples(shingle_words).alias("offset", "run"))
+        sized.select("*", _word_tuples(shingle_words).alias("offset", "run"))
         .filter("offset + width <= length")
         .select("window", "length", "width", "offset", _shingle(shingle_words).alias("shingle"))
     )
@@ -143,7 +146,7 @@ def _sightings(texts: DataFrame, shingles: DataFrame) -> DataFrame:
     shingle = hashes[0] if len(hashes) == 1 else F.explode(F.array_distinct(F.array(*hashes)))
     seen = runs.select(*_DOCUMENT, "n_words", "position", shingle.alias("shingle"))
     known = Lookup(shingles.select("shingle", F.lit(True).alias("known")).distinct(), ["shingle"])
-    return known.join(seen, id_col="text_hash").filter("known OR position = 0")
+    return known.join(seen, id_col="row_hash").filter("known OR position = 0")
 
 
 def _candidates(sightings: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -159,7 +162,7 @@ def _candidates(sightings: DataFrame, shingles: DataFrame) -> DataFrame:
     )
     return (
         Lookup(prefixes, ["shingle"])
-        .join(sightings, "inner", id_col="text_hash")
+        .join(sightings, "inner", id_col="row_hash")
         .select(*_DOCUMENT, "n_words", "position", F.inline("uses"))
         .withColumn("start", F.col("position") - F.col("offset"))
         .filter("start >= 0 AND start + length <= n_words")
@@ -181,7 +184,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> Data
         .select(*_DOCUMENT, "places", F.explode(F.array(_words(F.col("text")))).alias("words"))
         .select(*_DOCUMENT, F.inline(passages))
     )
-    return Lookup(windows, ["window"]).join(cut, "inner", id_col="text_hash")
+    return Lookup(windows, ["window"]).join(cut, "inner", id_col="row_hash")
 
 
 def _merge_hits(occurrences: DataFrame) -> DataFrame:

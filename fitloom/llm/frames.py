@@ -64,6 +64,6 @@ def ticket_bound(size: int, population: int) -> float:
 
 
 def bounded_sample(rows: DataFrame, size: int, key: Sequence[str], seed: int = 0) -> DataFrame:
-    """The ``size`` rows with the lowest tickets, or all if there are fewer; only they get sorted."""
+    """The ``size`` rows with the lowest tickets, or all if fewer, found without a full sort."""
     drawn = ticket(seed, *key)
     return rows.filter(drawn < ticket_bound(size, rows.count())).orderBy(drawn, *key).limit(size)

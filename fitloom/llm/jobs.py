@@ -90,7 +90,7 @@ def token_digests(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Allow or block every page: by the longest rule that fits its URL, or else by boosted trees."""
+    """Allow or block every page: by the longest rule that fits, or else by boosted trees."""
     pages = read_corpus_table(spark, source, "pages")
     model = fit_url_model(label_by_lists(pages, URL_RULES))
     judged = judge_urls(pages, model, URL_RULES)
@@ -154,7 +154,22 @@ def document_shards(spark: SparkSession, source: str, output: Output = None) ->
     """Write the documents as 64 even shards below ``shards``, and report where each one went."""
     docs = read_corpus_table(spark, source, "documents")
     path = open_output(spark, output).path("shards")
-    return write_shards(docs, ShardTable.fill(range(SHARDS)), path).select("doc_id", "slot", "shard")
+    written = write_shards(docs, ShardTable.fill(range(SHARDS)), path)
+    return written.select("doc_id", "slot", "shard")
+
+
+CORPUS_JOBS = (
+    near_duplicate_classes,
+    document_licenses,
+    embedding_neighbors,
+    token_digests,
+    url_verdicts,
+    quality_scores,
+    secret_findings,
+    document_languages,
+    benchmark_contamination,
+    document_shards,
+)
 
 
 def _texts(spark: SparkSession, source: str) -> DataFrame:

@@ -81,7 +81,7 @@ def fit_language_model(
     text_col: str = "text",
     label_col: str = "lang",
 ) -> LanguageModel:
-    """Learn from the rows that have a label and a text with a letter; copies of a text count once."""
+    """Learn from the rows with a label and a text that has a letter; copies count once."""
     labelled = docs.select(
         column(label_col).cast("string").alias("label"), text_of(text_col).alias("text")
     )
@@ -183,7 +183,7 @@ def _sample_windows(labelled: DataFrame, setting: LanguageSetting) -> pa.Table:
 
 
 def _windows(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of padded windows: the text that each is from, its bytes, and which are not padding."""
+    """Batches of padded windows: the text of each, its bytes, and which of them are real."""
     data, offsets = utf8_bytes(texts)
     counts = -(-np.diff(offsets) // width)
     owners = np.repeat(np.arange(len(texts)), counts)

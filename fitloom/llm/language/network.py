@@ -88,7 +88,7 @@ class ByteGru(NamedTuple):
     def _unroll(
         self, d_states: np.ndarray, states: np.ndarray, tape: list
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Backpropagate through time, to each gate's input from the byte and from the last state."""
+        """Backpropagate through time, to what each gate takes from the byte and the state."""
         d_inputs = np.empty((3, *d_states.shape), d_states.dtype)
         d_recalled = np.empty_like(d_inputs)
         carried = np.zeros_like(d_states[0])

@@ -7,8 +7,6 @@ with so much as one word changed is not taken for the original.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,16 +73,16 @@ def scan_licenses(
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     parts = F.concat(F.array("text"), F.split("text", "\n\n"), F.split("text", "\n"))
     digests = (
-        _canonical(texts.withColumn("text_hash", F.xxhash64("id", "text")))
-        .select("id", "text_hash", F.posexplode(parts).alias("number", "part"))
+        _canonical(texts.withColumn("row_hash", F.xxhash64("id", "text")))
+        .select("id", "row_hash", F.posexplode(parts).alias("number", "part"))
         .filter("number = 0 OR part != ''")
-        .select("id", "text_hash", F.expr("number = 0 AS entire"), _digest("part").alias("digest"))
+        .select("id", "row_hash", F.expr("number = 0 AS entire"), _digest("part").alias("digest"))
     )
     found = (
         Lookup(known, ["digest"])
-        .join(digests, id_col="text_hash")
+        .join(digests, id_col="row_hash")
         .filter("entire OR license IS NOT NULL")
-        .groupBy("id", "text_hash")
+        .groupBy("id", "row_hash")
         .agg(
             F.max(F.when(F.col("entire"), F.col("digest"))).alias("digest"),
             F.max(F.when(F.col("entire"), F.col("license"))).alias("license"),
@@ -102,8 +100,9 @@ def _canonical(texts: DataFrame) -> DataFrame:
     text = F.concat(F.lit(" "), _replace(text, "\n", "\n "))
     spaced = texts.withColumn("text", F.regexp_replace(text, r"[^a-z\n\p{L}\p{N}]+", " "))
 
-    words = F.col("text")
-    respelled = reduce(lambda t, old: _replace(t, f" {old}", f" {SPELLINGS[old]}"), SPELLINGS, words)
+    words = respelled = F.col("text")
+    for variant, usual in SPELLINGS.items():
+        respelled = _replace(respelled, f" {variant}", f" {usual}")
     # One search spares most texts a pass for each spelling.
     has_variant = words.rlike(f" (?:{'|'.join(SPELLINGS)})")
     return spaced.withColumn("text", _replace(F.when(has_variant, respelled).otherwise(words), " "))

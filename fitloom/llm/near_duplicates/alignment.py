@@ -12,7 +12,9 @@ _FIRST_BAND = 512
 _STRIP_COLUMNS = 1024
 
 
-def merge_classes(texts: list[np.ndarray], classes: Sequence[int], method: OrderMinHash) -> np.ndarray:
+def merge_classes(
+    texts: list[np.ndarray], classes: Sequence[int], method: OrderMinHash
+) -> np.ndarray:
     """Unite the classes of all near duplicates among ``texts``, given as shingles.
 
     Returns each text's new class, the least of those united. A pair is aligned only if it is not in

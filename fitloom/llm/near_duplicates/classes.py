@@ -122,7 +122,8 @@ def _links(meetings: DataFrame, words: DataFrame, method: OrderMinHash) -> DataF
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            shingles = (method.shingles(np.frombuffer(w.as_buffer(), "<u4")) for w in batch["words"])
+            unpacked = (np.frombuffer(each.as_buffer(), "<u4") for each in batch["words"])
+            shingles = map(method.shingles, unpacked)
             yield from zip(batch["group"].to_pylist(), batch["class"].to_pylist(), shingles)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

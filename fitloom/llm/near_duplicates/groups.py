@@ -55,7 +55,9 @@ def first_groups(members: DataFrame) -> DataFrame:
 
 def unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets that still span several classes, with the least one as ``crowd``."""
-    spans = members.groupBy("bucket").agg(F.min("class").alias("crowd"), F.max("class").alias("last"))
+    spans = members.groupBy("bucket").agg(
+        F.min("class").alias("crowd"), F.max("class").alias("last")
+    )
     return members.join(stored(spans.filter("crowd < last").drop("last")), "bucket")
 
 

@@ -25,8 +25,9 @@ _BATCH_BYTES = 4 * 2**20
 
 # A row is either a text, with how many shingles it still ``lacks``, or a slice of a batch: the
 # shingles that are ``common`` to several classes there, and the ``single`` ones with their holders.
+_LISTS = ("common", "single", "holders")
 _SUMMARY = "id long, class long, lacks long, slice long, " + ", ".join(
-    f"{name} array<long>" for name in ("common", "single", "holders")
+    f"{name} array<long>" for name in _LISTS
 )
 
 
@@ -39,8 +40,9 @@ def texts_with_enough_in_common(texts: DataFrame, method: OrderMinHash) -> DataF
     n_slices = max(task_slots(texts.sparkSession), n_words // _SLICE_SHINGLES)
     summaries = stored(texts.mapInArrow(partial(_summarize, method, n_slices), _SUMMARY))
     slices = summaries.filter("slice IS NOT NULL").groupBy("slice")
-    elsewhere = slices.applyInArrow(_count_shared, "class long, n long").groupBy("class").sum("n")
-    needs = summaries.filter("slice IS NULL").join(stored(elsewhere.toDF("class", "n")), "class", "left")
+    counts = slices.applyInArrow(_count_shared, "class long, n long")
+    elsewhere = stored(counts.groupBy("class").agg(F.sum("n").alias("n")))
+    needs = summaries.filter("slice IS NULL").join(elsewhere, "class", "left")
     return needs.filter("lacks <= coalesce(n, 0)").select("id")
 
 
@@ -85,9 +87,10 @@ def _summarize_batch(rows: pa.RecordBatch, method: OrderMinHash, n_slices: int)
 def _count_shared(slices: pa.Table) -> pa.Table:
     """Per class, how many of its single shingles some other batch shows to be shared after all."""
     common, single, holders = (
-        slices[name].combine_chunks().flatten().to_numpy() for name in ("common", "single", "holders")
+        slices[name].combine_chunks().flatten().to_numpy() for name in _LISTS
     )
-    held = pa.table({"shingle": single, "class": holders}).group_by(["shingle", "class"]).aggregate([])
+    held = pa.table({"shingle": single, "class": holders})
+    held = held.group_by(held.column_names).aggregate([])
     shingles = held["shingle"].to_numpy()
     _, codes, n_holders = np.unique(shingles, return_inverse=True, return_counts=True)
     is_shared = (n_holders[codes] > 1) | np.isin(shingles, common)

@@ -35,7 +35,7 @@ class OrderMinHash:
     seed: int = 0
 
     def shingles(self, words: np.ndarray) -> np.ndarray:
-        """The hashed shingles in order; a text too short for one has all its words as its only one."""
+        """The hashed shingles in order; all the words of a shorter text make one."""
         return hash_ngrams(words.astype(np.uint64), min(self.shingle_words, max(len(words), 1)))
 
     def matches_needed(self, lengths: np.ndarray) -> np.ndarray:
@@ -53,10 +53,8 @@ class OrderMinHash:
                 continue
             labelled = label_occurrences(shingles).astype(np.uint32)
             at_once = max(1, _MATRIX_CELLS // len(shingles))
-            least = [
-                _least_positions(factors[first : first + at_once, None] * labelled, self.sketch_shingles)
-                for first in range(0, self.n_sketches, at_once)
-            ]
+            portions = (factors[at : at + at_once, None] for at in range(0, len(factors), at_once))
+            least = [_least_positions(some * labelled, self.sketch_shingles) for some in portions]
             in_text_order = np.sort(np.concatenate(least, axis=1), axis=0)
             yield hash_in_order([numbers, *shingles[in_text_order]]).view(np.int64)
 

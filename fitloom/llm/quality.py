@@ -113,15 +113,15 @@ def fit_quality_model(
     Null labels and ids are left out, and several labels for one id are averaged. Without any
     labelled text, every score is 0.5.
     """
-    marks = labels.select(column(id_col).alias("id"), column(label_col).cast("double").alias("label"))
+    marks = labels.select(column(id_col), column(label_col).cast("double")).toDF("id", "label")
     marks = marks.dropna().groupBy("id").agg(F.avg("label").alias("label"))
     sample = Lookup(bounded_sample(marks, setting.max_examples, ["id"], setting.seed), ["id"])
     n_shards = max(1, math.ceil(sample.n_rows / setting.shard_examples))
 
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     turn = F.xxhash64("id", F.lit(setting.seed))
-    examples = sample.join(texts, "inner").select(
-        F.pmod(turn, F.lit(n_shards)).cast("int").alias("shard"), turn.alias("turn"), "text", "label"
+    examples = sample.join(texts, "inner").withColumns(
+        {"shard": F.pmod(turn, F.lit(n_shards)).cast("int"), "turn": turn}
     )
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +161,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
 
 
 def hashed_ngrams(texts: pa.Array, setting: QualitySetting) -> SparseRows:
-    """Per text, the square roots of its n-gram shares, which form a unit vector, and an intercept."""
+    """Per text, the square roots of its n-gram shares (a unit vector) and an intercept."""
     tokens, offsets = hash_tokens(texts, _BYTE_KINDS)
     width, intercept = setting.n_features, setting.n_features - 1
     # A cell of the matrix is numbered row * width + feature, so one sort counts and orders them.

@@ -87,7 +87,8 @@ def sensitivity(name: str) -> float:
     if not words or words[-1] in DESCRIPTIVE_ENDINGS:
         return 0.0
     spaced = " ".join(words)
-    return max((weight for pattern, weight in _NAME_PATTERNS if pattern.search(spaced)), default=0.0)
+    weights = (weight for pattern, weight in _NAME_PATTERNS if pattern.search(spaced))
+    return max(weights, default=0.0)
 
 
 def scored_literals(text: str) -> list[tuple[int, int, str, float]]:

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for log loss, fitted on counted examples and scored as a SQL expression."""
+"""Gradient-boosted trees for log loss, fitted on counted examples and scored in SQL."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ class BoostingSetting:
 
 @dataclass(frozen=True)
 class Split:
-    """Rows with ``feature <= threshold`` go ``low``. A branch is a further split or a leaf value."""
+    """Rows with ``feature <= threshold`` go ``low``. A branch is a split or a leaf value."""
 
     feature: int
     threshold: float
@@ -55,7 +55,7 @@ class Ensemble:
 def fit_ensemble(
     features: np.ndarray, counts: np.ndarray, positives: np.ndarray, setting: BoostingSetting
 ) -> Ensemble:
-    """Fit trees by Newton steps. Each row stands for ``counts`` examples, ``positives`` labelled 1."""
+    """Fit by Newton steps. A row stands for ``counts`` examples, ``positives`` of them bad."""
     base = float(np.log((positives.sum() + 0.5) / ((counts - positives).sum() + 0.5)))
     if not len(features):
         return Ensemble(base, ())

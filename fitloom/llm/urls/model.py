@@ -24,7 +24,7 @@ _PRIOR_URLS = 20
 
 @dataclass(frozen=True)
 class SuffixStatistics:
-    """Per last label of a host: its ``share`` of the labelled URLs and its smoothed block ``rate``."""
+    """Per last label of a host, its ``share`` of the URLs and its smoothed block ``rate``."""
 
     table: DataFrame
     overall_rate: float
@@ -81,7 +81,8 @@ def fit_url_model(
         .agg(F.count("*"), F.sum("label"))
         .collect()
     )
-    features, counts, positives = (np.array([cell[at] for cell in sorted(cells)]) for at in range(3))
+    cells.sort()
+    features, counts, positives = (np.array([cell[at] for cell in cells]) for at in range(3))
     return UrlModel(fit_ensemble(features, counts, positives, setting), suffixes)
 
 

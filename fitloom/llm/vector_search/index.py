@@ -1,4 +1,4 @@
-"""Placing every vector in a leaf of the tree, and packing the leaves into shards of bounded size."""
+"""Placing every vector in a leaf of the tree, and packing the leaves into bounded shards."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ class ShardLayout(NamedTuple):
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The tree, and ``rows`` with the ``id``, ``vector``, ``leaf`` and ``shard`` of every vector."""
+    """The tree, and all ``rows`` with their ``id``, ``vector``, ``leaf`` and ``shard``."""
 
     tree: KMeansTree
     layout: ShardLayout
@@ -90,7 +90,7 @@ def build_index(
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """The ``id`` and ``vector`` of the rows with an id and a finite vector other than zero."""
-    rows = vectors.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
+    rows = vectors.select(column(id_col).cast("long"), column(vector_col)).toDF("id", "vector")
     is_finite = "forall(vector, x -> abs(x) < double('inf'))"
     return rows.filter(f"id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)")
 

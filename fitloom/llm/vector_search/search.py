@@ -63,7 +63,8 @@ def calibrate(
     # For each true neighbour, how many other leaves the traversal visits before it finds it.
     delays = []
     for case in sorted(cases):
-        turns = {leaf: turn for turn, leaf in enumerate(index.tree.best_bins(np.array(case.vector)))}
+        traversal = index.tree.best_bins(np.array(case.vector))
+        turns = {leaf: turn for turn, leaf in enumerate(traversal)}
         delays.append(np.array([turns[leaf] for leaf in case.leaves]))
     visits = 1
     while True:
@@ -84,8 +85,8 @@ def nearest_neighbors(
 ) -> DataFrame:
     """For each query, the ``k`` largest inner products found, never with a row of its own id.
 
-    Returns ``query_id``, ``rank`` from 1, the neighbour's id and the exact ``score``; ties go to the
-    smaller id. A query visits further leaves until it has seen ``k`` candidates, or all there are.
+    Returns ``query_id``, ``rank`` from 1, the neighbour's id and the exact ``score``; ties go to
+    the smaller id. A query visits further leaves until it has seen ``k`` candidates, or all.
     Queries that the index would not take get no rows, and repeated rows count once.
     """
     usable = materialize(_usable_queries(index, queries, id_col, vector_col))
@@ -94,12 +95,14 @@ def nearest_neighbors(
     n_probes = usable.count() * min(widest, layout.n_rows // layout.shard_rows + 1)
     n_waves = max(1, math.ceil(n_probes / (PROBES_PER_ROW * max(layout.n_rows, layout.shard_rows))))
     wave = F.pmod(F.xxhash64("id"), F.lit(n_waves))
-    found = [stored(_search(index, usable.filter(wave == n), k, leaf_visits)) for n in range(n_waves)]
-    hits = reduce(DataFrame.union, found)
+    waves = (usable.filter(wave == number) for number in range(n_waves))
+    hits = reduce(DataFrame.union, (stored(_search(index, w, k, leaf_visits)) for w in waves))
     return hits.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
-def _usable_queries(index: VectorIndex, queries: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def _usable_queries(
+    index: VectorIndex, queries: DataFrame, id_col: str, vector_col: str
+) -> DataFrame:
     usable = usable_vectors(queries, id_col, vector_col).filter(F.size("vector") == index.dimension)
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
@@ -116,7 +119,8 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, leaf_visits: int) ->
     def scan(shard_probes: pa.Table, shard_rows: pa.Table) -> pa.Table:
         return scan_shard(shard_probes, shard_rows, k)
 
-    hits = asked.groupBy("shard", "lane").cogroup(held.groupBy("shard", "lane")).applyInArrow(scan, HITS)
+    meetings = asked.groupBy("shard", "lane").cogroup(held.groupBy("shard", "lane"))
+    hits = meetings.applyInArrow(scan, HITS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return hits.withColumn("rank", rank).filter(F.col("rank") <= k)
 

@@ -28,7 +28,7 @@ class _Shard:
     def __init__(self, rows: pa.Table, k: int):
         ids, leaves = rows["id"].to_numpy(), rows["leaf"].to_numpy()
         vectors = as_matrix(rows["vector"].combine_chunks())
-        # Copies of a vector tie, so beyond the k + 1 least ids, one perhaps the query, none can win.
+        # Copies of a vector tie, so only the k + 1 least ids, one perhaps the query, can win.
         _, kinds = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)
         distinct, kept = np.unique(np.stack([kinds, ids], axis=1), axis=0, return_index=True)
         kept = kept[_turns(distinct[:, 0]) <= k]
@@ -37,7 +37,7 @@ class _Shard:
         self.rounding = 4e-16 * vectors.shape[1] * np.linalg.norm(self.vectors, axis=1).max()
 
     def best(self, probes: pa.RecordBatch) -> pa.Table:
-        """Shortlist by matrix products, then rank by sums in a fixed order, so that ties are true."""
+        """Shortlist by matrix products, then rank by sums in a fixed order, for true ties."""
         query_ids, queries = probes["query_id"].to_numpy(), as_matrix(probes["query"])
         rough, is_visited = self._rough_scores(queries, probes["leaves"])
         is_visited &= query_ids[:, None] != self.ids

@@ -21,7 +21,8 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-TRICKY = ["<|endoftext|>", "'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "the", "½", "00", "="]
+TRICKY = ["<|endoftext|>", "'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "the", "½", "=="]
+PIECES = st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs", "Cn"])
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,7 @@ def ids_of(encoder, text):
 
 
 @settings(deadline=None, max_examples=500, database=None)
-@given(st.lists(st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join))
+@given(st.lists(PIECES).map("".join))
 def test_any_text_is_encoded_as_by_the_tokenizers_library(encoder, library, text):
     assert ids_of(encoder, text) == library.encode(text, add_special_tokens=False).ids
 
@@ -62,11 +63,11 @@ def test_forgetting_words_changes_nothing(encoder, library, monkeypatch):
 
 def test_overlapping_and_unreachable_merges(tokenizer_file, tmp_path):
     spec = json.loads(tokenizer_file.read_text())
-    merges = [["a", "a"], ["b", "c"], ["a", "b"], ["ab", "c"], ["aa", "a"], ["aa", "aa"], ["bc", "a"]]
+    merges = [merge.split() for merge in ("a a", "b c", "a b", "ab c", "aa a", "aa aa", "bc a")]
     names = [name for name in spec["model"]["vocab"] if len(name) == 1] + list(map("".join, merges))
-    spec["model"] |= {"vocab": {name: n for n, name in enumerate(reversed(names))}, "merges": merges}
+    spec["model"].update(vocab={name: n for n, name in enumerate(names[::-1])}, merges=merges)
     (path := tmp_path / "tiny.json").write_text(json.dumps(spec | {"added_tokens": []}))
-    words = ["".join(letters) for length in range(1, 8) for letters in product("abc", repeat=length)]
+    words = ["".join(letters) for n in range(1, 8) for letters in product("abc", repeat=n)]
     expected = [each.ids for each in Tokenizer.from_file(str(path)).encode_batch(words)]
     assert dict(TrieEncoder(BpeVocabulary.load(path)).encode(words)) == dict(zip(words, expected))
 

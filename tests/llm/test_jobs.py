@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fitloom.llm import jobs
+from fitloom.llm.__main__ import main
 from fitloom.sources.folders import OutputFolder
 from fitloom.sql_statements import sql_for
 from tests import brute_force
@@ -81,19 +82,14 @@ def test_quality_ranks_held_out_documents_and_never_sees_their_labels(spark, sma
     assert collected(jobs.quality_scores(spark, str(tmp_path)), "doc_id").equals(found)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.document_languages,
-        jobs.document_licenses,
-        jobs.document_shards,
-        jobs.embedding_neighbors,
-        jobs.quality_scores,
-        jobs.secret_findings,
-        jobs.url_verdicts,
-        corpus_pipeline.run,
-    ],
-)
+def test_the_command_line_writes_the_result_and_the_shards(spark, tiny, tmp_path):
+    main(["document_shards", "--source", tiny, "--output", str(tmp_path)])
+    shards, result = (pd.read_parquet(tmp_path / name) for name in ("shards", "result"))
+    assert sorted(shards.text) == sorted(table(tiny, "documents").text)
+    assert dict(zip(shards.doc_id, shards.shard)) == dict(zip(result.doc_id, result.shard))
+
+
+@pytest.mark.parametrize("job", [*jobs.CORPUS_JOBS, corpus_pipeline.run])
 def test_empty_tables_give_an_empty_result(spark, tiny, tmp_path, job):
     for name in jobs.CORPUS_TABLES:
         empty = pq.read_schema(f"{tiny}/{name}.parquet").empty_table()

@@ -2,7 +2,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fitloom.llm.language import LanguageSetting, fit_language_model, identify_language, keep_identified
+from fitloom.llm.language import (
+    LanguageSetting,
+    fit_language_model,
+    identify_language,
+    keep_identified,
+)
 from fitloom.llm.language.network import ByteGru
 from fitloom.session import small_frame
 from tests.llm.corpus import (
@@ -79,7 +84,8 @@ def test_odd_rows(spark, model):
 
 def test_only_wanted_and_sure_languages_are_kept(spark, model):
     docs = documents(spark, ["abcdef ghiabc", "жуна лижу", "abcdef " * 9 + "cbafed " * 9])
-    assert [row.doc_id for row in keep_identified(docs, model, ["up", "down"], 0.7).collect()] == [0]
+    kept = keep_identified(docs, model, ["up", "down"], min_score=0.7)
+    assert [row.doc_id for row in kept.collect()] == [0]
 
 
 def test_without_labels_every_language_is_undetermined(spark, training_rows):

@@ -30,13 +30,14 @@ def test_entire_licences_are_known_in_any_style(spark):
         for width in range(30, 80, 3)
     ]
     cases.append(("MIT", f"The MIT License (MIT)\n\n{HOLDERS[0]}\n\n{full_texts()['MIT']}"))
-    found = by_id(scan_licenses(documents(spark, [text for _, text in cases]), known_licenses(spark)))
-    assert [row.license for row in found] == [name for name, _ in cases]
+    names, texts = zip(*cases)
+    found = by_id(scan_licenses(documents(spark, texts), known_licenses(spark)))
+    assert tuple(row.license for row in found) == names
 
 
 def test_notices_count_as_entire_lines_or_paragraphs_and_changed_terms_do_not(spark):
     cases = {
-        "Some prose.\nReleased under the MIT licence\nAll rights reserved.": [ALL_RIGHTS_RESERVED, "MIT"],
+        "Hi\nReleased under the MIT licence\nAll rights reserved.": [ALL_RIGHTS_RESERVED, "MIT"],
         "// SPDX-License-Identifier: Apache-2.0\nint main;": ["Apache-2.0"],
         f"{textwrap.indent(full_texts()['MPL-2.0'], '# ')}#\nimport os": ["MPL-2.0"],
         "It was never released under the MIT License.": [],
@@ -49,7 +50,7 @@ def test_notices_count_as_entire_lines_or_paragraphs_and_changed_terms_do_not(sp
 
 def test_odd_rows_against_a_catalogue_that_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    entries = [("B", "The same row, twice"), ("A", "THE SAME ROW TWICE"), ("Void", "?"), ("Null", None)]
+    entries = [("B", "The same row, twice"), ("A", "THE SAME ROW TWICE"), ("C", "?"), ("D", None)]
     catalogue = small_frame(spark, entries, "license string, text string")
     docs = with_clashing_columns(documents(spark, ODD_TEXTS), "license")
     found = by_id(scan_licenses(docs.union(docs), catalogue))

@@ -56,8 +56,9 @@ def classes_by_all_pairs(texts):
 def test_banded_alignment_equals_the_full_table(first, second, limit):
     short, long = sorted((first, second), key=len)
     distance = edit_distance(long, short)
-    assert alignment.banded_distance(long, short, limit) == (distance if distance <= limit else None)
-    assert alignment.within_distance(np.array(first), np.array(second), limit) == (distance <= limit)
+    is_near = distance <= limit
+    assert alignment.banded_distance(long, short, limit) == (distance if is_near else None)
+    assert alignment.within_distance(np.array(first), np.array(second), limit) == is_near
 
 
 def test_alignment_is_exact_across_strips_and_widening_bands(monkeypatch):
@@ -66,7 +67,7 @@ def test_alignment_is_exact_across_strips_and_widening_bands(monkeypatch):
     writer = Writer(vocabulary=6)
     for edits in (1, 10, 40):
         first = writer.words(200)
-        pair = [np.array([int(w[1:]) for w in words]) for words in (first, writer.edited(first, edits))]
+        pair = np.array(first), np.array(writer.edited(first, edits))
         distance = edit_distance(*pair)
         assert alignment.within_distance(*pair, distance)
         assert distance == 0 or not alignment.within_distance(*pair, distance - 1)
@@ -116,11 +117,12 @@ def test_a_common_passage_alone_is_no_reason_to_be_compared(spark, partitions):
     texts += [(20, 3, texts[3][2]), (21, 21, texts[4][2][:90]), (22, 22, passage)]
     rows = [(n, group, np.array(words, "<u4").tobytes()) for n, group, words in texts]
     frame = small_frame(spark, rows, "id long, class long, words binary").repartition(partitions)
-    assert sorted(row.id for row in texts_with_enough_in_common(frame, METHOD).collect()) == [4, 21, 22]
+    hopeful = texts_with_enough_in_common(frame, METHOD)
+    assert sorted(row.id for row in hopeful.collect()) == [4, 21, 22]
 
 
 def test_a_huge_class_meets_only_its_outsiders(spark):
-    members = spark.range(20_000).selectExpr("0 AS crowd", "id", "if(id < 5, id, 5) AS class", "1 AS weight")
+    members = spark.range(20_000).selectExpr("0 crowd", "id", "least(id, 5) class", "1 weight")
     meetings = groups.exhaustive_groups(members).toArrow().to_pandas()
     assert len(meetings) < 21_000 and meetings.group.value_counts().max() < 2 * groups.BLOCK_WEIGHT
     with_outsider = meetings.group.isin(meetings.group[meetings.id == 3])
@@ -129,13 +131,15 @@ def test_a_huge_class_meets_only_its_outsiders(spark):
 
 def test_components_of_a_path_and_of_a_star_around_a_high_id(spark):
     path = np.random.default_rng(0).permutation(24).tolist()
-    links = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(999, n) for n in range(50, 90)]
+    links = [(max(pair), min(pair)) for pair in zip(path, path[1:])]
+    links += [(999, n) for n in range(50, 90)]
     roots = dict(connected_components(small_frame(spark, links, "high long, low long")).collect())
     assert roots == {**dict.fromkeys(range(1, 24), 0), **dict.fromkeys([*range(51, 90), 999], 50)}
 
 
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
-    docs = documents(spark, [*ODD_TEXTS, "The same, ROW twice!", ODD_TEXTS[-1] + "amen"], first_id=-2)
+    texts = [*ODD_TEXTS, "The same, ROW twice!", ODD_TEXTS[-1] + "amen"]
+    docs = documents(spark, texts, first_id=-2)
     repeated = docs.union(docs.filter("doc_id IN (3, 6)"))
     kept = by_id(drop_near_duplicates(with_clashing_columns(repeated, "class_id", "n_rows")))
     assert [row.doc_id for row in kept] == [-2, 0, 1, 2, 3, 4, 5, 7, 8]

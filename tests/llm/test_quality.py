@@ -2,7 +2,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fitloom.llm.quality import Ftrl, QualitySetting, fit_quality_model, hashed_ngrams, score_quality
+from fitloom.llm.quality import (
+    Ftrl,
+    QualitySetting,
+    fit_quality_model,
+    hashed_ngrams,
+    score_quality,
+)
 from fitloom.session import small_frame
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -39,7 +45,7 @@ def test_a_text_has_the_same_unit_vector_whatever_its_neighbours():
     texts, setting = ["b c c", "", "c d | e", "e"], QualitySetting()
     for text, (features, values) in zip(texts, hashed_ngrams(pa.array(texts), setting).rows()):
         alone = hashed_ngrams(pa.array([text]), setting)
-        assert (features.tolist(), values.tolist()) == (alone.features.tolist(), alone.values.tolist())
+        np.testing.assert_array_equal([features, values], [alone.features, alone.values])
         assert np.linalg.norm(values[:-1]) == pytest.approx(1 if text else 0)
 
 
@@ -49,7 +55,8 @@ def test_word_order_is_learned_from_a_sample_in_shards_however_the_rows_lie(spar
     docs = documents(spark, [" ".join([*writer.words(9), phrases[n % 2]]) for n in range(900)])
     labels = labels_of(spark, [(n, n % 2) for n in range(700)])
     setting = QualitySetting(max_examples=600, shard_examples=200)
-    model, again = (fit_quality_model(rows, labels, setting) for rows in (docs, docs.repartition(3)))
+    model = fit_quality_model(docs, labels, setting)
+    again = fit_quality_model(docs.repartition(3), labels, setting)
     np.testing.assert_array_equal(model.weights, again.weights)
     held_out = score_quality(docs.filter("doc_id >= 700"), model).collect()
     assert [round(row.quality_score) for row in held_out] == [row.doc_id % 2 for row in held_out]

@@ -91,7 +91,8 @@ def test_well_known_shapes_need_their_least_length():
 
 def test_no_syntax_is_lost_on_spark_and_overlapping_finds_share_one_mask(spark):
     texts = [template.format(VALUE) for template in SYNTAXES + FLOWS]
-    rows = by_id(redact_secrets(documents(spark, [*texts, f'é token = "{"ab12c" * 8}" é']), mask="#"))
+    docs = documents(spark, [*texts, f'é token = "{"ab12c" * 8}" é'])
+    rows = by_id(redact_secrets(docs, mask="#"))
     assert [row.text for row in rows] == [*(text.replace(VALUE, "#") for text in texts), 'é #" é']
 
 

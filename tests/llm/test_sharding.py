@@ -45,7 +45,8 @@ def test_rows_are_placed_evenly_by_the_table_without_a_shuffle(spark, capsys):
 
 
 def test_written_shards_hold_every_odd_row(spark, tmp_path):
-    docs, table = with_clashing_columns(documents(spark, ODD_TEXTS), "shard"), ShardTable.fill([3, 5], 7)
+    docs = with_clashing_columns(documents(spark, ODD_TEXTS), "shard")
+    table = ShardTable.fill([3, 5], 7)
     rows = by_id(write_shards(docs, table, str(tmp_path / "shards"), key_col="text"))
     assert [row.text for row in rows] == ODD_TEXTS and rows[7].slot == rows[8].slot
     assert {path.name for path in tmp_path.glob("shards/shard=*")} == {"shard=3", "shard=5"}

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm.jobs import URL_RULES
-from fitloom.llm.urls import BoostingSetting, Rule, apply_rules, fit_url_model, judge_urls, label_by_lists
+from fitloom.llm.urls import (
+    BoostingSetting,
+    Rule,
+    apply_rules,
+    fit_url_model,
+    judge_urls,
+    label_by_lists,
+)
 from fitloom.llm.urls.boosting import Split, fit_ensemble
 from fitloom.llm.urls.model import lexical_features
 from fitloom.llm.urls.rules import host_of, path_of
@@ -80,7 +87,8 @@ def test_held_out_urls_are_judged_by_their_spelling(spark):
 
 def test_odd_rows_all_get_a_verdict_and_rules_overrule_the_trees(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    urls = [*RULED, "http://best-casino.example.com/", "http://roads.example.com/" + "é1/" * 100_000]
+    very_long = "http://roads.example.com/" + "é1/" * 100_000
+    urls = [*RULED, "http://best-casino.example.com/", very_long]
     rows = with_clashing_columns(pages(spark, urls), "verdict", "host", "_url", "_features")
     labels = label_by_lists(rows, URL_RULES)
     assert [row.blocked for row in labels.collect()][-2:] == [True, False]

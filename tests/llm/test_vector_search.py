@@ -23,12 +23,14 @@ def best_by_brute_force(vectors, query):
 def test_calibrated_search_reaches_its_recall(spark, n_clusters, most_visited):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(n_clusters, 24)) * 3 * (n_clusters > 1)
-    vectors = (rng.choice(centres, 4000) + rng.normal(size=(4000, 24))) * rng.lognormal(0, 0.3, (4000, 1))
+    vectors = rng.choice(centres, 4000) + rng.normal(size=(4000, 24))
+    vectors *= rng.lognormal(0, 0.3, (4000, 1))
     rows = frame(spark, enumerate(vectors.tolist()))
     index, queries = build_index(rows, shard_rows=1000), rows.filter("vec_id % 20 = 0")
     visits, _ = calibrate(index, queries, K, max_queries=50)
     found = nearest_neighbors(index, queries, K, visits).collect()
-    true = {(q, row, score) for q in range(0, 4000, 20) for _, _, row, score in best_by_brute_force(vectors, q)}
+    best = (hit for query in range(0, 4000, 20) for hit in best_by_brute_force(vectors, query))
+    true = {(query, row, score) for query, _, row, score in best}
     assert len(found) == len(true) and index.layout.n_rows == 4000
     assert len(true & {(row.query_id, row.vec_id, row.score) for row in found}) >= 0.9 * len(true)
     assert visits < most_visited * len(index.tree.leaves())
@@ -49,8 +51,9 @@ def test_visiting_every_leaf_is_exact_with_ties_a_hot_vector_and_several_waves(s
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0] * 3]
-    usable = [(-20, [1.0, 0.0]), (-20, [1.0, 0.0]), (-2, [-3.0, 1.0]), (-2, [-3.0, 1.0]), (-1, [2.0, 5.0])]
-    rows = with_clashing_columns(frame(spark, [*enumerate(odd), *usable, (None, [1.0, 1.0])]), "rank")
+    usable = [(-20, [1.0, 0.0]), (-2, [-3.0, 1.0])] * 2 + [(-1, [2.0, 5.0])]
+    rows = frame(spark, [*enumerate(odd), *usable, (None, [1.0, 1.0])])
+    rows = with_clashing_columns(rows, "rank")
     index = build_index(rows, TreeSetting(leaf_size=1))
     found = nearest_neighbors(index, rows.filter("vec_id % 5 = 0"), K, leaf_visits=1)
     assert sorted(found.collect()) == [(-20, 1, -1, 2.0), (-20, 2, -2, -3.0)]
