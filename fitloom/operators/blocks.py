@@ -60,7 +60,7 @@ Fit = Generator[Pass, Any, T]
 
 
 class Sharding(NamedTuple):
-    """Rows are dealt into random shards of about ``rows``, and a pass takes ``per_round`` of them."""
+    """Random shards of about ``rows`` rows each, of which one pass takes up to ``per_round``."""
 
     rows: int = 4_096
     per_round: int = 1_024

@@ -96,7 +96,8 @@ class Levels:
             self.sizes = {name: ranks.n_rows for name, ranks in self._ranks.items()}
         else:
             levels = self._listed.levels
-            rows = [[{name: v}.get(each) for each in columns] for name in columns for v in levels[name]]
+            cells = ({name: level} for name in columns for level in levels[name])
+            rows = [[cell.get(name) for name in columns] for cell in cells]
             schema = df.select(*map(quoted, columns)).schema.toNullable()
             self.table = small_frame(df.sparkSession, rows, schema)
             self.sizes = {name: len(levels[name]) for name in columns}

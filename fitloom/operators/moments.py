@@ -43,7 +43,8 @@ def moments_by_class(
     With ``diagonal`` they take memory in step with the length of the vectors, not its square.
     """
     rows = df.select(as_column(vector).alias("x"), as_column(label).cast("int").alias("label"))
-    found = aggregate_once(rows, Pass(partial(_moments_per_class, diagonal), _merge_per_class)) or {}
+    step = Pass(partial(_moments_per_class, diagonal), _merge_per_class)
+    found = aggregate_once(rows, step) or {}
     return {label: Moments(*summary) for label, summary in found.items()}
 
 

@@ -316,7 +316,7 @@ def _teach_stack(lessons: Sequence[_Lesson], block: Block) -> list[tuple]:
 def _descend(
     runs: Sequence[Progress], state: np.ndarray, done: int, examples: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:
-    """Update ``state`` batch by batch, after ``done`` batches of this block; return the summed loss.
+    """Update ``state`` batch by batch, after ``done`` earlier batches; return the summed loss.
 
     For several runs, every array has a leading axis with one entry per run.
     """

@@ -67,7 +67,7 @@ class SpikeModel:
         return scored.withColumn("predicted", (F.col("score") > 0).cast("int"))
 
     def score_feeds(self, logs: DataFrame, messages: DataFrame, reports: DataFrame) -> DataFrame:
-        """Assemble readings from raw feeds and score them; random controls take their train mean."""
+        """Score the readings assembled from raw feeds; random controls take their train mean."""
         means = zip(self.scaling.columns, self.scaling.means)
         neutral = {name: F.lit(mean) for name, mean in means if name in RANDOM_CONTROLS}
         return self.score(assemble_readings(logs, messages, reports).withColumns(neutral))

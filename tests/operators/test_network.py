@@ -92,7 +92,7 @@ def test_xor_is_learned_across_blocks_while_a_diverging_run_stands_aside(xor):
     assert plain > 0.93 and adam > 0.93 and diverged is None
 
 
-def test_resumed_training_equals_unbroken_training_on_any_cluster(spark, xor, tmp_path, monkeypatch):
+def test_training_resumed_on_any_cluster_equals_unbroken_one(spark, xor, tmp_path, monkeypatch):
     monkeypatch.setattr(blocks, "task_slots", lambda _: 2)
     setting, folder = replace(XOR, optimizer="adam", epochs=4), OutputFolder(spark, str(tmp_path))
     short, full = fit_networks(xor, "id", "x", 2, "y", [replace(setting, epochs=3), setting])

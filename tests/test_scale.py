@@ -203,7 +203,8 @@ def test_twelve_thousand_categories_are_all_encoded(spark, tiny, tmp_path):
     for row in rows:
         row["backers"] *= row["campaign_id"] % 20 == 19
     for name, kept, table in (("s", rows[:-1], campaigns), ("_updates", rows[-3:], updates)):
-        pq.write_table(pa.Table.from_pylist(kept, table.schema), tmp_path / f"campaign{name}.parquet")
+        path = tmp_path / f"campaign{name}.parquet"
+        pq.write_table(pa.Table.from_pylist(kept, table.schema), path)
     source, first_one = str(tmp_path), "array_position(indicators, 1)"
 
     assert JOBS["campaign_sample"](spark, source).count() == 600

@@ -90,14 +90,15 @@ def test_an_oversized_result_is_an_error_rather_than_cut_short(spark):
 
 def test_deliveries_are_read_by_each_file_s_own_header(spark, tmp_path):
     files = {
-        "a [1].csv": "reading_id,site_id,home_id,date,lights,Lights\n1,1,1,2021-03-14 02:30:00,5,9\n",
+        "a [1].csv": "reading_id,site_id,home_id,date,lights,Lights\n1,1,1,2021-03-14 02:30,5,9",
         "b.csv": 't1,"lights",Date,home_id,site_id,reading_id,note\n,0.1,,2,2,9007199254740993,x\n',
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
     assert dict(scan_by_header(spark, str(tmp_path)).dtypes)["lights"] == "double"
     loaded = read_energy_deliveries(spark, {7: str(tmp_path)})
-    assert sorted(loaded.select("reading_id", "delivery", "date_time", "lights", "t1").collect()) == [
+    rows = loaded.select("reading_id", "delivery", "date_time", "lights", "t1").collect()
+    assert sorted(rows) == [
         (1, 7, datetime(2021, 3, 14, 2, 30), 5.0, None),
         (9007199254740993, 7, None, 0.1, None),
     ]
