@@ -6,7 +6,7 @@ import re
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import batched, chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from fitloom.llm.frames import column
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 _CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\p{White_Space}"}
 _BASIC_PLANE = 0x10000
+_SURE_BOUNDARY = re.compile(r"(?<=\S)[ \n]")
 
 # The more words meet in one chunk, the more prefixes they share.
 _CHUNK_BYTES = 4 * 2**20
@@ -97,7 +98,8 @@ class Encoder:
         if self.numbers is None or memory > _MEMORY_BYTES:
             self._forget()
         number = self.numbers.__getitem__
-        words = [np.fromiter(map(number, self._split(text)), np.int32) for text in texts]
+        split = (chain.from_iterable(self._split(text)) for text in texts)
+        words = [np.fromiter(map(number, each), np.int32) for each in split]
 
         new = dict.fromkeys(islice(self.numbers, len(self.encodings), None))
         new.update((word, _pack(ids)) for word, ids in self.trie.encode(list(new)))
@@ -109,15 +111,17 @@ class Encoder:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
         return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
 
-    def _split(self, text: str) -> list[str]:
+    def _split(self, text: str) -> Iterator[list[str]]:
+        """The words of a text, in portions, so that a huge one is never held as words in full."""
         # The standard library's engine is twice as fast, if the text keeps to the basic plane.
         is_basic = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
         find_words = (self.basic_words if is_basic else self.any_words).findall
-        first, *rest = self.special_pattern.split(text)
-        words = find_words(first)
-        for special, plain in zip(rest[::2], rest[1::2]):
-            words += [special, *find_words(plain)]
-        return words
+        for plain, *special in batched(self.special_pattern.split(text), 2):
+            start = 0
+            while cut := _SURE_BOUNDARY.search(plain, start + _CHUNK_BYTES):
+                yield find_words(plain, start, cut.start())
+                start = cut.start()
+            yield find_words(plain, start) + special
 
     def _forget(self) -> None:
         """Start afresh. Looking up a word numbers it, and ``encodings`` goes by these numbers."""

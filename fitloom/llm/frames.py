@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.sql_text import quoted
 from fitloom.operators.joins import Lookup, unused_name
+from fitloom.session import task_slots
 from fitloom.sources.folders import open_output
 
 _TICKETS = 2**52
@@ -47,6 +48,14 @@ def stored(df: DataFrame) -> DataFrame:
     return open_output(df.sparkSession, None).write("rows", df)
 
 
+def on_all_slots(df: DataFrame, id_col: str) -> DataFrame:
+    """Deal a scan whose rows lie in only a few splits over all task slots, before costly work."""
+    slots = task_slots(df.sparkSession)
+    splits = df.select(F.spark_partition_id().alias("split"))
+    (n_splits,) = splits.agg(F.approx_count_distinct("split")).first()
+    return df if 2 * n_splits > slots else df.repartition(slots, column(id_col))
+
+
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """Leave out the documents listed in ``ids``; few enough ids spare the texts a shuffle."""
     kept = Lookup(ids.select(column(id_col)), [id_col]).join(docs, "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.bpe import BpeVocabulary, encode_texts
 from fitloom.llm.decontamination import find_contamination
+from fitloom.llm.frames import on_all_slots
 from fitloom.llm.language import fit_language_model, identify_language
 from fitloom.llm.licenses import known_licenses, scan_licenses
 from fitloom.llm.near_duplicates import duplicate_classes
@@ -19,7 +20,6 @@ from fitloom.llm.sharding import ShardTable, write_shards
 from fitloom.llm.urls import Rule, fit_url_model, judge_urls, label_by_lists
 from fitloom.llm.vector_search import build_index, calibrate, nearest_neighbors
 from fitloom.operators.cleaning import require_columns
-from fitloom.session import spread
 from fitloom.sources.folders import Output, open_output
 from fitloom.sources.tables import table_file
 
@@ -173,7 +173,8 @@ CORPUS_JOBS = (
 
 
 def _texts(spark: SparkSession, source: str) -> DataFrame:
-    return spread(read_corpus_table(spark, source, "documents").select("doc_id", "text"), "doc_id")
+    docs = read_corpus_table(spark, source, "documents")
+    return on_all_slots(docs.select("doc_id", "text"), "doc_id")
 
 
 def _fold(n_folds: int) -> Column:

@@ -47,9 +47,9 @@ SPELLINGS = {
 # Words that follow "copyright" in the terms themselves, which a wrapped line may begin with.
 _TERMS = "notice|holder|owner|law|licen|interest|statement|protection|and\\b|or\\b"
 _COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n©(]*+"
+    r"(?md)^[^\p{L}\p{N}\n©(]*+"
     rf"(?:copyright[\h:]*+(?!{_TERMS})[\p{{L}}\p{{N}}©(<\[{{]|©|\(c\)\h*+\d).*+"
-    r"(?:[^\p{L}\p{N}]*+all rights reserved)?"
+    r"(?:[^\p{L}\p{N}]{0,40}+all rights reserved)?"
 )
 
 
@@ -94,7 +94,7 @@ def scan_licenses(
 
 def _canonical(texts: DataFrame) -> DataFrame:
     """Bring the column ``text`` into canonical form, except that line breaks stay."""
-    text = _replace(F.lower("text"), "\r\n", "\n")
+    text = _replace(_replace(F.lower("text"), "\r\n", "\n"), "\r", "\n")
     text = _replace(F.regexp_replace(text, _COPYRIGHT_LINE, ""), "&", " and ")
     # From here on a space stands before every word.
     text = F.concat(F.lit(" "), _replace(text, "\n", "\n "))

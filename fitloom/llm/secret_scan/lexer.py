@@ -54,7 +54,7 @@ _TERM = re.compile(
                    | '(?P<single>(?:[^'\\\n]|\\.)*+)'
                    | `(?P<template>[^`\n]*+)` )
     | (?:\$\{|\$|\*)(?P<reference>[A-Za-z_][\w.]*+)\}?
-    | (?P<bare>[^\s"'`,;&<>()\[\]{}]++)(?![(\[])
+    | (?P<bare>[^\s"'`,;&<>()\[\]{}]++)(?P<call>[(\[])?
     )""",
     re.VERBOSE,
 )
@@ -90,6 +90,9 @@ def _value(text: str, position: int) -> tuple[list[Term], int]:
     terms, following = [], position
     while token := _TERM.match(text, following):
         kind, position = token.lastgroup, token.end()
+        if kind == "call":
+            # The name of the function is read again, since the call may itself set a value.
+            return terms, max(following, *(text.rfind(sign, following, position) for sign in "=:"))
         if kind in ("reference", "bare"):
             terms.append(Term(kind, *token.span(kind)))
         else:

@@ -55,9 +55,10 @@ def test_any_text_is_encoded_as_by_the_tokenizers_library(encoder, library, text
     assert ids_of(encoder, text) == library.encode(text, add_special_tokens=False).ids
 
 
-def test_forgetting_words_changes_nothing(encoder, library, monkeypatch):
+def test_forgetting_words_and_reading_in_portions_change_nothing(encoder, library, monkeypatch):
     monkeypatch.setattr(codec, "_MEMORY_BYTES", 0)
-    for text in ("one two<|endoftext|>three", "three two one"):
+    monkeypatch.setattr(codec, "_CHUNK_BYTES", 1)
+    for text in ("one two<|endoftext|>three", "".join(map("".join, product(TRICKY, repeat=3)))):
         assert ids_of(encoder, text) == library.encode(text).ids
 
 

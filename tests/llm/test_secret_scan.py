@@ -83,6 +83,10 @@ def test_doubling_a_value_thousands_of_times_stays_cheap():
     assert found_in(f'a = "{VALUE}"\n' + "a = a + a\n" * 5000 + "pwd = a", "literal") == [VALUE]
 
 
+def test_an_endless_chain_of_assignments_is_read_once():
+    assert found_in("a=" * 200_000 + f"define('PWD', '{VALUE}')", "literal") == [VALUE]
+
+
 def test_well_known_shapes_need_their_least_length():
     long = ["Api_Key' : 'abcd1234", "AKIA" + "B" * 12, "c" * 32]
     short = ["token=abcd123", "AKIA" + "B" * 11, "c" * 31, "toKen=abcd1234".replace("K", "\u212a")]
