@@ -44,10 +44,11 @@ def test_a_lookup_too_large_to_broadcast_joins_the_same_rows(spark, monkeypatch,
     assert Counter(joined.collect()) == Counter(rows.join(table, "key", how).collect())
 
 
-def test_salting_spreads_a_hot_key_over_tasks(spark, monkeypatch):
+def test_salting_spreads_a_hot_key_over_tasks(spark, monkeypatch, request):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
     monkeypatch.setattr(joins, "_ROWS_PER_SALT", 50)
     lookup = joins.Lookup(spark.range(10).toDF("key"), ["key"], broadcast_bytes=0)
-    lookup.table = lookup.table.hint("merge")
     joined = lookup.join(spark.range(0, 3000, 1, 1).selectExpr("id % 1 AS key", "id"), id_col="id")
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 1000
 
