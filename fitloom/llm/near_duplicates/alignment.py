@@ -8,7 +8,6 @@ import numpy as np
 
 from fitloom.llm.near_duplicates.sketch import OrderMinHash, label_occurrences
 
-_FIRST_BAND = 512
 _STRIP_COLUMNS = 1024
 
 
@@ -22,10 +21,11 @@ def merge_classes(
     """
     classes = np.array(classes)
     lengths = np.array([len(shingles) for shingles in texts])
-    needed, starts = method.matches_needed(lengths), lengths.cumsum() - lengths
+    starts = lengths.cumsum() - lengths
     labelled = np.concatenate([label_occurrences(shingles) for shingles in texts])
     _, codes, holders = np.unique(labelled, return_inverse=True, return_counts=True)
-    is_open = np.add.reduceat(holders[codes] > 1, starts, dtype=np.int64) >= needed
+    n_shared = np.add.reduceat(holders[codes] > 1, starts, dtype=np.int64)
+    is_open = n_shared >= method.matches_needed(lengths)
 
     for one in np.flatnonzero(is_open):
         is_open[one] = False
@@ -34,65 +34,49 @@ def merge_classes(
         is_held = np.zeros(len(holders), bool)
         is_held[codes[starts[one] : starts[one] + lengths[one]]] = True
         common = np.add.reduceat(is_held[codes], starts, dtype=np.int64)
-        least = np.maximum(needed, needed[one])
-        limits = np.maximum(lengths, lengths[one]) - least
-        for other in np.flatnonzero(is_open & (common >= least)):
+        needed = method.matches_needed(lengths, lengths[one])
+        for other in np.flatnonzero(is_open & (common >= needed)):
             low, high = sorted((classes[one], classes[other]))
-            if low != high and within_distance(texts[one], texts[other], int(limits[other])):
+            if low != high and aligns(texts[one], texts[other], needed[other], common[other]):
                 classes[classes == high] = low
     return classes
 
 
-def within_distance(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
-    """Tell whether at most ``limit`` edits turn one sequence into the other.
+def aligns(first: np.ndarray, second: np.ndarray, needed: int, common: int) -> bool:
+    """Tell whether ``needed`` of the ``common`` symbols of two sequences can be matched in order.
 
-    The band starts narrow and widens up to the limit, so close copies of a long text are cheap.
+    Nearly always all of them can, so the narrow band that this would take is tried first.
     """
-    short, long = sorted((first, second), key=len)
-    for _ in range(2):
-        equal = np.append(short != long[: len(short)], True).argmax()
-        short, long = short[equal:][::-1], long[equal:][::-1]
-    short, long, band = short.tolist(), long.tolist(), _FIRST_BAND
-    while band < limit:
-        if banded_distance(long, short, band) is not None:
-            return True
-        band *= 4
-    return banded_distance(long, short, limit) is not None
-
-
-def banded_distance(long: list[int], short: list[int], limit: int) -> int | None:
-    """The edit distance, or None if it exceeds ``limit``.
-
-    Only the diagonals that such an alignment can touch are computed. A column of that band is held
-    as two integers, whose bits tell where the distance rises and falls from row to row (Myers 1999;
-    Hyyrö 2003).
+    rows, columns = first.tolist(), second.tolist()
+    bands = dict.fromkeys([int(common), int(needed)])
+    return any(banded_matches(rows, columns, sought) >= needed for sought in bands)
+
+
+def banded_matches(rows: list, columns: list, sought: int) -> int:
+    """The most matches of any alignment, if they reach ``sought``; otherwise some smaller number.
+
+    Only the diagonals that an alignment with so many matches can touch are computed. One integer
+    holds a column of that band, with a 0 bit at each row where the count of matches rises
+    (Crochemore et al. 2001).
     """
-    distance = len(long) - len(short)
-    if distance > limit:
-        return None
-    slack = (limit - distance) // 2
-    width = distance + 2 * slack + 1
-    band, last_diagonal = (1 << width) - 1, 1 << (slack + distance)
-    falls = (1 << slack) - 1
-    rises = band ^ falls
-    for matches in _match_masks(long, short, slack, width):
-        is_free = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
-        if not is_free & last_diagonal:
-            distance += 1
-            if distance > limit:
-                return None
-        grows, shrinks = falls | (band ^ (is_free | rises)), is_free & rises
-        is_free >>= 1
-        rises, falls = shrinks | (band ^ (is_free | grows)), is_free & grows
-    return distance
-
-
-def _match_masks(long: list[int], short: list[int], slack: int, width: int) -> Iterator[int]:
-    """For each symbol of ``short``, the rows of its column of the band where ``long`` has it."""
-    for first in range(0, len(short), _STRIP_COLUMNS):
-        symbols, top = short[first : first + _STRIP_COLUMNS], first - slack
+    above = len(columns) - sought
+    width = above + len(rows) - sought + 1
+    band, newest = (1 << width) - 1, 1 << (width - 1)
+    flat, left_behind = band, 0
+    for matches in _match_masks(rows, columns, above, width):
+        taken = flat & matches
+        flat = ((flat + taken) | (flat ^ taken)) & band
+        left_behind += not flat & 1
+        flat = flat >> 1 | newest
+    return left_behind + width - flat.bit_count()
+
+
+def _match_masks(rows: list, columns: list, above: int, width: int) -> Iterator[int]:
+    """For each column, as bits from the top of the band, the rows that hold its symbol."""
+    for first in range(0, len(columns), _STRIP_COLUMNS):
+        symbols, top = columns[first : first + _STRIP_COLUMNS], first - above
         masks = dict.fromkeys(symbols, 0)
-        for bit, symbol in enumerate(long[max(top, 0) : top + width + len(symbols)], max(-top, 0)):
+        for bit, symbol in enumerate(rows[max(top, 0) : top + width + len(symbols)], max(-top, 0)):
             if symbol in masks:
                 masks[symbol] |= 1 << bit
         for shift, symbol in enumerate(symbols):

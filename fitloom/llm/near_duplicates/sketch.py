@@ -24,23 +24,28 @@ _MATRIX_CELLS = 2**21
 class OrderMinHash:
     """Two texts are near duplicates if their sequences of shingles are ``similarity`` alike.
 
-    That is one minus their edit distance over the longer length. At 0.8, a sketch of three agrees
-    with a chance of about 0.3 or more, so 32 sketches miss one such pair in 70,000.
+    That is the share of matches among the matches, insertions and deletions of their best
+    alignment. It equals the Jaccard similarity where nothing was moved, and is lower otherwise.
+    At 0.8, a sketch of four agrees with a chance of about 0.4, so 24 miss one such pair in 200,000.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    sketch_shingles: int = 3
-    n_sketches: int = 32
+    sketch_shingles: int = 4
+    n_sketches: int = 24
     seed: int = 0
 
     def shingles(self, words: np.ndarray) -> np.ndarray:
         """The hashed shingles in order; all the words of a shorter text make one."""
         return hash_ngrams(words.astype(np.uint64), min(self.shingle_words, max(len(words), 1)))
 
-    def matches_needed(self, lengths: np.ndarray) -> np.ndarray:
-        """How many shingles an alignment has to match, at least, in texts of these lengths."""
-        return np.ceil(lengths * self.similarity - 1e-9).astype(np.int64)
+    def matches_needed(self, lengths: np.ndarray, other_length: int | None = None) -> np.ndarray:
+        """How many shingles texts of these lengths must match with another text, or with any."""
+        if other_length is None:
+            least = lengths * self.similarity
+        else:
+            least = (lengths + other_length) * self.similarity / (1 + self.similarity)
+        return np.ceil(least - 1e-9).astype(np.int64)
 
     def sketches(self, texts: list[np.ndarray]) -> Iterator[np.ndarray]:
         """From each text's shingles, its sketches as hashes; none if it has no shingles."""

@@ -30,12 +30,12 @@ from tests.llm.corpus import (
 METHOD = OrderMinHash()
 
 
-def edit_distance(first, second):
-    row = list(range(len(second) + 1))
-    for i, mine in enumerate(first, 1):
-        above, row = row, [i]
+def matches_by_full_table(first, second):
+    row = [0] * (len(second) + 1)
+    for mine in first:
+        above, row = row, [0]
         for j, theirs in enumerate(second):
-            row.append(min(row[j] + 1, above[j + 1] + 1, above[j] + (mine != theirs)))
+            row.append(above[j] + 1 if mine == theirs else max(row[j], above[j + 1]))
     return row[-1]
 
 
@@ -43,39 +43,40 @@ def classes_by_all_pairs(texts):
     shingles = [[tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))] for w in texts]
     bags, classes = list(map(Counter, shingles)), list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        longer = max(len(shingles[a]), len(shingles[b]))
-        if classes[a] != classes[b] and 2 * (bags[a] & bags[b]).total() > longer:
-            if 5 * edit_distance(shingles[a], shingles[b]) <= longer:
+        total = len(shingles[a]) + len(shingles[b])
+        if classes[a] != classes[b] and (bags[a] & bags[b]).total() > 0.43 * total:
+            matches = matches_by_full_table(shingles[a], shingles[b])
+            if 5 * matches >= 4 * (total - matches):
                 low, high = sorted((classes[a], classes[b]))
                 classes = [low if each == high else each for each in classes]
     return classes
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.integers(0, 3)), st.lists(st.integers(0, 3)), st.integers(0, 12))
-def test_banded_alignment_equals_the_full_table(first, second, limit):
-    short, long = sorted((first, second), key=len)
-    distance = edit_distance(long, short)
-    is_near = distance <= limit
-    assert alignment.banded_distance(long, short, limit) == (distance if is_near else None)
-    assert alignment.within_distance(np.array(first), np.array(second), limit) == is_near
+@given(st.lists(st.integers(0, 3)), st.lists(st.integers(0, 3)))
+def test_banded_alignment_equals_the_full_table(first, second):
+    matches = matches_by_full_table(first, second)
+    for sought in range(min(len(first), len(second)) + 1):
+        found = alignment.banded_matches(first, second, sought)
+        assert found == matches if sought <= matches else found <= matches
 
 
-def test_alignment_is_exact_across_strips_and_widening_bands(monkeypatch):
+def test_alignment_is_exact_across_strips_and_where_the_narrow_band_fails(monkeypatch):
     monkeypatch.setattr(alignment, "_STRIP_COLUMNS", 16)
-    monkeypatch.setattr(alignment, "_FIRST_BAND", 2)
     writer = Writer(vocabulary=6)
-    for edits in (1, 10, 40):
-        first = writer.words(200)
-        pair = np.array(first), np.array(writer.edited(first, edits))
-        distance = edit_distance(*pair)
-        assert alignment.within_distance(*pair, distance)
-        assert distance == 0 or not alignment.within_distance(*pair, distance - 1)
+    first = writer.words(200)
+    for second in (writer.edited(first, 3), writer.edited(first, 40), first[20:] + first[:20]):
+        pair, matches = (np.array(first), np.array(second)), matches_by_full_table(first, second)
+        common = (Counter(first) & Counter(second)).total()
+        assert alignment.aligns(*pair, matches, common)
+        assert matches == common or not alignment.aligns(*pair, matches + 1, common)
 
 
 def test_sketches_see_order_and_repetition_where_sets_of_shingles_would_not():
+    of_three = OrderMinHash(sketch_shingles=3, n_sketches=2000)
+
     def agreement(first, second):
-        return np.mean(np.equal(*OrderMinHash(n_sketches=2000).sketches([first, second])))
+        return np.mean(np.equal(*of_three.sketches([first, second])))
 
     shingles = np.random.default_rng(0).integers(2**63, size=600).astype(np.uint64)
     assert agreement(shingles, shingles) == 1
@@ -98,7 +99,7 @@ def test_classes_equal_those_from_aligning_all_pairs(spark, monkeypatch, crowd_w
         monkeypatch.setattr(groups, "BLOCK_WEIGHT", 8)
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     writer = Writer()
-    original, passage, chain = writer.words(80), writer.words(60), [writer.words(60)]
+    original, passage, chain = writer.words(130), writer.words(90), [writer.words(100)]
     for _ in range(12):
         chain.append(writer.edited(chain[-1], 2))
     family = [writer.edited(original, edits % 6) for edits in range(150)]
