@@ -13,6 +13,7 @@ from tests.awkward import write_awkward_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows any dependence on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
