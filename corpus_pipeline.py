@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.bpe import encode_texts
 from fitloom.llm.decontamination import drop_contaminated
-from fitloom.llm.frames import text_of
+from fitloom.llm.frames import on_all_slots, text_of
 from fitloom.llm.jobs import load_vocabulary, read_corpus_table
 from fitloom.llm.language import fit_language_model, keep_identified
 from fitloom.llm.near_duplicates import drop_near_duplicates
@@ -66,7 +66,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: Output = None) -> DataFrame:
     """Take the documents of ``sf_dir`` through all stages, and return a scan of the last."""
     folder = open_output(spark, output)
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = on_all_slots(read_corpus_table(spark, sf_dir, "documents"), "doc_id")
     for name, stage in STAGES:
         if folder.claim(name):
             docs = folder.write(name, stage(spark, docs, sf_dir))
