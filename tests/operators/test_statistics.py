@@ -8,7 +8,7 @@ import pytest
 
 from fitloom.operators import cluster_scores, correlation, metrics
 from fitloom.operators.selection import select_k_best
-from fitloom.session import small_frame
+from fitloom.session import TooManyRows, small_frame
 from tests import brute_force
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -79,8 +79,10 @@ def test_anova_ranks_perfect_features_first_and_constants_last(spark):
 def test_davies_bouldin_for_separate_concentric_and_single_clusters(spark):
     rows = [([0.0], 0, 0, 0), ([2.0], 0, 1, 0), ([10.0], 1, 1, 0), ([12.0], 1, 0, None)]
     df = small_frame(spark, rows, "x array<double>, apart int, concentric int, single int")
-    assert cluster_scores.cluster_quality(df, "x", 1, df.columns[1:]) == {
+    assert cluster_scores.cluster_quality(df, "x", 1, df.columns[1:], max_clusters=2) == {
         "apart": ([2, 2], 0, pytest.approx(0.2)),
         "concentric": ([2, 2], 0, 0),
         "single": ([3], None, None),
     }
+    with pytest.raises(TooManyRows):
+        cluster_scores.cluster_quality(df, "x", 1, df.columns[1:], max_clusters=1)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from fitloom.jobs import all_jobs
 from fitloom.operators import joins
-from fitloom.operators.blocks import BLOCK_BYTES, Pass, map_vectors, shuffled_blocks, to_numpy
+from fitloom.operators.blocks import BLOCK_BYTES, Pass, map_vectors, shuffled_blocks
 from fitloom.operators.kmeans import fit_kmeans, kmeans_elbow
 from fitloom.operators.mixture import fit_mixture
 from fitloom.operators.neighbors import cells
