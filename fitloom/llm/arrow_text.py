@@ -18,6 +18,8 @@ from fitloom.llm.frames import text_of, with_fields
 
 CHUNK_BYTES = 2**20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 # Takes the chunks of one task and yields, for each, one sequence of values per result column.
 Kernel = Callable[[Iterator[pa.Array]], Iterable[Sequence]]
 
@@ -30,8 +32,11 @@ def with_kernel_columns(
 ) -> DataFrame:
     """Append the columns that ``kernel`` computes from whole texts, null being the empty text.
 
-    Only the text goes to Python, and no row is shuffled.
+    Only the text goes to Python, and no row is shuffled. Unless the session bounds Arrow batches in
+    bytes itself, this sets a bound of 4 MB, as an executor holds several copies of each batch.
     """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

@@ -6,10 +6,11 @@ import re
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched, chain, count, islice
+from itertools import batched, chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,10 @@ _BASIC_PLANE = 0x10000
 _SURE_BOUNDARY = re.compile(r"(?<=\S)[ \n]")
 
 # The more words meet in one chunk, the more prefixes they share.
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 2 * 2**20
 # A worker forgets the words it has encoded once they and their ids take about so many bytes.
-_MEMORY_BYTES = 96 * 2**20
-_ENTRY_BYTES = 130
+_MEMORY_BYTES = 40 * 2**20
+_KNOWN_WORDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 
 
 def encode_texts(
@@ -89,28 +90,31 @@ class Encoder:
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.any_words = regex.compile(_WORDS.format(**_CLASSES))
         self.basic_words = re.compile(_WORDS.format(**{k: _listed(v) for k, v in _CLASSES.items()}))
-        self.numbers: dict[str, int] | None = None
-        self.encodings = pa.array([], pa.large_binary())
+        self.known = _table_of(self.special)
 
     def encode(self, texts: list[str]) -> pa.Array:
         """The packed ids of each text."""
-        memory = _ENTRY_BYTES * len(self.encodings) + self.encodings.nbytes
-        if self.numbers is None or memory > _MEMORY_BYTES:
-            self._forget()
-        number = self.numbers.__getitem__
+        numbers = defaultdict(count().__next__)
         split = (chain.from_iterable(self._split(text)) for text in texts)
-        words = [np.fromiter(map(number, each), np.int32) for each in split]
+        words = [np.fromiter(map(numbers.__getitem__, each), np.int32) for each in split]
+        encodings = self._encodings(pa.array(list(numbers), pa.large_string()))
 
-        new = dict.fromkeys(islice(self.numbers, len(self.encodings), None))
-        new.update((word, _pack(ids)) for word, ids in self.trie.encode(list(new)))
-        added = pa.array(new.values(), pa.large_binary())
-        self.encodings = pa.concat_arrays([self.encodings, added])
-
-        data, word_starts = utf8_bytes(self.encodings.take(np.concatenate(words)))
+        data, word_starts = utf8_bytes(encodings.take(np.concatenate(words)))
         offsets = word_starts[np.cumsum([0, *map(len, words)])]
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
         return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
 
+    def _encodings(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each word. Arrow holds known words in a third of a dict's space."""
+        if self.known.nbytes > _MEMORY_BYTES:
+            self.known = _table_of(self.special)
+        recalled = self.known.filter(pc.is_in(self.known["word"], distinct))
+        unknown = distinct.filter(pc.invert(pc.is_in(distinct, recalled["word"])))
+        new = _table_of({word: _pack(ids) for word, ids in self.trie.encode(unknown.to_pylist())})
+        self.known = pa.concat_tables([self.known, new])
+        both = pa.concat_tables([recalled, new])
+        return both["ids"].combine_chunks().take(pc.index_in(distinct, both["word"]))
+
     def _split(self, text: str) -> Iterator[list[str]]:
         """The words of a text, in portions, so that a huge one is never held as words in full."""
         # The standard library's engine is twice as fast, if the text keeps to the basic plane.
@@ -123,12 +127,6 @@ class Encoder:
                 start = cut.start()
             yield find_words(plain, start) + special
 
-    def _forget(self) -> None:
-        """Start afresh. Looking up a word numbers it, and ``encodings`` goes by these numbers."""
-        following = count()
-        self.numbers = defaultdict(following.__next__, zip(self.special, following))
-        self.encodings = pa.array(self.special.values(), pa.large_binary())
-
 
 class Decoder:
     """Looks up the bytes of many ids at once."""
@@ -154,6 +152,10 @@ def _listed(character_class: str) -> str:
     return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
 
 
+def _table_of(encodings: dict[str, bytes]) -> pa.Table:
+    return pa.table([list(encodings), list(encodings.values())], schema=_KNOWN_WORDS)
+
+
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

@@ -16,7 +16,7 @@ _N_BYTES = 256
 _NO_TOKEN = -1
 # Sorted words that share a prefix lie side by side, so small tries lose next to no sharing.
 _WORDS_PER_TRIE = 1024
-_REMEMBERED_PAIRS = 2**18
+_REMEMBERED_PAIRS = 2**17
 
 
 class TrieNode:
