@@ -44,6 +44,8 @@ def with_kernel_columns(
         for columns in kernel(chunk for batch in batches for chunk in chunks(batch, chunk_bytes)):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, fields)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
+            # Workers outlive their tasks, and Arrow's allocator would sit on its largest demand.
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps a filter on the result from running the kernel a second time.
     compute = F.arrow_udf(run, struct).asNondeterministic()
