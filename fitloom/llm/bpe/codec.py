@@ -2,30 +2,21 @@
 
 from __future__ import annotations
 
-import re
 import struct
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched, chain, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.arrow_text import chunks, share, utf8_bytes, with_kernel_columns
 from fitloom.llm.bpe.trie import TrieEncoder
 from fitloom.llm.bpe.vocabulary import BpeVocabulary
+from fitloom.llm.bpe.words import WordSplitter
 from fitloom.llm.frames import column
 
-# How byte-level tokenizers cut a text into the words that are encoded one by one.
-_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\p{White_Space}"}
-_BASIC_PLANE = 0x10000
-_SURE_BOUNDARY = re.compile(r"(?<=\S)[ \n]")
-
 # The more words meet in one chunk, the more prefixes they share.
 _CHUNK_BYTES = 2 * 2**20
 # A worker forgets the words it has encoded once they and their ids take about so many bytes.
@@ -51,7 +42,7 @@ def encode_texts(
     def kernel(pieces: Iterator[pa.Array]):
         encoder, decoder = shared.value
         for texts in pieces:
-            encoded = encoder.encode(texts.to_pylist())
+            encoded = encoder.encode(texts)
             ids = _unpack(encoded)
             columns = [encoded if packed else ids, np.diff(ids.offsets)]
             yield [*columns, decoder.decode(ids)] if round_trip else columns
@@ -86,21 +77,15 @@ class Encoder:
     def __init__(self, vocabulary: BpeVocabulary):
         self.trie = TrieEncoder(vocabulary)
         self.special = {text: _pack([number]) for text, number in vocabulary.special.items()}
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.any_words = regex.compile(_WORDS.format(**_CLASSES))
-        self.basic_words = re.compile(_WORDS.format(**{k: _listed(v) for k, v in _CLASSES.items()}))
+        self.splitter = WordSplitter(self.special)
         self.known = _table_of(self.special)
 
-    def encode(self, texts: list[str]) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        numbers = defaultdict(count().__next__)
-        split = (chain.from_iterable(self._split(text)) for text in texts)
-        words = [np.fromiter(map(numbers.__getitem__, each), np.int32) for each in split]
-        encodings = self._encodings(pa.array(list(numbers), pa.large_string()))
-
-        data, word_starts = utf8_bytes(encodings.take(np.concatenate(words)))
-        offsets = word_starts[np.cumsum([0, *map(len, words)])]
+        words, text_starts = self.splitter.split(texts)
+        words = words.dictionary_encode()
+        data, word_starts = utf8_bytes(self._encodings(words.dictionary).take(words.indices))
+        offsets = word_starts[text_starts]
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
         return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
 
@@ -115,18 +100,6 @@ class Encoder:
         both = pa.concat_tables([recalled, new])
         return both["ids"].combine_chunks().take(pc.index_in(distinct, both["word"]))
 
-    def _split(self, text: str) -> Iterator[list[str]]:
-        """The words of a text, in portions, so that a huge one is never held as words in full."""
-        # The standard library's engine is twice as fast, if the text keeps to the basic plane.
-        is_basic = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
-        find_words = (self.basic_words if is_basic else self.any_words).findall
-        for plain, *special in batched(self.special_pattern.split(text), 2):
-            start = 0
-            while cut := _SURE_BOUNDARY.search(plain, start + _CHUNK_BYTES):
-                yield find_words(plain, start, cut.start())
-                start = cut.start()
-            yield find_words(plain, start) + special
-
 
 class Decoder:
     """Looks up the bytes of many ids at once."""
@@ -146,12 +119,6 @@ class Decoder:
         return pa.array([str(data[a:b], "utf-8", "replace") for a, b in spans], pa.string())
 
 
-def _listed(character_class: str) -> str:
-    """The members of a Unicode class in the basic plane, as ranges."""
-    runs = regex.findall(f"{character_class}+", "".join(map(chr, range(_BASIC_PLANE))))
-    return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
-
-
 def _table_of(encodings: dict[str, bytes]) -> pa.Table:
     return pa.table([list(encodings), list(encodings.values())], schema=_KNOWN_WORDS)
 

@@ -57,11 +57,11 @@ class TrieEncoder:
         self.halves = [None] * _N_BYTES + vocabulary.halves
         self.merged = {pair: rank for rank, pair in enumerate(vocabulary.halves, _N_BYTES)}
         self.verdicts: dict[int, bool] = {}
-        # Every beginning of a token, with its rank if it is itself a token that can come about.
-        self.beginnings = {
-            token[:end]: _NO_TOKEN for token in vocabulary.tokens for end in range(2, len(token))
-        }
-        self.beginnings.update((vocabulary.tokens[rank], rank) for rank in self._reachable())
+        ranks = {vocabulary.tokens[rank]: rank for rank in self._reachable()}
+        # The tokens that end at one place form a chain, from the longest down to a single byte.
+        self.shorter = [_longest_ending(token[1:], ranks) for token in vocabulary.tokens]
+        beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
+        self.longest = {beginning: _longest_ending(beginning, ranks) for beginning in beginnings}
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Yield each of some distinct words with its token ids."""
@@ -92,20 +92,19 @@ class TrieEncoder:
         It is the one token ending there that stays apart from the last token before its start.
         ``tail`` is the earliest start from which a token could still grow, and is returned anew.
         """
-        beginnings, verdicts = self.beginnings, self.verdicts
+        longest, shorter, lengths = self.longest, self.shorter, self.lengths
+        verdicts, n_tokens = self.verdicts, len(lengths)
         for end in range(len(last_tokens), len(prefix) + 1):
-            while prefix[tail:end] not in beginnings:
+            while (token := longest.get(prefix[tail:end])) is None:
                 tail += 1
-            for start in range(tail, end):
-                token = beginnings.get(prefix[start:end], _NO_TOKEN)
-                if token == _NO_TOKEN:
-                    continue
-                pair = last_tokens[start] * len(self.ids) + token
+            while token >= _N_BYTES and (start := end - lengths[token]):
+                pair = last_tokens[start] * n_tokens + token
                 if (fits := verdicts.get(pair)) is None:
-                    fits = verdicts[pair] = not start or self._stay_apart(last_tokens[start], token)
+                    fits = verdicts[pair] = self._stay_apart(last_tokens[start], token)
                 if fits:
-                    last_tokens.append(token)
                     break
+                token = shorter[token]
+            last_tokens.append(token)
         return tail
 
     def _read_back(self, last_tokens: list[int]) -> list[int]:
@@ -138,3 +137,10 @@ class TrieEncoder:
             if left in ranks and right in ranks and self._stay_apart(left, right, rank):
                 ranks.add(rank)
         return ranks
+
+
+def _longest_ending(data: bytes, ranks: dict[bytes, int]) -> int:
+    """The longest token that ``data`` ends with."""
+    while data and data not in ranks:
+        data = data[1:]
+    return ranks.get(data, _NO_TOKEN)

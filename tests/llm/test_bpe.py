@@ -1,15 +1,17 @@
 import json
 import os
-from itertools import product
+from itertools import batched, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fitloom.llm.bpe import BpeVocabulary, codec, decode_tokens, encode_texts
+from fitloom.llm.bpe import words as word_rules
 from fitloom.llm.bpe.trie import TrieEncoder
 from fitloom.llm.jobs import TOKENIZER_FILE, load_vocabulary
 from fitloom.session import small_frame
@@ -22,7 +24,7 @@ from tests.llm.corpus import (
 )
 
 TRICKY = ["<|endoftext|>", "'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "the", "½", "=="]
-PIECES = st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs", "Cn"])
+PIECES = st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs"])
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +48,7 @@ def encoder(vocabulary):
 
 
 def ids_of(encoder, text):
-    return np.frombuffer(encoder.encode([text])[0].as_py(), "<u4").tolist()
+    return np.frombuffer(encoder.encode(pa.array([text]))[0].as_py(), "<u4").tolist()
 
 
 @settings(deadline=None, max_examples=500, database=None)
@@ -55,9 +57,28 @@ def test_any_text_is_encoded_as_by_the_tokenizers_library(encoder, library, text
     assert ids_of(encoder, text) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_code_point_is_cut_as_by_the_tokenizers_library(encoder, library):
+    codes = np.delete(np.arange(0x110000), slice(0xD800, 0xE000))
+    # Sorted by kind, a single character of a wrong kind would break up a run.
+    by_kind = codes[np.argsort(encoder.splitter.kinds[codes], kind="stable")]
+    for some in batched(by_kind.tolist(), 2**16):
+        text = "".join(map(chr, some))
+        expected = [text[a:b] for _, (a, b) in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert encoder.splitter.split(pa.array([text]))[0].to_pylist() == expected
+
+
+def test_no_word_reaches_from_one_text_into_the_next(encoder, library):
+    pieces = ["", "'", "l", "s", "re", " ", "\u2003", "7", "<|endof", "text|>"]
+    texts = list(map("".join, product(pieces, repeat=4)))
+    np.random.default_rng(0).shuffle(texts)
+    encoded = encoder.encode(pa.array(["left out", *texts])[1:]).to_pylist()
+    expected = [each.ids for each in library.encode_batch(texts)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
+
+
 def test_forgetting_words_and_reading_in_portions_change_nothing(encoder, library, monkeypatch):
     monkeypatch.setattr(codec, "_MEMORY_BYTES", 0)
-    monkeypatch.setattr(codec, "_CHUNK_BYTES", 1)
+    monkeypatch.setattr(word_rules, "_PORTION_BYTES", 1)
     for text in ("one two<|endoftext|>three", "".join(map("".join, product(TRICKY, repeat=3)))):
         assert ids_of(encoder, text) == library.encode(text).ids
 
