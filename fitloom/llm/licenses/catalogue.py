@@ -1,17 +1,21 @@
-"""The built-in catalogue: short licences in full, standard headers and one-line notices.
+"""The built-in catalogue: licences in full, standard headers and one-line notices.
 
-For more, add rows of ``license`` and ``text``, for example from the SPDX licence list.
+For more, add the rows of ``read_license_folder``, for example over the SPDX licence list.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.llm.licenses.scan import license_digests
+from fitloom.sources.folders import literal_path
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # What licences are called in running text, by SPDX identifier.
@@ -49,13 +53,23 @@ _OPENINGS = (
     "This software is released under",
     "This work is licensed under",
 )
+# Clauses are as often set off by bullets, which the canonical form drops, as by numbers.
+_CLAUSE_NUMBER = re.compile(r"^\d\. ", re.MULTILINE)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """One row of ``license`` and ``text`` for each built-in wording."""
-    entries = json.dumps([{"license": name, "text": text} for name, text in wordings()])
-    rows = F.from_json(F.lit(entries), "array<struct<license: string, text: string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(rows))
+    """One row of ``license`` and ``digest`` for each built-in wording."""
+    short = license_digests(_as_rows(spark, wordings(), "text"))
+    return short.union(_as_rows(spark, long_license_digests(), "digest"))
+
+
+def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder of licence texts, each named for its file, without ``.txt``."""
+    files = spark.read.text(literal_path(folder), wholetext=True)
+    # Spark gives file names percent-encoded, and the decoder would take a plus for a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    named = files.select(F.regexp_replace(name, r"\.txt$", ""), "value")
+    return license_digests(named.toDF("license", "text"))
 
 
 def wordings() -> Iterator[tuple[str, str]]:
@@ -66,8 +80,9 @@ def wordings() -> Iterator[tuple[str, str]]:
         titles = [article + name for name in (identifier, *names) for article in ("", "the ")]
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         yield from ((identifier, f"{start} {title}") for start in _OPENINGS for title in titles)
-        if identifier in bodies:
-            yield from ((identifier, f"{title}\n{bodies[identifier]}") for title in ("", *titles))
+        if body := bodies.get(identifier):
+            for form in dict.fromkeys([body, _CLAUSE_NUMBER.sub("", body)]):
+                yield from ((identifier, f"{title}\n{form}") for title in ("", *titles))
 
 
 def full_texts() -> dict[str, str]:
@@ -76,6 +91,19 @@ def full_texts() -> dict[str, str]:
     return {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
 
 
+def long_license_digests() -> list[tuple[str, str]]:
+    """SPDX identifier and digest of the long licences, with and without their appendices."""
+    lines = (resources.files(__package__) / "digests.txt").read_text(encoding="utf-8").splitlines()
+    entries = (line.split() for line in lines if not line.startswith("#"))
+    return [(identifier, digest) for identifier, _, digest in entries]
+
+
+def _as_rows(spark: SparkSession, pairs: Iterable[tuple[str, str]], second: str) -> DataFrame:
+    entries = json.dumps([{"license": name, second: value} for name, value in pairs])
+    rows = F.from_json(F.lit(entries), f"array<struct<license: string, {second}: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
 def _all_names() -> dict[str, tuple[str, ...]]:
     names = dict(_NAMES)
     for family, (title, versions) in _FAMILIES.items():

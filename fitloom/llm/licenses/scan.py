@@ -58,18 +58,15 @@ def scan_licenses(
 ) -> DataFrame:
     """Look up each entire text, and each of its paragraphs and lines, in ``catalogue``.
 
-    The catalogue has a ``license`` and a ``text`` per known wording; a wording listed under several
-    names gets the first in sorted order. Returns per document its id, the canonical ``digest``,
-    the ``license`` that the entire text is (or null), and all ``licenses`` found in it, sorted.
-    Null and empty texts have the digest of the empty text and match nothing. Rows equal in id and
-    text are one document. Other columns are ignored.
+    The catalogue has a ``license`` per known wording, with its ``digest`` from ``license_digests``
+    or else its ``text``; a wording listed under several names gets the first in sorted order.
+    Returns per document its id, the canonical ``digest``, the ``license`` that the entire text is
+    (or null), and all ``licenses`` found in it, sorted. Null and empty texts have the digest of the
+    empty text and match nothing. Rows equal in id and text are one document. Other columns are
+    ignored.
     """
-    known = (
-        _canonical(catalogue.select("license", text_of("text").alias("text")))
-        .filter(F.col("text").rlike(r"[^\n]"))
-        .groupBy(_digest("text").alias("digest"))
-        .agg(F.min("license").alias("license"))
-    )
+    digested = catalogue if "digest" in catalogue.columns else license_digests(catalogue)
+    known = digested.groupBy("digest").agg(F.min("license").alias("license"))
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     parts = F.concat(F.array("text"), F.split("text", "\n\n"), F.split("text", "\n"))
     digests = (
@@ -92,6 +89,16 @@ def scan_licenses(
     return found.select(F.col("id").alias(id_col), "digest", "license", "licenses")
 
 
+def license_digests(wordings: DataFrame) -> DataFrame:
+    """From ``license`` and ``text``, the ``license`` and canonical ``digest`` of each wording.
+
+    Wordings of which nothing is left in canonical form, null ones included, are left out.
+    """
+    canonical = _canonical(wordings.select("license", text_of("text").alias("text")))
+    digests = canonical.select("license", _digest("text").alias("digest"))
+    return digests.filter(F.col("digest") != F.sha2(F.lit(""), 256))
+
+
 def _canonical(texts: DataFrame) -> DataFrame:
     """Bring the column ``text`` into canonical form, except that line breaks stay."""
     text = _replace(_replace(F.lower("text"), "\r\n", "\n"), "\r", "\n")

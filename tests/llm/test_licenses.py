@@ -1,12 +1,18 @@
 import hashlib
+import re
 import textwrap
+from pathlib import Path
 
-from fitloom.llm.licenses import known_licenses, scan_licenses
+import pytest
+
+from fitloom.llm.licenses import known_licenses, read_license_folder, scan_licenses
 from fitloom.llm.licenses.catalogue import ALL_RIGHTS_RESERVED, full_texts
 from fitloom.operators import joins
 from fitloom.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns
 
+# Where Debian and its derivatives keep the published texts.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 # The holders are made up for the test.
 HOLDERS = (
     "Copyright (c) 2019-2024 Jo Example",
@@ -35,6 +41,32 @@ def test_entire_licences_are_known_in_any_style(spark):
     assert tuple(row.license for row in found) == names
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system has no licence texts")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3"}
+    cases = []
+    for name, file in files.items():
+        text = (SYSTEM_LICENSES / file).read_text()
+        terms, closing, _ = text.partition("END OF TERMS AND CONDITIONS")
+        british = f"{HOLDERS[1]}\n{text.replace('icense', 'icence').upper()}"
+        cases += [(name, form) for form in (text, terms, terms + closing, british)]
+        cases.append((None, text.replace("You may", "You may not", 1)))
+    names, texts = zip(*cases)
+    found = by_id(scan_licenses(documents(spark, texts), known_licenses(spark)))
+    assert tuple(row.license for row in found) == names
+
+
+def test_a_folder_of_texts_extends_the_catalogue(spark, tmp_path):
+    # This licence is made up for the test.
+    (tmp_path / "House Terms-1.0+.txt").write_text("Use it freely,\nbut say thanks.\n")
+    (tmp_path / "Blank.txt").write_text("\n")
+    catalogue = known_licenses(spark).union(read_license_folder(spark, str(tmp_path)))
+    bulleted = re.sub(r"\d\. ", "* ", full_texts()["BSD-3-Clause"])
+    docs = documents(spark, ["USE IT FREELY, BUT SAY THANKS!", bulleted, "\n"])
+    found = by_id(scan_licenses(docs, catalogue))
+    assert [row.license for row in found] == ["House Terms-1.0+", "BSD-3-Clause", None]
+
+
 def test_notices_count_as_entire_lines_or_paragraphs_and_changed_terms_do_not(spark):
     cases = {
         "Hi\nReleased under the MIT licence\nAll rights reserved.": [ALL_RIGHTS_RESERVED, "MIT"],
