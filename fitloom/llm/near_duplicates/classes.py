@@ -87,7 +87,7 @@ def _fingerprints(texts: DataFrame, method: OrderMinHash) -> DataFrame:
             contents = (each if len(each) else text.as_buffer() for each, text in zip(words, piece))
             shingles = [method.shingles(each) for each in words]
             digests = [xxhash.xxh3_128_digest(content) for content in contents]
-            yield digests, list(map(len, shingles)), list(method.sketches(shingles))
+            yield digests, list(map(len, shingles)), method.buckets(shingles)
 
     schema = "digest binary, n_shingles int, sketches array<long>"
     return with_kernel_columns(texts, "text", kernel, schema).drop("text")

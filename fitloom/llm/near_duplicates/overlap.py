@@ -34,7 +34,8 @@ _SUMMARY = "id long, class long, lacks long, slice long, " + ", ".join(
 def texts_with_enough_in_common(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """From ``id``, ``class`` and ``words``, the ids that might align with another class.
 
-    A shingle may be counted in a text's favour twice, but is never missed.
+    A text is judged by the better of its two readings. A shingle may be counted in its favour
+    twice, but is never missed.
     """
     n_words = (texts.agg(F.sum(F.length("words"))).first()[0] or 0) // 4
     n_slices = max(task_slots(texts.sparkSession), n_words // _SLICE_SHINGLES)
@@ -65,7 +66,6 @@ def _summarize_batch(rows: pa.RecordBatch, method: OrderMinHash, n_slices: int)
     distinct, first, codes = np.unique(labelled, return_index=True, return_inverse=True)
     is_common = np.zeros(len(distinct), bool)
     is_common[codes[classes != classes[first][codes]]] = True
-    n_common = np.bincount(owners[is_common[codes]], minlength=len(texts))
     numbers = np.unique(distinct % n_slices)
 
     def by_slice(values: np.ndarray, is_wanted: np.ndarray) -> pa.Array:
@@ -74,7 +74,13 @@ def _summarize_batch(rows: pa.RecordBatch, method: OrderMinHash, n_slices: int)
         offsets = np.searchsorted(slices[order], np.append(numbers, n_slices))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), values[is_wanted][order])
 
-    lacks = method.matches_needed(lengths) - n_common
+    def shortfall(is_read: np.ndarray) -> np.ndarray:
+        n_read = np.bincount(owners[is_read], minlength=len(texts))
+        n_common = np.bincount(owners[is_read & is_common[codes]], minlength=len(texts))
+        return method.matches_needed(n_read) - n_common
+
+    is_first = labelled == np.concatenate(texts).view(np.int64)
+    lacks = np.minimum(shortfall(np.ones_like(is_first)), shortfall(is_first))
     slices = {
         "slice": numbers,
         "common": by_slice(distinct, is_common),

@@ -40,9 +40,14 @@ def matches_by_full_table(first, second):
 
 
 def classes_by_all_pairs(texts):
-    shingles = [[tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))] for w in texts]
-    bags, classes = list(map(Counter, shingles)), list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
+    in_full = [[tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))] for w in texts]
+    classes = united_by_all_pairs(in_full, list(range(len(texts))))
+    return united_by_all_pairs([list(dict.fromkeys(each)) for each in in_full], classes)
+
+
+def united_by_all_pairs(shingles, classes):
+    bags = list(map(Counter, shingles))
+    for a, b in combinations(range(len(shingles)), 2):
         total = len(shingles[a]) + len(shingles[b])
         if classes[a] != classes[b] and (bags[a] & bags[b]).total() > 0.43 * total:
             matches = matches_by_full_table(shingles[a], shingles[b])
@@ -106,11 +111,22 @@ def test_classes_equal_those_from_aligning_all_pairs(spark, monkeypatch, crowd_w
     around_passage = [passage + writer.words(length % 40) for length in range(120)]
     unrelated = [writer.words(length) for length in range(1, 30)]
     texts = [*chain, *family, *around_passage, *unrelated, original[40:] + original[:40]]
+    refrain, verse = writer.words(60), writer.words(80)
+    texts += [writer.edited(refrain, turn % 2) * (1 + turn % 4) for turn in range(12)]
+    texts += [verse + verse[-16:] * turns for turns in (0, 3, 9)]
     texts = [texts[at] for at in writer.rng.permutation(len(texts))]
     found = by_id(duplicate_classes(documents(spark, map(" ".join, texts))))
     assert [row.class_id for row in found] == classes_by_all_pairs(texts)
 
 
+def test_copies_are_found_however_often_they_repeat_themselves():
+    first, second = np.random.default_rng(0).integers(2**63, size=(2, 60)).astype(np.uint64)
+    texts = [first, np.tile(first, 5), np.tile(second, 5)]
+    once, often, unrelated = map(set, METHOD.buckets(texts))
+    assert once <= often and not often & unrelated
+    assert alignment.merge_classes(texts, [0, 1, 2], METHOD).tolist() == [0, 0, 2]
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_a_common_passage_alone_is_no_reason_to_be_compared(spark, partitions):
     passage, own = np.arange(50), np.arange(1000, 2000).reshape(20, 50)
