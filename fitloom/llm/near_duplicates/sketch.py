@@ -27,9 +27,6 @@ class OrderMinHash:
     That is the share of matches among the matches, insertions and deletions of their best
     alignment. It equals the Jaccard similarity where nothing was moved, and is lower otherwise.
     At 0.8, a sketch of four agrees with a chance of about 0.4, so 24 miss one such pair in 200,000.
-
-    Texts are read both in full and without their repeats, and either reading may make them alike.
-    So a copy is still found if a line of it was repeated, or a word changed in all of a refrain.
     """
 
     shingle_words: int = 5
@@ -50,15 +47,6 @@ class OrderMinHash:
             least = (lengths + other_length) * self.similarity / (1 + self.similarity)
         return np.ceil(least - 1e-9).astype(np.int64)
 
-    def buckets(self, texts: list[np.ndarray]) -> list[np.ndarray]:
-        """From each text's shingles, the distinct sketches of both its readings."""
-        found = list(self.sketches(texts))
-        firsts = enumerate(map(without_repeats, texts))
-        shortened = {at: shingles for at, shingles in firsts if len(shingles) < len(texts[at])}
-        for at, further in zip(shortened, self.sketches(list(shortened.values()))):
-            found[at] = np.union1d(found[at], further)
-        return found
-
     def sketches(self, texts: list[np.ndarray]) -> Iterator[np.ndarray]:
         """From each text's shingles, its sketches as hashes; none if it has no shingles."""
         numbers = np.arange(self.n_sketches, dtype=np.uint64)
@@ -98,11 +86,6 @@ def label_occurrences(shingles: np.ndarray) -> np.ndarray:
     return labelled
 
 
-def without_repeats(shingles: np.ndarray) -> np.ndarray:
-    """The first occurrence of each shingle, which is the one that its label leaves unchanged."""
-    return shingles[label_occurrences(shingles) == shingles]
-
-
 def _least_positions(ranks: np.ndarray, count: int) -> np.ndarray:
     """For each row of ``ranks``, a column with the positions of its ``count`` least entries."""
     positions = []
