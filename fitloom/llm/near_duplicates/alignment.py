@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from fitloom.llm.near_duplicates.sketch import OrderMinHash, label_occurrences
+from fitloom.llm.near_duplicates.sketch import OrderMinHash, label_occurrences, without_repeats
 
 _STRIP_COLUMNS = 1024
 
@@ -19,7 +19,17 @@ def merge_classes(
     Returns each text's new class, the least of those united. A pair is aligned only if it is not in
     one class yet and has enough shingles in common, which no near duplicates can lack.
     """
-    classes = np.array(classes)
+    classes = _merge_aligned(texts, np.array(classes), method)
+    if classes.min() == classes.max():
+        return classes
+    shortened = [without_repeats(shingles) for shingles in texts]
+    has_repeats = sum(map(len, shortened)) < sum(map(len, texts))
+    return _merge_aligned(shortened, classes, method) if has_repeats else classes
+
+
+def _merge_aligned(
+    texts: list[np.ndarray], classes: np.ndarray, method: OrderMinHash
+) -> np.ndarray:
     lengths = np.array([len(shingles) for shingles in texts])
     starts = lengths.cumsum() - lengths
     labelled = np.concatenate([label_occurrences(shingles) for shingles in texts])
