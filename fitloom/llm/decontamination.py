@@ -14,8 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.frames import ascii_lower, column, stored, text_of, without_ids
-from fitloom.operators.joins import Lookup
+from fitloom.llm.frames import ascii_lower, column, stored, text_of
+from fitloom.operators.joins import Lookup, unused_name
 
 # What is left once ASCII controls, spaces, punctuation and capitals are taken out.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -47,13 +47,41 @@ def find_contamination(
     neither hit nor are hit. Rows equal in id and text are one document, items that share an id are
     listed once, and an item without an id hits but is not listed. Other columns are ignored.
     """
-    text = text_of(text_col)
-    texts = docs.select(
-        # Structs are equal in a join even where they hold a null.
+    found = _judge(docs, benchmark, rule, id_col, text_col)
+    return found.select(F.col("id.value").alias(id_col), *found.drop(*_DOCUMENT).columns)
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Keep, with all their columns, the rows that are not contaminated.
+
+    Each row is judged by its own text, also where its id is null or is shared with other rows.
+    """
+    key = unused_name(docs, "document")
+    found = _judge(docs, benchmark, rule, id_col, text_col).filter("contaminated")
+    contaminated = Lookup(found.select(F.struct(*_DOCUMENT).alias(key)), [key])
+    keyed = docs.withColumn(key, F.struct(*_identity(id_col, text_col)))
+    return contaminated.join(keyed, "left_anti").drop(key)
+
+
+def _identity(id_col: str, text_col: str) -> list[Column]:
+    """What tells documents apart. Structs are equal in a join even where they hold a null."""
+    return [
         F.struct(column(id_col).alias("value")).alias("id"),
-        F.xxhash64(column(id_col), text).alias("row_hash"),
-        text.alias("text"),
-    )
+        F.xxhash64(column(id_col), text_of(text_col)).alias("row_hash"),
+    ]
+
+
+def _judge(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, id_col: str, text_col: str
+) -> DataFrame:
+    """The findings for each distinct pair of id and text."""
+    texts = docs.select(*_identity(id_col, text_col), text_of(text_col).alias("text"))
     windows = stored(_windows(benchmark, rule.window_words))
     shingles = stored(_window_shingles(windows, rule.shingle_words))
 
@@ -65,7 +93,7 @@ def find_contamination(
     n_hit, n_words = F.coalesce("n_hit", F.lit(0)).cast("long"), F.col("n_words").cast("long")
     share = rule.min_hit_share
     return lengths.join(hits, _DOCUMENT, "left").select(
-        F.col("id.value").alias(id_col),
+        *_DOCUMENT,
         n_words.alias("n_words"),
         n_hit.alias("n_hit"),
         F.coalesce("hit_spans", F.array()).alias("hit_spans"),
@@ -76,18 +104,6 @@ def find_contamination(
     )
 
 
-def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    rule: OverlapRule = OverlapRule(),
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """Keep, with all their columns, the rows whose id is not that of a contaminated document."""
-    found = find_contamination(docs, benchmark, rule, id_col, text_col)
-    return without_ids(docs, found.filter("contaminated"), id_col)
-
-
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
 

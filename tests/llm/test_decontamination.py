@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pytest
 
@@ -67,3 +68,14 @@ def test_a_document_goes_from_a_twentieth_of_its_words_on(spark):
     kept = drop_contaminated(docs, benchmark(spark, [(1, " ".join(item))]))
     assert kept.columns == docs.columns and [row.doc_id for row in by_id(kept)] == [1, 2]
     assert_clashing_columns_kept(kept.collect())
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_rows_with_null_or_shared_ids_go_by_their_own_text(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    item = " ".join(Writer().words(13))
+    clean = [(None, "clean"), (None, None), (1, "clean"), (1, "clean"), (2, "")]
+    rows = [*clean, (None, item), (1, item), (1, item)]
+    docs = small_frame(spark, rows, "doc_id long, text string")
+    kept = drop_contaminated(docs, benchmark(spark, [(1, item)]))
+    assert Counter(map(tuple, kept.collect())) == Counter(clean)
