@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -19,17 +20,21 @@ def merge_classes(
     Returns each text's new class, the least of those united. A pair is aligned only if it is not in
     one class yet and has enough shingles in common, which no near duplicates can lack.
     """
-    classes = _merge_aligned(texts, np.array(classes), method)
+    classes = _merge_aligned(texts, np.array(classes), range(len(texts)), method)
     if classes.min() == classes.max():
         return classes
     shortened = [without_repeats(shingles) for shingles in texts]
-    has_repeats = sum(map(len, shortened)) < sum(map(len, texts))
-    return _merge_aligned(shortened, classes, method) if has_repeats else classes
+    repeating = [at for at, shingles in enumerate(texts) if len(shortened[at]) < len(shingles)]
+    return _merge_aligned(shortened, classes, repeating, method) if repeating else classes
 
 
 def _merge_aligned(
-    texts: list[np.ndarray], classes: np.ndarray, method: OrderMinHash
+    texts: list[np.ndarray], classes: np.ndarray, seekers: Sequence[int], method: OrderMinHash
 ) -> np.ndarray:
+    """Unite classes over the pairs that hold one of ``seekers``.
+
+    Small classes seek first, which leaves the members of a large one nobody to look for.
+    """
     lengths = np.array([len(shingles) for shingles in texts])
     starts = lengths.cumsum() - lengths
     labelled = np.concatenate([label_occurrences(shingles) for shingles in texts])
@@ -37,7 +42,10 @@ def _merge_aligned(
     n_shared = np.add.reduceat(holders[codes] > 1, starts, dtype=np.int64)
     is_open = n_shared >= method.matches_needed(lengths)
 
-    for one in np.flatnonzero(is_open):
+    class_sizes = Counter(classes.tolist())
+    for one in sorted(seekers, key=lambda at: class_sizes[classes[at]]):
+        if not is_open[one]:
+            continue
         is_open[one] = False
         if not (is_open & (classes != classes[one])).any():
             continue

@@ -2,6 +2,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from fitloom.llm.near_duplicates import (
 )
 from fitloom.llm.near_duplicates.components import connected_components
 from fitloom.llm.near_duplicates.overlap import texts_with_enough_in_common
-from fitloom.llm.near_duplicates.sketch import label_occurrences
+from fitloom.llm.near_duplicates.sketch import label_occurrences, word_hashes
 from fitloom.operators import joins
 from fitloom.session import small_frame
 from tests.llm.corpus import (
@@ -127,6 +128,19 @@ def test_copies_are_found_however_often_they_repeat_themselves():
     assert alignment.merge_classes(texts, [0, 1, 2], METHOD).tolist() == [0, 0, 2]
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_group_that_is_partly_united_ends_as_all_pairs_would_leave_it(seed):
+    writer = Writer(seed)
+    original = writer.words(70)
+    texts = [writer.edited(original, turn % 4) * (1 + (turn % 7 == 0)) for turn in range(40)]
+    before = [0 if writer.rng.random() < 0.4 else at for at in range(len(texts))]
+    shingles = list(map(METHOD.shingles, word_hashes(pa.array(map(" ".join, texts)))))
+    in_full = [each.tolist() for each in shingles]
+    firsts = [list(dict.fromkeys(each)) for each in in_full]
+    expected = united_by_all_pairs(firsts, united_by_all_pairs(in_full, before))
+    assert alignment.merge_classes(shingles, before, METHOD).tolist() == expected != before
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_a_common_passage_alone_is_no_reason_to_be_compared(spark, partitions):
     passage, own = np.arange(50), np.arange(1000, 2000).reshape(20, 50)
