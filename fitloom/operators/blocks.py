@@ -17,6 +17,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
@@ -35,6 +37,10 @@ Block = dict[str, np.ndarray]
 BLOCK_ROWS = 32_768
 # Wide vectors fill a block with fewer rows.
 BLOCK_BYTES = 32 * 2**20
+# In a block that joins several shards, the column that tells them apart.
+SHARD = "_shard"
+_FEWEST_BUNDLES, _SHARDS_PER_BUNDLE = 12, 16
+# A power of two, so that merging in stages pairs the same summaries as merging at once.
 _MERGE_FAN_IN = 16
 _TILE_ROWS = 256
 _SUMMARY = StructType().add("summary", BinaryType())
@@ -48,7 +54,8 @@ def add(left: Sequence, right: Sequence) -> tuple:
 class Pass(NamedTuple):
     """One scan: how to summarise a block of rows, and how to merge two summaries.
 
-    With ``layer``, the scan takes only the blocks of that layer, about one per partition.
+    With ``layer``, the scan takes only the blocks of that layer, about one per shard. Those of a
+    bundle of shards come joined as one block, in which ``SHARD`` numbers them.
     """
 
     summarize: Callable[[Block], Any]
@@ -77,10 +84,9 @@ class RowBlocks:
 
     def aggregate(self, step: Pass) -> Any:
         """Run one pass and return its merged summary; None if there are no rows."""
-        summarize, merge, layer = step
-        frame = self.frame if layer is None else self.frame.filter(f"layer = {layer}")
-        summaries = frame.mapInArrow(partial(_summarize_packed, summarize, merge), _SUMMARY)
-        return _merge_in_tree(summaries, self.partitions, merge)
+        frame = self.frame if step.layer is None else self.frame.filter(f"layer = {step.layer}")
+        summaries = frame.mapInArrow(partial(_summarize_packed, step), _SUMMARY)
+        return _merge_in_tree(summaries, self.partitions, step.merge)
 
     def run(self, fit: Fit[T]) -> T:
         """Serve a fit its passes until it returns."""
@@ -94,8 +100,8 @@ class RowBlocks:
 
     @property
     def lanes(self) -> int:
-        """How many passes have to run at once to occupy the cluster."""
-        return math.ceil(task_slots(self.frame.sparkSession) / self.partitions)
+        """How many passes have to run at once to occupy the cluster, also while one is merged."""
+        return math.ceil(2 * task_slots(self.frame.sparkSession) / self.partitions)
 
     def run_side_by_side(self, fits: Sequence[Fit[T]]) -> list[T]:
         """Serve each fit passes of its own, all at the same time."""
@@ -115,7 +121,8 @@ def row_blocks(
     partitions, slots = count_splits(df), task_slots(df.sparkSession)
     if 2 * partitions <= slots:
         df, partitions = df.repartition(slots, id_col).sortWithinPartitions(id_col), slots
-    return _cached_blocks(_select(df, id_col, columns), partitions, BLOCK_ROWS, depth=1)
+    rows = _select(df, id_col, columns).withColumn(SHARD, F.lit(0))
+    return _cached_blocks(rows, partitions, BLOCK_ROWS, depth=1, bundles=[0])
 
 
 def shuffled_blocks(
@@ -127,14 +134,21 @@ def shuffled_blocks(
     same to the last bit however its input was laid out and however large the cluster is.
     """
     n_rows = df.count()
-    partitions = min(max(math.ceil(n_rows / sharding.rows), 1), sharding.per_round)
-    usual = n_rows / partitions
+    shards = min(max(math.ceil(n_rows / sharding.rows), 1), sharding.per_round)
+    usual = n_rows / shards
     depth = max(math.ceil(usual / sharding.rows), 1)
-    # Allowing for four standard deviations spares partitions a last block of only a few rows.
+    # Allowing for four standard deviations spares shards a last block of only a few rows.
     fullest = usual + 4 * math.sqrt(usual) + 1
-    dealt = _select(df, id_col, columns).repartition(partitions, "id")
-    rows = dealt.sortWithinPartitions(F.xxhash64("id"))
-    return _cached_blocks(rows, partitions, math.ceil(fullest / depth), depth)
+    n_bundles, per_task = _bundling(shards, task_slots(df.sparkSession))
+    partitions = math.ceil(n_bundles / per_task)
+    rows = (
+        _select(df, id_col, columns)
+        .withColumn(SHARD, F.pmod(F.hash("id"), F.lit(shards)))
+        .repartitionById(partitions, F.expr(f"int({SHARD} * {n_bundles}L div {shards * per_task})"))
+        .sortWithinPartitions(SHARD, F.xxhash64("id"))
+    )
+    bundles = [shard * n_bundles // shards for shard in range(shards)]
+    return _cached_blocks(rows, partitions, math.ceil(fullest / depth), depth, bundles)
 
 
 def aggregate_once(df: DataFrame, step: Pass) -> Any:
@@ -217,18 +231,46 @@ def _select(df: DataFrame, id_col: str, columns: Mapping[str, ColumnLike]) -> Da
     return df.select(*(as_column(value).alias(name) for name, value in named.items()))
 
 
+def _bundling(shards: int, slots: int) -> tuple[int, int]:
+    """How many bundles the shards form on any cluster, and how many a task takes on this one.
+
+    Every task sends off a summary, so tasks are as few as will fill the slots evenly. Each takes a
+    power of two of the bundles, which leaves the pairs in which they are merged unchanged.
+    """
+    bundles, per_task = min(shards, _FEWEST_BUNDLES), 1
+    while shards > bundles * _SHARDS_PER_BUNDLE:
+        bundles *= 2
+    while bundles % (2 * per_task * slots) == 0 or bundles >= 8 * per_task * slots:
+        per_task *= 2
+    return bundles, per_task
+
+
 @contextmanager
-def _cached_blocks(rows: DataFrame, partitions: int, size: int, depth: int) -> Iterator[RowBlocks]:
-    packed = rows.mapInArrow(partial(_pack, size, depth), "layer long, n long, block binary")
+def _cached_blocks(
+    rows: DataFrame, partitions: int, size: int, depth: int, bundles: Sequence[int]
+) -> Iterator[RowBlocks]:
+    schema = "bundle long, layer long, n long, block binary"
+    packed = rows.mapInArrow(partial(_pack, size, depth, bundles), schema)
     with cached(packed):
         n_rows, last_layer = packed.agg(F.sum("n"), F.max("layer")).first()
         yield RowBlocks(packed, n_rows or 0, partitions, (last_layer or 0) + 1)
 
 
-def _pack(size: int, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, rows in enumerate(_in_runs_of(size, batches)):
-        block = pickle.dumps(_to_block(rows), pickle.HIGHEST_PROTOCOL)
-        yield pa.record_batch({"layer": [number % depth], "n": [len(rows)], "block": [block]})
+def _pack(
+    size: int, depth: int, bundles: Sequence[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for shard, pieces in groupby(_cut_by_shard(batches), itemgetter(0)):
+        for number, rows in enumerate(_in_runs_of(size, map(itemgetter(1), pieces))):
+            block = pickle.dumps(_to_block(rows), pickle.HIGHEST_PROTOCOL)
+            place = {"bundle": [bundles[shard]], "layer": [number % depth]}
+            yield pa.record_batch({**place, "n": [len(rows)], "block": [block]})
+
+
+def _cut_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        shards, starts = np.unique(batch[SHARD].to_numpy(), return_index=True)
+        for shard, (start, stop) in zip(shards, pairwise([*starts, len(batch)])):
+            yield shard, batch[start:stop].drop_columns(SHARD)
 
 
 def _in_runs_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -248,15 +290,42 @@ def _unpickled(batches: Iterator[pa.RecordBatch], name: str) -> Iterator:
     return (pickle.loads(value.as_buffer()) for batch in batches for value in batch[name])
 
 
+def _merge_in_pairs(merge: Callable, summaries: Iterable) -> Any:
+    """Merge neighbours, then neighbouring pairs, and so on; None without summaries."""
+    pending = []
+    for count, summary in enumerate(summaries, 1):
+        while count % 2 == 0:
+            summary, count = merge(pending.pop(), summary), count // 2
+        pending.append(summary)
+    return reduce(lambda right, left: merge(left, right), reversed(pending)) if pending else None
+
+
 def _merged(merge: Callable, summaries: Iterator) -> Iterator[pa.RecordBatch]:
-    first = next(summaries, None)
-    if first is not None:
-        total = reduce(merge, summaries, first)
+    total = _merge_in_pairs(merge, summaries)
+    if total is not None:
         yield pa.record_batch({"summary": [pickle.dumps(total, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _summarize_packed(summarize: Callable, merge: Callable, batches: Iterator) -> Iterator:
-    yield from _merged(merge, map(summarize, _unpickled(batches, "block")))
+def _summarize_packed(step: Pass, batches: Iterator) -> Iterator:
+    def of_bundle(rows: Iterator[tuple]) -> Any:
+        blocks = (pickle.loads(block.as_buffer()) for _, block in rows)
+        summaries = map(step.summarize, blocks if step.layer is None else _joined(blocks))
+        return _merge_in_pairs(step.merge, summaries)
+
+    packed = (row for batch in batches for row in zip(batch["bundle"].to_pylist(), batch["block"]))
+    yield from _merged(step.merge, (of_bundle(rows) for _, rows in groupby(packed, itemgetter(0))))
+
+
+def _joined(blocks: Iterator[Block]) -> Iterator[Block]:
+    """Put blocks end to end, numbered by ``SHARD``, until they fill ``BLOCK_BYTES``."""
+    while True:
+        taken, size = [], 0
+        while size < BLOCK_BYTES and (block := next(blocks, None)):
+            taken.append({**block, SHARD: np.full(len(block["id"]), len(taken))})
+            size += sum(column.nbytes for column in block.values())
+        if not taken:
+            return
+        yield {name: np.concatenate([block[name] for block in taken]) for name in taken[0]}
 
 
 def _summarize_batches(summarize: Callable, merge: Callable, batches: Iterator) -> Iterator:
@@ -270,7 +339,8 @@ def _merge_summaries(merge: Callable, batches: Iterator) -> Iterator:
 def _merge_into(summaries: DataFrame, partitions: int, merge: Callable) -> DataFrame:
     """Merge in the order of the source partitions, so that rounding is the same in every run."""
     numbered = summaries.withColumn("source", F.spark_partition_id())
-    grouped = numbered.repartitionById(partitions, "source").sortWithinPartitions("source")
+    merger = F.expr(f"int(source div {_MERGE_FAN_IN})")
+    grouped = numbered.repartitionById(partitions, merger).sortWithinPartitions("source")
     return grouped.mapInArrow(partial(_merge_summaries, merge), _SUMMARY)
 
 
@@ -278,8 +348,7 @@ def _merge_in_tree(summaries: DataFrame, partitions: int, merge: Callable) -> An
     while partitions > _MERGE_FAN_IN:
         partitions = math.ceil(partitions / _MERGE_FAN_IN)
         summaries = _merge_into(summaries, partitions, merge)
-    last_few = list(_unpickled(summaries.toArrow().to_batches(), "summary"))
-    return reduce(merge, last_few) if last_few else None
+    return _merge_in_pairs(merge, _unpickled(summaries.toArrow().to_batches(), "summary"))
 
 
 def _summarize_each(summarizers: Sequence[Callable], block: Block) -> list:

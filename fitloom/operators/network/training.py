@@ -4,8 +4,9 @@ Batches of a few rows cannot each be a Spark job. Instead a copy of the network
 shard of a round, and the copies are averaged (McDonald, Hall and Mann 2010). Shards and rounds are
 part of the setting, so the size of the cluster affects the time and never the network.
 
-All networks of a search share the passes. Those of one shape take their steps as a single stack of
-matrices, and settings that differ only in their number of epochs share one run.
+All networks of a search share the passes. Copies of one shape, whatever their shard, fold or rate,
+take their steps as a stack of matrices, and settings that differ only in their number of epochs
+share one run.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import chain, pairwise, product
+from functools import partial, reduce
+from itertools import batched, chain, pairwise, product
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -25,11 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.functions.numeric import finite_or_none
 from fitloom.functions.values import ColumnLike
 from fitloom.operators.blocks import (
+    SHARD,
     Block,
     Fit,
     Pass,
     RowBlocks,
     Sharding,
+    add,
     shuffled_blocks,
     together,
 )
@@ -45,6 +48,8 @@ OPTIMIZERS = ("sgd", "adam")
 
 # Adam's decay rates and the guard in its denominator (Kingma and Ba 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
+# A stack with more state than this falls out of the processor's cache at every step.
+_STACK_BYTES = 3 * 2**19
 
 
 @dataclass(frozen=True)
@@ -206,7 +211,7 @@ def training_blocks(
 def train_all(
     blocks: RowBlocks, settings: Sequence[NetworkSetting], fits: Iterable[Fit[T]]
 ) -> list[T]:
-    """Run one fit per setting. Where shards are fewer than task slots, the stacks run in lanes."""
+    """Run one fit per setting. Where a pass leaves task slots idle, the stacks run in lanes."""
 
     def steps(numbers: Sequence[int]) -> float:
         return sum(len(settings[n].layers) / settings[n].batch_size for n in numbers)
@@ -263,11 +268,13 @@ class _Lesson(NamedTuple):
     held_out_fold: int | None
 
     def __call__(self, block: Block) -> tuple:
-        return _teach_stack([self], block)[0]
+        return _teach_alike([self], block)[0]
 
-    def order(self, block: Block) -> np.ndarray:
-        seed = self.progress.setting.seed, len(self.progress.history), int(block["id"][0]) % 2**64
-        order = np.random.default_rng(seed).permutation(len(block["id"]))
+    def order(self, block: Block, start: int, stop: int) -> np.ndarray:
+        """The rows of the shard between ``start`` and ``stop``, in the order they are taught."""
+        first_id = int(block["id"][start]) % 2**64
+        seed = self.progress.setting.seed, len(self.progress.history), first_id
+        order = start + np.random.default_rng(seed).permutation(stop - start)
         if self.held_out_fold is None:
             return order
         return order[block["fold"][order] != self.held_out_fold]
@@ -287,15 +294,30 @@ def _teach_all(lessons: Sequence[_Lesson], block: Block) -> list[tuple]:
     for numbers in _stacks(lesson.progress.setting for lesson in lessons):
         for column in {lessons[number].column for number in numbers}:
             stack = [number for number in numbers if lessons[number].column == column]
-            outcomes.update(zip(stack, _teach_stack([lessons[number] for number in stack], block)))
+            outcomes.update(zip(stack, _teach_alike([lessons[number] for number in stack], block)))
     return [outcomes[number] for number in range(len(lessons))]
 
 
-def _teach_stack(lessons: Sequence[_Lesson], block: Block) -> list[tuple]:
+def _teach_alike(lessons: Sequence[_Lesson], block: Block) -> list[tuple]:
+    """Train a copy of each network on each shard of the block, and sum each network's outcomes."""
+    first, examples = lessons[0].progress, block[lessons[0].column].astype(np.float32)
+    wanted = targets(block["label"], first.setting.layers[-1].units).astype(np.float32)
+    _, starts = np.unique(block.get(SHARD, 0), return_index=True)
+    shards = list(pairwise([*starts, len(examples)]))
+    copies, outcomes = list(product(lessons, shards)), []
+    n_stacks = math.ceil(len(copies) * first.state.nbytes / _STACK_BYTES)
+    for stack in batched(copies, math.ceil(len(copies) / n_stacks)):
+        runs = [lesson.progress for lesson, _ in stack]
+        orders = [lesson.order(block, *shard) for lesson, shard in stack]
+        outcomes += _teach_stack(runs, orders, examples, wanted)
+    return [reduce(add, of_lesson) for of_lesson in batched(outcomes, len(shards))]
+
+
+def _teach_stack(
+    runs: Sequence[Progress], orders: Sequence[np.ndarray], examples: np.ndarray, wanted: np.ndarray
+) -> list[tuple]:
     """Step as one stack while every network has a full batch left, then finish each on its own."""
-    runs, orders = [lesson.progress for lesson in lessons], [each.order(block) for each in lessons]
-    setting, examples = runs[0].setting, block[lessons[0].column].astype(np.float32)
-    wanted = targets(block["label"], setting.layers[-1].units).astype(np.float32)
+    setting = runs[0].setting
     states, losses = np.stack([run.state for run in runs]), np.zeros(len(runs))
     n_joint = min(map(len, orders)) // setting.batch_size if len(runs) > 1 else 0
     joint_rows = n_joint * setting.batch_size
@@ -325,13 +347,13 @@ def _descend(
     is_adam, rates = setting.optimizer == "adam", [run.setting.rate for run in runs]
     scale = 1.0 if is_adam else rates[0] if len(runs) == 1 else np.float32(rates)[:, None, None]
     backpropagate = _backpropagation(setting, runs[0].inputs, weights, gradient, scale)
-    per_run = list(zip(runs, np.atleast_2d(gradient), state.reshape(-1, *state.shape[-2:])))
-    for step, start in enumerate(range(0, examples.shape[-2], setting.batch_size), done + 1):
+    starts = range(0, examples.shape[-2], setting.batch_size)
+    adam_step = _adam(runs, state, gradient, done, len(starts)) if is_adam else None
+    for step, start in enumerate(starts):
         batch = np.s_[..., start : start + setting.batch_size, :]
         outputs[batch] = backpropagate(examples[batch], wanted[batch])
         if is_adam:
-            for run, slope, (_, total, squares) in per_run:
-                _adam_step(slope, total, squares, run.updates + step, run.setting.rate)
+            adam_step(step)
         weights -= gradient
     return LOSSES[setting.loss][0](outputs.astype(float), wanted.astype(float)).sum(axis=-1)
 
@@ -376,20 +398,25 @@ def _backpropagation(
     return backpropagate
 
 
-def _adam_step(
-    gradient: np.ndarray, total: np.ndarray, squares: np.ndarray, updates: float, rate: float
-) -> None:
-    """Update the decayed sums of gradients and their squares; turn ``gradient`` into the step."""
-    total *= _BETA_1
-    total += gradient
-    squares *= _BETA_2
-    squares += np.square(gradient, out=gradient)
+def _adam(
+    runs: Sequence[Progress], state: np.ndarray, gradient: np.ndarray, done: int, steps: int
+) -> Callable[[int], None]:
+    """A function that updates Adam's decayed sums and turns ``gradient`` into the numbered step."""
+    total, squares = state[..., 1, :], state[..., 2, :]
+    updates = np.add.outer(np.arange(done + 1, done + steps + 1), [run.updates for run in runs])
     total_weight = (1 - _BETA_1**updates) / (1 - _BETA_1)
-    root_weight = math.sqrt((1 - _BETA_2**updates) / (1 - _BETA_2))
-    np.sqrt(squares, out=gradient)
-    gradient += _EPSILON * root_weight
-    np.divide(total, gradient, out=gradient)
-    gradient *= rate * root_weight / total_weight
+    root_weight = np.sqrt((1 - _BETA_2**updates) / (1 - _BETA_2))
+    rates, shape = np.array([run.setting.rate for run in runs]), (steps, *gradient.shape[:-1], 1)
+    guards = (_EPSILON * root_weight).astype(gradient.dtype).reshape(shape)
+    scales = (rates * root_weight / total_weight).astype(gradient.dtype).reshape(shape)
+
+    def step(number: int) -> None:
+        np.add(np.multiply(total, _BETA_1, total), gradient, total)
+        np.add(np.multiply(squares, _BETA_2, squares), np.square(gradient, gradient), squares)
+        np.add(np.sqrt(squares, gradient), guards[number], gradient)
+        np.multiply(np.divide(total, gradient, gradient), scales[number], gradient)
+
+    return step
 
 
 def _count_right(network: Network, fold: int, block: Block) -> tuple[int, int]:

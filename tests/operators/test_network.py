@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from fitloom.operators import blocks
-from fitloom.operators.blocks import Sharding
+from fitloom.operators.blocks import SHARD, Pass, Sharding, shuffled_blocks
 from fitloom.operators.network import (
     Network,
     NetworkSetting,
@@ -14,6 +14,7 @@ from fitloom.operators.network import (
     fit_networks,
     fit_resumably,
     predict,
+    training,
 )
 from fitloom.operators.network.formulas import ACTIVATIONS, LOSSES
 from fitloom.operators.network.training import _Lesson, _teach_all
@@ -81,6 +82,39 @@ def test_a_stack_of_folds_and_rates_learns_what_each_would_alone(optimizer):
             np.testing.assert_allclose(part, alone, rtol=1e-4, atol=1e-3)
 
 
+@pytest.mark.parametrize("optimizer", ["sgd", "adam"])
+def test_shards_step_as_one_stack_and_learn_what_each_would_alone(optimizer, monkeypatch):
+    points, ids = np.random.default_rng(3).normal(size=(150, 2)), np.arange(150)
+    block, shards = {"id": ids, "x": points, "label": ids % 2, "fold": ids % 3}, ids // 55
+    lesson = _Lesson(Progress.start(replace(XOR, optimizer=optimizer, rate=0.01), 2), "x", 1)
+    alone = [lesson({name: block[name][shards == n] for name in block}) for n in range(3)]
+    heights, descend = [], training._descend
+
+    def recording(runs, *rest):
+        heights.append(len(runs))
+        return descend(runs, *rest)
+
+    monkeypatch.setattr(training, "_descend", recording)
+    for stacked, parts in zip(lesson({**block, SHARD: shards}), zip(*alone), strict=True):
+        np.testing.assert_allclose(stacked, sum(parts), rtol=1e-5, atol=1e-4)
+    assert heights[0] == 3
+
+
+def test_many_shards_take_few_tasks_and_sum_alike_on_any_cluster(spark, monkeypatch):
+    def sums(block):
+        waves = np.sin(np.outer(block["id"], range(50)), dtype=np.float32)
+        return len(block["id"]), len(set(block[SHARD])), waves.sum(axis=0)
+
+    found = []
+    for slots, tasks in ((3, 3), (64, 24)):
+        monkeypatch.setattr(blocks, "task_slots", lambda _: slots)
+        with shuffled_blocks(spark.range(10_000), "id", Sharding(rows=50)) as packed:
+            n_rows, n_shards, waves = packed.aggregate(Pass(sums, layer=0))
+        assert (packed.partitions, n_rows, n_shards) == (tasks, 10_000, 200)
+        found.append(waves)
+    np.testing.assert_array_equal(*found)
+
+
 def test_xor_is_learned_across_blocks_while_a_diverging_run_stands_aside(xor):
     settings = [XOR, replace(XOR, optimizer="adam", rate=0.02), replace(XOR, rate=1e6)]
     runs = fit_networks(xor.filter("id < 2500"), "id", "x", 2, "y", settings)
