@@ -42,6 +42,8 @@ SHARD = "_shard"
 _FEWEST_BUNDLES, _SHARDS_PER_BUNDLE = 12, 16
 # A power of two, so that merging in stages pairs the same summaries as merging at once.
 _MERGE_FAN_IN = 16
+# A fit whose passes would send the driver more than this has them merged in the cluster.
+_DRIVER_BYTES = 2**18
 _TILE_ROWS = 256
 _SUMMARY = StructType().add("summary", BinaryType())
 
@@ -82,21 +84,26 @@ class RowBlocks:
     partitions: int
     depth: int
 
-    def aggregate(self, step: Pass) -> Any:
-        """Run one pass and return its merged summary; None if there are no rows."""
+    def aggregate(self, step: Pass, is_bulky: bool = False) -> Any:
+        """Run one pass and return its merged summary; None if there are no rows.
+
+        The driver merges the last few summaries itself, which saves a stage, unless they are bulky.
+        """
         frame = self.frame if step.layer is None else self.frame.filter(f"layer = {step.layer}")
         summaries = frame.mapInArrow(partial(_summarize_packed, step), _SUMMARY)
-        return _merge_in_tree(summaries, self.partitions, step.merge)
+        return _merge_in_tree(summaries, self.partitions, step.merge, is_bulky)
 
     def run(self, fit: Fit[T]) -> T:
         """Serve a fit its passes until it returns."""
-        summary = None
+        summary, is_bulky = None, False
         while True:
             try:
                 step = fit.send(summary)
             except StopIteration as finished:
                 return finished.value
-            summary = self.aggregate(step)
+            summary = self.aggregate(step, is_bulky)
+            senders = min(self.partitions, _MERGE_FAN_IN)
+            is_bulky = is_bulky or senders * len(pickle.dumps(summary)) > _DRIVER_BYTES
 
     @property
     def lanes(self) -> int:
@@ -344,8 +351,10 @@ def _merge_into(summaries: DataFrame, partitions: int, merge: Callable) -> DataF
     return grouped.mapInArrow(partial(_merge_summaries, merge), _SUMMARY)
 
 
-def _merge_in_tree(summaries: DataFrame, partitions: int, merge: Callable) -> Any:
-    while partitions > _MERGE_FAN_IN:
+def _merge_in_tree(
+    summaries: DataFrame, partitions: int, merge: Callable, is_bulky: bool = False
+) -> Any:
+    while partitions > (1 if is_bulky else _MERGE_FAN_IN):
         partitions = math.ceil(partitions / _MERGE_FAN_IN)
         summaries = _merge_into(summaries, partitions, merge)
     return _merge_in_pairs(merge, _unpickled(summaries.toArrow().to_batches(), "summary"))

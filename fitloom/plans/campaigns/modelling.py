@@ -18,7 +18,6 @@ from fitloom.functions.vectors import assemble, pick, unpack
 from fitloom.jobs import job
 from fitloom.operators.cleaning import cast_columns, drop_non_finite
 from fitloom.operators.encoding import Levels, one_hot
-from fitloom.operators.joins import Lookup
 from fitloom.operators.sampling import assign_folds, sample_rows, train_rows, train_test_split
 from fitloom.operators.scaling import Standardizer
 from fitloom.operators.selection import forward_select, select_k_best
@@ -134,9 +133,8 @@ def training_table(vectors: DataFrame, names: Sequence[str]) -> ModelTable:
 
 def select_forward(table: ModelTable) -> DataFrame:
     """Choose features greedily, by 5-fold logistic accuracy on the train campaigns."""
-    folds, train = 5, train_rows(with_split(table.rows.drop("vector")))
-    dealt = with_stratified_folds(train, fold=folds).select(CAMPAIGN_ID, "fold")
-    rows = Lookup(dealt, [CAMPAIGN_ID]).join(table.rows, "inner")
+    folds, train = 5, train_rows(with_split(table.rows))
+    rows = materialize(with_stratified_folds(train, fold=folds))
     return forward_select(
         rows, CAMPAIGN_ID, rounded("vector"), table.features, "label", "fold", folds, FORWARD_STEPS
     )
