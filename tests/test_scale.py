@@ -127,6 +127,17 @@ def test_a_cell_that_draws_all_queries_is_met_in_even_chunks(spark, plan_of):
     assert sum(counts) == 40_000 and max(counts) < 17_000
 
 
+def test_many_queries_share_few_copies_of_their_cell(spark, monkeypatch):
+    def note(chunk, cell):
+        return pa.table({"copy": cell["_chunk"][:1], "n": [len(chunk)]})
+
+    monkeypatch.setattr(cells, "task_slots", lambda _: 1)
+    rows = spark.range(200_000).selectExpr("string(id < 0) AS cell", "id")
+    schema = StructType.fromDDL("copy bigint, n bigint")
+    copies, counts = zip(*cells.meet_cells(rows, rows.filter("id < 10"), note, schema).collect())
+    assert len(set(copies)) == 4 and sum(counts) == 200_000 and max(counts) < 17_000
+
+
 def test_lost_blocks_are_rebuilt_exactly(spark):
     first_ids = Pass(lambda block: (block["id"][:5].tolist(),))
     with shuffled_blocks(spark.range(5000).repartition(7), "id") as blocks:
