@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.hashing import uniform_per_id
 from fitloom.functions.values import ColumnLike
-from fitloom.operators.blocks import Block, Fit, Pass, map_vectors, row_blocks, together
+from fitloom.operators.blocks import Block, Fit, Pass, map_vectors, row_blocks, row_tiles, together
 from fitloom.session import small_frame
 
 MAX_ITERATIONS = 500
@@ -172,8 +172,10 @@ def nearest_center(matrix: np.ndarray, centers: np.ndarray) -> np.ndarray:
     distinct, first = np.unique(centers, axis=0, return_index=True)
     origin = np.median(distinct, axis=0)
     distinct = distinct - origin
-    closeness = (matrix - origin) @ distinct.T - np.sum(distinct * distinct, axis=1) / 2
-    return first[closeness.argmax(axis=1)]
+    halves, nearest = np.sum(distinct * distinct, axis=1) / 2, np.empty(len(matrix), int)
+    for tile in row_tiles(len(matrix), max(distinct.shape)):
+        nearest[tile] = ((matrix[tile] - origin) @ distinct.T - halves).argmax(axis=1)
+    return first[nearest]
 
 
 def sum_by_cluster(matrix: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
