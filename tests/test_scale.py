@@ -138,6 +138,13 @@ def test_many_queries_share_few_copies_of_their_cell(spark, monkeypatch):
     assert len(set(copies)) == 4 and sum(counts) == 200_000 and max(counts) < 17_000
 
 
+def test_many_chunks_are_dealt_by_a_shuffle_that_spark_can_stream(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(cells, "_chunk_size", lambda *_: 10)
+    rows = spark.range(10_000).selectExpr("string(id % 500) AS cell", "id")
+    met = cells.meet_cells(rows, rows, lambda chunk, _: chunk, rows.schema)
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(met)) == ["200", "200"]
+
+
 def test_lost_blocks_are_rebuilt_exactly(spark):
     first_ids = Pass(lambda block: (block["id"][:5].tolist(),))
     with shuffled_blocks(spark.range(5000).repartition(7), "id") as blocks:
