@@ -146,11 +146,20 @@ def starting_centers(sketch: Sketch, k: int, seed: int) -> np.ndarray:
 def lloyd(column: str, start: np.ndarray, max_iterations: int = MAX_ITERATIONS) -> Fit[KMeansModel]:
     """Move the centres to the means of their rows until that changes nothing.
 
-    An empty cluster is restarted at the row that lies farthest from its centre.
+    An empty cluster is restarted at the row that lies farthest from its centre. While centres still
+    move and none is empty, a pass takes only the clusters' sums and measures no row's offset.
     """
-    following = start
-    for _ in range(max_iterations):
+    following, is_close = start, False
+    for remaining in reversed(range(max_iterations)):
         anchors = following
+        if remaining and not is_close:
+            sizes, sums = yield Pass(partial(_member_sums, column, anchors))
+            if sizes.all():
+                following = sums / sizes[:, None]
+                moves = np.abs(following - anchors).max(axis=1)
+                is_close = (moves <= 1e-12 * np.abs(anchors).max(axis=1)).all()
+                if not is_close:
+                    continue
         gathered = yield Pass(partial(_gather, column, anchors), _merge_gathered)
         sizes, offsets, cost, first_ids, (widest_gap, farthest_row) = gathered
         shifts = offsets / np.maximum(sizes, 1)[:, None]
@@ -193,6 +202,15 @@ def _place(anchors: np.ndarray, centers: np.ndarray, matrix: np.ndarray) -> np.n
     return np.column_stack([clusters, np.sqrt(_squared_lengths(matrix - centers[clusters]))])
 
 
+def _member_sums(column: str, centers: np.ndarray, block: Block) -> tuple:
+    """Per cluster, the size and the sum of the rows."""
+    matrix, numbers = block[column], np.arange(len(centers))[:, None]
+    clusters = nearest_center(matrix, centers)
+    tiles = row_tiles(len(matrix), max(centers.shape))
+    sums = sum((clusters[tile] == numbers).astype(float) @ matrix[tile] for tile in tiles)
+    return np.bincount(clusters, minlength=len(centers)), sums
+
+
 def _gather(column: str, centers: np.ndarray, block: Block) -> tuple:
     """Per cluster the size, summed offsets and lowest id; the cost; and the farthest row."""
     matrix, k = block[column], len(centers)
