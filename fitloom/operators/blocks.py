@@ -24,7 +24,7 @@ from typing import Any, NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
 
@@ -48,6 +48,7 @@ _DRIVER_BYTES = 2**18
 _TILE_ROWS, _TILE_NUMBERS = 256, 2**16
 # A cached block is a row of these numbers, followed by one pickled array per column.
 _PLACE = ("_bundle", "_layer", "_rows")
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 _SUMMARY = StructType().add("summary", BinaryType())
 
 
@@ -287,11 +288,27 @@ def _cached_blocks(
     arrays = [f"{quoted(name)} binary" for name in rows.columns if name != SHARD]
     schema = ", ".join([f"{name} long" for name in _PLACE] + arrays)
     packed = rows.mapInArrow(partial(_pack, size, depth, bundles), schema)
-    with cached(packed):
+    with _small_batches(rows.sparkSession), cached(packed):
         n_rows, last_layer = packed.agg(F.sum("_rows"), F.max("_layer")).first()
         yield RowBlocks(packed, n_rows or 0, partitions, (last_layer or 0) + 1)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python a block or so at a time, not a partition's worth, unless the session has a bound.
+
+    Blocks are single rows, so the usual bound on the rows of a batch does nothing for them.
+    """
+    is_unset = spark.conf.get(_BATCH_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_BATCH_SETTING)
+
+
 def _pack(
     size: int, depth: int, bundles: Sequence[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

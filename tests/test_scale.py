@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from fitloom.jobs import all_jobs
 from fitloom.operators import joins
-from fitloom.operators.blocks import BLOCK_BYTES, Pass, map_vectors, shuffled_blocks
+from fitloom.operators.blocks import BLOCK_BYTES, Pass, map_vectors, row_blocks, shuffled_blocks
 from fitloom.operators.kmeans import fit_kmeans, kmeans_elbow
 from fitloom.operators.mixture import fit_mixture
 from fitloom.operators.neighbors import cells
@@ -242,3 +242,14 @@ def test_blocks_of_wide_vectors_are_bounded_in_bytes(spark):
     with shuffled_blocks(wide, "id", x="x") as blocks:
         sizes = blocks.aggregate(Pass(lambda block: ([block["x"].nbytes],)))[0]
     assert sum(sizes) == 1000 * 12_000 * 8 and max(sizes) < 1.01 * BLOCK_BYTES
+
+
+def test_large_blocks_reach_python_one_at_a_time(spark):
+    def lengths(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    session, slots = spark.newSession(), task_slots(spark)
+    rows = session.range(70_000 * slots, numPartitions=slots)
+    with row_blocks(rows, "id", x=F.array_repeat(F.lit(1.0), 20)) as blocks:
+        assert {n for (n,) in blocks.frame.mapInArrow(lengths, "n long").collect()} == {1}
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
