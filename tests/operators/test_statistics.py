@@ -106,3 +106,12 @@ def test_davies_bouldin_for_separate_concentric_and_single_clusters(spark):
     }
     with pytest.raises(TooManyRows):
         cluster_scores.cluster_quality(df, "x", 1, df.columns[1:], max_clusters=1)
+
+
+def test_minima_per_pair_equal_those_over_the_shared_rows():
+    generator = np.random.default_rng(0)
+    values = generator.normal(size=(40, 5))
+    present = generator.random(values.shape) < [0, 0.1, 0.5, 0.9, 1]
+    columns = zip(values.T, present.T)
+    expected = [[v[p & q].min(initial=np.inf) for q in present.T] for v, p in columns]
+    np.testing.assert_array_equal(correlation._pair_minima(values, present), expected)

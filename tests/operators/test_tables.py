@@ -161,3 +161,15 @@ def test_quartiles_are_exact_although_only_their_brackets_are_ranked(spark, monk
         assert row[2:4] == pytest.approx((values.mean(), values.std(ddof=1)))
         assert row[4:] == pytest.approx(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]), rel=1e-14)
     assert ranked[0] < 0.03 * len(matrix)
+
+
+def test_quartiles_stay_exact_although_the_sketch_sees_few_values(spark):
+    df = spark.range(100_003, numPartitions=4).selectExpr(
+        "id * 0.5D AS rising", "if(id % 20 = 0, -1D * id * id, NULL) AS rare", "id * 79D % 101 AS x"
+    )
+    table = df.toArrow()
+    for row in profiling.describe(df, df.columns).collect():
+        expected = np.quantile(table[row.column_name].drop_null(), [0, 0.25, 0.5, 0.75, 1])
+        assert row[4:] == pytest.approx(expected, rel=1e-14)
+    batches = df.selectExpr("array(rising)").toArrow().to_batches()
+    assert sum(map(len, profiling._middles({0: 25}, 1000, batches))) == 4000
