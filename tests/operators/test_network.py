@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -157,3 +158,16 @@ def test_a_saved_network_scores_as_before(spark):
 def test_unknown_names_are_rejected_before_training():
     with pytest.raises(ValueError, match="relu"):
         replace(XOR, layers=dense(2, "relu"))
+
+
+def test_a_held_out_fold_is_scored_without_holding_a_layer_for_all_its_rows():
+    points, ids = np.random.default_rng(4).normal(size=(30_001, 2)), np.arange(30_001)
+    network = Progress.start(replace(XOR, layers=dense(80, "tanh", count=2) + dense(2)), 2).network
+    block = {"x": points, "label": ids % 2, "fold": ids % 3}
+    hits = (network.margin(points[::3]) > 0) == block["label"][::3]
+    tracemalloc.start()
+    found = training._count_right(network, 0, block)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == (len(hits), hits.sum()) and peak < len(hits) * 80 * points.itemsize / 2
+    assert training._count_right(network, 3, block) == (0, 0)
