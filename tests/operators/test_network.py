@@ -171,3 +171,15 @@ def test_a_held_out_fold_is_scored_without_holding_a_layer_for_all_its_rows():
     tracemalloc.stop()
     assert found == (len(hits), hits.sum()) and peak < len(hits) * 80 * points.itemsize / 2
     assert training._count_right(network, 3, block) == (0, 0)
+
+
+@pytest.mark.parametrize(("width", "inputs", "products"), [(40, 5, 2), (1, 30, 3)])
+def test_linear_layers_score_as_one_unless_they_are_a_bottleneck(width, inputs, products):
+    layers = dense(width, count=4) + dense(40, "sigmoid") + dense(2)
+    start, generator = Progress.start(replace(XOR, layers=layers), inputs), np.random.default_rng(5)
+    network = replace(start, state=generator.normal(0, 0.2, start.state.shape)).network
+    expected = points = generator.normal(size=(9, inputs))
+    for layer, weights in zip(layers, network.matrices):
+        expected = ACTIVATIONS[layer.activation][0](expected @ weights[:-1] + weights[-1])
+    np.testing.assert_allclose(network.forward(points), expected, rtol=0, atol=1e-13)
+    assert len(network._stages) == products
