@@ -23,6 +23,7 @@ from fitloom.plans.energy.features import (
 from fitloom.plans.energy.networks import TUNED
 from fitloom.plans.energy.spikes import SPIKE_WH, spike_split
 from fitloom.plans.network_studies import require_sound
+from fitloom.session import materialize
 from fitloom.sources.folders import Output, OutputFolder, open_output
 from fitloom.sources.schemas import RANDOM_CONTROLS, TARGET
 from fitloom.sources.tables import read_table
@@ -79,8 +80,8 @@ def save_spike_model(
     """Train on raw readings and save the model; once reloaded, it must repeat its test scores."""
     codes = Vocabulary.fit(with_calendar_features(readings, ALL_TIMES_OF_DAY), ["time_of_day"])
     rows, scaling = spike_split(with_calendar_features(readings, codes))
-    inputs = scaling.vector(), len(scaling.columns)
-    (run,) = fit_networks(train_rows(rows), READING_ID, *inputs, "label", [setting])
+    train = materialize(train_rows(rows).select(READING_ID, "label", scaling.vector().alias("x")))
+    (run,) = fit_networks(train, READING_ID, "x", len(scaling.columns), "label", [setting])
     require_sound({"the spike network": run})
     model = SpikeModel(codes, scaling, run.network if run.history else Network([], []))
     model.save(folder)

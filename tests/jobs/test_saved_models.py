@@ -1,13 +1,17 @@
 """Models that are saved with their preparation and then score raw rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fitloom.plans.campaigns.scoring import campaign_outcome_scoring
+from fitloom.plans.energy import scoring
 from fitloom.plans.energy.assembly import FEEDS
 from fitloom.plans.energy.scoring import SpikeModel, spike_new_home_scoring
 from fitloom.sources.folders import OutputFolder
+from fitloom.sources.schemas import MEASUREMENTS
 from fitloom.sql_statements import sql_for
 from tests import brute_force
 from tests.jobs.inputs import campaign_cents, collected
@@ -63,3 +67,20 @@ def test_new_homes_are_scored_from_the_saved_network_alone(spark, small, tmp_pat
         (tmp_path / f"{name}.parquet").symlink_to(f"{small}/{name}.parquet")
     again = spike_new_home_scoring(spark, str(tmp_path), model=f"{tmp_path}/fit/model")
     np.testing.assert_allclose(collected(again, *key).score, found.score)
+
+
+def test_training_does_not_derive_its_vectors_again_for_each_scan(spark, tmp_path, monkeypatch):
+    # The readings are made up for the test.
+    time = "timestamp_ntz'2016-01-01' + make_dt_interval(0, int(id)) AS date_time"
+    values = (f"120 + 100 * sin(id * {n}) AS {name}" for n, name in enumerate(MEASUREMENTS, 1))
+    spark.range(100).selectExpr("id AS reading_id", time, *values).write.parquet(f"{tmp_path}/raw")
+    readings, seen, fit = spark.read.parquet(f"{tmp_path}/raw"), [], scoring.fit_networks
+
+    def recording(train, *rest):
+        seen.append((train.count(), set(train.inputFiles()) & set(readings.inputFiles())))
+        return fit(train, *rest)
+
+    monkeypatch.setattr(scoring, "fit_networks", recording)
+    folder = OutputFolder(spark, f"{tmp_path}/model")
+    scoring.save_spike_model(readings, folder, replace(scoring.TUNED, epochs=1))
+    assert seen == [(70, set())]
