@@ -14,7 +14,7 @@ import math
 import pickle
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby, pairwise
@@ -50,6 +50,9 @@ _TILE_ROWS, _TILE_NUMBERS = 256, 2**16
 # A cached block is a row of these numbers, followed by one pickled array per column.
 _PLACE = ("_bundle", "_layer", "_rows")
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+# Spark skips cached rows only in whole batches. With a block to a batch, a pass unpacks its own
+# layer alone; otherwise an epoch would unpack all rows once for every layer.
+_CACHED_ROWS_SETTING = "spark.sql.inMemoryColumnarStorage.batchSize"
 _SUMMARY = StructType().add("summary", BinaryType())
 
 
@@ -309,8 +312,10 @@ def _cached_blocks(
     arrays = [f"{quoted(name)} binary" for name in rows.columns if name != SHARD]
     schema = ", ".join([f"{name} long" for name in _PLACE] + arrays)
     packed = rows.mapInArrow(partial(_pack, size, depth, bundles), schema)
-    with _small_batches(rows.sparkSession), cached(packed):
-        n_rows, last_layer = packed.agg(F.sum("_rows"), F.max("_layer")).first()
+    with _small_batches(rows.sparkSession), ExitStack() as held:
+        with unless_set(rows.sparkSession, _CACHED_ROWS_SETTING, 1):
+            held.enter_context(cached(packed))
+            n_rows, last_layer = packed.agg(F.sum("_rows"), F.max("_layer")).first()
         yield RowBlocks(packed, n_rows or 0, partitions, (last_layer or 0) + 1)
 
 

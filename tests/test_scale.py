@@ -13,7 +13,14 @@ from pyspark.sql.types import StructType
 
 from fitloom.jobs import all_jobs
 from fitloom.operators import joins
-from fitloom.operators.blocks import BLOCK_BYTES, Pass, map_vectors, row_blocks, shuffled_blocks
+from fitloom.operators.blocks import (
+    BLOCK_BYTES,
+    Pass,
+    Sharding,
+    map_vectors,
+    row_blocks,
+    shuffled_blocks,
+)
 from fitloom.operators.kmeans import fit_kmeans, kmeans_elbow
 from fitloom.operators.mixture import fit_mixture
 from fitloom.operators.neighbors import cells
@@ -253,3 +260,20 @@ def test_large_blocks_reach_python_one_at_a_time(spark):
     with row_blocks(rows, "id", x=F.array_repeat(F.lit(1.0), 20)) as blocks:
         assert {n for (n,) in blocks.frame.mapInArrow(lengths, "n long").collect()} == {1}
     assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_a_pass_unpacks_only_the_cached_blocks_of_its_layer(spark, monkeypatch):
+    unpacked, frame = [], type(spark.range(0))
+
+    def recording(df, run=frame.toArrow):
+        result, node = run(df), df._jdf.queryExecution().executedPlan().finalPhysicalPlan()
+        while "QueryStage" in (node := node.collectLeaves().head()).nodeName():
+            node = node.plan()
+        unpacked.append(node.metrics().apply("numOutputRows").value())
+        return result
+
+    monkeypatch.setattr(frame, "toArrow", recording)
+    with shuffled_blocks(spark.range(4_000), "id", Sharding(rows=200, per_round=4)) as blocks:
+        passes = [Pass(lambda block: (len(block["id"]),), layer=n) for n in range(blocks.depth)]
+        assert sum(blocks.aggregate(step)[0] for step in passes) == 4_000
+        assert len(unpacked) == 5 and sum(unpacked) == blocks.frame.count()
